@@ -27,20 +27,31 @@ def with_window(readings: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:
     return readings.withColumn("ws_ms", bucket_start_ms("ts_ms", width_ms))
 
 
-def fences(readings: DataFrame, k: float = DEFAULT_K, width_ms: int = HOUR_MS,
-           exact: bool = True, accuracy: int = 10_000) -> DataFrame:
-    """``sensor_id, ws_ms, n, q1, q3, lower, upper`` per non-empty window of
-    valid readings.  ``exact=False`` uses mergeable quantile sketches."""
+def quartiles(readings: DataFrame, width_ms: int = HOUR_MS, exact: bool = True,
+              accuracy: int = 10_000) -> DataFrame:
+    """``sensor_id, ws_ms, n, q1, q3`` per non-empty window of valid readings.
+    ``exact=False`` uses mergeable quantile sketches (``percentile_approx``)."""
     v = with_window(valid_readings(readings), width_ms)
     if exact:
         q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.75)))
     else:
         q = F.percentile_approx("value", [0.25, 0.75], accuracy)
     out = v.groupBy("sensor_id", "ws_ms").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    return out.select("sensor_id", "ws_ms", "n", q1.alias("q1"), q3.alias("q3"),
-                      (q1 - F.lit(k) * (q3 - q1)).alias("lower"),
-                      (q3 + F.lit(k) * (q3 - q1)).alias("upper"))
+    return out.select("sensor_id", "ws_ms", "n", F.col("_q")[0].alias("q1"),
+                      F.col("_q")[1].alias("q3"))
+
+
+def fences_from(quart: DataFrame, k: float = DEFAULT_K) -> DataFrame:
+    """Add ``lower = q1 - k * IQR`` and ``upper = q3 + k * IQR``."""
+    q1, q3 = F.col("q1"), F.col("q3")
+    return quart.select("*", (q1 - F.lit(k) * (q3 - q1)).alias("lower"),
+                        (q3 + F.lit(k) * (q3 - q1)).alias("upper"))
+
+
+def fences(readings: DataFrame, k: float = DEFAULT_K, width_ms: int = HOUR_MS,
+           exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+    """``sensor_id, ws_ms, n, q1, q3, lower, upper`` per non-empty window."""
+    return fences_from(quartiles(readings, width_ms, exact, accuracy), k)
 
 
 def fences_table(readings: DataFrame, k: float = DEFAULT_K, exact: bool = True) -> DataFrame:
@@ -49,17 +60,27 @@ def fences_table(readings: DataFrame, k: float = DEFAULT_K, exact: bool = True)
                     "lower", "upper")
 
 
-def label(readings: DataFrame, k: float = DEFAULT_K, width_ms: int = HOUR_MS) -> DataFrame:
-    """Valid readings with ``ws_ms`` and ``is_outlier`` against their own
-    window's fences (a value on a fence is an inlier)."""
+def label_with(readings: DataFrame, fence_table: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:
+    """Valid readings with ``ws_ms`` and ``is_outlier`` against the fences of
+    their own window (a value on a fence is an inlier).
+
+    The fence table has one small row per window; adaptive execution
+    broadcasts it when its measured size allows, and otherwise splits a hot
+    window's readings over several tasks of the shuffle join.
+    """
     v = with_window(valid_readings(readings), width_ms)
-    f = fences(readings, k, width_ms).select("sensor_id", "ws_ms", "lower", "upper")
+    f = fence_table.select("sensor_id", "ws_ms", "lower", "upper")
     out = v.join(f, ["sensor_id", "ws_ms"])
     return (out.withColumn("is_outlier", (F.col("value") < F.col("lower"))
                            | (F.col("value") > F.col("upper")))
             .drop("lower", "upper"))
 
 
+def label(readings: DataFrame, k: float = DEFAULT_K, width_ms: int = HOUR_MS) -> DataFrame:
+    """Valid readings labelled against their window's fences."""
+    return label_with(readings, fences(readings, k, width_ms), width_ms)
+
+
 def window_summary(labelled: DataFrame, expected: DataFrame, missing: str = "abs",
                    width_ms: int = HOUR_MS) -> DataFrame:
     """Outlier, inlier and missing counts per sensor and non-empty window.
@@ -79,6 +100,26 @@ def window_summary(labelled: DataFrame, expected: DataFrame, missing: str = "abs
                       "n_out", "n_in", miss.cast("long").alias("n_miss"))
 
 
+def dense_summary(readings: DataFrame, labelled: DataFrame, expected: DataFrame,
+                  width_ms: int = HOUR_MS) -> DataFrame:
+    """Window counts for every window from midnight of each sensor's first
+    day through the window of its last reading (all rows, valid or not), so
+    that an empty window counts all ``E`` readings as missing."""
+    from fleetwatch.operators.windows import window_grid
+    spans = readings.groupBy("sensor_id").agg(F.min("ts_ms").alias("lo"), F.max("ts_ms").alias("hi"))
+    grid = window_grid(spans, width_ms)
+    counts = labelled.groupBy("sensor_id", "ws_ms").agg(
+        F.count_if(F.col("is_outlier")).alias("n_out"),
+        F.count_if(~F.col("is_outlier")).alias("n_in"))
+    out = grid.join(counts, ["sensor_id", "ws_ms"], "left").join(expected, "sensor_id", "left")
+    n_out = F.coalesce("n_out", F.lit(0)).cast("long")
+    n_in = F.coalesce("n_in", F.lit(0)).cast("long")
+    return out.select("sensor_id", to_ts("ws_ms").alias("window_start"),
+                      to_ts(F.col("ws_ms") + width_ms).alias("window_end"),
+                      n_out.alias("n_out"), n_in.alias("n_in"),
+                      F.abs(F.col("E") - n_out - n_in).cast("long").alias("n_miss"))
+
+
 def sensor_report(summary: DataFrame, with_missing: bool = True) -> DataFrame:
     """Per-sensor totals and ``pct_out = 100 * out / (out + in)``."""
     aggs = [F.sum("n_out").alias("n_out"), F.sum("n_in").alias("n_in")]
