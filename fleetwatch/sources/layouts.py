@@ -16,6 +16,13 @@ DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 WINDOW_HEADER = ["id", "start", "stop", "#out", "#in", "#miss"]
 
 
+def utc_text(ts) -> "F.Column":
+    """A timestamp as UTC wall-clock text, whatever the session time zone."""
+    from pyspark.sql import SparkSession
+    tz = SparkSession.getActiveSession().conf.get("spark.sql.session.timeZone")
+    return F.date_format(F.to_utc_timestamp(ts, tz), DATETIME_FORMAT)
+
+
 def _per_sensor(df: DataFrame, path: str, header: bool) -> None:
     (df.write.mode("overwrite").partitionBy("sensor")
      .option("header", str(header).lower()).csv(path))
@@ -32,8 +39,8 @@ def write_points(labelled: DataFrame, out_dir: str) -> None:
 def write_windows(summary: DataFrame, out_dir: str, folder: str = "window") -> None:
     """Window summaries with a header and date-times."""
     cols = [F.col("sensor_id").alias("sensor"), F.col("sensor_id").alias("id"),
-            F.date_format("window_start", DATETIME_FORMAT).alias("start"),
-            F.date_format("window_end", DATETIME_FORMAT).alias("stop"),
+            utc_text(F.col("window_start")).alias("start"),
+            utc_text(F.col("window_end")).alias("stop"),
             F.col("n_out").alias("#out"), F.col("n_in").alias("#in"),
             F.col("n_miss").alias("#miss")]
     _per_sensor(summary.select(*cols), f"{out_dir}/{folder}", True)
@@ -46,7 +53,7 @@ def write_labelled(labelled: DataFrame, out_dir: str, folder: str = "labelled",
     lab = (F.when(F.col("is_outlier"), -1).otherwise(1).alias("is_in") if flag == "is_in"
            else F.col("is_outlier"))
     cols = [F.col("sensor_id").alias("sensor"), F.col("sensor_id").alias("id"),
-            F.date_format(F.timestamp_millis("ts_ms"), DATETIME_FORMAT).alias("ts"),
+            utc_text(F.timestamp_millis("ts_ms")).alias("ts"),
             F.col("value").alias("val")]
     if "prediction" in labelled.columns:
         cols.append(F.col("prediction").alias("pred"))
