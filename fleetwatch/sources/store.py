@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with
     ``SparkContext.setCheckpointDir``)."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if path:
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if path:
+        if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(path)
+    else:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
