@@ -219,3 +219,32 @@ def detector_agreement_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.least("_a", "_b")).alias("n_both"))
     return out.select("sensor_type", *[F.col(c).cast("long") for c in
                                        ["n_valid", "n_tukey", "n_lof", "n_both"]])
+
+
+def _pair_sql(a_sql: str, b_sql: str) -> str:
+    """Both labellings of each distinct row, with its number of copies."""
+    return f"""
+WITH a AS (SELECT seq, sensor_id, ts_ms, value, count(*) AS n, count(*) FILTER (is_outlier) AS fa
+           FROM ({a_sql}) GROUP BY ALL),
+b AS (SELECT seq, sensor_id, ts_ms, value, count(*) FILTER (is_outlier) AS fb
+      FROM ({b_sql}) GROUP BY ALL),
+p AS (SELECT * FROM a JOIN b USING (seq, sensor_id, ts_ms, value))
+"""
+
+
+def _tukey_sql() -> str:
+    from fleetwatch.plans.tukey import _labels_sql
+    return _labels_sql(3.0)
+
+
+COMPARE_DETECTORS_SQL = _pair_sql(_tukey_sql(), LOF_SCORES_SQL) + """
+SELECT sensor_id, sum(least(fa, fb))::BIGINT AS n_both, sum(fa - least(fa, fb))::BIGINT AS n_tukey_only,
+       sum(fb - least(fa, fb))::BIGINT AS n_lof_only, sum(n - greatest(fa, fb))::BIGINT AS n_neither
+FROM p GROUP BY 1
+"""
+
+DETECTOR_AGREEMENT_BY_TYPE_SQL = _pair_sql(_tukey_sql(), LOF_SCORES_SQL) + """
+SELECT regexp_extract(sensor_id, '[^/]*$', 0) AS sensor_type, sum(n)::BIGINT AS n_valid,
+       sum(fa)::BIGINT AS n_tukey, sum(fb)::BIGINT AS n_lof, sum(least(fa, fb))::BIGINT AS n_both
+FROM p GROUP BY 1
+"""

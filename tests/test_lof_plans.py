@@ -111,3 +111,19 @@ def test_window_summary_adds_up(spark, odd_dir):
     joined = rep.join(n, "sensor_id")
     assert joined.filter("n_out + n_in != count").count() == 0
     assert rep.count() == n.count()
+
+
+@pytest.mark.parametrize("job,sql", [(P.compare_detectors, P.COMPARE_DETECTORS_SQL),
+                                     (P.detector_agreement_by_type,
+                                      P.DETECTOR_AGREEMENT_BY_TYPE_SQL)],
+                         ids=["compare_detectors", "detector_agreement_by_type"])
+def test_comparisons_match_sql(spark, odd_dir, job, sql):
+    assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_compare_lof_runs_adds_up(spark, odd_dir):
+    got = P.compare_lof_runs(spark, odd_dir)
+    n = P.lof_scores(spark, odd_dir).groupBy("sensor_id").count()
+    bad = got.join(n, "sensor_id").filter(
+        "n_both + n_window_only + n_series_only + n_neither != count")
+    assert bad.count() == 0 and got.count() == n.count()
