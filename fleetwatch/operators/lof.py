@@ -77,7 +77,7 @@ def nearest_neighbours(points: DataFrame, keys: Sequence[str], time_scale: float
     prev_done = (F.size("_prev") < width) | (
         _time_gap(ts, F.col("_prev")[0]["ts_ms"], time_scale) > d0)
     next_done = (F.size("_next") < width) | (
-        _time_gap(ts, F.element_at("_next", -1)["ts_ms"], time_scale) > d0)
+        _time_gap(ts, F.try_element_at("_next", F.lit(-1))["ts_ms"], time_scale) > d0)
     nb = nb.withColumn("_done", F.col("dup") | F.col("_b").isNull() | (prev_done & next_done))
     first = nb.select(
         *keys, "rk", "ts_ms", "value", "_done",
