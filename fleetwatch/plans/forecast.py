@@ -209,3 +209,36 @@ def align_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = rows.join(table, ["sensor_id", "ws_ms", "step"])
     return out.select("seq", "sensor_id", "ts_ms", to_ts("ws_ms").alias("window_start"), "step",
                       "prediction")
+
+
+# --- smoothing forecast (batch twin of the streaming detector) ----------------
+
+def smoothing(spark: SparkSession, data_dir: str, doubling: bool = True) -> DataFrame:
+    from fleetwatch.operators import smoothing as SM
+    ranked = SM.ranked_finite(T.readings(spark, data_dir))
+    return SM.smoothing_forecast(ranked, doubling)
+
+
+def smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and hour, the forecast of the level fitted on the
+    previous window, with a cold start of 0 and a doubling warm-up gate."""
+    return smoothing(spark, data_dir).select("seq", "sensor_id", "ts_ms", "value", "prediction")
+
+
+def smoothing_forecast_count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothing forecast whose warm-up gate counts rows once."""
+    return smoothing(spark, data_dir, doubling=False).select("seq", "sensor_id", "ts_ms", "value",
+                                                             "prediction")
+
+
+def smoothing_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outliers and inliers per sensor and hour of the smoothing forecast
+    against the streaming thresholds, with absolute missing counts."""
+    from fleetwatch.operators import forecast as FC
+    from fleetwatch.operators import tukey as tk
+    from fleetwatch.operators.windows import with_expected
+    readings = T.readings(spark, data_dir)
+    th = thresholds(readings, T.sensor_types(spark, data_dir))
+    lab = FC.label_residuals(smoothing(spark, data_dir), th, "stream_threshold")
+    expected = with_expected(readings.select("sensor_id").distinct(), T.sensors(spark, data_dir))
+    return tk.window_summary(lab, expected)
