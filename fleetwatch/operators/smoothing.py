@@ -82,21 +82,24 @@ def fitted_levels(rows: DataFrame, keys: list[str], index: str = "j") -> DataFra
     return best.select(*keys, F.col("b.L").alias("level"))
 
 
-def gated_windows(ranked: DataFrame, doubling: bool = True) -> DataFrame:
-    """Per sensor and non-empty window: ``n``, first rank ``a`` and ``fit``,
-    whether the window refits the level.
-
-    With ``s`` from 0, a window of ``n`` rows refits when ``s + n > 500``
-    (then ``s = 500``); otherwise ``s = 2 s + n`` (``s + n`` with
-    ``doubling=False``).  The walk runs over each sensor's array of window
-    sizes (one entry per hour).
+def gate_walk(windows: DataFrame, doubling: bool = True,
+              init: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Walk each sensor's windows (``sensor_id, ws_ms, n``) in time order.
+
+    With ``s`` from 0 (or ``init.s`` per sensor), a window of ``n`` rows
+    refits when ``s + n > 500`` (then ``s = 500``); otherwise ``s = 2 s + n``
+    (``s + n`` with ``doubling=False``).  Returns the windows with ``fit``
+    and ``sensor_id, s`` after the last window.  The walk runs over each
+    sensor's array of window sizes (one entry per hour).
     """
-    w = ranked.groupBy("sensor_id", "ws_ms").agg(F.count(F.lit(1)).alias("n"),
-                                                 F.min("rk").alias("a"))
-    walk = w.groupBy("sensor_id").agg(F.array_sort(F.collect_list(F.struct("ws_ms", "n")))
-                                      .alias("_ws"))
-    init = F.struct(F.lit(0).cast("long").alias("s"),
-                    F.array().cast("array<struct<ws_ms:bigint,fit:boolean>>").alias("out"))
+    walk = windows.groupBy("sensor_id").agg(
+        F.array_sort(F.collect_list(F.struct("ws_ms", "n"))).alias("_ws"))
+    s0 = F.lit(0).cast("long")
+    if init is not None:
+        walk = walk.join(init.select("sensor_id", F.col("s").alias("_s0")), "sensor_id", "left")
+        s0 = F.coalesce(F.col("_s0"), s0)
+    start = F.struct(s0.alias("s"),
+                     F.array().cast("array<struct<ws_ms:bigint,fit:boolean>>").alias("out"))
 
     def step(acc, x):
         fit = acc["s"] + x["n"] > GATE_ROWS
@@ -105,22 +108,54 @@ def gated_windows(ranked: DataFrame, doubling: bool = True) -> DataFrame:
                         F.concat(acc["out"], F.array(F.struct(x["ws_ms"].alias("ws_ms"),
                                                               fit.alias("fit")))).alias("out"))
 
-    steps = walk.select("sensor_id", F.explode(F.aggregate("_ws", init, step)["out"]).alias("x"))
-    steps = steps.select("sensor_id", F.col("x.ws_ms").alias("ws_ms"), F.col("x.fit").alias("fit"))
-    return w.join(steps, ["sensor_id", "ws_ms"])
+    res = walk.select("sensor_id", F.aggregate("_ws", start, step).alias("r")).cache()
+    steps = res.select("sensor_id", F.explode("r.out").alias("x")).select(
+        "sensor_id", F.col("x.ws_ms").alias("ws_ms"), F.col("x.fit").alias("fit"))
+    return windows.join(steps, ["sensor_id", "ws_ms"]), res.select("sensor_id", F.col("r.s").alias("s"))
 
 
-def smoothing_forecast(ranked: DataFrame, doubling: bool = True) -> DataFrame:
-    """Every row with ``prediction``: the level fitted on the previous
-    non-empty window when that window refitted, else 0 (no level yet)."""
-    w = gated_windows(ranked, doubling)
-    fit_rows = (ranked.join(w.filter("fit").select("sensor_id", "ws_ms", "a"), ["sensor_id", "ws_ms"])
-                .withColumn("j", F.col("rk") - F.col("a")))
+def forecast_windows(rows: DataFrame, doubling: bool = True, init: DataFrame | None = None,
+                     windows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Window predictions and the model after them.
+
+    ``rows`` has ``sensor_id, ws_ms, j`` (0-based position in the window in
+    row order) and ``value``, usable rows only.  ``init`` (optional) holds
+    each sensor's model so far: ``sensor_id, s, level`` (level null when
+    none).  ``windows`` (optional, ``sensor_id, ws_ms, n``) lists the
+    windows to walk when some hold no usable rows.  Returns ``sensor_id, ws_ms, prediction`` (the level of the
+    latest refit before the window, or 0 before any) and the new
+    ``sensor_id, s, level`` for every sensor in ``rows`` or ``init``.
+    """
+    w = (windows if windows is not None
+         else rows.groupBy("sensor_id", "ws_ms").agg(F.count(F.lit(1)).alias("n")))
+    w, final_s = gate_walk(w, doubling, init)
+    fit_rows = rows.join(w.filter("fit").select("sensor_id", "ws_ms"), ["sensor_id", "ws_ms"])
     levels = fitted_levels(fit_rows, ["sensor_id", "ws_ms"])
     w = w.join(levels, ["sensor_id", "ws_ms"], "left")
     order = Window.partitionBy("sensor_id").orderBy("ws_ms")
-    prev_fit = F.lag("fit").over(order)
-    prev_level = F.lag("level").over(order)
-    w = w.withColumn("prediction", F.when(F.coalesce(prev_fit, F.lit(False)), prev_level)
-                     .otherwise(F.lit(0.0)))
-    return ranked.join(w.select("sensor_id", "ws_ms", "prediction"), ["sensor_id", "ws_ms"])
+    upto = order.rowsBetween(Window.unboundedPreceding, -1)
+    known = F.last(F.when(F.col("fit"), F.col("level")), ignorenulls=True).over(upto)
+    if init is not None:
+        w = w.join(init.select("sensor_id", F.col("level").alias("_l0")), "sensor_id", "left")
+        known = F.coalesce(known, F.col("_l0"))
+    w = w.withColumn("prediction", F.coalesce(known, F.lit(0.0)))
+    last_fit = w.filter("fit").groupBy("sensor_id").agg(
+        F.max_by("level", "ws_ms").alias("_new"))
+    model = final_s.join(last_fit, "sensor_id", "left")
+    if init is not None:
+        model = (init.select("sensor_id", F.col("s").alias("_s_old"), F.col("level").alias("_l_old"))
+                 .join(model, "sensor_id", "full"))
+        model = model.select("sensor_id", F.coalesce("s", "_s_old").alias("s"),
+                             F.coalesce("_new", "_l_old").alias("level"))
+    else:
+        model = model.select("sensor_id", "s", F.col("_new").alias("level"))
+    return w.select("sensor_id", "ws_ms", "prediction"), model
+
+
+def smoothing_forecast(ranked: DataFrame, doubling: bool = True) -> DataFrame:
+    """Every row with ``prediction``: the level fitted on the latest
+    refitted window before its own, else 0 (no level yet)."""
+    a = ranked.groupBy("sensor_id", "ws_ms").agg(F.min("rk").alias("_a"))
+    rows = ranked.join(a, ["sensor_id", "ws_ms"]).withColumn("j", F.col("rk") - F.col("_a"))
+    preds, _ = forecast_windows(rows.select("sensor_id", "ws_ms", "j", "value"), doubling)
+    return ranked.join(preds, ["sensor_id", "ws_ms"])
