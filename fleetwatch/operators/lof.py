@@ -112,8 +112,11 @@ def _widen(points: DataFrame, open_: DataFrame, keys: list[str], time_scale: flo
             F.min("c_ts").alias("_lo_ts"), F.max("c_ts").alias("_hi_ts"),
             F.min("c_rk").alias("_lo"), F.max("c_rk").alias("_hi"))
         d0 = F.col("_b")["d"]
-        lo_done = (F.col("_lo") <= F.col("_first")) | (_time_gap(F.col("ts_ms"), F.col("_lo_ts"), time_scale) > d0)
-        hi_done = (F.col("_hi") >= F.col("_n")) | (
+        # A side is settled when the span reaches the group's edge, or when
+        # its farthest candidate is farther in time than the best distance.
+        lo_done = (F.col("rk") - span <= F.col("_first")) | (
+            _time_gap(F.col("ts_ms"), F.col("_lo_ts"), time_scale) > d0)
+        hi_done = (F.col("rk") + span >= F.col("_n")) | (
             _time_gap(F.col("ts_ms"), F.col("_hi_ts"), time_scale) > d0)
         agg = agg.withColumn("_done", lo_done & hi_done).checkpoint(eager=True)
         parts.append(agg.filter("_done").select(
