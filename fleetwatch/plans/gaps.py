@@ -166,22 +166,23 @@ COMPARE_DAY_END_MS = 1_770_768_000_000
 def compare_gap_histograms(spark: SparkSession, data_dir: str, kind: str = "temp",
                            start_ms: int = COMPARE_DAY_START_MS,
                            end_ms: int = COMPARE_DAY_END_MS) -> DataFrame:
-    """Zero-filled gap histograms of all sensors of one type over one range.
-
-    Gaps are computed on whole series before the time filter.  The
-    histograms are pivoted into one column per sensor (the sensors of one
-    type with rows in the range), zero-filled and turned back into long form.
+    """Zero-filled gap histograms of all sensors of one type over one range,
+    in long form: one row per (gap, sensor) for every gap any of them shows.
+
+    Gaps are computed on whole series before the time filter.  The set of
+    distinct gaps is small (whole seconds within the range), so it travels
+    as one array to every sensor row and is exploded there; unlike a pivot
+    on sensor ids, nothing limits the number of sensors or passes their
+    list through the driver.
     """
     r = prof.select_sensors(T.readings(spark, data_dir), sensor_type_name=kind)
     g = prof.time_range(G.transmission_gaps(r), start_ms, end_ms).filter(F.col("gap_s").isNotNull())
     hist = G.gap_histogram(g)
-    wide = hist.groupBy("gap_s").pivot("sensor_id").agg(F.first("n")).fillna(0)
-    sensors = [c for c in wide.columns if c != "gap_s"]
-    if not sensors:
-        return hist.select("gap_s", "sensor_id", "n")
-    long = wide.unpivot("gap_s", [F.col(f"`{c}`").cast("long").alias(c) for c in sensors],
-                        "sensor_id", "n")
-    return long.select("gap_s", "sensor_id", F.col("n").cast("long"))
+    all_gaps = hist.agg(F.array_sort(F.collect_set("gap_s")).alias("_gaps"))
+    grid = (hist.select("sensor_id").distinct().join(F.broadcast(all_gaps), how="cross")
+            .select("sensor_id", F.explode("_gaps").alias("gap_s")))
+    out = grid.join(hist, ["sensor_id", "gap_s"], "left")
+    return out.select("gap_s", "sensor_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 COMPARE_GAP_HISTOGRAMS_SQL = f"""
@@ -248,3 +249,22 @@ def fleet_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n_days").cast("long"), F.coalesce("_oh", F.lit(0)).cast("long").alias("outage_hours"),
         F.coalesce("_o", F.lit(0)).cast("long").alias("n_out"),
         F.coalesce("_m", F.lit(0)).cast("long").alias("n_miss"), "pct_out")
+
+
+def _fleet_health_sql() -> str:
+    from fleetwatch.plans.profiling import OUTAGE_WINDOWS_SQL, SERIES_SPAN_SQL
+    from fleetwatch.plans.tukey import TUKEY_SENSOR_REPORT_SQL
+    return f"""
+WITH sp AS ({SERIES_SPAN_SQL}), dp AS ({_DOMINANT}),
+dd AS (SELECT sensor_id, count(DISTINCT {_DAY}) AS n_days FROM readings GROUP BY 1),
+ow AS (SELECT sensor_id, sum(n_hours) AS oh FROM ({OUTAGE_WINDOWS_SQL}) GROUP BY 1),
+tr AS ({TUKEY_SENSOR_REPORT_SQL})
+SELECT sp.sensor_id, sp.n_rows, sp.n_valid, sp.first_ts_ms, sp.last_ts_ms, dp.period_s,
+       dd.n_days, coalesce(ow.oh, 0)::BIGINT AS outage_hours, coalesce(tr.n_out, 0)::BIGINT AS n_out,
+       coalesce(tr.n_miss, 0)::BIGINT AS n_miss, tr.pct_out
+FROM sp LEFT JOIN dp USING (sensor_id) JOIN dd USING (sensor_id) LEFT JOIN ow USING (sensor_id)
+LEFT JOIN tr USING (sensor_id)
+"""
+
+
+FLEET_HEALTH_REPORT_SQL = _fleet_health_sql()

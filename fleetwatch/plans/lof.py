@@ -248,3 +248,13 @@ SELECT regexp_extract(sensor_id, '[^/]*$', 0) AS sensor_type, sum(n)::BIGINT AS
        sum(fa)::BIGINT AS n_tukey, sum(fb)::BIGINT AS n_lof, sum(least(fa, fb))::BIGINT AS n_both
 FROM p GROUP BY 1
 """
+
+
+def lof_trailing_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window summaries of the trailing-history LOF detector (each hour
+    fitted with the E readings before it), in the layout of the warm-up
+    detector's summaries, so the two histories can be compared window by
+    window."""
+    ranked, expected = _ranked_and_expected(spark, data_dir)
+    lab = L.windowed_lof(ranked, L.trailing_context(ranked, expected))
+    return tk.window_summary(lab, expected, missing="signed")

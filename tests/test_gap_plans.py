@@ -20,6 +20,7 @@ CASES = [
     (P.registry_period_mismatch, P.REGISTRY_PERIOD_MISMATCH_SQL),
     (P.compare_gap_histograms, P.COMPARE_GAP_HISTOGRAMS_SQL),
     (P.transmission_profile_job, P.TRANSMISSION_PROFILE_JOB_SQL),
+    (P.fleet_health_report, P.FLEET_HEALTH_REPORT_SQL),
     (FP.sensor_thresholds, FP.SENSOR_THRESHOLDS_SQL),
 ]
 

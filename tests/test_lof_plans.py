@@ -127,3 +127,11 @@ def test_compare_lof_runs_adds_up(spark, odd_dir):
     bad = got.join(n, "sensor_id").filter(
         "n_both + n_window_only + n_series_only + n_neither != count")
     assert bad.count() == 0 and got.count() == n.count()
+
+
+def test_trailing_summary_counts_every_labelled_row(spark, odd_dir):
+    summ = P.lof_trailing_window_summary(spark, odd_dir)
+    lab = P.lof_windowed_trailing(spark, odd_dir)
+    tot = summ.selectExpr("sum(n_out) AS o", "sum(n_in) AS i").first()
+    assert tot.o == lab.filter("is_outlier").count()
+    assert tot.i == lab.filter("NOT is_outlier").count()
