@@ -46,12 +46,12 @@ LOF_SCORES_TIME_SCALED_SQL = _lof_sql(" * 0.001")
 
 def lof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-series LOF of every valid reading."""
-    return L.series_lof(T.readings(spark, data_dir))
+    return series_labels(spark, data_dir)
 
 
 def lof_scores_time_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-series LOF with time in seconds, so values weigh more."""
-    return L.series_lof(T.readings(spark, data_dir), time_scale=0.001)
+    return series_labels(spark, data_dir, time_scale=0.001)
 
 
 def _report(labelled: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def lof_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled rows per sensor (header, UTC date-times) and the per-sensor
     report, and return the report."""
     from fleetwatch.sources import layouts
-    lab = L.series_lof(T.readings(spark, data_dir)).checkpoint(eager=True)
+    lab = series_labels(spark, data_dir)
     out_dir = store.run_dir(spark, "lof_series_job")
     layouts.write_labelled(lab, out_dir, "labelled", flag="is_in")
     report = _report(lab)
@@ -115,11 +115,31 @@ FROM walk
 """
 
 
+def _stored(spark: SparkSession, data_dir: str, name: str, params: dict, compute) -> DataFrame:
+    """``compute()`` stored once per input (readings and sensors files) and
+    parameters, so the jobs that share labels read them back instead of
+    refitting."""
+    ident = (store.input_identity(spark, T.readings(spark, data_dir))
+             + store.input_identity(spark, T.sensors(spark, data_dir)))
+    return store.load_or_compute(spark, name, store.result_key(name, ident, params), compute)
+
+
 def windowed_labels(spark: SparkSession, data_dir: str, trailing: bool = False) -> DataFrame:
-    ranked, expected = _ranked_and_expected(spark, data_dir)
-    ctx = (L.trailing_context(ranked, expected) if trailing
-           else L.warmup_context(ranked, expected))
-    return L.windowed_lof(ranked, ctx)
+    """Windowed LOF labels (``ws_ms`` included), computed once per input."""
+    def compute():
+        ranked, expected = _ranked_and_expected(spark, data_dir)
+        ctx = (L.trailing_context(ranked, expected) if trailing
+               else L.warmup_context(ranked, expected))
+        return L.windowed_lof(ranked, ctx)
+    return _stored(spark, data_dir, "lof_windowed_labels",
+                   {"trailing": trailing, "k": 1, "cutoff": L.LOF_CUTOFF}, compute)
+
+
+def series_labels(spark: SparkSession, data_dir: str, time_scale: float = 1.0) -> DataFrame:
+    """Whole-series LOF labels, computed once per input."""
+    return _stored(spark, data_dir, "lof_series_labels",
+                   {"time_scale": time_scale, "k": 1, "cutoff": L.LOF_CUTOFF},
+                   lambda: L.series_lof(T.readings(spark, data_dir), time_scale))
 
 
 def lof_windowed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +155,9 @@ def lof_windowed_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_job_results(spark: SparkSession, data_dir: str):
     """Windowed labels (stored once in the shared folder) and the signed
     window summary."""
-    ranked, expected = _ranked_and_expected(spark, data_dir)
-    lab = L.windowed_lof(ranked, L.warmup_context(ranked, expected)).checkpoint(eager=True)
+    readings = T.readings(spark, data_dir)
+    expected = with_expected(readings.select("sensor_id").distinct(), T.sensors(spark, data_dir))
+    lab = windowed_labels(spark, data_dir)
     summary = tk.window_summary(lab, expected, missing="signed")
     return lab, summary
 
@@ -164,10 +185,9 @@ def lof_window_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_lof_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, rows flagged by windowed LOF, whole-series LOF, both or
     neither."""
-    readings = T.readings(spark, data_dir)
     win = windowed_labels(spark, data_dir).select("seq", "sensor_id", "ts_ms", "value",
                                                   F.col("is_outlier").alias("w"))
-    ser = L.series_lof(readings).select("seq", "sensor_id", "ts_ms", "value",
+    ser = series_labels(spark, data_dir).select("seq", "sensor_id", "ts_ms", "value",
                                         F.col("is_outlier").alias("s"))
     return _agreement(_pair_labels(win, ser, "w", "s"), "w", "s",
                       ["n_both", "n_window_only", "n_series_only", "n_neither"])
@@ -199,7 +219,7 @@ def _tukey_and_lof(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = T.readings(spark, data_dir)
     tl = tk.label(readings).select("seq", "sensor_id", "ts_ms", "value",
                                    F.col("is_outlier").alias("t"))
-    ll = L.series_lof(readings).select("seq", "sensor_id", "ts_ms", "value",
+    ll = series_labels(spark, data_dir).select("seq", "sensor_id", "ts_ms", "value",
                                        F.col("is_outlier").alias("l"))
     return _pair_labels(tl, ll, "t", "l")
 
@@ -255,6 +275,7 @@ def lof_trailing_window_summary(spark: SparkSession, data_dir: str) -> DataFrame
     fitted with the E readings before it), in the layout of the warm-up
     detector's summaries, so the two histories can be compared window by
     window."""
-    ranked, expected = _ranked_and_expected(spark, data_dir)
-    lab = L.windowed_lof(ranked, L.trailing_context(ranked, expected))
+    readings = T.readings(spark, data_dir)
+    expected = with_expected(readings.select("sensor_id").distinct(), T.sensors(spark, data_dir))
+    lab = windowed_labels(spark, data_dir, trailing=True)
     return tk.window_summary(lab, expected, missing="signed")
