@@ -30,17 +30,3 @@ def build_session(master: str | None = None, app_name: str = "fleetwatch",
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Jobs that cut lineage or keep streaming state write below it, so it must
-    be a folder every executor can reach.  It is read from the session and
-    never invented here.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
