@@ -138,7 +138,9 @@ def forecast_windows(rows: DataFrame, doubling: bool = True, init: DataFrame | N
     if init is not None:
         w = w.join(init.select("sensor_id", F.col("level").alias("_l0")), "sensor_id", "left")
         known = F.coalesce(known, F.col("_l0"))
-    w = w.withColumn("prediction", F.coalesce(known, F.lit(0.0)))
+    # One row per window: cached, because both the predictions and the new
+    # model read the fitted levels.
+    w = w.withColumn("prediction", F.coalesce(known, F.lit(0.0))).cache()
     last_fit = w.filter("fit").groupBy("sensor_id").agg(
         F.max_by("level", "ws_ms").alias("_new"))
     model = final_s.join(last_fit, "sensor_id", "left")
