@@ -14,11 +14,14 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it provably has at most ``max_rows``
     rows, otherwise ``df`` unchanged.
 
-    The side is cached and counted first, so the check costs one pass over
-    a table that is needed anyway.  A lost cached block is recomputed from
-    lineage.
+    The side is materialised first in the shared checkpoint folder (so the
+    check and the join read the same rows, no cached blocks pile up in a
+    long-running stream, and a lost executor costs nothing) and then
+    counted.
     """
-    df = df.cache()
+    from fleetwatch.sources import store
+    store.shared_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

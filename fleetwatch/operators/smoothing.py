@@ -108,21 +108,24 @@ def gate_walk(windows: DataFrame, doubling: bool = True,
                         F.concat(acc["out"], F.array(F.struct(x["ws_ms"].alias("ws_ms"),
                                                               fit.alias("fit")))).alias("out"))
 
-    res = walk.select("sensor_id", F.aggregate("_ws", start, step).alias("r")).cache()
+    res = walk.select("sensor_id", F.aggregate("_ws", start, step).alias("r"))
     steps = res.select("sensor_id", F.explode("r.out").alias("x")).select(
         "sensor_id", F.col("x.ws_ms").alias("ws_ms"), F.col("x.fit").alias("fit"))
     return windows.join(steps, ["sensor_id", "ws_ms"]), res.select("sensor_id", F.col("r.s").alias("s"))
 
 
 def forecast_windows(rows: DataFrame, doubling: bool = True, init: DataFrame | None = None,
-                     windows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                     windows: DataFrame | None = None,
+                     materialise=None) -> tuple[DataFrame, DataFrame]:
     """Window predictions and the model after them.
 
     ``rows`` has ``sensor_id, ws_ms, j`` (0-based position in the window in
     row order) and ``value``, usable rows only.  ``init`` (optional) holds
     each sensor's model so far: ``sensor_id, s, level`` (level null when
     none).  ``windows`` (optional, ``sensor_id, ws_ms, n``) lists the
-    windows to walk when some hold no usable rows.  Returns ``sensor_id, ws_ms, prediction`` (the level of the
+    windows to walk when some hold no usable rows.  ``materialise``
+    (optional) stores the per-window table of fits once (for example
+    written and read back) when both results are used.  Returns ``sensor_id, ws_ms, prediction`` (the level of the
     latest refit before the window, or 0 before any) and the new
     ``sensor_id, s, level`` for every sensor in ``rows`` or ``init``.
     """
@@ -138,9 +141,9 @@ def forecast_windows(rows: DataFrame, doubling: bool = True, init: DataFrame | N
     if init is not None:
         w = w.join(init.select("sensor_id", F.col("level").alias("_l0")), "sensor_id", "left")
         known = F.coalesce(known, F.col("_l0"))
-    # One row per window: cached, because both the predictions and the new
-    # model read the fitted levels.
-    w = w.withColumn("prediction", F.coalesce(known, F.lit(0.0))).cache()
+    w = w.withColumn("prediction", F.coalesce(known, F.lit(0.0)))
+    if materialise is not None:
+        w = materialise(w)
     last_fit = w.filter("fit").groupBy("sensor_id").agg(
         F.max_by("level", "ws_ms").alias("_new"))
     model = final_s.join(last_fit, "sensor_id", "left")

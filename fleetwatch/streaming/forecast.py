@@ -112,7 +112,16 @@ class Detector:
         # Every closing window walks the gate, with n its usable rows.
         wins = closed.groupBy("sensor_id", "ws_ms").agg(
             F.count_if(is_finite("value")).cast("long").alias("n"))
-        preds, new_model = SM.forecast_windows(fit_rows, self.doubling, model, wins)
+        spark = closed.sparkSession
+        fits_dir = f"{self.out_dir}/state/fits/batch={batch_id}"
+
+        def materialise(w: DataFrame) -> DataFrame:
+            # The window table feeds both the labels and the new model; it
+            # is written once per batch instead of being cached.
+            w.write.mode("overwrite").parquet(fits_dir)
+            return spark.read.parquet(fits_dir)
+
+        preds, new_model = SM.forecast_windows(fit_rows, self.doubling, model, wins, materialise)
         lab = (closed.join(preds, ["sensor_id", "ws_ms"], "left")
                .withColumn("sensor_type", sensor_type())
                .join(self.thresholds, "sensor_type", "left")
