@@ -219,21 +219,27 @@ def warmup_context(ranked: DataFrame, expected: DataFrame) -> DataFrame:
     w = _windows(ranked, expected)
     walk = w.groupBy("sensor_id", "E").agg(
         F.array_sort(F.collect_list(F.struct("ws_ms", "n"))).alias("_ws"))
+    # h stays below E and every warm-up window adds at least one row to it,
+    # so fewer than E windows are warm-up windows: the walk keeps only
+    # those, and a step that is not one leaves the state as it is.
     init = F.struct(F.lit(0).cast("long").alias("h"),
-                    F.array().cast("array<struct<ws_ms:bigint,h:bigint,warm:boolean>>").alias("out"))
+                    F.array().cast("array<bigint>").alias("warm"))
 
     def step(acc, x):
         warm = acc["h"] + x["n"] < F.col("E")
         return F.struct(F.when(warm, acc["h"] + x["n"]).otherwise(acc["h"]).alias("h"),
-                        F.concat(acc["out"], F.array(F.struct(
-                            x["ws_ms"].alias("ws_ms"),
-                            F.when(warm, acc["h"] + x["n"]).otherwise(acc["h"]).alias("h"),
-                            warm.alias("warm")))).alias("out"))
-
-    steps = walk.select("sensor_id", F.explode(F.aggregate("_ws", init, step)["out"]).alias("s"))
-    steps = steps.select("sensor_id", F.col("s.ws_ms").alias("ws_ms"), F.col("s.h").alias("h"),
-                         F.col("s.warm").alias("warmup"))
-    w = w.join(steps, ["sensor_id", "ws_ms"])
+                        F.when(warm, F.concat(acc["warm"], F.array(x["ws_ms"])))
+                        .otherwise(acc["warm"]).alias("warm"))
+
+    warm_ws = walk.select("sensor_id", F.explode(F.aggregate("_ws", init, step)["warm"])
+                          .alias("ws_ms")).withColumn("warmup", F.lit(True))
+    w = w.join(warm_ws, ["sensor_id", "ws_ms"], "left").withColumn(
+        "warmup", F.when(F.col("E").isNotNull(), F.coalesce(F.col("warmup"), F.lit(False))))
+    # h after a window: the rows of all warm-up windows up to and including it.
+    upto = Window.partitionBy("sensor_id").orderBy("idx").rowsBetween(
+        Window.unboundedPreceding, 0)
+    w = w.withColumn("h", F.coalesce(F.sum(F.when(F.col("warmup"), F.col("n"))).over(upto),
+                                     F.lit(0)).cast("long"))
     before = Window.partitionBy("sensor_id").orderBy("idx").rowsBetween(
         Window.unboundedPreceding, -1)
     tape_len = F.when(F.col("warmup"), 2 * F.col("n")).otherwise(F.col("n"))

@@ -89,8 +89,14 @@ def gate_walk(windows: DataFrame, doubling: bool = True,
     With ``s`` from 0 (or ``init.s`` per sensor), a window of ``n`` rows
     refits when ``s + n > 500`` (then ``s = 500``); otherwise ``s = 2 s + n``
     (``s + n`` with ``doubling=False``).  Returns the windows with ``fit``
-    and ``sensor_id, s`` after the last window.  The walk runs over each
-    sensor's array of window sizes (one entry per hour).
+    and ``sensor_id, s`` after the last window.
+
+    Only the stretch up to the first refit needs the walk: ``s`` never drops
+    below 500 afterwards, so a window with rows always refits, and in a run
+    of empty windows after a refit (``s = 500``) every second one refits
+    with doubling and none without it.  The walk over each sensor's array of
+    window sizes (one entry per hour) therefore carries only ``s`` and the
+    first refit's hour, and the later refits come from window functions.
     """
     walk = windows.groupBy("sensor_id").agg(
         F.array_sort(F.collect_list(F.struct("ws_ms", "n"))).alias("_ws"))
@@ -98,20 +104,30 @@ def gate_walk(windows: DataFrame, doubling: bool = True,
     if init is not None:
         walk = walk.join(init.select("sensor_id", F.col("s").alias("_s0")), "sensor_id", "left")
         s0 = F.coalesce(F.col("_s0"), s0)
-    start = F.struct(s0.alias("s"),
-                     F.array().cast("array<struct<ws_ms:bigint,fit:boolean>>").alias("out"))
+    start = F.struct(s0.alias("s"), F.lit(None).cast("long").alias("first"))
 
     def step(acc, x):
         fit = acc["s"] + x["n"] > GATE_ROWS
         grown = (2 * acc["s"] + x["n"]) if doubling else (acc["s"] + x["n"])
         return F.struct(F.when(fit, F.lit(GATE_ROWS).cast("long")).otherwise(grown).alias("s"),
-                        F.concat(acc["out"], F.array(F.struct(x["ws_ms"].alias("ws_ms"),
-                                                              fit.alias("fit")))).alias("out"))
+                        F.coalesce(acc["first"], F.when(fit, x["ws_ms"])).alias("first"))
 
     res = walk.select("sensor_id", F.aggregate("_ws", start, step).alias("r"))
-    steps = res.select("sensor_id", F.explode("r.out").alias("x")).select(
-        "sensor_id", F.col("x.ws_ms").alias("ws_ms"), F.col("x.fit").alias("fit"))
-    return windows.join(steps, ["sensor_id", "ws_ms"]), res.select("sensor_id", F.col("r.s").alias("s"))
+    firsts = res.select("sensor_id", F.col("r.first").alias("_first"))
+    w = windows.join(firsts, "sensor_id", "left")
+    # Runs of empty windows, counted from the last window that left s = 500
+    # (the first refit or any later window with rows).
+    order = Window.partitionBy("sensor_id").orderBy("ws_ms")
+    anchor = (F.col("n") > 0) | (F.col("ws_ms") == F.col("_first"))
+    w = w.withColumn("_g", F.sum(anchor.cast("int")).over(
+        order.rowsBetween(Window.unboundedPreceding, 0)))
+    run = F.row_number().over(Window.partitionBy("sensor_id", "_g").orderBy("ws_ms")) - 1
+    later = ((F.col("n") > 0) | (run % 2 == 0)) if doubling else (F.col("n") > 0)
+    fit = (F.when(F.col("_first").isNull() | (F.col("ws_ms") < F.col("_first")), F.lit(False))
+           .when(F.col("ws_ms") == F.col("_first"), F.lit(True))
+           .otherwise(later))
+    w = w.withColumn("fit", fit).drop("_first", "_g")
+    return w, res.select("sensor_id", F.col("r.s").alias("s"))
 
 
 def forecast_windows(rows: DataFrame, doubling: bool = True, init: DataFrame | None = None,
