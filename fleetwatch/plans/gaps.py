@@ -170,17 +170,17 @@ def compare_gap_histograms(spark: SparkSession, data_dir: str, kind: str = "temp
     in long form: one row per (gap, sensor) for every gap any of them shows.
 
     Gaps are computed on whole series before the time filter.  The set of
-    distinct gaps is small (whole seconds within the range), so it travels
-    as one array to every sensor row and is exploded there; unlike a pivot
-    on sensor ids, nothing limits the number of sensors or passes their
-    list through the driver.
+    distinct gaps is bounded: gaps are whole seconds, and only a sensor's
+    first row in the range can hold a gap longer than the range itself.
+    It is attached to every sensor row as one scalar subquery result and
+    exploded there; unlike a pivot on sensor ids, nothing limits the number
+    of sensors or passes their list through the driver.
     """
     r = prof.select_sensors(T.readings(spark, data_dir), sensor_type_name=kind)
     g = prof.time_range(G.transmission_gaps(r), start_ms, end_ms).filter(F.col("gap_s").isNotNull())
     hist = G.gap_histogram(g)
-    all_gaps = hist.agg(F.array_sort(F.collect_set("gap_s")).alias("_gaps"))
-    grid = (hist.select("sensor_id").distinct().join(F.broadcast(all_gaps), how="cross")
-            .select("sensor_id", F.explode("_gaps").alias("gap_s")))
+    all_gaps = hist.agg(F.array_sort(F.collect_set("gap_s"))).scalar()
+    grid = hist.select("sensor_id").distinct().select("sensor_id", F.explode(all_gaps).alias("gap_s"))
     out = grid.join(hist, ["sensor_id", "gap_s"], "left")
     return out.select("gap_s", "sensor_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 

@@ -55,3 +55,16 @@ def test_approx_gap_quantiles_within_rank_bounds(spark, odd_dir):
     assert got.count() == con.execute(
         f"SELECT count(DISTINCT sensor_id) FROM ({P.TRANSMISSION_GAPS_SQL}) WHERE gap_s IS NOT NULL"
     ).fetchone()[0]
+
+
+def test_compare_gap_histograms_on_a_day_with_data(spark, tiny_dir):
+    # Two sound sensors report on this day, so the zero-filled grid is
+    # exercised (the default day and type may hold no rows in small tables).
+    start = 1_771_459_200_000
+    end = start + 86_400_000
+    got = P.compare_gap_histograms(spark, tiny_dir, kind="sound", start_ms=start, end_ms=end)
+    sql = (P.COMPARE_GAP_HISTOGRAMS_SQL.replace("'temp'", "'sound'")
+           .replace(str(P.COMPARE_DAY_START_MS), str(start))
+           .replace(str(P.COMPARE_DAY_END_MS), str(end)))
+    assert got.filter("n = 0").count() > 0
+    assert_same(got, duck(tiny_dir), sql)
