@@ -29,7 +29,7 @@ def _random_windows(seed: int, sensors: int = 6, hours: int = 120, empty: bool =
     return out
 
 
-def _gate_reference(sizes, s0, doubling):
+def _gate_loop(sizes, s0, doubling):
     s, fits = s0, []
     for n in sizes:
         fit = s + n > SM.GATE_ROWS
@@ -52,12 +52,12 @@ def test_gate_walk_matches_loop(spark, doubling):
         by_sensor.setdefault(sid, []).append((ws, n))
     for sid, items in by_sensor.items():
         items.sort()
-        fits, s = _gate_reference([n for _, n in items], starts.get(sid, 0), doubling)
+        fits, s = _gate_loop([n for _, n in items], starts.get(sid, 0), doubling)
         assert [got[(sid, ws)] for ws, _ in items] == fits, sid
         assert got_s[sid] == s, sid
 
 
-def _warmup_reference(sizes, e):
+def _warmup_loop(sizes, e):
     h, out = 0, []
     for n in sizes:
         warm = h + n < e
@@ -85,5 +85,5 @@ def test_warmup_history_matches_loop(spark):
         by_sensor.setdefault(sid, []).append((ws, n))
     for sid, items in by_sensor.items():
         items.sort()
-        want = _warmup_reference([n for _, n in items], e[sid])
+        want = _warmup_loop([n for _, n in items], e[sid])
         assert [ctx[(sid, ws)] for ws, _ in items] == want, sid
