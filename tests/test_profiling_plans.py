@@ -30,3 +30,18 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_select_sensors_by_type_and_node_on_odd_ids(spark):
+    from fleetwatch.operators import profiling as O
+    # Made-up ids: missing, repeated and near-miss segments.
+    ids = ["wifi/0x1/light", "0x1/light", "light", "LIGHT", "0x1/LIGHT", "0x1/light/x",
+           "a0x1/light", "0x1/lights", "0x2/light", "0x1", "xbee/0x1/temp", None]
+    df = spark.createDataFrame([(i, s, 0, 1.0) for i, s in enumerate(ids)],
+                               "seq long, sensor_id string, ts_ms long, value double")
+    by_type = {r.sensor_id for r in O.select_sensors(df, sensor_type_name="light").collect()}
+    assert by_type == {"wifi/0x1/light", "0x1/light", "light", "a0x1/light", "0x2/light"}
+    by_node = {r.sensor_id for r in O.select_sensors(df, node_name="0x1").collect()}
+    assert by_node == {"wifi/0x1/light", "0x1/light", "0x1/LIGHT", "0x1/lights", "xbee/0x1/temp"}
+    both = {r.sensor_id for r in O.select_sensors(df, "light", "0x1").collect()}
+    assert both == {"wifi/0x1/light", "0x1/light"}
