@@ -52,13 +52,24 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def input_identity(spark: SparkSession, df: DataFrame) -> list:
     """``(path, size, modification time)`` of every file behind ``df``:
-    a changed or replaced input file gives a different identity."""
-    out = []
-    for f in sorted(df.inputFiles()):
+    a changed or replaced input file gives a different identity.
+
+    Statuses come from one listing per folder rather than one call per
+    file, so a table of many thousands of files costs a few listings.
+    """
+    folders: dict[str, list] = {}
+    for f in set(df.inputFiles()):
         fs, p = _fs(spark, f)
-        st = fs.getFileStatus(p)
-        out.append([f, int(st.getLen()), int(st.getModificationTime())])
-    return out
+        q = fs.makeQualified(p)
+        folders.setdefault(q.getParent().toString(), []).append((f, q.toString()))
+    out = []
+    for folder in sorted(folders):
+        fs, p = _fs(spark, folder)
+        listed = {st.getPath().toString(): st for st in fs.listStatus(p)}
+        for f, qualified in folders[folder]:
+            st = listed.get(qualified) or fs.getFileStatus(_fs(spark, f)[1])
+            out.append([f, int(st.getLen()), int(st.getModificationTime())])
+    return sorted(out)
 
 
 def result_key(name: str, identity, params: dict) -> str:
