@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.columns import (DAY_MS, HOUR_MS, bucket_start_ms, day_start_ms,
-                                          hour_start_ms, is_valid, sensor_type, to_ts)
+from fleetwatch.functions.columns import HOUR_MS, day_start_ms, hour_start_ms, to_ts
 from fleetwatch.operators import gaps as G
 from fleetwatch.operators import profiling as prof
 from fleetwatch.operators import tukey as tk
