@@ -37,17 +37,16 @@ from fleetwatch.sources.tables import table
 #: The part of the hash space whose shingles decide whether a document can link.
 _WITNESSES = 0.4
 #: Shingles that one task counts at once, and candidates in a block.
-_BUCKET, _BLOCK = 2_000_000, 256
+_BUCKET, _BLOCK = 1_000_000, 256
 #: Binary searches done at once.
 _PROBES = 1_000_000
 
 
-def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Row number and sorted distinct shingles of each text."""
+def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+    """First row, end row and the sorted distinct shingles of each text, for runs of rows."""
     for first, end, hashes, borders in words.column_words(column):
         made, cuts = words.shingle(hashes, borders, size)
-        for i in range(end - first):
-            yield first + i, np.unique(made[cuts[i]:cuts[i + 1]])
+        yield first, end, [np.unique(made[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
 def _digest(shingles: np.ndarray) -> tuple[int, int]:
@@ -64,7 +63,7 @@ def shingle_counts(docs: DataFrame, size: int = 5) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            rows = [(len(s), *_digest(s)) for _, s in _sets(batch.column(1), size)]
+            rows = [(len(s), *_digest(s)) for _, _, sets in _sets(batch.column(1), size) for s in sets]
             numbers = np.array(rows, np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(numbers[:, i]) for i in range(3))],
@@ -104,7 +103,7 @@ def _lonely_counts(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     def emit(batches):
         names, parts, held, seen = [], [], 0, set()
         for batch in batches:
-            for _, s in _sets(batch.column(0), size):
+            for s in (s for _, _, sets in _sets(batch.column(0), size) for s in sets):
                 name = _digest(s)[0]
                 if not len(s) or name in seen:
                     continue
@@ -113,7 +112,7 @@ def _lonely_counts(docs: DataFrame, size: int, buckets: int) -> DataFrame:
                 names.append(name)
                 parts.append(s)
                 held += len(s)
-                if held > _BUCKET:
+                if held > _BUCKET // 2:
                     yield from packed(names, parts)
                     names, parts, held = [], [], 0
         yield from packed(names, parts)
@@ -218,13 +217,13 @@ def _ordered_sets(docs: DataFrame, size: int, percent: int, scratch: Scratch) ->
 
     def emit(batches):
         for batch in batches:
-            sets = [s for _, s in _sets(batch.column(0), size)]
-            names = np.array([_digest(s)[0] for s in sets], np.int64)
-            values = np.concatenate(sets).astype(np.int64) if sets else np.zeros(0, np.int64)
-            cuts = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names), pa.array(np.diff(cuts).astype(np.int64)), pa.ListArray.from_arrays(cuts, values)],
-                names=["doc", "n", "shingles"])
+            for _, _, sets in _sets(batch.column(0), size):
+                names = np.array([_digest(s)[0] for s in sets], np.int64)
+                cuts = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names), pa.array(np.diff(cuts).astype(np.int64)),
+                     pa.ListArray.from_arrays(cuts, np.concatenate(sets).view(np.int64))],
+                    names=["doc", "n", "shingles"])
 
     full = scratch.keep(docs.select("text").mapInArrow(emit, "doc long, n long, shingles array<long>")
                         .where("n > 0").dropDuplicates(["doc"]), "sets")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BLOCK = 1 << 18
 _LONG_WORD = 1 << 14
 _STEP = 0x9E3779B97F4A7C15
