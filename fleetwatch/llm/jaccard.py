@@ -26,7 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.llm import words
@@ -38,6 +39,8 @@ from fleetwatch.sources.tables import table
 _WITNESSES = 0.4
 #: Shingles that one task counts at once, and candidates in a block.
 _BUCKET, _BLOCK = 1_000_000, 256
+#: Members from which a component is first looked at as a whole.
+_LARGE = 16
 #: Binary searches done at once.
 _PROBES = 1_000_000
 
@@ -82,26 +85,27 @@ def _lonely_counts(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     limit = np.uint64(int(_WITNESSES * 2.0 ** 64))
     width = int(limit) // buckets + 1
 
-    def packed(names: list[int], parts: list[np.ndarray]):
+    def packed(serial: int, names: list[int], parts: list[np.ndarray]):
         if not parts:
             return
         hashes = np.concatenate(parts)
         owner = np.repeat(np.arange(len(parts), dtype=np.uint32), [len(p) for p in parts])
         order = np.argsort(hashes)
         hashes, owner = hashes[order], owner[order]
+        source = (TaskContext.get().partitionId() << 32) + serial
         cuts = np.searchsorted(hashes, np.array([b * width for b in range(1, buckets)], np.uint64))
         rows = [(b, h, o) for b, (h, o) in enumerate(zip(np.split(hashes, cuts), np.split(owner, cuts))) if len(h)]
         ids = np.array(names, np.int64)
         for b, h, o in rows:
             used, o = np.unique(o, return_inverse=True)
             yield pa.RecordBatch.from_pylist(
-                [{"bucket": b, "hashes": h.tobytes(), "owners": o.astype(np.uint32).tobytes(),
+                [{"bucket": b, "source": source, "hashes": h.tobytes(), "owners": o.astype(np.uint32).tobytes(),
                   "sets": ids[used].tobytes()}],
-                pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("owners", pa.binary()),
+                pa.schema([("bucket", pa.int32()), ("source", pa.int64()), ("hashes", pa.binary()), ("owners", pa.binary()),
                            ("sets", pa.binary())]))
 
     def emit(batches):
-        names, parts, held, seen = [], [], 0, set()
+        serial, names, parts, held, seen = 0, [], [], 0, set()
         for batch in batches:
             for s in (s for _, _, sets in _sets(batch.column(0), size) for s in sets):
                 name = _digest(s)[0]
@@ -113,25 +117,37 @@ def _lonely_counts(docs: DataFrame, size: int, buckets: int) -> DataFrame:
                 parts.append(s)
                 held += len(s)
                 if held > _BUCKET // 2:
-                    yield from packed(names, parts)
-                    names, parts, held = [], [], 0
-        yield from packed(names, parts)
+                    yield from packed(serial, names, parts)
+                    serial, names, parts, held = serial + 1, [], [], 0
+        yield from packed(serial, names, parts)
 
     def lonely(table: pa.Table) -> pa.Table:
-        hashes, sets = [], []
+        hashes, sets, sizes = [], [], []
         for h, o, s in zip(*(table.column(c).to_pylist() for c in ("hashes", "owners", "sets"))):
             hashes.append(np.frombuffer(h, np.uint64))
             sets.append(np.frombuffer(s, np.int64)[np.frombuffer(o, np.uint32)])
+            sizes.append(len(hashes[-1]))
         hashes, sets = np.concatenate(hashes), np.concatenate(sets)
         order = np.argsort(hashes, kind="stable")
-        hashes, sets = hashes[order], sets[order]
+        hashes, ordered = hashes[order], sets[order]
         first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        alone = np.minimum.reduceat(sets, first) == np.maximum.reduceat(sets, first)
-        names, counts = np.unique(sets[first[alone]], return_counts=True)
-        return pa.table({"set_a": names, "lonely": counts.astype(np.int64)})
-
-    blocks = docs.select("text").mapInArrow(emit, "bucket int, hashes binary, owners binary, sets binary")
-    return (blocks.groupBy("bucket").applyInArrow(lonely, "set_a long, lonely long")
+        alone = np.minimum.reduceat(ordered, first) == np.maximum.reduceat(ordered, first)
+        alone = np.sort(order[first[alone]])
+        found = [np.unique(part, return_counts=True)
+                 for part in np.split(sets[alone], np.searchsorted(alone, np.cumsum(sizes)[:-1]))]
+        return pa.table({"source": table.column("source"), "sets": pa.array([x.tobytes() for x, _ in found], pa.binary()),
+                         "counts": pa.array([n.tobytes() for _, n in found], pa.binary())})
+
+    def total(table: pa.Table) -> pa.Table:
+        sets, counts = (np.concatenate([np.frombuffer(x, np.int64) for x in table.column(c).to_pylist()])
+                        for c in ("sets", "counts"))
+        names, at = np.unique(sets, return_inverse=True)
+        return pa.table({"set_a": names, "lonely": np.bincount(at, counts, len(names)).astype(np.int64)})
+
+    blocks = docs.select("text").mapInArrow(
+        emit, "bucket int, source long, hashes binary, owners binary, sets binary")
+    return (blocks.groupBy("bucket").applyInArrow(lonely, "source long, sets binary, counts binary")
+            .groupBy("source").applyInArrow(total, "set_a long, lonely long")
             .groupBy("set_a").agg(F.sum("lonely").alias("lonely")))
 
 
@@ -239,6 +255,23 @@ def _ordered_sets(docs: DataFrame, size: int, percent: int, scratch: Scratch) ->
     return ordered
 
 
+def _reachable(left: DataFrame, every: DataFrame, fits: Column, sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """``x, c``: documents and large components that may have a link.
+
+    A document needs ``percent`` of its shingles in one member, so also in all
+    members together.  This spares comparing it with each of them.
+    """
+    spread = every.where("large").groupBy("w", "component").agg(F.max("rest").alias("rest"), F.min("n").alias("n"))
+    pairs = left.join(spread.alias("r"), (F.col("l.w") == F.col("r.w")) & fits) \
+        .select(F.col("l.doc").alias("doc"), F.col("r.component").alias("c")).distinct()
+    members = known.join(every.where("large").select("component").distinct(), "component", "left_semi")
+    vocabulary = sets.join(members.withColumnRenamed("node", "doc"), "doc") \
+        .select(F.col("component").alias("c"), F.explode("shingles").alias("w")).distinct()
+    return (pairs.join(sets, "doc").select("doc", "c", "n", F.explode("shingles").alias("w"))
+            .join(vocabulary, ["c", "w"]).groupBy("doc", "c", "n").agg(F.count("*").alias("found"))
+            .where(f"100 * found >= {percent} * n").select(F.col("doc").alias("x"), "c"))
+
+
 def _links(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """``a, b``: links that connect every component of the similar sets."""
     prefix = sets.select("doc", "n", F.posexplode(F.slice("shingles", F.lit(1), F.col("prefix"))).alias("at", "w"),
@@ -259,16 +292,20 @@ def _links(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
              .groupBy("w").agg(F.max_by("component", F.struct("c", "component")).alias("main"), F.count("*").alias("k"))
              .where("k > 1").drop("k"))
     mixed = scratch.keep(mixed, "mixed")
-    every = scratch.keep(placed.join(mixed, "w"), "every")
-    left = every.where("component <> main").alias("l")
-    right = every.alias("r")
-    least = F.expr(f"({percent} * (l.n + r.n) + {99 + percent}) div {100 + percent}")
-    rest = left.join(right, (F.col("l.w") == F.col("r.w")) & (F.col("l.component") != F.col("r.component"))
-                     & (F.least("l.rest", "r.rest") >= least))
-    rest = rest.select(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b")).distinct()
+    large = known.groupBy("component").agg(F.count("*").alias("c")).where(f"c >= {_LARGE}").select("component", F.lit(True).alias("large"))
+    every = scratch.keep(placed.join(mixed, "w").join(large, "component", "left"), "every")
+    left, right = every.where("component <> main").alias("l"), every.alias("r")
+    fits = (F.col("l.component") != F.col("r.component")) & (F.least("l.rest", "r.rest") >= F.expr(
+        f"({percent} * (l.n + r.n) + {99 + percent}) div {100 + percent}"))
+    small = left.join(right.where("large is null"), (F.col("l.w") == F.col("r.w")) & fits)
+    reach = scratch.keep(_reachable(left, every, fits, sets, known, percent), "reach")
+    far = left.join(reach, F.col("l.doc") == F.col("x")).join(
+        right.where("large"), (F.col("l.w") == F.col("r.w")) & (F.col("c") == F.col("r.component")) & fits)
+    ends = F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b")
+    rest = small.select(*ends).unionByName(far.select(*ends)).distinct()
     more = occurrence_search(rest, sets.select("doc", "n", "shingles"), percent, scratch)
     result = scratch.keep(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), "all")
-    scratch.drop(prefix, lists, links, known, placed, mixed, every, more)
+    scratch.drop(prefix, lists, links, known, placed, mixed, every, reach, more)
     return result
 
 

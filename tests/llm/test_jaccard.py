@@ -51,8 +51,9 @@ def made_up_documents(seed=3):
     return [(i * 3, t) for i, t in enumerate(rows)]
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_components_equal_all_pairs(spark, seed):
+@pytest.mark.parametrize("seed, large", [(3, 16), (4, 2)])
+def test_components_equal_all_pairs(spark, seed, large, monkeypatch):
+    monkeypatch.setattr("fleetwatch.llm.jaccard._LARGE", large)
     rows = made_up_documents(seed)
     got = similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(5), Scratch(spark, "test"))
     assert sorted(map(tuple, got.collect())) == brute(rows)
