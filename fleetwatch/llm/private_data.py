@@ -21,7 +21,7 @@ from fleetwatch.sources.tables import table
 
 KINDS = ("email", "ip", "card", "phone")
 #: Documents that the labelled table is made from, about, and its rows at most.
-LABELLED_DOCUMENTS, LABELLED_ROWS = 8_000, 6_000
+LABELLED_DOCUMENTS, LABELLED_ROWS = 8_000, 3_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -104,34 +104,35 @@ class ShapeModel:
         """Label scores from the shapes of each word's predecessor, itself and its successor (last axis)."""
         return sum(self.shapes[i][near[..., i]] for i in range(3))
 
-    def fit(self, near: np.ndarray, labels: np.ndarray, known: np.ndarray, rounds: int = 150, rate: float = 0.5,
+    def fit(self, near: np.ndarray, labels: np.ndarray, known: np.ndarray, rounds: int = 100, rate: float = 0.5,
             l2: float = 0.02) -> ShapeModel:
         """Learn by gradient steps on the likelihood of equally long padded rows; ``known`` marks real words."""
         n, length = labels.shape
         if not n:
             self.shapes[1, :, 0] = 1.0
             return self
-        one = np.eye(self.labels)
+        one, sure = np.eye(self.labels), known[..., None]
         squares = [np.full_like(self.shapes, 1e-6), np.full_like(self.turns, 1e-6)]
-        pairs_known = known[:, 1:] & known[:, :-1]
+        truth = one[labels] * sure
+        pairs_known = (known[:, 1:] & known[:, :-1])[..., None, None]
+        seen = (one[labels[:, :-1]][..., None] * one[labels[:, 1:]][:, :, None, :] * pairs_known).sum((0, 1))
+        where = [near[..., i][known] for i in range(3)]
         for _ in range(rounds):
-            score, turns = self.scores(near), self.turns
-            forward, back = np.zeros_like(score), np.zeros_like(score)
-            forward[:, 0] = score[:, 0]
+            score = self.scores(near)
+            word, turns = np.exp(score - score.max(axis=2, keepdims=True)), np.exp(self.turns)
+            forward, back = word / word.sum(axis=2, keepdims=True), np.ones_like(word)
             for t in range(1, length):
-                step = np.logaddexp.reduce(forward[:, t - 1, :, None] + turns, axis=1) + score[:, t]
-                forward[:, t] = np.where(known[:, t, None], step, forward[:, t - 1])
+                step = (forward[:, t - 1] @ turns) * word[:, t]
+                forward[:, t] = np.where(sure[:, t], step / step.sum(axis=1, keepdims=True), forward[:, t - 1])
             for t in range(length - 2, -1, -1):
-                step = np.logaddexp.reduce(turns + (score[:, t + 1] + back[:, t + 1])[:, None, :], axis=2)
-                back[:, t] = np.where(known[:, t + 1, None], step, 0.0)
-            total = np.logaddexp.reduce(forward[:, -1], axis=1)
-            single = np.exp(forward + back - total[:, None, None])
-            wrong = np.where(known[..., None], single - one[labels], 0.0)
-            pair = np.exp(forward[:, :-1, :, None] + turns + (score + back)[:, 1:, None, :] - total[:, None, None, None])
-            seen = one[labels[:, :-1]][..., None] * one[labels[:, 1:]][:, :, None, :]
-            gradients = [np.zeros_like(self.shapes), (np.where(pairs_known[..., None, None], pair - seen, 0)).sum((0, 1))]
-            for i in range(3):
-                np.add.at(gradients[0][i], near[..., i][known], wrong[known])
+                step = (word[:, t + 1] * back[:, t + 1]) @ turns.T
+                back[:, t] = np.where(sure[:, t + 1], step / step.sum(axis=1, keepdims=True), 1.0)
+            single = forward * back
+            wrong = (single / single.sum(axis=2, keepdims=True) * sure - truth)[known]
+            pair = forward[:, :-1, :, None] * turns * (word * back)[:, 1:, None, :]
+            pair = (pair / pair.sum(axis=(2, 3), keepdims=True) * pairs_known).sum((0, 1))
+            gradients = [np.stack([np.stack([np.bincount(w, wrong[:, k], _SHAPES) for k in range(self.labels)], axis=1)
+                                   for w in where]), pair - seen]
             for value, gradient, square in zip((self.shapes, self.turns), gradients, squares):
                 gradient = gradient + l2 * value
                 square += gradient ** 2
