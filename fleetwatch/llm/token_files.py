@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +59,7 @@ class _Encoder:
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return (np.array([len(x) for x in found], np.int64),
-                np.fromiter((i for x in found for i in x), np.int32))
+        return np.fromiter(map(len, found), np.int64), np.fromiter(chain.from_iterable(found), np.int32)
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> None:
         """Encode words and remember their ids by the words' hashes."""
@@ -81,8 +81,7 @@ class _Encoder:
             if len(self.keys) + len(keys) > _REMEMBERED:
                 self.forget()
             at = np.searchsorted(self.keys, keys)
-            new = np.flatnonzero(np.concatenate([self.keys, [0]]).astype(np.uint64)[at] != keys) if len(self.keys) \
-                else np.arange(len(keys))
+            new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != keys)
             if len(new):
                 self._learn(data, starts[where[new]], ends[where[new]], keys[new])
             row = self.at[np.searchsorted(self.keys, keys)][word]
