@@ -65,12 +65,10 @@ class _Encoder:
         """Encode words and remember their ids by the words' hashes."""
         text = data.tobytes()
         n, ids = self._encode([text[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())])
-        at = np.concatenate([self.at, len(self.first) - 1 + np.arange(len(keys))])
+        place, at = np.searchsorted(self.keys, keys), len(self.first) - 1 + np.arange(len(keys))
+        self.keys, self.at = np.insert(self.keys, place, keys), np.insert(self.at, place, at)
         self.first = np.concatenate([self.first, self.first[-1] + n.cumsum()])
         self.ids = np.concatenate([self.ids, ids])
-        keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.at = keys[order], at[order]
 
     def run(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Borders of the texts' ids, and all ids."""
