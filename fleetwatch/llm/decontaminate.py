@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwatch.llm import words
-from fleetwatch.llm.scratch import Scratch
+from fleetwatch.llm.scratch import Scratch, text_batches
 from fleetwatch.sources.tables import table
 
 #: Words in a shingle that windows are joined on.
@@ -189,6 +189,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, carried: tuple[str, ..
     the executors ``item_bytes`` at a time; with more of them, every round
     goes over the documents again and the rounds' hits are joined.
     """
+    text_batches(docs.sparkSession)
     carried = list(carried)
     benchmark = benchmark.select(F.col("item_id").cast("string").alias("id"), F.col("text").cast("string").alias("t")) \
         .where("t is not null")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.llm import words
 from fleetwatch.llm.graph import connected_components
-from fleetwatch.llm.scratch import Scratch, sent_if_few
+from fleetwatch.llm.scratch import Scratch, sent_if_few, text_batches
 from fleetwatch.sources.tables import table
 
 #: The part of the hash space whose shingles decide whether a document can link.
@@ -201,6 +201,14 @@ def occurrence_search(pairs: DataFrame, sets: DataFrame, percent: int, scratch:
     queries = blocks.select("a", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)).alias("block"),
                             F.col("a").alias("doc"), F.lit(True).alias("asks"))
 
+    found = scratch.keep(_searched(candidates.unionByName(queries), sets, percent), "links")
+    scratch.drop(pairs, blocks)
+    return found
+
+
+def _searched(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links between the asking and the other documents (``doc, asks``) of each block (``a, block``)."""
+
     def search(table: pa.Table) -> pa.Table:
         asks = np.asarray(table.column("asks"))
         empty = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
@@ -209,21 +217,45 @@ def occurrence_search(pairs: DataFrame, sets: DataFrame, percent: int, scratch:
         docs, sizes = table.column("doc").to_numpy(), table.column("n").to_numpy()
         shingles = table.column("shingles").combine_chunks()
         cuts, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
-        q = int(np.flatnonzero(asks)[0])
         others = np.flatnonzero(~asks)
         parts = [values[cuts[i]:cuts[i + 1]] for i in others]
         lists = np.concatenate(parts)
         members = np.repeat(np.arange(len(others)), [len(p) for p in parts])
         order = np.argsort(lists, kind="stable")
-        needed = required_overlap(sizes[q], sizes[others], percent)
-        overlap = _divide_skip(np.sort(values[cuts[q]:cuts[q + 1]]), lists[order], members[order], len(others), needed)
-        linked = others[overlap >= needed]
-        return pa.table({"a": np.full(len(linked), docs[q]), "b": docs[linked]})
-
-    found = (candidates.unionByName(queries).join(sets, "doc")
-             .groupBy("a", "block").applyInArrow(search, "a long, b long"))
-    found = scratch.keep(found, "links")
-    scratch.drop(pairs, blocks)
+        lists, members = lists[order], members[order]
+        links = [(np.zeros(0, np.int64),) * 2]
+        for q in np.flatnonzero(asks):
+            needed = required_overlap(sizes[q], sizes[others], percent)
+            overlap = _divide_skip(np.sort(values[cuts[q]:cuts[q + 1]]), lists, members, len(others), needed)
+            linked = others[overlap >= needed]
+            links.append((np.full(len(linked), docs[q]), docs[linked]))
+        a, b = map(np.concatenate, zip(*links))
+        return pa.table({"a": a, "b": b})
+
+    return rows.join(sets, "doc").groupBy("a", "block").applyInArrow(search, "a long, b long")
+
+
+def _component_search(asks: DataFrame, known: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """``a, b``: links of documents ``x`` with the members of components ``c``.
+
+    Members stand in blocks of about 256, and up to about 1024 documents ask a
+    block at once, so rows grow with members and documents, not with their product.
+    """
+    members = known.select(F.col("component").alias("a"), F.col("node").alias("doc"))
+    sizes = asks.groupBy(F.col("c").alias("a")).agg(F.ceil(F.count("*") / (4 * _BLOCK)).cast("int").alias("turns")) \
+        .join(members.groupBy("a").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("parts")), "a")
+    sizes = scratch.keep(sizes, "sizes")
+    part = lambda name, n: F.pmod(F.xxhash64(name), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    block = (F.col("t") * F.col("parts") + F.col("p")).alias("block")
+    rows = members.join(sizes, "a").select("a", "parts", "doc", part("doc", "parts").alias("p"), every("turns").alias("t")) \
+        .select("a", block, "doc", F.lit(False).alias("asks"))
+    rows = rows.unionByName(
+        asks.select(F.col("c").alias("a"), F.col("x").alias("doc")).join(sizes, "a")
+        .select("a", "parts", "doc", part("doc", "turns").alias("t"), every("parts").alias("p"))
+        .select("a", block, "doc", F.lit(True).alias("asks")))
+    found = scratch.keep(_searched(rows, sets, percent), "far")
+    scratch.drop(sizes)
     return found
 
 
@@ -299,13 +331,11 @@ def _links(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
         f"({percent} * (l.n + r.n) + {99 + percent}) div {100 + percent}"))
     small = left.join(right.where("large is null"), (F.col("l.w") == F.col("r.w")) & fits)
     reach = scratch.keep(_reachable(left, every, fits, sets, known, percent), "reach")
-    far = left.join(reach, F.col("l.doc") == F.col("x")).join(
-        right.where("large"), (F.col("l.w") == F.col("r.w")) & (F.col("c") == F.col("r.component")) & fits)
-    ends = F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b")
-    rest = small.select(*ends).unionByName(far.select(*ends)).distinct()
+    rest = small.select(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b")).distinct()
     more = occurrence_search(rest, sets.select("doc", "n", "shingles"), percent, scratch)
-    result = scratch.keep(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), "all")
-    scratch.drop(prefix, lists, links, known, placed, mixed, every, reach, more)
+    far = _component_search(reach, known, sets.select("doc", "n", "shingles"), percent, scratch)
+    result = scratch.keep(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more).unionByName(far), "all")
+    scratch.drop(prefix, lists, links, known, placed, mixed, every, reach, more, far)
     return result
 
 
@@ -319,6 +349,7 @@ def similar_documents(docs: DataFrame, scratch: Scratch, size: int = 5, percent:
     null component).  Rows that repeat an id are kept, each with its own count;
     other columns of ``docs`` are ignored.
     """
+    text_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counts = scratch.keep(shingle_counts(docs, size), "counts")
     classes = scratch.keep(

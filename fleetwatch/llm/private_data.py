@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.llm import words
+from fleetwatch.llm.scratch import text_batches
 from fleetwatch.sources.tables import table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -241,6 +242,7 @@ def find_private_data(docs: DataFrame, model: ShapeModel) -> DataFrame:
     punctuation, and never overlap a pattern's.  Repeated rows and null ids
     are kept, other columns ignored.
     """
+    text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def find(batches):

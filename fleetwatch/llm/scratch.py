@@ -19,6 +19,13 @@ def sent_if_few(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= FEW_ROWS else table
 
 
+def text_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark hand whole texts to Python in batches of ``rows`` at most, to bound the workers' memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name, "10000")) <= rows:
+        spark.conf.set(name, rows)
+
+
 class Scratch:
     """Writes DataFrames as Parquet below ``spark.checkpoint.dir``.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwatch.llm import words
-from fleetwatch.llm.scratch import Scratch
+from fleetwatch.llm.scratch import Scratch, text_batches
 from fleetwatch.sources.tables import table
 
 #: Words whose ids a Python worker remembers at most.
@@ -118,6 +118,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     file and the number of ids before it in there.  An empty table gives files
     without rows.
     """
+    text_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *extra)

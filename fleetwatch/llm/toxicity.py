@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fleetwatch.llm import words
+from fleetwatch.llm.scratch import text_batches
 from fleetwatch.sources.tables import table
 
 #: Hashed features: words, pairs of neighbours, and pairs with one word between.
@@ -63,6 +64,8 @@ def fit(labelled: DataFrame, rounds: int = 4, alpha: float = 1.0, beta: float =
     makes it so.  Null labels are left out; without rows there are no weights.
     """
 
+    text_batches(labelled.sparkSession)
+
     def featurise(batches):
         for batch in batches:
             for first, end, hashes, borders in words.column_words(batch.column(0), words.ALPHANUMERIC):
@@ -72,14 +75,14 @@ def fit(labelled: DataFrame, rounds: int = 4, alpha: float = 1.0, beta: float =
                 used = (both % FEATURES).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).slice(first, end - first),
-                     pa.array([used[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                     pa.array([b"\0\0\0\0" + used[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
                     names=["label", "features"])
 
     def learn(batches):
         labels, examples = [], []
         for batch in batches:
             labels += batch.column(0).to_pylist()
-            examples += [np.concatenate([[0], np.frombuffer(x, np.int32)]) for x in batch.column(1).to_pylist()]
+            examples += [np.frombuffer(x, np.int32) for x in batch.column(1).to_pylist()]
         if labels:
             w = _ftrl(np.array(labels), examples, rounds, alpha, beta, l1, l2)
             at = np.flatnonzero(w)
@@ -112,6 +115,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """
     feature, weight = model
     shared = docs.sparkSession.sparkContext.broadcast((feature, weight))
+    text_batches(docs.sparkSession)
     docs = docs.drop("score")
     place = docs.columns.index("text")
     tables = {}
