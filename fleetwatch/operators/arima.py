@@ -88,7 +88,7 @@ def fit_segments(sums: DataFrame, segments: DataFrame, keys: Sequence[str]) -> D
     sy, syy = S("sy", "e", "s0"), S("syy", "e", "s0")
     sse0 = F.greatest(syy - sy * sy / m, F.lit(0.0))
     # (1,0,0) + c over t = s+1..e
-    n1 = m - 1
+    n1 = F.when(m > 1, m - 1)  # null where the order has no residuals
     a_y, a_l = S("sy", "e", "s"), S("sy", "e1", "s0")
     a_yy, a_ll, a_yl = S("syy", "e", "s"), S("syy", "e1", "s0"), S("syl", "e", "s")
     cov = a_yl - a_y * a_l / n1
@@ -99,7 +99,7 @@ def fit_segments(sums: DataFrame, segments: DataFrame, keys: Sequence[str]) -> D
     # (0,1,0) over t = s+1..e
     sse2 = S("szz", "e", "s")
     # (1,1,0) over t = s+2..e
-    n3 = m - 2
+    n3 = F.when(m > 2, m - 2)
     b_zl, b_ll, b_zz = S("szl", "e", "s1"), S("szz", "e1", "s"), S("szz", "e", "s1")
     phi3 = F.when((n3 >= 1) & (b_ll > 0), b_zl / b_ll).otherwise(F.lit(0.0))
     sse3 = F.greatest(b_zz - phi3 * b_zl, F.lit(0.0))

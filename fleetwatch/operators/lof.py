@@ -149,7 +149,8 @@ def lof_scores(points: DataFrame, keys: Sequence[str], time_scale: float = 1.0,
         (F.lit(1.0) / (F.greatest("_nn_kdist", "kdist") + F.lit(_EPS))).alias("lrd"))
     nn_lrd = lrd.select(*keys, F.col("rk").alias("nn_rk"), F.col("lrd").alias("_nn_lrd"))
     scored = lrd.join(nn_lrd, [*keys, "nn_rk"], "left").select(
-        *keys, "rk", F.when(F.col("nn_rk").isNotNull(), F.col("_nn_lrd") / F.col("lrd")).alias("lof"))
+        *keys, "rk", F.when(F.col("nn_rk").isNotNull(), F.when(  # an infinite value is infinitely far from all
+            F.col("lrd") == 0, F.lit(float("inf"))).otherwise(F.col("_nn_lrd") / F.col("lrd"))).alias("lof"))
     out = points.join(scored, [*keys, "rk"])
     return out.withColumn("is_outlier", F.coalesce(F.col("lof") > LOF_CUTOFF, F.lit(False)))
 

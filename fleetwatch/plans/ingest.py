@@ -92,12 +92,12 @@ def read_readings_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_readings_csv(readings: DataFrame, folder: str) -> None:
-    """Write readings as headerless CSV, one file or more per sensor: rows
-    are hash-partitioned by sensor and each task writes its sensors'
-    rows; ``maxRecordsPerFile`` caps file size for a hot sensor."""
+    """Write readings as headerless CSV.  Rows are partitioned by sensor and
+    day, so a hot sensor is written by many tasks; ids keep outer spaces."""
     (readings.select("sensor_id", "ts_ms", "value")
-     .repartition("sensor_id").sortWithinPartitions("sensor_id")
-     .write.option("header", "false").option("nullValue", "").option("emptyValue", "")
+     .repartition("sensor_id", F.expr("ts_ms div 86400000")).sortWithinPartitions("sensor_id")
+     .write.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("header", "false").option("nullValue", "").option("emptyValue", "")
      .option("maxRecordsPerFile", 1_000_000).csv(folder))
 
 

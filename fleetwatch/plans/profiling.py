@@ -246,7 +246,7 @@ m AS (SELECT sensor_id, seq, max(ts_ms) AS mx FROM readings GROUP BY 1, 2),
 pm AS (SELECT sensor_id, seq, max(mx) OVER (PARTITION BY sensor_id ORDER BY seq
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM m),
 l AS (SELECT r.sensor_id, count(*) FILTER (WHERE r.ts_ms < pm.before) AS n_late
-      FROM readings r JOIN pm USING (sensor_id, seq) GROUP BY 1)
+      FROM u r JOIN pm USING (sensor_id, seq) GROUP BY 1)
 SELECT b.sensor_id, n_rows, n_null, n_nan, (n_rows - n_seq)::BIGINT AS n_redelivered,
        (n_u - n_pairs)::BIGINT AS n_retransmitted, coalesce(n_conflict_ts, 0)::BIGINT AS n_conflict_ts,
        n_late::BIGINT AS n_late

@@ -17,8 +17,9 @@ from fleetwatch.streaming import forecast as SF
 def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    # A file stream watches a folder or a glob; the glob names the table.
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    # A file stream watches a folder or a glob; the glob names the table.  All
+    # files present form one batch: files are not in delivery order, rows are.
+    return (spark.readStream.schema(schema)
             .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 
 
@@ -27,7 +28,7 @@ def line_detector(spark: SparkSession, data_dir: str) -> SF.Detector:
     folder is keyed by the input, so every job over the same lines shares
     one run and a rerun adds nothing."""
     lines = T.reading_lines(spark, data_dir)
-    key = store.result_key("stream_detector_lines", store.input_identity(spark, lines), {"v": 1})
+    key = store.result_key("stream_detector_lines", store.input_identity(spark, lines), {"v": 2})
     det = SF.Detector(f"{store.shared_dir(spark)}/fleetwatch/streams/detector-{key}",
                       T.sensor_types(spark, data_dir))
 

@@ -23,8 +23,15 @@ def utc_text(ts) -> "F.Column":
     return F.date_format(F.to_utc_timestamp(ts, tz), DATETIME_FORMAT)
 
 
+#: Files that a sensor's results fill at most, whatever the number of tasks.
+FILES_PER_SENSOR = 8
+
+
 def _per_sensor(df: DataFrame, path: str, header: bool) -> None:
-    (df.write.mode("overwrite").partitionBy("sensor")
+    # A few tasks per sensor: the hot one is spread, and files grow with sensors only.
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_SENSOR))
+    (df.repartition("sensor", share).write.mode("overwrite").partitionBy("sensor")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("header", str(header).lower()).csv(path))
 
 

@@ -31,14 +31,15 @@ def _write_batch(out_dir: str):
 
 
 def start_ingest(spark: SparkSession, lines_path: str, out_dir: str,
-                 available_now: bool = True, max_files_per_trigger: int = 1,
+                 available_now: bool = True, max_files_per_trigger: int | None = None,
                  query_name: str | None = None):
     """Start the ingest stream from ``lines_path`` into ``out_dir``
     (``readings/``, ``quarantine/`` and ``_checkpoint/``)."""
     schema = spark.read.parquet(lines_path).schema
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(lines_path))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(lines_path)
     writer = (stream.writeStream.foreachBatch(_write_batch(out_dir))
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
     if query_name:
