@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.operators.forecast import geometric_sum
+from fleetwatch.operators.joins import join_small
 from fleetwatch.operators.series import with_neighbours, with_running_sum
 
 ORDERS = [(0, 0), (1, 0), (0, 1), (1, 1)]
@@ -41,7 +42,7 @@ def running_sums(series: DataFrame) -> DataFrame:
     sensor) with the centring constant ``mu0``, the value and difference at
     each position and running sums of the products the fits need."""
     mu = series.groupBy("sensor_id").agg(F.avg("value").alias("mu0"))
-    s = series.join(mu, "sensor_id").withColumn(
+    s = join_small(series, mu, ["sensor_id"]).withColumn(
         "y", F.col("value") - F.col("mu0"))
     nb = with_neighbours(s.select("sensor_id", "pos", "y", "mu0"), ["sensor_id"], ["pos"], ["y"],
                          before=2)

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwatch.operators.joins import join_small
 from fleetwatch.operators.series import with_neighbours, with_running_sum
 
 
@@ -87,6 +88,27 @@ def ar1_fits(ranked: DataFrame, windows: DataFrame) -> DataFrame:
                     d_m.alias("d_m"), phi.alias("phi"))
 
 
+def last_values(valid: DataFrame, expected: DataFrame) -> DataFrame:
+    """Per sensor and non-empty window of ``valid`` rows (``seq, sensor_id,
+    ts_ms, value, ws_ms``), the last value ``y_m`` of the fitted history: the
+    window's own in a warm-up window, the previous window's afterwards, none
+    where no history is kept."""
+    w = valid.groupBy("sensor_id", "ws_ms").agg(
+        F.count(F.lit(1)).alias("n"), F.max_by("value", F.struct("ts_ms", "seq")).alias("_last"))
+    order = Window.partitionBy("sensor_id").orderBy("ws_ms")
+    before = F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    w = w.join(expected.select("sensor_id", "E"), "sensor_id", "left")
+    y_m = (F.when(before < F.col("E"), F.col("_last"))
+           .when(F.col("E") > 0, F.lag("_last").over(order)))
+    return w.select("sensor_id", "ws_ms", y_m.alias("y_m"))
+
+
+def naive_forecast(valid: DataFrame, expected: DataFrame) -> DataFrame:
+    """Every valid row with the last value of its window's history."""
+    out = join_small(valid, last_values(valid, expected), ["sensor_id", "ws_ms"])
+    return out.select("seq", "sensor_id", "ts_ms", "value", "ws_ms", F.col("y_m").alias("prediction"))
+
+
 def geometric_sum(phi, steps):
     """``phi + phi^2 + ... + phi^steps``."""
     phi = F.col(phi) if isinstance(phi, str) else phi
@@ -95,15 +117,13 @@ def geometric_sum(phi, steps):
             .otherwise(phi * (F.lit(1.0) - F.pow(phi, steps)) / (F.lit(1.0) - phi)))
 
 
-def rolling_forecast(ranked: DataFrame, fits: DataFrame, order: str = "naive") -> DataFrame:
-    """Every valid row with its window's forecast: ``naive`` repeats the last
-    history value; ``ar1`` adds ``d_m * (phi + ... + phi^i)`` at step ``i``."""
+def rolling_forecast(ranked: DataFrame, fits: DataFrame) -> DataFrame:
+    """Every valid row with its window's AR(1) forecast: the last history
+    value plus ``d_m * (phi + ... + phi^i)`` at step ``i``."""
     f = fits.select("sensor_id", "ws_ms", "a", "y_m", "d_m", "phi")
-    out = ranked.join(f, ["sensor_id", "ws_ms"])
+    out = join_small(ranked, f, ["sensor_id", "ws_ms"])
     step = F.col("rk") - F.col("a") + 1
-    pred = F.col("y_m")
-    if order == "ar1":
-        pred = pred + F.col("d_m") * geometric_sum("phi", step)
+    pred = F.col("y_m") + F.col("d_m") * geometric_sum("phi", step)
     return out.select("seq", "sensor_id", "ts_ms", "value", "ws_ms", pred.alias("prediction"))
 
 
@@ -111,7 +131,7 @@ def label_residuals(forecasts: DataFrame, thresholds: DataFrame, column: str) ->
     """``is_outlier = |value - prediction| > threshold`` with the sensor's
     threshold from ``thresholds[column]`` (0.5 where missing)."""
     th = thresholds.select("sensor_id", F.coalesce(F.col(column), F.lit(0.5)).alias("threshold"))
-    out = forecasts.join(th, "sensor_id", "left").withColumn(
+    out = join_small(forecasts, th, ["sensor_id"], "left").withColumn(
         "threshold", F.coalesce("threshold", F.lit(0.5)))
     return out.withColumn("is_outlier", F.abs(F.col("value") - F.col("prediction"))
                           > F.col("threshold"))

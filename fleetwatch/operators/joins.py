@@ -1,27 +1,34 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Joins of many rows with a small table that has one row per key."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side (in rows) that is broadcast to every executor.  Above it the
-# join stays a shuffle join, which adaptive execution splits when a key is hot.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest side (in rows) that is broadcast to every executor.
+MAX_BROADCAST_ROWS = 500_000
+# Tasks that share the rows of one key where the side is too large for that.
+SPREAD = 32
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it provably has at most ``max_rows``
-    rows, otherwise ``df`` unchanged.
+def join_small(df: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner",
+               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` joined (``inner`` or ``left``) with ``side`` on ``keys``, so
+    that a key with very many rows in ``df`` never lands in one task.
 
-    The side is materialised first in the shared checkpoint folder (so the
-    check and the join read the same rows, no cached blocks pile up in a
-    long-running stream, and a lost executor costs nothing) and then
-    counted.
+    ``side`` is written to the shared checkpoint folder and counted.  With at
+    most ``max_rows`` rows it is broadcast.  A larger one is repeated
+    ``SPREAD`` times, and the rows of ``df`` are dealt over the copies by
+    their content, which stays the same when a task runs again.
     """
     from fleetwatch.sources import store
     store.shared_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    keys = list(keys)
+    side = side.checkpoint(eager=True)
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return df.join(F.broadcast(side), keys, how)
+    side = side.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = df.withColumn("_copy", F.pmod(F.xxhash64(*df.columns), F.lit(SPREAD)).cast("int"))
+    return dealt.join(side, [*keys, "_copy"], how).drop("_copy")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.operators.joins import small_side
+from fleetwatch.operators.joins import join_small
 
 # Rows per block: one task sorts at most about this many rows of a sensor.
 DEFAULT_BLOCK_ROWS = 2_000_000
@@ -36,7 +36,7 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], order_col: str,
         F.ceil((F.col("_bhi") - F.col("_blo") + 1).cast("double")
                * F.lit(float(block_rows)) / F.col("_bn")).cast("double"))
     stats = stats.select(*keys, "_blo", width.alias("_bw"))
-    out = df.join(small_side(stats), keys)
+    out = join_small(df, stats, keys)
     return (out.withColumn("_blk", F.floor((F.col(order_col) - F.col("_blo")) / F.col("_bw"))
                            .cast("long"))
             .drop("_blo", "_bw"))

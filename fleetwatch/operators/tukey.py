@@ -4,8 +4,7 @@ Quartiles are exact: Spark's ``percentile`` interpolates linearly at
 ``(n - 1) * p`` like NumPy's default.  It aggregates map-side into
 value -> count maps, so a window's state is bounded by its distinct values,
 never by its rows.  Fences are joined back to readings by
-``(sensor_id, window)``; adaptive execution splits a hot window's rows
-over several tasks or broadcasts the fence table when it is small.
+``(sensor_id, window)`` without gathering a hot window's rows in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import HOUR_MS, bucket_start_ms, is_valid, to_ts
+from fleetwatch.operators.joins import join_small
 
 DEFAULT_K = 3.0
 
@@ -64,13 +64,13 @@ def label_with(readings: DataFrame, fence_table: DataFrame, width_ms: int = HOUR
     """Valid readings with ``ws_ms`` and ``is_outlier`` against the fences of
     their own window (a value on a fence is an inlier).
 
-    The fence table has one small row per window; adaptive execution
-    broadcasts it when its measured size allows, and otherwise splits a hot
-    window's readings over several tasks of the shuffle join.
+    The fence table has one small row per window; it is broadcast when its
+    count allows, and otherwise a window's readings are dealt over several
+    tasks.
     """
     v = with_window(valid_readings(readings), width_ms)
     f = fence_table.select("sensor_id", "ws_ms", "lower", "upper")
-    out = v.join(f, ["sensor_id", "ws_ms"])
+    out = join_small(v, f, ["sensor_id", "ws_ms"])
     return (out.withColumn("is_outlier", (F.col("value") < F.col("lower"))
                            | (F.col("value") > F.col("upper")))
             .drop("lower", "upper"))

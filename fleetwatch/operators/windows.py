@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import (DAY_MS, HOUR_MS, bucket_start_ms, day_start_ms,
                                           expected_per_window, is_valid, to_ts)
+from fleetwatch.operators.joins import join_small
 
 
 def tumbling_windows(readings: DataFrame, width_ms: int, origin: str = "first_midnight") -> DataFrame:
@@ -22,7 +23,7 @@ def tumbling_windows(readings: DataFrame, width_ms: int, origin: str = "first_mi
         out = readings
     else:
         firsts = readings.groupBy("sensor_id").agg(F.min("ts_ms").alias("_first"))
-        out = readings.join(firsts, "sensor_id")
+        out = join_small(readings, firsts, ["sensor_id"])
         start = bucket_start_ms("ts_ms", width_ms, day_start_ms("_first"))
     out = out.withColumn("window_start_ms", start.cast("long"))
     return (out.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(width_ms))

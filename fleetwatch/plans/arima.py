@@ -17,6 +17,7 @@ from fleetwatch.operators import arima as A
 from fleetwatch.operators import forecast as FC
 from fleetwatch.operators import lof as L
 from fleetwatch.operators import tukey as tk
+from fleetwatch.operators.joins import join_small
 from fleetwatch.operators.windows import with_expected
 from fleetwatch.sources import store
 from fleetwatch.sources import tables as T
@@ -81,8 +82,8 @@ def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, forecasting every remaining reading (step 1, 2, ...)."""
     ranked, _ = _ranked(spark, data_dir)
     fits, n = _train_fits(ranked)
-    test = ranked.join(n, "sensor_id").filter(F.col("rk") > F.col("n_train"))
-    out = test.join(fits, "sensor_id", "left").withColumn("step", F.col("rk") - F.col("n_train"))
+    test = join_small(ranked, n, ["sensor_id"]).filter(F.col("rk") > F.col("n_train"))
+    out = join_small(test, fits, ["sensor_id"], "left").withColumn("step", F.col("rk") - F.col("n_train"))
     return out.select("seq", "sensor_id", "ts_ms", "value", F.col("step").cast("long"), "p", "d",
                       "q", A.forecast("step").alias("prediction"))
 
@@ -93,7 +94,7 @@ def updating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     observations of earlier windows are taken in without refitting."""
     ranked, _ = _ranked(spark, data_dir)
     fits, n = _train_fits(ranked)
-    test = ranked.join(n, "sensor_id").filter(F.col("rk") > F.col("n_train"))
+    test = join_small(ranked, n, ["sensor_id"]).filter(F.col("rk") > F.col("n_train"))
     first = test.groupBy("sensor_id", "ws_ms").agg(F.min("rk").alias("a"))
     vals = ranked.select("sensor_id", "rk", "value")
     origin = first.join(vals.select("sensor_id", (F.col("rk") + 1).alias("a"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import sensor_type
+from fleetwatch.operators.joins import join_small
 from fleetwatch.sources import tables as T
 
 # Threshold of the streaming detector for types without settings.
@@ -127,20 +128,20 @@ FROM (SELECT *, {_HOUR} AS ws,
 """
 
 
-def _forecast_inputs(spark: SparkSession, data_dir: str):
+def rolling(spark: SparkSession, data_dir: str, order: str) -> DataFrame:
+    """Rolling forecasts of all valid readings: ``naive`` or ``ar1``."""
+    from fleetwatch.operators import forecast as FC
     from fleetwatch.operators import lof as L
+    from fleetwatch.operators import tukey as tk
     from fleetwatch.operators.windows import with_expected
     readings = T.readings(spark, data_dir)
-    ranked = L.ranked_valid(readings).checkpoint(eager=True)
     expected = with_expected(readings.select("sensor_id").distinct(), T.sensors(spark, data_dir))
-    return readings, ranked, expected
-
-
-def rolling(spark: SparkSession, data_dir: str, order: str) -> DataFrame:
-    from fleetwatch.operators import forecast as FC
-    _, ranked, expected = _forecast_inputs(spark, data_dir)
+    if order == "naive":
+        valid = tk.with_window(tk.valid_readings(readings)).select("seq", "sensor_id", "ts_ms", "value", "ws_ms")
+        return FC.naive_forecast(valid, expected)
+    ranked = L.ranked_valid(readings).checkpoint(eager=True)
     windows = FC.history_windows(ranked, expected)
-    return FC.rolling_forecast(ranked, FC.ar1_fits(ranked, windows), order)
+    return FC.rolling_forecast(ranked, FC.ar1_fits(ranked, windows))
 
 
 def rolling_forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +186,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     from fleetwatch.operators import lof as L
     ranked = L.ranked_valid(T.readings(spark, data_dir))
     n = ranked.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("_n"))
-    out = ranked.join(n, "sensor_id")
+    out = join_small(ranked, n, ["sensor_id"])
     # floor(0.7 n) in integers, so that 0.7 n is never rounded below a whole number.
     part = F.when(F.col("rk") <= F.expr("(_n * 7) div 10"), "train").otherwise("test")
     return out.select("seq", "sensor_id", "ts_ms", "value", F.col("rk").alias("row_no"),
