@@ -7,9 +7,11 @@ For a stretch ``y_1..y_m`` of a series the candidate models are
 * ``(0,1,0)`` without constant (the last value),
 * ``(1,1,0)`` without constant, ``z_t = phi z_(t-1)`` on ``z_t = y_t - y_(t-1)``,
 
-each fitted by conditional least squares and compared by
-``AIC = n log(SSE / n) + 2 (k + 1)`` (``n`` residuals, ``k`` coefficients);
-ties go to the simpler model, in the order above.
+each fitted by conditional least squares on the same residuals, those of
+``y_3..y_m``, and compared by ``AIC = n log(SSE / n) + 2 (k + 1)`` (``n``
+residuals, ``k`` coefficients), so that the unit of ``y`` doesn't matter;
+ties go to the simpler model, in the order above.  Stretches of fewer than
+four values take their mean.
 
 Every fit needs only a handful of sums over the stretch (of ``y``, ``y^2``,
 ``y y_(t-1)``, ``z^2`` and ``z z_(t-1)``).  They come from running sums along
@@ -85,38 +87,36 @@ def fit_segments(sums: DataFrame, segments: DataFrame, keys: Sequence[str]) -> D
 
     m = (F.col("e") - F.col("s") + 1).cast("double")
     eps = F.lit(1e-300)
+    enough = m >= 4
+    n = F.when(enough, m - 2).otherwise(m)
     # (0,0,0) + c
-    sy, syy = S("sy", "e", "s0"), S("syy", "e", "s0")
-    sse0 = F.greatest(syy - sy * sy / m, F.lit(0.0))
-    # (1,0,0) + c over t = s+1..e
-    n1 = F.when(m > 1, m - 1)  # null where the order has no residuals
-    a_y, a_l = S("sy", "e", "s"), S("sy", "e1", "s0")
-    a_yy, a_ll, a_yl = S("syy", "e", "s"), S("syy", "e1", "s0"), S("syl", "e", "s")
-    cov = a_yl - a_y * a_l / n1
-    var = a_ll - a_l * a_l / n1
-    phi1 = F.when((n1 >= 2) & (var > 0), cov / var).otherwise(F.lit(0.0))
-    c1 = (a_y - phi1 * a_l) / n1
-    sse1 = F.greatest(a_yy - a_y * a_y / n1 - phi1 * cov, F.lit(0.0))
-    # (0,1,0) over t = s+1..e
-    sse2 = S("szz", "e", "s")
-    # (1,1,0) over t = s+2..e
-    n3 = F.when(m > 2, m - 2)
-    b_zl, b_ll, b_zz = S("szl", "e", "s1"), S("szz", "e1", "s"), S("szz", "e", "s1")
-    phi3 = F.when((n3 >= 1) & (b_ll > 0), b_zl / b_ll).otherwise(F.lit(0.0))
-    sse3 = F.greatest(b_zz - phi3 * b_zl, F.lit(0.0))
-
-    def aic(sse, n, k):
-        return F.when(n >= 1, n * F.log(F.greatest(sse / n, eps)) + 2 * (k + 1))
-
+    sy = F.when(enough, S("sy", "e", "s1")).otherwise(S("sy", "e", "s0"))
+    syy = F.when(enough, S("syy", "e", "s1")).otherwise(S("syy", "e", "s0"))
+    sse0 = F.greatest(syy - sy * sy / n, F.lit(0.0))
+    # (1,0,0) + c
+    lag, lag2 = S("sy", "e1", "s"), S("syy", "e1", "s")
+    cov = S("syl", "e", "s1") - sy * lag / n
+    var = lag2 - lag * lag / n
+    phi1 = F.when(var > 0, cov / var).otherwise(F.lit(0.0))
+    sse1 = F.greatest(sse0 - phi1 * cov, F.lit(0.0))
+    # (0,1,0)
+    sse2 = S("szz", "e", "s1")
+    # (1,1,0)
+    szl, szz_lag = S("szl", "e", "s1"), S("szz", "e1", "s")
+    phi3 = F.when(szz_lag > 0, szl / szz_lag).otherwise(F.lit(0.0))
+    sse3 = F.greatest(sse2 - phi3 * szl, F.lit(0.0))
+
+    def candidate(order, sse, k, phi, c, given):
+        aic = n * F.log(F.greatest(sse / n, eps)) + 2 * (k + 1)
+        return F.struct(F.when(given, aic).alias("aic"), F.lit(order).alias("o"), phi.alias("phi"),
+                        c.alias("c"), (sse / n).alias("sigma2"))
+
+    zero = F.lit(0.0)
     cands = F.array(
-        F.struct(aic(sse0, m, 1).alias("aic"), F.lit(0).alias("o"), F.lit(0.0).alias("phi"),
-                 (sy / m).alias("c"), (sse0 / m).alias("sigma2")),
-        F.struct(F.when(n1 >= 3, aic(sse1, n1, 2)).alias("aic"), F.lit(1).alias("o"),
-                 phi1.alias("phi"), c1.alias("c"), (sse1 / n1).alias("sigma2")),
-        F.struct(F.when(n1 >= 1, aic(sse2, n1, 0)).alias("aic"), F.lit(2).alias("o"),
-                 F.lit(0.0).alias("phi"), F.lit(0.0).alias("c"), (sse2 / n1).alias("sigma2")),
-        F.struct(F.when(n3 >= 2, aic(sse3, n3, 1)).alias("aic"), F.lit(3).alias("o"),
-                 phi3.alias("phi"), F.lit(0.0).alias("c"), (sse3 / n3).alias("sigma2")))
+        candidate(0, sse0, 1, zero, sy / n, m >= 1),
+        candidate(1, sse1, 2, phi1, (sy - phi1 * lag) / n, m >= 5),
+        candidate(2, sse2, 0, zero, zero, enough),
+        candidate(3, sse3, 1, phi3, zero, enough))
     best = F.array_min(F.filter(cands, lambda x: x["aic"].isNotNull()))
     g = g.withColumn("_b", best).withColumn("m", m.cast("long"))
     o = F.col("_b.o")

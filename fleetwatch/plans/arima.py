@@ -128,7 +128,7 @@ def arima_rolling_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return rolling_predictions(ranked, rolling_fits(ranked, expected))
 
     preds = store.load_or_compute(spark, "arima_forecasts",
-                                  store.result_key("arima_forecasts", ident, {"v": 1}), compute)
+                                  store.result_key("arima_forecasts", ident, {"v": 2}), compute)
     th = thresholds(readings, T.sensor_types(spark, data_dir))
     lab = FC.label_residuals(preds, th, "batch_threshold").checkpoint(eager=True)
     expected = with_expected(readings.select("sensor_id").distinct(), T.sensors(spark, data_dir))

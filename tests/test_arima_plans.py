@@ -7,28 +7,26 @@ import math
 
 import duckdb
 import numpy as np
+from pyspark.sql import functions as F
 
+from fleetwatch.operators import arima as A
 from fleetwatch.plans import arima as P
 
 
 def _fit(y):
     m = len(y)
-    out = []
-    mean = y.mean()
-    out.append((m * math.log(max(((y - mean) ** 2).sum() / m, 1e-300)) + 4, (0, 0), mean, 0.0))
-    if m - 1 >= 3:
-        x = np.column_stack([np.ones(m - 1), y[:-1]])
-        (c, phi), *_ = np.linalg.lstsq(x, y[1:], rcond=None)
-        sse = ((y[1:] - c - phi * y[:-1]) ** 2).sum()
-        out.append(((m - 1) * math.log(max(sse / (m - 1), 1e-300)) + 6, (1, 0), c, phi))
-    z = np.diff(y)
-    if m - 1 >= 1:
-        out.append(((m - 1) * math.log(max((z ** 2).sum() / (m - 1), 1e-300)) + 2, (0, 1), 0.0, 0.0))
-    if m - 2 >= 2:
-        den = (z[:-1] ** 2).sum()
-        phi = (z[1:] * z[:-1]).sum() / den if den > 0 else 0.0
-        sse = ((z[1:] - phi * z[:-1]) ** 2).sum()
-        out.append(((m - 2) * math.log(max(sse / (m - 2), 1e-300)) + 4, (1, 1), 0.0, phi))
+    if m < 4:
+        return [(0.0, (0, 0), y.mean(), 0.0)]
+    now, lag, z = y[2:], y[1:-1], np.diff(y)
+    n = m - 2
+    aic = lambda left, k: n * math.log(max((left ** 2).sum() / n, 1e-300)) + 2 * (k + 1)
+    out = [(aic(now - now.mean(), 1), (0, 0), now.mean(), 0.0), (aic(z[1:], 0), (0, 1), 0.0, 0.0)]
+    if n >= 3:
+        (c, phi), *_ = np.linalg.lstsq(np.column_stack([np.ones(n), lag]), now, rcond=None)
+        out.append((aic(now - c - phi * lag, 2), (1, 0), c, phi))
+    den = (z[:-1] ** 2).sum()
+    phi = (z[1:] * z[:-1]).sum() / den if den > 0 else 0.0
+    out.append((aic(z[1:] - phi * z[:-1], 1), (1, 1), 0.0, phi))
     return out
 
 
@@ -88,3 +86,19 @@ def test_rolling_forecast_covers_every_valid_row(spark, odd_dir):
         WHERE value IS NOT NULL AND NOT isnan(value)""").fetchone()[0]
     assert got.count() == n
     assert got.filter("prediction IS NULL").count() == 0
+
+
+def test_known_orders_are_found_in_any_unit(spark):
+    """Series made up for the test, each from one of the four models."""
+    r = np.random.default_rng(3)
+    noise = r.normal(size=(4, 600))
+    ar = lambda e: [x := 0.0] and [x := 0.7 * x + v for v in e]
+    made = {"00": noise[0] + 5, "10": np.array(ar(noise[1])) + 5, "01": noise[2].cumsum(),
+            "11": np.cumsum(ar(noise[3]))}
+    rows = [(f"{name}/{unit}", i, float(v * unit)) for name, y in made.items() for unit in (1, 1000)
+            for i, v in enumerate(y)]
+    series = spark.createDataFrame(rows, "sensor_id string, pos long, value double")
+    ends = series.groupBy("sensor_id").agg(F.min("pos").alias("s"), F.max("pos").alias("e"))
+    got = A.fit_segments(A.running_sums(series), ends, ["sensor_id"]).collect()
+    assert len(got) == 8
+    assert all(g.sensor_id.startswith(f"{g.p}{g.d}/") for g in got), got
