@@ -16,7 +16,9 @@ batch: the clock, the rows of still-open hours and the per-sensor model
 ``(s, level)``.  Batch ``k`` reads the latest version before ``k`` and
 writes every output and state table into its own ``batch=k`` folders,
 replacing them if present, so a batch replayed after a crash gives the
-same folders and every hour is released exactly once.
+same folders and every hour is released exactly once.  A detector removes
+the state versions that it wrote itself once newer batches no longer need
+them, so a long run keeps a few versions only.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ from fleetwatch.operators import smoothing as SM
 from fleetwatch.operators.series import with_row_number, with_running_max_before
 from fleetwatch.sources import store
 
+# Versions of the state that a running detector keeps; a replay needs one before the last.
+KEPT_VERSIONS = 3
+
 ROW_COLUMNS = ["ord", "sensor_id", "ts_ms", "value"]
 
 
@@ -62,6 +67,7 @@ class Detector:
         self.thresholds = F.broadcast(sensor_types.select(
             "sensor_type", F.col("stream_threshold").cast("double")))
         self.doubling = doubling
+        self._own_batches: list[int] = []
 
     def _state(self, spark: SparkSession, name: str, batch_id: int, schema: str):
         v = _latest(spark, self.out_dir, name, batch_id)
@@ -104,6 +110,16 @@ class Detector:
                self.out_dir, "state/clock", batch_id)
         rows.unpersist()
         pending.unpersist()
+        self._drop_old_state(spark, batch_id)
+
+    def _drop_old_state(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove state that this object wrote for batches long before ``batch_id``."""
+        old = [b for b in self._own_batches if b <= batch_id - KEPT_VERSIONS]
+        for b in old:
+            for name in ("open", "clock", "model", "fits"):
+                fs, path = store._fs(spark, f"{self.out_dir}/state/{name}/batch={b}")
+                fs.delete(path, True)
+        self._own_batches = [b for b in self._own_batches if b not in old and b != batch_id] + [batch_id]
 
     def _release(self, closed: DataFrame, model: DataFrame, batch_id: int) -> None:
         usable = closed.filter(is_finite("value"))
@@ -164,15 +180,21 @@ class Detector:
 
 
 def run(spark: SparkSession, stream: DataFrame, to_rows, detector: Detector,
-        finish: bool = True):
+        finish: bool = True, every: str | None = None):
     """Run ``stream`` through ``to_rows`` (micro-batch -> rows) into the
-    detector until the available input is consumed, then close all hours."""
+    detector until the available input is consumed, then close all hours.
+
+    With ``every`` (such as ``"1 minute"``) the detector keeps running on new
+    input at that interval, and the started query is returned at once; hours
+    close as the event clock passes them."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         detector.process(to_rows(batch, batch_id), batch_id)
 
-    q = (stream.writeStream.foreachBatch(handle)
-         .option("checkpointLocation", f"{detector.out_dir}/_checkpoint")
-         .trigger(availableNow=True).start())
+    writer = (stream.writeStream.foreachBatch(handle)
+              .option("checkpointLocation", f"{detector.out_dir}/_checkpoint"))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
     if finish:
         detector.finish(spark)

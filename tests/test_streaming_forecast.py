@@ -92,3 +92,30 @@ def test_restart_releases_each_window_once(spark, odd_dir, scratch_dir):
     _check(got, _brute(odd_dir))
     w = det.windows(spark)
     assert w.groupBy("sensor_id", "ws_ms").count().filter("count > 1").count() == 0
+
+
+def test_live_detector_keeps_few_state_versions(spark, odd_dir, scratch_dir):
+    lines = spark.read.parquet(f"{odd_dir}/reading_lines.parquet")
+    bounds = lines.selectExpr("percentile(line_id, array(0.2, 0.4, 0.6, 0.8)) AS q").first()["q"]
+    inbox, out = f"{scratch_dir}/live-inbox", f"{scratch_dir}/live-out"
+    det = SF.Detector(out, spark.read.parquet(f"{odd_dir}/sensor_types.parquet"))
+
+    def to_rows(batch, batch_id):
+        return I.parsed(batch).select(F.col("line_id").alias("ord"), "sensor_id", "ts_ms", "value")
+
+    edges = [float("-inf"), *bounds, float("inf")]
+    part = lambda i: lines.filter((F.col("line_id") > edges[i]) & (F.col("line_id") <= edges[i + 1]))
+    part(0).coalesce(1).write.parquet(f"{inbox}/part0")
+    query = SF.run(spark, spark.readStream.schema(lines.schema).parquet(f"{inbox}/*"), to_rows, det,
+                   every="0 seconds")
+    try:
+        query.processAllAvailable()
+        for i in range(1, 5):
+            part(i).coalesce(1).write.parquet(f"{inbox}/part{i}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    det.finish(spark)
+    _check([(r.ord, r.prediction, r.is_outlier) for r in det.labelled(spark).collect()], _brute(odd_dir))
+    for name in ("open", "clock", "model", "fits"):
+        assert len(os.listdir(f"{out}/state/{name}")) <= SF.KEPT_VERSIONS
