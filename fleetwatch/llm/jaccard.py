@@ -375,19 +375,25 @@ def similar_documents(docs: DataFrame, scratch: Scratch, size: int = 5, percent:
 def keep_first_copies(docs: DataFrame, scratch: Scratch, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without those that link, over others or not, to one with a smaller ``doc_id``.
 
-    Of rows that repeat an id one stays.  Rows without words or with a null id stay.
+    Rows that repeat both id and text count once.  Of different texts with one
+    id the first keeps its place, the others come after all documents.  Rows
+    without words or with a null id stay.
     """
-    groups = similar_documents(docs, scratch, size, percent).where("doc_id is not null")
-    ids = scratch.keep(groups.groupBy("doc_id").agg(
-        F.min(F.col("component_id") < F.col("doc_id")).alias("goes"), (F.count("*") > 1).alias("repeated"))
-        .where("goes or repeated"), "copies")
-    left = docs.join(sent_if_few(ids.where("goes").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
-    again = ids.where("not goes").select("doc_id")
-    if again.isEmpty():
-        return left
-    again = sent_if_few(again)
-    return left.join(again, "doc_id", "left_anti").select(docs.columns).unionByName(
-        left.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    again = scratch.keep(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"))
+                         .where("n > 1").select("doc_id"), "repeated")
+    named = docs.withColumn("_name", F.col("doc_id").cast("long"))
+    if not again.isEmpty():
+        again = sent_if_few(again)
+        last = docs.agg(F.max(F.col("doc_id").cast("long"))).first()[0]
+        texts = docs.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+        texts = scratch.keep(texts.withColumn("_name", F.monotonically_increasing_id() + F.lit(last + 1)), "texts")
+        first = texts.groupBy("doc_id").agg(F.min(F.struct("text", "_name"))["_name"].alias("_name")).select("_name", F.lit(True).alias("_first"))
+        texts = texts.join(first, "_name", "left").withColumn(
+            "_name", F.when(F.col("_first"), F.col("doc_id").cast("long")).otherwise(F.col("_name")))
+        named = named.join(again, "doc_id", "left_anti").select(named.columns).unionByName(texts.select(named.columns))
+    groups = similar_documents(named.select(F.col("_name").alias("doc_id"), "text"), scratch, size, percent)
+    goes = scratch.keep(groups.where("component_id < doc_id").select(F.col("doc_id").alias("_name")), "copies")
+    return named.join(sent_if_few(goes), "_name", "left_anti").select(docs.columns)
 
 
 def similar_components(spark: SparkSession, data_dir: str) -> DataFrame:

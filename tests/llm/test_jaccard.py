@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from fleetwatch.llm import jaccard
 from fleetwatch.llm.jaccard import similar_documents
 from fleetwatch.llm.scratch import Scratch
 
@@ -90,3 +91,12 @@ def test_divide_skip_counts_exactly():
         got = _divide_skip(query, lists[order], members[order], 11, needed)
         true = np.array([len(np.intersect1d(query, s)) for s in others])
         assert ((got >= needed) == (true >= needed)).all() and (got[true >= needed] == true[true >= needed]).all()
+
+
+def test_different_texts_with_one_id_stay(spark):
+    """Texts made up for the test."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(1, text("a")), (2, text("b")), (2, text("c")), (2, text("c")), (2, text("a")), (3, text("b")), (4, None), (None, text("a"))]
+    got = jaccard.keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark, "test")).collect()
+    assert sorted(r.text for r in got if r.text) == sorted([text("a"), text("a"), text("b"), text("c")])
+    assert len(got) == 5
