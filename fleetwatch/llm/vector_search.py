@@ -89,6 +89,15 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     return scores, best
 
 
+def _distinct(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``ids`` and ``vectors`` without rows that repeat another one."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors
+    rows = np.column_stack([ids, np.ascontiguousarray(vectors).view(np.int64)])
+    first = np.unique(rows, axis=0, return_index=True)[1]
+    return ids[first], vectors[first]
+
+
 def whole_numbers(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id, v``: floor(scale * x) of each component; without vectors that hold a null or a non-finite one."""
     x = F.transform("embedding", lambda c: c.cast("double"))
@@ -102,8 +111,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
 
     Both sides have ``vec_id`` and ``v``, whole numbers as doubles, whose
     products are exact while they stay below 2^53.  Missing components of a
-    shorter vector count as 0.  Queries with equal ids must be equal; one with
-    no other candidate has no rows.
+    shorter vector count as 0.  Rows that repeat another one on their side count
+    once.  Queries with equal ids must be equal; one with no other candidate has
+    no rows.
     """
     n_queries, n_candidates = queries.count(), candidates.count()
     blocks = [-(-n_queries // _QUERIES) or 1, -(-n_candidates // _CANDIDATES) or 1]
@@ -120,9 +130,11 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
         dense[np.repeat(np.arange(len(sizes)), sizes), np.arange(cuts[-1] - cuts[0]) - np.repeat(cuts[:-1] - cuts[0], sizes)] = \
             values[cuts[0]:cuts[-1]]
         asks, ids = np.asarray(rows.column("asks")), rows.column("vec_id").to_numpy()
-        scores, best = search_block(dense[asks], ids[asks], dense[~asks], ids[~asks], k)
+        # Equal rows have one place, so they meet in this block.
+        (query_ids, queries), (ids, vectors) = _distinct(ids[asks], dense[asks]), _distinct(ids[~asks], dense[~asks])
+        scores, best = search_block(queries, query_ids, vectors, ids, k)
         row, column = np.nonzero(np.isfinite(scores))
-        return pa.table({"query_id": ids[asks][row], "vec_id": best[row, column], "score": scores[row, column].astype(np.int64)})
+        return pa.table({"query_id": query_ids[row], "vec_id": best[row, column], "score": scores[row, column].astype(np.int64)})
 
     found = asks.unionByName(offers).groupBy("q", "c").applyInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")

@@ -39,6 +39,8 @@ def test_small_tables(spark, monkeypatch):
         want += [(q, r + 1, i, -s) for r, (s, i) in enumerate(scores[:5])]
     got = nearest(df.where("vec_id % 50 = 0"), df)
     assert sorted(map(tuple, got.collect())) == sorted(want)
+    twice = df.unionByName(df.where("vec_id in (50, 100, 101)"))
+    assert sorted(map(tuple, nearest(twice.where("vec_id % 50 = 0"), twice).collect())) == sorted(want)
     few = df.where("vec_id in (0, 1, 2)")
     assert nearest(few.where("vec_id = 0"), few).count() == 2
     assert nearest(df.limit(0), df).count() == 0 and nearest(df.limit(0), df.limit(0)).count() == 0
