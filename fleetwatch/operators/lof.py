@@ -1,35 +1,39 @@
-"""Local Outlier Factor with one neighbour, exact, for every sensor at once.
+"""Local Outlier Factor with any number of neighbours, exact, for every sensor at once.
 
 Points live in (time, value) space: ``(ts_ms * time_scale, value)`` with
-Euclidean distance.  With k = 1,
-
-* ``nn(a)`` is a's nearest other point (ties to the earlier point in
-  ``(ts_ms, seq)`` order) and ``kdist(a) = d(a, nn(a))``;
-* ``lrd(a) = 1 / (max(kdist(nn(a)), d(a, nn(a))) + 1e-10)``;
-* ``lof(a) = lrd(nn(a)) / lrd(a)``; a group with one point has no lof.
-
-Nearest neighbours are found in time order rather than by all pairs.  Each
-point first looks at the ``width`` points before and after it (window
-functions over blocks of the group, so a huge group is spread over many
-tasks).  Any closer point would have to lie within ``kdist`` in time, so
-a side is settled once its farthest candidate is farther than that in time
-or the group ends.  The few unsettled points (dense clusters) repeat the
-search through a rank join over a four times wider span, until all are
-settled: the result is exact, not approximate.
-
-A point may be marked ``dup``: it is present twice in the fitted list (the
-windowed detector re-uses a warm-up window), so its nearest neighbour is
-its own copy at distance 0.
+Euclidean distance.  With k neighbours (at most all other points),
+
+* ``near(a)`` are a's k nearest other points (ties to the earlier point in
+  ``(ts_ms, seq)`` order) and ``kdist(a)`` is the distance of the last of them;
+* ``lrd(a) = 1 / (mean over b in near(a) of max(kdist(b), d(a, b)) + 1e-10)``;
+* ``lof(a) = (mean over b in near(a) of lrd(b)) / lrd(a)``; a group with one
+  point has no lof.
+
+Whole series: neighbours are found in time order rather than by all pairs.  Each
+point first looks at the ``width`` points before and after it (window functions
+over blocks of the series, so a huge one is spread over many tasks).  Any closer
+point would have to lie within ``kdist`` in time, so a side is settled once its
+farthest candidate is farther than that in time or the series ends.  The few
+unsettled points (dense clusters) repeat the search through a rank join over a
+four times wider span, until all are settled: the result is exact, not
+approximate.  One search with the largest k serves all smaller ones.
+
+Windows with a history: each task takes consecutive windows of a sensor with the
+rows that their histories reach back to, so hardly any row is copied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.operators.series import with_neighbours
+from fleetwatch.functions.columns import hour_start_ms, is_valid
+from fleetwatch.operators.joins import join_small
+from fleetwatch.operators.series import with_neighbours, with_row_number
 from fleetwatch.sources import store
 
 # Points compared on each side in the first pass.
@@ -37,6 +41,10 @@ DEFAULT_WIDTH = 8
 # lof above this is an outlier.
 LOF_CUTOFF = 1.5
 _EPS = 1e-10
+# Candidates of one point that are gathered in one place.
+_GATHERED = 1024
+# Rows of consecutive windows that one task labels, and distances it holds at once.
+_CHUNK_ROWS, _DISTANCES = 50_000, 4_000_000
 
 
 def _dist(ts_a: Column, v_a: Column, ts_b: Column, v_b: Column, time_scale: float) -> Column:
@@ -52,47 +60,44 @@ def _time_gap(ts_a: Column, ts_b: Column, time_scale: float) -> Column:
     return dt * F.lit(time_scale) if time_scale != 1.0 else dt
 
 
-def _best(cands: Column, ts: Column, v: Column, time_scale: float) -> Column:
-    """Smallest ``struct(d, rk)`` over an array of candidate structs."""
-    scored = F.transform(cands, lambda c: F.struct(
-        _dist(ts, v, c["ts_ms"], c["value"], time_scale).alias("d"), c["rk"].alias("rk")))
-    return F.array_min(scored)
+def _smallest(candidates: Column, k: int) -> Column:
+    """The k smallest of an array of ``struct(d, rk)``, in order."""
+    if k == 1:
+        return F.slice(F.array_compact(F.array(F.array_min(candidates))), 1, 1)
+    return F.slice(F.array_sort(candidates), 1, k)
 
 
-def nearest_neighbours(points: DataFrame, keys: Sequence[str], time_scale: float = 1.0,
+def nearest_neighbours(points: DataFrame, keys: Sequence[str], k: int = 1, time_scale: float = 1.0,
                        width: int = DEFAULT_WIDTH, block_rows: int | None = None) -> DataFrame:
-    """``keys..., rk, nn_rk, kdist`` for every point.
+    """``keys..., rk, near`` for every point: its k nearest others as ``struct(d, rk)``, nearest first.
 
-    ``points`` has ``keys``, a rank ``rk`` unique within the keys and
-    increasing in ``(ts_ms, seq)``, ``ts_ms``, ``value`` and ``dup``.
+    ``points`` has ``keys``, a rank ``rk`` without gaps within the keys that
+    increases in ``(ts_ms, seq)``, ``ts_ms`` and ``value``.
     """
-    keys = list(keys)
+    keys, width = list(keys), max(width, k)
     kw = {} if block_rows is None else {"block_rows": block_rows}
-    nb = with_neighbours(points.select(*keys, "rk", "ts_ms", "value", "dup"), keys, ["rk"],
+    nb = with_neighbours(points.select(*keys, "rk", "ts_ms", "value"), keys, ["rk"],
                          ["rk", "ts_ms", "value"], before=width, after=width, **kw)
     ts, v = F.col("ts_ms"), F.col("value")
-    best = _best(F.concat("_prev", "_next"), ts, v, time_scale)
-    nb = nb.withColumn("_b", best)
-    d0 = F.col("_b")["d"]
+    scored = F.transform(F.concat("_prev", "_next"), lambda c: F.struct(
+        _dist(ts, v, c["ts_ms"], c["value"], time_scale).alias("d"), c["rk"].alias("rk")))
+    nb = nb.withColumn("near", _smallest(scored, k))
+    last = F.try_element_at("near", F.lit(k))["d"]
     prev_done = (F.size("_prev") < width) | (
-        _time_gap(ts, F.col("_prev")[0]["ts_ms"], time_scale) > d0)
+        _time_gap(ts, F.try_element_at("_prev", F.lit(1))["ts_ms"], time_scale) > last)
     next_done = (F.size("_next") < width) | (
-        _time_gap(ts, F.try_element_at("_next", F.lit(-1))["ts_ms"], time_scale) > d0)
-    nb = nb.withColumn("_done", F.col("dup") | F.col("_b").isNull() | (prev_done & next_done))
-    first = nb.select(
-        *keys, "rk", "ts_ms", "value", "_done",
-        F.when(F.col("dup"), F.col("rk")).otherwise(F.col("_b")["rk"]).alias("nn_rk"),
-        F.when(F.col("dup"), F.lit(0.0)).otherwise(d0).alias("kdist"))
+        _time_gap(ts, F.try_element_at("_next", F.lit(-1))["ts_ms"], time_scale) > last)
     # Materialise the first pass once (reliably, in the shared checkpoint
     # folder): both the settled points and the search for the rest read it.
     store.shared_dir(points.sparkSession)
-    first = first.checkpoint(eager=True)
-    settled = first.filter("_done").select(*keys, "rk", "nn_rk", "kdist")
+    first = nb.select(*keys, "rk", "ts_ms", "value", "near",
+                      (prev_done & next_done).alias("_done")).checkpoint(eager=True)
+    settled = first.filter("_done").select(*keys, "rk", "near")
     open_ = first.filter(~F.col("_done")).select(*keys, "rk", "ts_ms", "value")
-    return settled.unionByName(_widen(points, open_, keys, time_scale, 4 * width))
+    return settled.unionByName(_widen(points, open_, keys, k, time_scale, 4 * width))
 
 
-def _widen(points: DataFrame, open_: DataFrame, keys: list[str], time_scale: float,
+def _widen(points: DataFrame, open_: DataFrame, keys: list[str], k: int, time_scale: float,
            span: int) -> DataFrame:
     """Exact neighbours of the unsettled points by a rank join over
     ``rk +- span``, widened fourfold until every point is settled.  Only
@@ -100,6 +105,7 @@ def _widen(points: DataFrame, open_: DataFrame, keys: list[str], time_scale: flo
     pts = points.select(*keys, F.col("rk").alias("c_rk"), F.col("ts_ms").alias("c_ts"),
                         F.col("value").alias("c_v"))
     sizes = points.groupBy(*keys).agg(F.min("rk").alias("_first"), F.max("rk").alias("_n"))
+    point = [*keys, "rk", "ts_ms", "value", "_first", "_n"]
     parts = []
     while open_.take(1):
         q = open_.join(sizes, keys).withColumn(
@@ -107,77 +113,101 @@ def _widen(points: DataFrame, open_: DataFrame, keys: list[str], time_scale: flo
                                          F.least(F.col("rk") + span, F.col("_n")))))
         q = q.filter(F.col("c_rk") != F.col("rk")).join(pts, [*keys, "c_rk"])
         d = _dist(F.col("ts_ms"), F.col("value"), F.col("c_ts"), F.col("c_v"), time_scale)
-        agg = q.groupBy(*keys, "rk", "ts_ms", "value", "_first", "_n").agg(
-            F.min(F.struct(d.alias("d"), F.col("c_rk").alias("rk"))).alias("_b"),
-            F.min("c_ts").alias("_lo_ts"), F.max("c_ts").alias("_hi_ts"),
-            F.min("c_rk").alias("_lo"), F.max("c_rk").alias("_hi"))
-        d0 = F.col("_b")["d"]
+        # Each stretch of candidates keeps its k nearest before they meet.
+        some = q.groupBy(*point, F.floor(F.col("c_rk") / _GATHERED).alias("_part")).agg(
+            _smallest(F.collect_list(F.struct(d.alias("d"), F.col("c_rk").alias("rk"))), k).alias("near"),
+            F.min("c_ts").alias("_lo_ts"), F.max("c_ts").alias("_hi_ts"))
+        agg = some.groupBy(*point).agg(
+            _smallest(F.flatten(F.collect_list("near")), k).alias("near"),
+            F.min("_lo_ts").alias("_lo_ts"), F.max("_hi_ts").alias("_hi_ts"))
+        last = F.try_element_at("near", F.lit(k))["d"]
         # A side is settled when the span reaches the group's edge, or when
-        # its farthest candidate is farther in time than the best distance.
+        # its farthest candidate is farther in time than the k-th distance.
         lo_done = (F.col("rk") - span <= F.col("_first")) | (
-            _time_gap(F.col("ts_ms"), F.col("_lo_ts"), time_scale) > d0)
+            _time_gap(F.col("ts_ms"), F.col("_lo_ts"), time_scale) > last)
         hi_done = (F.col("rk") + span >= F.col("_n")) | (
-            _time_gap(F.col("ts_ms"), F.col("_hi_ts"), time_scale) > d0)
+            _time_gap(F.col("ts_ms"), F.col("_hi_ts"), time_scale) > last)
         agg = agg.withColumn("_done", lo_done & hi_done).checkpoint(eager=True)
-        parts.append(agg.filter("_done").select(
-            *keys, "rk", F.col("_b")["rk"].alias("nn_rk"), d0.alias("kdist")))
+        parts.append(agg.filter("_done").select(*keys, "rk", "near"))
         open_ = agg.filter(~F.col("_done")).select(*keys, "rk", "ts_ms", "value")
         span *= 4
-    out = open_.select(*keys, "rk", F.lit(None).cast("long").alias("nn_rk"),
-                       F.lit(None).cast("double").alias("kdist"))
+    out = open_.select(*keys, "rk", F.lit(None).cast("array<struct<d: double, rk: bigint>>").alias("near"))
     for part in parts:
         out = out.unionByName(part)
     return out
 
 
-def lof_scores(points: DataFrame, keys: Sequence[str], time_scale: float = 1.0,
-               width: int = DEFAULT_WIDTH) -> DataFrame:
-    """``points`` with ``lof`` and ``is_outlier`` (``lof > 1.5``) added.
+def lof_factors(points: DataFrame, keys: Sequence[str], ks: Sequence[int] = (1,), time_scale: float = 1.0,
+                width: int = DEFAULT_WIDTH) -> DataFrame:
+    """``points`` with ``lofs``: an array with the lof for each number of neighbours in ``ks``.
 
-    Two joins on ``(keys, rank)`` bring each point its neighbour's k-distance
-    and then its neighbour's local reachability density.
+    Two joins on ``(keys, rank)`` bring each point its neighbours' k-distances
+    and then their local reachability densities.
     """
-    keys = list(keys)
+    keys, ks = list(keys), list(ks)
     # The points feed the neighbour search, its widening and the final
     # join; materialise them once in the shared checkpoint folder.
     store.shared_dir(points.sparkSession)
     points = points.checkpoint(eager=True)
-    nn = nearest_neighbours(points, keys, time_scale, width)
-    kd = nn.select(*keys, F.col("rk").alias("nn_rk"), F.col("kdist").alias("_nn_kdist"))
-    lrd = nn.join(kd, [*keys, "nn_rk"], "left").select(
-        *keys, "rk", "nn_rk",
-        (F.lit(1.0) / (F.greatest("_nn_kdist", "kdist") + F.lit(_EPS))).alias("lrd"))
-    nn_lrd = lrd.select(*keys, F.col("rk").alias("nn_rk"), F.col("lrd").alias("_nn_lrd"))
-    scored = lrd.join(nn_lrd, [*keys, "nn_rk"], "left").select(
-        *keys, "rk", F.when(F.col("nn_rk").isNotNull(), F.when(  # an infinite value is infinitely far from all
-            F.col("lrd") == 0, F.lit(float("inf"))).otherwise(F.col("_nn_lrd") / F.col("lrd"))).alias("lof"))
-    out = points.join(scored, [*keys, "rk"])
-    return out.withColumn("is_outlier", F.coalesce(F.col("lof") > LOF_CUTOFF, F.lit(False)))
+    near = nearest_neighbours(points, keys, max(ks), time_scale, width)
+    links = near.select(*keys, "rk", F.posexplode("near").alias("j", "n")).select(
+        *keys, "rk", "j", F.col("n")["d"].alias("d"), F.col("n")["rk"].alias("b"))
+    one = max(ks) == 1
+
+    def mean(table: DataFrame, values: list[Column], name: str) -> DataFrame:
+        """Per point, the means of ``values`` over its first k neighbours."""
+        if one:
+            return table.select(*keys, "rk", F.array(*values).alias(name))
+        return table.groupBy(*keys, "rk").agg(
+            F.array(*(F.avg(F.when(F.col("j") < k, v)) for k, v in zip(ks, values))).alias(name))
+
+    kdist = near.select(*keys, F.col("rk").alias("b"), F.transform("near", lambda n: n["d"]).alias("_ds"))
+    reach = [F.greatest(F.element_at("_ds", F.least(F.lit(k), F.size("_ds"))), F.col("d")) for k in ks]
+    lrd = mean(links.join(kdist, [*keys, "b"]), reach, "_r").select(
+        *keys, "rk", F.transform("_r", lambda r: F.lit(1.0) / (r + F.lit(_EPS))).alias("_lrd"))
+    theirs = lrd.select(*keys, F.col("rk").alias("b"), F.col("_lrd").alias("_l"))
+    around = mean(links.join(theirs, [*keys, "b"]), [F.col("_l")[i] for i in range(len(ks))], "_around")
+    factors = lrd.join(around, [*keys, "rk"]).select(*keys, "rk", F.zip_with(
+        "_around", "_lrd", lambda a, own: F.when(own == 0, F.lit(float("inf")))  # infinitely far from all others
+        .otherwise(a / own)).alias("lofs"))
+    return points.join(factors, [*keys, "rk"], "left")
 
 
 def ranked_valid(readings: DataFrame) -> DataFrame:
     """Valid rows (value neither null nor NaN) with ``rk``, their 1-based
     position in the sensor's ``(ts_ms, seq)`` order, and ``ws_ms``, the
     start of their UTC hour."""
-    from fleetwatch.functions.columns import hour_start_ms, is_valid
-    from fleetwatch.operators.series import with_row_number
     v = readings.filter(is_valid("value")).select("seq", "sensor_id", "ts_ms", "value")
     return with_row_number(v, ["sensor_id"], ["ts_ms", "seq"], "rk").withColumn(
         "ws_ms", hour_start_ms("ts_ms"))
 
 
-def series_lof(readings: DataFrame, time_scale: float = 1.0) -> DataFrame:
+def is_outlier(lof: Column) -> Column:
+    """Whether a factor marks an outlier; a lone point is none."""
+    return F.coalesce(lof > LOF_CUTOFF, F.lit(False))
+
+
+def series_lof(readings: DataFrame, time_scale: float = 1.0, neighbours: int = 1) -> DataFrame:
     """Whole-series LOF of every valid reading: ``seq, sensor_id, ts_ms,
     value, lof, is_outlier``."""
-    pts = ranked_valid(readings).withColumn("dup", F.lit(False))
-    out = lof_scores(pts, ["sensor_id"], time_scale)
-    return out.select("seq", "sensor_id", "ts_ms", "value", "lof", "is_outlier")
+    out = lof_factors(ranked_valid(readings), ["sensor_id"], [neighbours], time_scale)
+    out = out.withColumn("lof", F.col("lofs")[0])
+    return out.select("seq", "sensor_id", "ts_ms", "value", "lof", is_outlier(F.col("lof")).alias("is_outlier"))
+
+
+def outliers_by_neighbours(readings: DataFrame, most: int = 5) -> DataFrame:
+    """``sensor_id, k, n_out, n_in`` for 1 to ``most`` neighbours, from one search for the largest."""
+    ks = range(1, most + 1)
+    scored = lof_factors(ranked_valid(readings), ["sensor_id"], ks)
+    flag = [is_outlier(F.col("lofs")[k - 1]) for k in ks]
+    counts = scored.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"), *(F.count_if(f).alias(f"o{k}") for k, f in zip(ks, flag)))
+    each = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col(f"o{k}").alias("n_out")) for k in ks))).alias("s")
+    return counts.select("sensor_id", "n", each).select("sensor_id", "s.k", "s.n_out", (F.col("n") - F.col("s.n_out")).alias("n_in"))
 
 
 def _windows(ranked: DataFrame, expected: DataFrame) -> DataFrame:
     """Non-empty hourly windows per sensor: ``n``, first and last rank
     ``a``/``b``, position ``idx`` and the sensor's ``E``."""
-    from pyspark.sql import Window
     w = ranked.groupBy("sensor_id", "ws_ms").agg(
         F.count(F.lit(1)).alias("n"), F.min("rk").alias("a"), F.max("rk").alias("b"))
     w = w.join(expected.select("sensor_id", "E"), "sensor_id", "left")
@@ -189,7 +219,6 @@ def _locate(windows: DataFrame, start_pos: str, queries: DataFrame, pos: str) ->
     """For each query row, the window with the largest ``start_pos`` not
     after its ``pos`` (``j_idx``).  A merge of both, ordered by position,
     per sensor; only window-level rows are involved."""
-    from pyspark.sql import Window
     ev = windows.select("sensor_id", F.col(start_pos).alias("_pos"), F.lit(0).alias("_kind"),
                         F.col("idx").alias("_j"), F.lit(None).cast("long").alias("_q"))
     qs = queries.select("sensor_id", F.col(pos).alias("_pos"), F.lit(1).alias("_kind"),
@@ -216,7 +245,6 @@ def warmup_context(ranked: DataFrame, expected: DataFrame) -> DataFrame:
     the fit list covers ranks ``lo..b``; rows of warm-up windows with rank
     at least ``dlo`` appear in it twice.
     """
-    from pyspark.sql import Window
     w = _windows(ranked, expected)
     walk = w.groupBy("sensor_id", "E").agg(
         F.array_sort(F.collect_list(F.struct("ws_ms", "n"))).alias("_ws"))
@@ -277,22 +305,69 @@ def trailing_context(ranked: DataFrame, expected: DataFrame) -> DataFrame:
                     "j_idx"))
 
 
-def windowed_lof(ranked: DataFrame, context: DataFrame, time_scale: float = 1.0) -> DataFrame:
+def list_lof(ts: np.ndarray, value: np.ndarray, neighbours: int = 1, time_scale: float = 1.0) -> np.ndarray:
+    """LOF of every entry of one list in time order; not a number for a lone entry.
+
+    Looks at more and more entries before and after each one until no closer one can follow.
+    """
+    n, k = len(ts), min(neighbours, len(ts) - 1)
+    if k < 1:
+        return np.full(n, np.nan)
+    t = (ts - ts[0]) * float(time_scale)
+    near, dist = np.zeros((n, k), np.int64), np.zeros((n, k))
+    left, width = np.arange(n), k + 1
+    while len(left):
+        steps = np.concatenate([np.arange(-width, 0), np.arange(1, width + 1)])
+        open_ = []
+        for a in range(0, len(left), max(1, _DISTANCES // len(steps))):
+            i = left[a:a + max(1, _DISTANCES // len(steps))]
+            at = i[:, None] + steps
+            inside = (at >= 0) & (at < n)
+            at = np.clip(at, 0, n - 1)
+            dt, dv = t[at] - t[i, None], value[at] - value[i, None]
+            d = np.where(inside, np.sqrt(dt * dt + dv * dv), np.nan)
+            best = np.argsort(d, axis=1, kind="stable")[:, :k]
+            near[i], dist[i] = np.take_along_axis(at, best, 1), np.take_along_axis(d, best, 1)
+            last = dist[i, -1]
+            before = (i < width) | (t[i] - t[np.maximum(i - width, 0)] > last)
+            after = (i + width >= n) | (t[np.minimum(i + width, n - 1)] - t[i] > last)
+            open_.append(i[~(before & after)])
+        left, width = np.concatenate(open_), 4 * width
+    density = 1.0 / (np.maximum(dist[near, -1], dist).mean(1) + _EPS)
+    return np.where(density == 0, np.inf, density[near].mean(1) / np.where(density == 0, 1, density))
+
+
+def windowed_lof(ranked: DataFrame, context: DataFrame, time_scale: float = 1.0, neighbours: int = 1) -> DataFrame:
     """LOF of every valid row against its own window's fit list.
 
-    Each row is copied into the fit list of every later window whose list
-    reaches back to it (window pairs come from the small context table, the
-    rows join on ``(sensor_id, window)``), then LOF runs per
-    ``(sensor, fitted window)``; each row keeps the score of its own window.
+    Consecutive windows of a sensor form chunks of about ``_CHUNK_ROWS`` rows, and
+    a chunk also gets the earlier windows that its histories reach back to.  So a
+    row is copied only near the edges of chunks.  ``context`` says which rows a
+    window's list holds, and which of them twice.
     """
-    ctx = context.select("sensor_id", F.col("ws_ms").alias("fit_ws"), F.col("idx").alias("i_idx"),
-                         "lo", "dlo", F.explode(F.sequence("j_idx", "idx")).alias("j"))
-    win = context.select("sensor_id", F.col("idx").alias("j"), "ws_ms",
-                         F.col("warmup").alias("jwarm"))
-    pairs = ctx.join(win, ["sensor_id", "j"])
-    pts = ranked.join(pairs, ["sensor_id", "ws_ms"]).filter(F.col("rk") >= F.col("lo"))
-    pts = pts.withColumn("dup", F.col("jwarm") & (F.col("rk") >= F.col("dlo")))
-    scored = lof_scores(pts.select("seq", "sensor_id", "fit_ws", "ws_ms", "rk", "ts_ms", "value",
-                                   "dup"), ["sensor_id", "fit_ws"], time_scale)
-    own = scored.filter(F.col("ws_ms") == F.col("fit_ws"))
-    return own.select("seq", "sensor_id", "ts_ms", "value", "ws_ms", "lof", "is_outlier")
+    before = Window.partitionBy("sensor_id").orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)
+    windows = context.withColumn("chunk", F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / _CHUNK_ROWS))
+    reach = windows.groupBy("sensor_id", "chunk").agg(F.min("j_idx").alias("a"), F.max("idx").alias("b"))
+    reach = reach.select("sensor_id", F.col("chunk").alias("used_by"), F.explode(F.sequence("a", "b")).alias("idx"))
+    windows = windows.join(reach, ["sensor_id", "idx"]).select(
+        "sensor_id", "ws_ms", "lo", "dlo", "warmup", "used_by", (F.col("used_by") == F.col("chunk")).alias("own"))
+    rows = join_small(ranked.select("seq", "sensor_id", "ws_ms", "rk", "ts_ms", "value"), windows, ["sensor_id", "ws_ms"])
+
+    def label(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("rk", ignore_index=True)
+        rank, ts, value = (rows[c].to_numpy() for c in ("rk", "ts_ms", "value"))
+        warm, lof = rows["warmup"].to_numpy(bool), np.full(len(rows), np.nan)
+        own = rows[rows["own"]].groupby("ws_ms")
+        for (first, last), (lo, dlo) in zip(own["rk"].agg(["min", "max"]).to_numpy(), own[["lo", "dlo"]].first().to_numpy()):
+            a, b = np.searchsorted(rank, [lo, last + 1])
+            copies = 1 + (warm[a:b] & (rank[a:b] >= dlo))
+            fitted = np.repeat(np.arange(a, b), copies)
+            own_rows = rank[fitted] >= first
+            lof[fitted[own_rows]] = list_lof(ts[fitted], value[fitted], neighbours, time_scale)[own_rows]
+        rows["lof"] = lof
+        return rows.loc[rows["own"], ["seq", "sensor_id", "ts_ms", "value", "ws_ms", "lof"]]
+
+    scored = rows.groupBy("sensor_id", "used_by").applyInPandas(
+        label, "seq long, sensor_id string, ts_ms long, value double, ws_ms long, lof double")
+    lof = F.when(~F.isnan("lof"), F.col("lof"))
+    return scored.withColumn("lof", lof).withColumn("is_outlier", is_outlier(F.col("lof")))

@@ -1,7 +1,7 @@
 """Local Outlier Factor jobs: whole-series and windowed scores, the
 windowed detector's history sizes, summaries and detector comparisons.
 
-Every job uses one neighbour (k = 1) in raw ``(ts_ms, value)`` space unless
+Jobs use one neighbour (k = 1) in raw ``(ts_ms, value)`` space unless
 stated, and the cut-off ``lof > 1.5``.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.columns import sensor_type, to_ts
+from fleetwatch.functions.columns import is_finite, sensor_type, to_ts
 from fleetwatch.operators import lof as L
 from fleetwatch.operators import tukey as tk
 from fleetwatch.operators.windows import with_expected
@@ -81,6 +81,12 @@ FROM ({LOF_SCORES_SQL}) GROUP BY 1
 """
 
 
+def lof_neighbour_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outliers and inliers per sensor for one to five neighbours, to choose
+    their number.  Only finite values take part."""
+    return L.outliers_by_neighbours(T.readings(spark, data_dir).filter(is_finite("value")), most=5)
+
+
 def _ranked_and_expected(spark: SparkSession, data_dir: str):
     readings = T.readings(spark, data_dir)
     ranked = L.ranked_valid(readings)
@@ -124,22 +130,22 @@ def _stored(spark: SparkSession, data_dir: str, name: str, params: dict, compute
     return store.load_or_compute(spark, name, store.result_key(name, ident, params), compute)
 
 
-def windowed_labels(spark: SparkSession, data_dir: str, trailing: bool = False) -> DataFrame:
+def windowed_labels(spark: SparkSession, data_dir: str, trailing: bool = False, neighbours: int = 1) -> DataFrame:
     """Windowed LOF labels (``ws_ms`` included), computed once per input."""
     def compute():
         ranked, expected = _ranked_and_expected(spark, data_dir)
         ctx = (L.trailing_context(ranked, expected) if trailing
                else L.warmup_context(ranked, expected))
-        return L.windowed_lof(ranked, ctx)
+        return L.windowed_lof(ranked, ctx, neighbours=neighbours)
     return _stored(spark, data_dir, "lof_windowed_labels",
-                   {"trailing": trailing, "k": 1, "cutoff": L.LOF_CUTOFF}, compute)
+                   {"trailing": trailing, "k": neighbours, "cutoff": L.LOF_CUTOFF}, compute)
 
 
-def series_labels(spark: SparkSession, data_dir: str, time_scale: float = 1.0) -> DataFrame:
+def series_labels(spark: SparkSession, data_dir: str, time_scale: float = 1.0, neighbours: int = 1) -> DataFrame:
     """Whole-series LOF labels, computed once per input."""
     return _stored(spark, data_dir, "lof_series_labels",
-                   {"time_scale": time_scale, "k": 1, "cutoff": L.LOF_CUTOFF},
-                   lambda: L.series_lof(T.readings(spark, data_dir), time_scale))
+                   {"time_scale": time_scale, "k": neighbours, "cutoff": L.LOF_CUTOFF},
+                   lambda: L.series_lof(T.readings(spark, data_dir), time_scale, neighbours))
 
 
 def lof_windowed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
