@@ -305,6 +305,23 @@ def trailing_context(ranked: DataFrame, expected: DataFrame) -> DataFrame:
                     "j_idx"))
 
 
+def with_history(ranked: DataFrame, context: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Rows dealt to chunks of consecutive windows, each with the earlier windows that its histories reach back to.
+
+    ``context`` lists a sensor's windows: position ``idx``, rows ``n``, the first
+    window ``j_idx`` of its history, and ``columns`` to add to the rows.  A chunk
+    ``used_by`` holds about ``_CHUNK_ROWS`` rows of its ``own``, so a row is copied
+    only near the edges of chunks.
+    """
+    before = Window.partitionBy("sensor_id").orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)
+    windows = context.withColumn("chunk", F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / _CHUNK_ROWS))
+    reach = windows.groupBy("sensor_id", "chunk").agg(F.min("j_idx").alias("a"), F.max("idx").alias("b"))
+    reach = reach.select("sensor_id", F.col("chunk").alias("used_by"), F.explode(F.sequence("a", "b")).alias("idx"))
+    windows = windows.join(reach, ["sensor_id", "idx"]).select(
+        "sensor_id", "ws_ms", *columns, "used_by", (F.col("used_by") == F.col("chunk")).alias("own"))
+    return join_small(ranked, windows, ["sensor_id", "ws_ms"])
+
+
 def list_lof(ts: np.ndarray, value: np.ndarray, neighbours: int = 1, time_scale: float = 1.0) -> np.ndarray:
     """LOF of every entry of one list in time order; not a number for a lone entry.
 
@@ -340,18 +357,10 @@ def list_lof(ts: np.ndarray, value: np.ndarray, neighbours: int = 1, time_scale:
 def windowed_lof(ranked: DataFrame, context: DataFrame, time_scale: float = 1.0, neighbours: int = 1) -> DataFrame:
     """LOF of every valid row against its own window's fit list.
 
-    Consecutive windows of a sensor form chunks of about ``_CHUNK_ROWS`` rows, and
-    a chunk also gets the earlier windows that its histories reach back to.  So a
-    row is copied only near the edges of chunks.  ``context`` says which rows a
-    window's list holds, and which of them twice.
+    ``context`` says which rows a window's list holds, and which of them twice.
     """
-    before = Window.partitionBy("sensor_id").orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)
-    windows = context.withColumn("chunk", F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / _CHUNK_ROWS))
-    reach = windows.groupBy("sensor_id", "chunk").agg(F.min("j_idx").alias("a"), F.max("idx").alias("b"))
-    reach = reach.select("sensor_id", F.col("chunk").alias("used_by"), F.explode(F.sequence("a", "b")).alias("idx"))
-    windows = windows.join(reach, ["sensor_id", "idx"]).select(
-        "sensor_id", "ws_ms", "lo", "dlo", "warmup", "used_by", (F.col("used_by") == F.col("chunk")).alias("own"))
-    rows = join_small(ranked.select("seq", "sensor_id", "ws_ms", "rk", "ts_ms", "value"), windows, ["sensor_id", "ws_ms"])
+    rows = with_history(ranked.select("seq", "sensor_id", "ws_ms", "rk", "ts_ms", "value"), context,
+                        ["lo", "dlo", "warmup"])
 
     def label(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("rk", ignore_index=True)

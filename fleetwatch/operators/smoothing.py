@@ -19,6 +19,8 @@ windows) is therefore the plain recurrence.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +84,17 @@ def fitted_levels(rows: DataFrame, keys: list[str], index: str = "j") -> DataFra
     return best.select(*keys, F.col("b.L").alias("level"))
 
 
+def smoothed_levels(values: np.ndarray) -> np.ndarray:
+    """The same fit for every row of a table of values, for lists that are short enough to hold."""
+    weights = np.array(WEIGHTS)
+    level, error = np.repeat(values[:, :1], len(weights), axis=1), np.zeros((len(values), len(weights)))
+    for y in values.T[1:]:
+        gap = y[:, None] - level
+        error += gap * gap
+        level = level + weights * gap
+    return level[np.arange(len(values)), error.argmin(axis=1)]
+
+
 def gate_walk(windows: DataFrame, doubling: bool = True,
               init: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Walk each sensor's windows (``sensor_id, ws_ms, n``) in time order.
@@ -180,3 +193,30 @@ def smoothing_forecast(ranked: DataFrame, doubling: bool = True) -> DataFrame:
     rows = ranked.join(a, ["sensor_id", "ws_ms"]).withColumn("j", F.col("rk") - F.col("_a"))
     preds, _ = forecast_windows(rows.select("sensor_id", "ws_ms", "j", "value"), doubling)
     return ranked.join(preds, ["sensor_id", "ws_ms"])
+
+
+def history_forecast(ranked: DataFrame, rows: int = GATE_ROWS) -> DataFrame:
+    """Every row of :func:`ranked_finite` with ``prediction``: the level fitted on
+    the last ``rows`` values before its window, null unless more rows than that
+    precede the window.
+
+    Tasks take consecutive windows with the rows before them, and fit many windows at a time.
+    """
+    from fleetwatch.operators.lof import trailing_context, with_history
+    wanted = ranked.select("sensor_id").distinct().withColumn("E", F.lit(rows).cast("long"))
+    dealt = with_history(ranked, trailing_context(ranked, wanted))
+
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("rk", ignore_index=True)
+        own, value = part["own"].to_numpy(), part["value"].to_numpy()
+        first = np.flatnonzero(own & ~part.duplicated("ws_ms").to_numpy())
+        level = np.full(len(first), np.nan)
+        ready = np.flatnonzero(part["rk"].to_numpy()[first] > rows + 1)
+        for some in np.array_split(ready, len(ready) // 1000 + 1):
+            level[some] = smoothed_levels(value[first[some, None] + np.arange(-rows, 0)])
+        part = part.iloc[first[0]:].assign(prediction=np.repeat(level, np.diff(np.append(first, len(part)))))
+        return part[["seq", "sensor_id", "ts_ms", "value", "ws_ms", "prediction"]]
+
+    out = dealt.groupBy("sensor_id", "used_by").applyInPandas(
+        fit, "seq long, sensor_id string, ts_ms long, value double, ws_ms long, prediction double")
+    return out.withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction")))

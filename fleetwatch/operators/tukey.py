@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import HOUR_MS, bucket_start_ms, is_valid, to_ts
 from fleetwatch.operators.joins import join_small
+from fleetwatch.operators.series import with_row_number
 
 DEFAULT_K = 3.0
 
@@ -131,3 +132,17 @@ def sensor_report(summary: DataFrame, with_missing: bool = True) -> DataFrame:
         cols.append(F.col("n_miss").cast("long"))
     pct = F.try_divide(F.col("n_out") * 100.0, F.col("n_out") + F.col("n_in"))
     return out.select(*cols, pct.alias("pct_out"))
+
+
+def outlier_episodes(labelled: DataFrame) -> DataFrame:
+    """Longest runs of consecutive outliers in each sensor's ``(ts_ms, seq)`` order.
+
+    An outlier's position among all rows less its position among the outliers
+    stays the same through a run, wherever hours or blocks of rows end.
+    """
+    numbered = with_row_number(labelled, ["sensor_id"], ["ts_ms", "seq"], "_row")
+    alone = with_row_number(numbered.filter("is_outlier"), ["sensor_id"], ["_row"], "_nth")
+    return alone.groupBy("sensor_id", (F.col("_row") - F.col("_nth")).alias("_run")).agg(
+        F.min_by("seq", "_row").alias("first_seq"), F.min("ts_ms").alias("start_ts_ms"),
+        F.max("ts_ms").alias("end_ts_ms"), F.count(F.lit(1)).alias("n_rows"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value")).drop("_run")

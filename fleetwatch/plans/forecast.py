@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.columns import sensor_type
+from fleetwatch.functions.columns import sensor_type, to_ts
 from fleetwatch.operators.joins import join_small
+from fleetwatch.sources import store
 from fleetwatch.sources import tables as T
 
 # Threshold of the streaming detector for types without settings.
@@ -197,7 +198,6 @@ def align_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The i-th valid row of each sensor hour takes that hour's i-th
     forecast step.  The forecast table (steps 1..n per window, forecast
     ``step``) is built from the readings and joined on window and step."""
-    from fleetwatch.functions.columns import to_ts
     from fleetwatch.operators import lof as L
     ranked = L.ranked_valid(T.readings(spark, data_dir))
     win = ranked.groupBy("sensor_id", "ws_ms").agg(F.min("rk").alias("_a"),
@@ -243,3 +243,28 @@ def smoothing_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = FC.label_residuals(smoothing(spark, data_dir), th, "stream_threshold")
     expected = with_expected(readings.select("sensor_id").distinct(), T.sensors(spark, data_dir))
     return tk.window_summary(lab, expected)
+
+
+def history_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finite readings with ``ws_ms``, ``prediction``, ``threshold`` and
+    ``is_outlier`` of the detector trained on the last 500 readings."""
+    from fleetwatch.operators import smoothing as SM
+    types = T.sensor_types(spark, data_dir).select("sensor_type", F.col("stream_threshold").alias("_t"))
+    rows = SM.history_forecast(SM.ranked_finite(T.readings(spark, data_dir)))
+    rows = join_small(rows.withColumn("sensor_type", sensor_type()), types, ["sensor_type"], "left")
+    rows = rows.withColumn("threshold", F.coalesce("_t", F.lit(0.5)))
+    return rows.select("seq", "sensor_id", "ts_ms", "value", "ws_ms", "prediction", "threshold",
+                       (F.abs(F.col("value") - F.col("prediction")) > F.col("threshold")).alias("is_outlier"))
+
+
+def history_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detector trained on each sensor's last 500 readings: write the labelled
+    readings and the outliers and inliers of every sensor hour, and return the
+    readings.  Those before the first model stay unlabelled."""
+    out_dir = store.run_dir(spark, "history_forecast_job")
+    history_labels(spark, data_dir).write.parquet(f"{out_dir}/labelled")
+    labelled = spark.read.parquet(f"{out_dir}/labelled")
+    labelled.groupBy("sensor_id", to_ts("ws_ms").alias("window_start")).agg(
+        F.count_if("is_outlier").alias("n_out"), F.count_if(~F.col("is_outlier")).alias("n_in")) \
+        .write.parquet(f"{out_dir}/windows")
+    return labelled.drop("ws_ms")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from fleetwatch.operators import cleaning
 from fleetwatch.operators import ingest as I
 from fleetwatch.sources import store
 from fleetwatch.sources import tables as T
@@ -129,3 +130,20 @@ def stream_ingest_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 STREAM_INGEST_READING_LINES_SQL = INGEST_READING_LINES_SQL
+
+
+def clean_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one usable reading per sensor and time, and all other rows with
+    the reason why they were set aside; return the clean readings."""
+    readings, out_dir = T.readings(spark, data_dir), store.run_dir(spark, "clean_readings_job")
+    cleaning.clean(readings).write.parquet(f"{out_dir}/clean")
+    cleaning.set_aside(readings).write.partitionBy("reason").parquet(f"{out_dir}/set_aside")
+    return spark.read.parquet(f"{out_dir}/clean")
+
+
+CLEAN_READINGS_JOB_SQL = """
+WITH r AS (SELECT *, coalesce(isfinite(value) AND value <> -999, false) AS usable FROM readings)
+SELECT min(seq) FILTER (usable) AS seq, sensor_id, ts_ms, first(value ORDER BY seq) FILTER (usable) AS value,
+       count(*) AS n_rows, count(DISTINCT value) FILTER (usable) AS n_values
+FROM r GROUP BY sensor_id, ts_ms HAVING bool_or(usable)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetwatch.functions.columns import is_finite, sensor_type, to_ts
 from fleetwatch.operators import lof as L
 from fleetwatch.operators import tukey as tk
+from fleetwatch.operators.joins import join_small
 from fleetwatch.operators.windows import with_expected
 from fleetwatch.sources import store
 from fleetwatch.sources import tables as T
@@ -285,3 +286,33 @@ def lof_trailing_window_summary(spark: SparkSession, data_dir: str) -> DataFrame
     expected = with_expected(readings.select("sensor_id").distinct(), T.sensors(spark, data_dir))
     lab = windowed_labels(spark, data_dir, trailing=True)
     return tk.window_summary(lab, expected, missing="signed")
+
+
+def detector_vote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every finite reading with all three detectors, write the labels
+    and how many readings per sensor got 0 to 3 votes, and return the readings
+    with two votes or more.
+
+    Fences and forecasts are the same for all readings of an hour, so they join
+    as small tables; only the neighbour search looks at single readings.
+    """
+    from fleetwatch.operators import smoothing as SM
+    from fleetwatch.plans.forecast import DEFAULT_STREAM_THRESHOLD
+    ranked = SM.ranked_finite(T.readings(spark, data_dir))
+    levels = SM.history_forecast(ranked).select("sensor_id", "ws_ms", "prediction").distinct()
+    hours = tk.fences(ranked).join(levels, ["sensor_id", "ws_ms"]).withColumn("sensor_type", sensor_type())
+    types = T.sensor_types(spark, data_dir).select("sensor_type", "stream_threshold")
+    hours = hours.join(types, "sensor_type", "left").drop("sensor_type", "n")
+    rows = join_small(L.lof_factors(ranked, ["sensor_id"]), hours, ["sensor_id", "ws_ms"])
+    residual = F.abs(F.col("value") - F.col("prediction"))
+    limit = F.coalesce("stream_threshold", F.lit(DEFAULT_STREAM_THRESHOLD))
+    votes = {"by_tukey": ~F.col("value").between(F.col("lower"), F.col("upper")), "by_lof": L.is_outlier(F.col("lofs")[0]),
+             "by_forecast": F.coalesce(residual > limit, F.lit(False))}
+    labelled = rows.select("seq", "sensor_id", "ts_ms", "value", *(v.alias(n) for n, v in votes.items())) \
+        .withColumn("n_votes", sum(F.col(n).cast("int") for n in votes))
+    out_dir = store.run_dir(spark, "detector_vote_job")
+    labelled.write.parquet(f"{out_dir}/labelled")
+    labelled = spark.read.parquet(f"{out_dir}/labelled")
+    labelled.groupBy("sensor_id").agg(*(F.count_if(F.col("n_votes") == n).alias(f"n_{n}") for n in range(4))) \
+        .write.parquet(f"{out_dir}/votes")
+    return labelled.filter("n_votes >= 2")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.columns import DAY_MS, HOUR_MS
+from fleetwatch.functions.columns import DAY_MS, HOUR_MS, hour_start_ms, is_finite, sensor_type
 from fleetwatch.operators import profiling as prof
 from fleetwatch.operators import windows as win
 from fleetwatch.sources import tables as T
@@ -252,3 +252,32 @@ SELECT b.sensor_id, n_rows, n_null, n_nan, (n_rows - n_seq)::BIGINT AS n_redeliv
        n_late::BIGINT AS n_late
 FROM b JOIN p USING (sensor_id) JOIN l USING (sensor_id) LEFT JOIN c USING (sensor_id)
 """
+
+
+def signal_reception_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node, how its hourly mean signal strength goes with the number of
+    readings that its other sensors got through in the same hour."""
+    readings = T.readings(spark, data_dir).filter(F.col("sensor_id").contains("/"))
+    is_signal = sensor_type() == "rssi"
+    name = F.expr("substring(sensor_id, 1, length(sensor_id) - length(substring_index(sensor_id, '/', -1)) - 1)")
+    hours = readings.groupBy(name.alias("node"), hour_start_ms().alias("ws_ms")).agg(
+        F.avg(F.when(is_signal & is_finite("value"), F.col("value"))).alias("signal"),
+        F.count_if(~is_signal).alias("received"))
+    out = hours.filter("signal IS NOT NULL").groupBy("node").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.avg("signal").alias("mean_signal"), F.avg("received").alias("mean_received"),
+        F.try_divide(F.covar_pop("signal", "received"), F.stddev_pop("signal") * F.stddev_pop("received")).alias("r"),
+        F.least(F.max("signal") - F.min("signal"), (F.max("received") - F.min("received")).cast("double")).alias("spread"))
+    return out.select("node", "n_hours", "mean_signal", "mean_received",
+                      F.when((F.col("n_hours") >= 3) & (F.col("spread") > 1e-9), F.col("r")).alias("correlation"))
+
+
+SIGNAL_RECEPTION_EFFECT_SQL = """
+WITH r AS (SELECT *, regexp_extract(sensor_id, '^(.*)/[^/]*$', 1, 's') AS node, regexp_extract(sensor_id, '[^/]*$', 0) AS type,
+                  ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000 AS ws FROM readings WHERE strpos(sensor_id, '/') > 0),
+h AS (SELECT node, ws, avg(value) FILTER (type = 'rssi' AND isfinite(value)) AS signal,
+             count(*) FILTER (type <> 'rssi') AS received FROM r GROUP BY 1, 2)
+SELECT node, count(*) AS n_hours, avg(signal) AS mean_signal, avg(received) AS mean_received,
+       CASE WHEN count(*) >= 3 AND max(signal) - min(signal) > 1e-9 AND max(received) > min(received)
+            THEN corr(signal, received) END AS correlation
+FROM h WHERE signal IS NOT NULL GROUP BY node
+"""

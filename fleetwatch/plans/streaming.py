@@ -12,6 +12,7 @@ from fleetwatch.operators import ingest as I
 from fleetwatch.sources import store
 from fleetwatch.sources import tables as T
 from fleetwatch.streaming import forecast as SF
+from fleetwatch.streaming import live
 
 
 def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,6 +76,18 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("lag_ms").cast("long"))
 
 
+def live_detector_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live detector over the raw lines that are present, and return
+    where every sensor stands.  The output folder is keyed by the input, so a
+    second run finds all lines consumed and counts none again."""
+    lines = T.reading_lines(spark, data_dir)
+    key = store.result_key("live_detector", store.input_identity(spark, lines), {"v": 1})
+    out_dir = f"{store.shared_dir(spark)}/fleetwatch/streams/live-{key}"
+    live.accept(_stream_of(spark, data_dir, "reading_lines"), out_dir).awaitTermination()
+    live.watch(spark, out_dir, T.sensor_types(spark, data_dir)).awaitTermination()
+    return live.status(spark, out_dir)
+
+
 def stream_forecast_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming detector over the typed readings, in ``seq`` order."""
     readings = T.readings(spark, data_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.columns import node, sensor_type, to_ts
+from fleetwatch.functions.columns import is_finite, node, sensor_type, to_ts
 from fleetwatch.operators import tukey as tk
 from fleetwatch.operators.windows import with_expected
 from fleetwatch.sources import store
@@ -212,6 +212,23 @@ FROM t GROUP BY 1, 2
 """
 
 
+def outlier_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per disturbance: consecutive outliers of a sensor with their
+    start, end and extremes.  Only finite values take part."""
+    return tk.outlier_episodes(tk.label(T.readings(spark, data_dir).filter(is_finite("value"))))
+
+
+OUTLIER_EPISODES_SQL = f"""
+WITH readings AS (SELECT * FROM readings WHERE isfinite(value)),
+l AS ({_labels_sql(3.0)}),
+n AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY ts_ms, seq) AS i FROM l),
+r AS (SELECT *, i - row_number() OVER (PARTITION BY sensor_id, is_outlier ORDER BY i) AS run FROM n)
+SELECT sensor_id, first(seq ORDER BY i) AS first_seq, min(ts_ms) AS start_ts_ms, max(ts_ms) AS end_ts_ms,
+       count(*) AS n_rows, min(value) AS min_value, max(value) AS max_value
+FROM r WHERE is_outlier GROUP BY sensor_id, run
+"""
+
+
 # -- the batch job, its file layouts and its stored results -------------------
 
 POINT_SCHEMA = "id STRING, ts_ms BIGINT, value DOUBLE"

@@ -50,6 +50,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if there is no such folder."""
+    fs, p = _fs(spark, folder)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a complete folder its final name, so that readers see all of it or nothing."""
+    fs, p = _fs(spark, target)
+    fs.mkdirs(p.getParent())
+    if not fs.rename(_fs(spark, source)[1], p):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, folders: list[str]) -> None:
+    """Remove folders that the caller has written in the same run."""
+    for folder in folders:
+        fs, p = _fs(spark, folder)
+        fs.delete(p, True)
+
+
 def input_identity(spark: SparkSession, df: DataFrame) -> list:
     """``(path, size, modification time)`` of every file behind ``df``:
     a changed or replaced input file gives a different identity.

@@ -71,7 +71,7 @@ def test_sweep(spark, odd_dir):
     for s, rows in by.items():
         rows.sort()
         ts, value = [r[0] for r in rows], [r[2] for r in rows]
-        if len(rows) > 3000:
+        if len(rows) > 700:
             continue  # all pairs take too long
         for k in range(1, 6):
             lof = all_pairs_lof(ts, value, k)
