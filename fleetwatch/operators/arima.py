@@ -1,149 +1,205 @@
-"""Automatic low-order ARIMA fitted from segment sums.
-
-For a stretch ``y_1..y_m`` of a series the candidate models are
-
-* ``(0,0,0)`` with a constant (the mean),
-* ``(1,0,0)`` with a constant, ``y_t = c + phi y_(t-1)``,
-* ``(0,1,0)`` without constant (the last value),
-* ``(1,1,0)`` without constant, ``z_t = phi z_(t-1)`` on ``z_t = y_t - y_(t-1)``,
-
-each fitted by conditional least squares on the same residuals, those of
-``y_3..y_m``, and compared by ``AIC = n log(SSE / n) + 2 (k + 1)`` (``n``
-residuals, ``k`` coefficients), so that the unit of ``y`` doesn't matter;
-ties go to the simpler model, in the order above.  Stretches of fewer than
-four values take their mean.
-
-Every fit needs only a handful of sums over the stretch (of ``y``, ``y^2``,
-``y y_(t-1)``, ``z^2`` and ``z z_(t-1)``).  They come from running sums along
-the series, computed blockwise (``operators/series.py``), as differences at
-the stretch's two ends; so any number of stretches (one per sensor, or one
-per sensor and hour over a sliding history) is fitted with one pass and a
-join, and never gathers a stretch into one task.  Values are centred on
-the sensor's mean first, which keeps the sums small and the differences
-accurate.  Forecasts ``i`` steps ahead have closed forms, so each row gets
-its own forecast without any per-window loop.
+"""Automatic ARIMA(p, d, q) from lagged products.
+
+A stretch of a series is summed up once, in the products of a value with the
+differences before it (:func:`products`).  Everything that follows is arithmetic on
+that small table, so stretches of any length are added up over many tasks, and one
+task fits many short ones:
+
+1. A Dickey-Fuller test says whether the series, or its differences, wander
+   (``d`` up to 2).
+2. A long autoregression gives the noise behind each value, as a fixed combination
+   of the values before it.
+3. Regressions on earlier values and earlier noise (Hannan and Rissanen) give the
+   coefficients of any order.  A stepwise search starts from four simple orders and
+   moves to neighbours while the criterion ``n log(SSE / n) + k log(n)`` falls.
+   Models that grow without bound are left out.
+
+Rows with a value that isn't finite take no part.  Series of fewer than
+``SHORTEST`` values are forecast by their last value.  Readings count as evenly
+spaced.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
 
-from fleetwatch.operators.forecast import geometric_sum
-from fleetwatch.operators.joins import join_small
-from fleetwatch.operators.series import with_neighbours, with_running_sum
+#: Autoregression terms behind the noise, highest p and q, and highest d.
+LAGS, MOST, MOST_D = 10, 5, 2
+SHORTEST = 12
+#: Values that a fit or a forecast looks back from a value at most.
+BACK = LAGS + MOST + MOST_D
+#: 5 % point of the Dickey-Fuller test with a constant.
+_WANDERS = -2.86
+#: Forecast steps that are worked out one by one before whole blocks are.
+_STEPS = 64
 
-ORDERS = [(0, 0), (1, 0), (0, 1), (1, 1)]
-_SUMS = ["sy", "syy", "syl", "szz", "szl"]
 
+class Model(NamedTuple):
+    """A fitted model: order, constant, coefficients of values and of noise, the autoregression behind
+    the noise (its constant first), noise variance and criterion."""
 
-def running_sums(series: DataFrame) -> DataFrame:
-    """``series`` (``sensor_id, pos, value``, ``pos`` consecutive from 0 per
-    sensor) with the centring constant ``mu0``, the value and difference at
-    each position and running sums of the products the fits need."""
-    mu = series.groupBy("sensor_id").agg(F.avg("value").alias("mu0"))
-    s = join_small(series, mu, ["sensor_id"]).withColumn(
-        "y", F.col("value") - F.col("mu0"))
-    nb = with_neighbours(s.select("sensor_id", "pos", "y", "mu0"), ["sensor_id"], ["pos"], ["y"],
-                         before=2)
-    y1 = F.try_element_at("_prev", F.lit(-1))["y"]
-    y2 = F.when(F.size("_prev") >= 2, F.col("_prev")[0]["y"])
-    z, zl = F.col("y") - y1, y1 - y2
-    t = nb.select("sensor_id", "pos", "mu0", "y", z.alias("z"), (F.col("y") * F.col("y")).alias("_yy"),
-                  (F.col("y") * y1).alias("_yl"), (z * z).alias("_zz"), (z * zl).alias("_zl"))
-    return with_running_sum(t, ["sensor_id"], "pos",
-                            {"sy": "y", "syy": "_yy", "syl": "_yl", "szz": "_zz", "szl": "_zl"})
+    n: int
+    p: int
+    d: int
+    q: int
+    c: float
+    ar: list[float]
+    ma: list[float]
+    behind: list[float]
+    sigma2: float | None
+    bic: float | None
 
 
-def _at(role: str) -> list[Column]:
-    return [F.max(F.when(F.col("_role") == role, F.col(c))).alias(f"{c}_{role}")
-            for c in [*_SUMS, "y", "z", "mu0"]]
+SCHEMA = ("n BIGINT, p INT, d INT, q INT, c DOUBLE, ar ARRAY<DOUBLE>, ma ARRAY<DOUBLE>, behind ARRAY<DOUBLE>, "
+          "sigma2 DOUBLE, bic DOUBLE")
 
 
-def fit_segments(sums: DataFrame, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fit every segment ``keys..., sensor_id, s, e`` (positions ``s..e``).
+def _terms(n: int) -> tuple[int, int]:
+    """Terms of the long autoregression and highest p and q for a series of ``n`` values."""
+    lags = min(LAGS, n // SHORTEST)
+    return lags, min(MOST, (lags + 1) // 2)
 
-    Returns ``keys..., m, p, d, c, phi, sigma2, aic, y_m, d_m, mu0``:
-    ``c`` and ``y_m`` are on the original scale; ``d_m`` is the last
-    difference (0 when ``m < 2``).  Segments with ``m < 1`` get no model.
+
+def products(values: np.ndarray, n: int, first: int = 0) -> np.ndarray:
+    """Products that a fit to ``n`` values needs, summed over ``values`` from place ``first`` on.
+
+    Each place gives a one, the oldest value it looks back to, and the differences since.
+    """
+    back = sum(_terms(n)) + MOST_D
+    first = max(first, back)
+    if len(values) <= first:
+        return np.zeros((back + 2, back + 2))
+    with np.errstate(invalid="ignore"):
+        steps = np.lib.stride_tricks.sliding_window_view(np.diff(values), back)[first - back:, ::-1]
+    table = np.column_stack([np.ones(len(steps)), values[first - back:len(values) - back], steps])
+    table = table[np.isfinite(table).all(axis=1)]
+    return table.T @ table
+
+
+def _regress(table: np.ndarray, terms: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+    """Coefficients, squared errors and inverse of a regression whose columns are combinations of the table's."""
+    a, b = terms @ table @ terms.T, terms @ table @ target
+    scale = np.sqrt(np.maximum(np.diag(a), 1e-300))
+    inverse = np.linalg.inv(a / np.outer(scale, scale) + 1e-11 * np.eye(len(a))) / np.outer(scale, scale)
+    found = inverse @ b
+    return found, max(float(target @ table @ target - found @ b), 0.0), inverse
+
+
+def _bounded(coefficients: np.ndarray) -> bool:
+    """Whether a recursion with these coefficients dies out."""
+    k = len(coefficients)
+    if k < 2:
+        return k == 0 or abs(coefficients[0]) < 1
+    step = np.eye(k, k=-1)
+    step[0] = coefficients
+    return np.abs(np.linalg.eigvals(step)).max() < 1
+
+
+def fit(table: np.ndarray, n: int, offset: float = 0.0) -> Model:
+    """Choose an order and fit it, from the :func:`products` of ``n`` values that ``offset`` was taken from."""
+    lags, most = _terms(n)
+    rows = table[0, 0]
+    if not lags or rows < 2 * lags + 4:
+        return Model(n, 0, 1, 0, 0.0, [], [], [0.0], None, None)
+    unit = np.eye(len(table))
+    one, z = unit[:1], unit[2:]
+    # Values, differences and second differences, each by age.
+    series = [np.vstack([unit[1] + z[i:].sum(axis=0) for i in range(len(z) + 1)]), z, z[:-1] - z[1:]]
+
+    def spread(x):
+        return x @ table @ x - (x @ table[0]) ** 2 / rows
+
+    d = 0
+    while d < MOST_D and spread(series[d + 1][0]) > 1e-13 * max(spread(series[d][0]), 1e-300):
+        terms = np.vstack([one, series[d][1:2], series[d + 1][1:lags]])
+        found, error, inverse = _regress(table, terms, series[d + 1][0])
+        if found[1] / np.sqrt(max(error, 1e-300) / max(rows - len(terms), 1) * inverse[1, 1]) < _WANDERS:
+            break
+        d += 1
+    w, constant = series[d], one[:int(d == 0)]
+    behind, _, _ = _regress(table, np.vstack([constant, w[1:lags + 1]]), w[0])
+    behind = behind if d == 0 else np.concatenate([[0.0], behind])
+    noise = np.vstack([w[i] - behind[0] * one[0] - behind[1:] @ w[i + 1:i + lags + 1] for i in range(most + 1)])
+    terms = np.vstack([constant, w[1:most + 1], noise[1:], w[:1]])
+    small, start = terms @ table @ terms.T, len(constant)
+    target, tried = np.eye(len(small))[-1], {}
+    floor = 1e-14 * small[-1, -1] + 1e-300
+
+    def score(order):
+        if order not in tried:
+            p, q = order
+            tried[order] = (np.inf, None, None)
+            if 0 <= p <= most and 0 <= q <= most:
+                used = [*range(start + p), *range(start + most, start + most + q)]
+                found, error = np.zeros(0), small[-1, -1]
+                if used:
+                    found, error, _ = _regress(small, np.eye(len(small))[used], target)
+                if _bounded(found[start:start + p]) and _bounded(-found[start + p:]):
+                    error = max(error, floor)
+                    tried[order] = (rows * np.log(error / rows) + (len(used) + 1) * np.log(rows), found, error / rows)
+        return tried[order][0]
+
+    best = min([(0, 0), (1, 0), (0, 1), (2, 2)], key=score)
+    while True:
+        p, q = best
+        near = [(p + 1, q), (p - 1, q), (p, q + 1), (p, q - 1), (p + 1, q + 1), (p - 1, q - 1)]
+        closer = min(near, key=score)
+        if score(closer) >= score(best):
+            break
+        best = closer
+    (p, q), (bic, found, sigma2) = best, tried[best]
+    ar, ma = found[start:start + p], found[start + p:]
+    c = found[0] + offset * (1 - ar.sum()) if start else 0.0
+    if start:
+        behind[0] += offset * (1 - behind[1:].sum())
+    return Model(n, p, d, q, float(c), ar.tolist(), ma.tolist(), behind.tolist(), float(sigma2), float(bic))
+
+
+def fit_values(values: np.ndarray) -> Model:
+    """Fit a short series that is at hand."""
+    finite = values[np.isfinite(values)]
+    offset = float(finite[0]) if len(finite) else 0.0
+    return fit(products(values - offset, len(values)), len(values), offset)
+
+
+def forecast(model: Model, known: np.ndarray, steps: int, skip: int = 0) -> np.ndarray:
+    """Forecasts ``skip + 1`` to ``skip + steps`` steps after the ``known`` values, of which the last ``BACK + 1`` count.
+
+    In place of values that aren't finite stand those before them.  Nothing known gives no numbers.
     """
-    keys = list(keys)
-    # Running sums are looked up at e, e-1, s-1, s and s+1 with one join.
-    looks = segments.select(*keys, "s", "e", F.explode(F.array(
-        F.struct(F.lit("e").alias("r"), F.col("e").alias("p")),
-        F.struct(F.lit("e1").alias("r"), (F.col("e") - 1).alias("p")),
-        F.struct(F.lit("s0").alias("r"), (F.col("s") - 1).alias("p")),
-        F.struct(F.lit("s").alias("r"), F.col("s").alias("p")),
-        F.struct(F.lit("s1").alias("r"), (F.col("s") + 1).alias("p")))).alias("_l"))
-    looks = looks.select(*keys, "s", "e", F.col("_l.r").alias("_role"), F.col("_l.p").alias("pos"))
-    got = looks.join(sums.select("sensor_id", "pos", "mu0", "y", "z", *_SUMS),
-                     ["sensor_id", "pos"], "left")
-    g = got.groupBy(*keys, "s", "e").agg(*[a for r in ["e", "e1", "s0", "s", "s1"] for a in _at(r)])
-
-    def S(c, hi, lo):
-        return F.coalesce(F.col(f"{c}_{hi}"), F.lit(0.0)) - F.coalesce(F.col(f"{c}_{lo}"), F.lit(0.0))
-
-    m = (F.col("e") - F.col("s") + 1).cast("double")
-    eps = F.lit(1e-300)
-    enough = m >= 4
-    n = F.when(enough, m - 2).otherwise(m)
-    # (0,0,0) + c
-    sy = F.when(enough, S("sy", "e", "s1")).otherwise(S("sy", "e", "s0"))
-    syy = F.when(enough, S("syy", "e", "s1")).otherwise(S("syy", "e", "s0"))
-    sse0 = F.greatest(syy - sy * sy / n, F.lit(0.0))
-    # (1,0,0) + c
-    lag, lag2 = S("sy", "e1", "s"), S("syy", "e1", "s")
-    cov = S("syl", "e", "s1") - sy * lag / n
-    var = lag2 - lag * lag / n
-    phi1 = F.when(var > 0, cov / var).otherwise(F.lit(0.0))
-    sse1 = F.greatest(sse0 - phi1 * cov, F.lit(0.0))
-    # (0,1,0)
-    sse2 = S("szz", "e", "s1")
-    # (1,1,0)
-    szl, szz_lag = S("szl", "e", "s1"), S("szz", "e1", "s")
-    phi3 = F.when(szz_lag > 0, szl / szz_lag).otherwise(F.lit(0.0))
-    sse3 = F.greatest(sse2 - phi3 * szl, F.lit(0.0))
-
-    def candidate(order, sse, k, phi, c, given):
-        aic = n * F.log(F.greatest(sse / n, eps)) + 2 * (k + 1)
-        return F.struct(F.when(given, aic).alias("aic"), F.lit(order).alias("o"), phi.alias("phi"),
-                        c.alias("c"), (sse / n).alias("sigma2"))
-
-    zero = F.lit(0.0)
-    cands = F.array(
-        candidate(0, sse0, 1, zero, sy / n, m >= 1),
-        candidate(1, sse1, 2, phi1, (sy - phi1 * lag) / n, m >= 5),
-        candidate(2, sse2, 0, zero, zero, enough),
-        candidate(3, sse3, 1, phi3, zero, enough))
-    best = F.array_min(F.filter(cands, lambda x: x["aic"].isNotNull()))
-    g = g.withColumn("_b", best).withColumn("m", m.cast("long"))
-    o = F.col("_b.o")
-    mu0 = F.col("mu0_e")
-    # The constant on the original scale: mean + mu0, or c + mu0 (1 - phi).
-    c = (F.when(o == 0, F.col("_b.c") + mu0)
-         .when(o == 1, F.col("_b.c") + mu0 * (F.lit(1.0) - F.col("_b.phi")))
-         .otherwise(F.lit(0.0)))
-    d_m = F.when(F.col("m") >= 2, F.col("z_e")).otherwise(F.lit(0.0))
-    return g.filter(F.col("m") >= 1).select(
-        *keys, "m",
-        F.when(o == 1, 1).when(o == 3, 1).otherwise(0).alias("p"),
-        F.when(o >= 2, 1).otherwise(0).alias("d"), F.lit(0).alias("q"),
-        c.alias("c"), F.col("_b.phi").alias("phi"), F.col("_b.sigma2").alias("sigma2"),
-        F.col("_b.aic").alias("aic"), (F.col("y_e") + mu0).alias("y_m"), d_m.alias("d_m"))
-
-
-def forecast(step="step") -> Column:
-    """The model's forecast ``step`` steps after the origin ``y_m`` (and
-    last difference ``d_m``), from the columns ``p, d, c, phi, y_m, d_m``."""
-    st = F.col(step) if isinstance(step, str) else step
-    p, d, c, phi = F.col("p"), F.col("d"), F.col("c"), F.col("phi")
-    y_m, d_m = F.col("y_m"), F.col("d_m")
-    powi = F.pow(phi, st)
-    # (1,0,0): c (1 + phi + ... + phi^(i-1)) + phi^i y_m
-    ar = c * (F.lit(1.0) + geometric_sum(phi, st - 1)) + powi * y_m
-    return (F.when((p == 0) & (d == 0), c)
-            .when((p == 1) & (d == 0), ar)
-            .when((p == 0) & (d == 1), y_m)
-            .otherwise(y_m + d_m * geometric_sum(phi, st)))
+    known = known[-BACK - 1:]
+    known = known[np.isfinite(known)]
+    if not len(known):
+        return np.full(steps, np.nan)
+    p, d, q, behind = model.p, model.d, model.q, np.asarray(model.behind)
+    need = max(p, q + len(behind) - 1 if q else 1) + d
+    known = np.concatenate([np.full(max(0, need - len(known)), known[0]), known])
+    w = np.diff(known, d)[::-1]
+    noise = [w[j] - behind[0] - behind[1:] @ w[j + 1:j + len(behind)] for j in range(q)]
+    # The state holds a one, earlier values, earlier noise, and the sums that undo the differences.
+    lags = max(p, 1)
+    state = np.concatenate([[1.0], w[:lags], noise, [np.diff(known, i)[-1] for i in range(d - 1, -1, -1)]])
+    step = np.zeros((len(state), len(state)))
+    step[0, 0] = 1
+    step[1, 0], step[1, 1:1 + p], step[1, 1 + lags:1 + lags + q] = model.c, model.ar, model.ma
+    for i in range(2, 1 + lags):
+        step[i, i - 1] = 1
+    for i in range(2 + lags, 1 + lags + q):
+        step[i, i - 1] = 1
+    for i in range(len(state) - d, len(state)):
+        step[i] = step[i - 1 if i > len(state) - d else 1]
+        step[i, i] += 1
+    out, wanted = np.empty(steps), -1 if d else 1
+    if skip:
+        state = np.linalg.matrix_power(step, skip) @ state
+    block = np.empty((len(state), min(steps, _STEPS)))
+    for i in range(block.shape[1]):
+        state = block[:, i] = step @ state
+    far = np.linalg.matrix_power(step, _STEPS) if steps > _STEPS else None
+    for at in range(0, steps, _STEPS):
+        out[at:at + _STEPS] = block[wanted, :steps - at]
+        if at + _STEPS < steps:
+            block = far @ block
+    return out

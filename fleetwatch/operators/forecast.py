@@ -11,26 +11,31 @@ Written out as a *tape* (every window in order, warm-up windows twice),
 a leading run (``|H|`` only grows while it is below ``E``), so the tape is
 the rows plus one extra copy of the first windows, at most about ``E`` plus
 one window of rows per sensor.  Window-level facts come from window
-functions over the small per-window table; sums over a stretch come from
-blocked running sums along the tape, so no sensor is gathered into one
-task.
+functions over the small per-window table.  Tasks take consecutive windows
+with the rows that their histories reach back to, so no sensor is gathered
+into one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
+from fleetwatch.operators import arima
 from fleetwatch.operators.joins import join_small
-from fleetwatch.operators.series import with_neighbours, with_running_sum
+from fleetwatch.operators.lof import hourly_windows, locate, trailing_context, with_history
 
 
 def history_windows(ranked: DataFrame, expected: DataFrame) -> DataFrame:
     """Per sensor and non-empty window: ``n``, ranks ``a..b``, ``E``,
     ``warmup``, ``m`` (the fitted history's length), tape start ``P`` and
     the tape positions ``hs..he`` of the fitted history (0-based)."""
-    from fleetwatch.operators.lof import _windows
-    w = _windows(ranked, expected)
+    w = hourly_windows(ranked, expected)
     before = Window.partitionBy("sensor_id").orderBy("idx").rowsBetween(
         Window.unboundedPreceding, -1)
     whole = Window.partitionBy("sensor_id")
@@ -47,45 +52,140 @@ def history_windows(ranked: DataFrame, expected: DataFrame) -> DataFrame:
             .drop("_c"))
 
 
-def tape(ranked: DataFrame, windows: DataFrame) -> DataFrame:
-    """``sensor_id, pos, value``: every valid row at its tape position,
-    warm-up rows twice."""
-    w = windows.select("sensor_id", "ws_ms", "a", "n", "P", "warmup")
-    t = ranked.select("sensor_id", "ws_ms", "rk", "value").join(w, ["sensor_id", "ws_ms"])
-    first = F.col("P") + F.col("rk") - F.col("a")
-    pos = F.when(F.col("warmup"), F.array(first, first + F.col("n"))).otherwise(F.array(first))
-    return t.select("sensor_id", F.explode(pos).alias("pos"), "value")
-
-
-def ar1_fits(ranked: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per window: last history value ``y_m``, last difference ``d_m`` and
-    the conditional-least-squares ``phi`` of an AR(1) on the differences.
-
-    ``phi = sum d_t d_(t-1) / sum d_(t-1)^2`` over history entries 3..m,
-    taken as differences of running sums along the tape.
+def _histories(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Every window of its own that a chunk of rows holds, with the values of its fitted history."""
+    rows = rows.sort_values("rk", ignore_index=True)
+    warm, value = rows["warmup"].to_numpy(bool), rows["value"].to_numpy()
+    place = (rows["P"] + rows["rk"] - rows["a"]).to_numpy()
+    # Warm-up windows stand on the tape twice.
+    place = np.concatenate([place, (place + rows["n"].to_numpy())[warm]])
+    order = np.argsort(place)
+    place, tape = place[order], np.concatenate([value, value[warm]])[order]
+    for _, window in rows[rows["own"]].groupby("ws_ms"):
+        first, last = np.searchsorted(place, [window["hs"].iat[0], window["he"].iat[0] + 1])
+        yield window, tape[first:last]
+
+
+def _with_histories(ranked: DataFrame, expected: DataFrame) -> GroupedData:
+    windows = history_windows(ranked, expected)
+    windows = windows.join(locate(windows, "P", windows, "hs"), ["sensor_id", "idx"])
+    rows = ranked.select("seq", "sensor_id", "ts_ms", "value", "rk", "ws_ms")
+    return with_history(rows, windows, ["P", "a", "n", "warmup", "hs", "he"]).groupBy("sensor_id", "used_by")
+
+
+def ar1_forecast(history: np.ndarray, steps: int) -> np.ndarray:
+    """ARIMA(1,1,0) fitted by conditional least squares: the last value plus
+    ``d_m * (phi + ... + phi^i)``, with ``phi = sum d_t d_(t-1) / sum d_(t-1)^2``."""
+    if not len(history):
+        return np.full(steps, np.nan)
+    d = np.diff(history)
+    below = (d[:-1] ** 2).sum()
+    phi = (d[1:] * d[:-1]).sum() / below if below != 0 else 0.0
+    return history[-1] + (d[-1] if len(d) else 0.0) * np.cumsum(phi ** np.arange(1, steps + 1))
+
+
+def rolling_forecast(ranked: DataFrame, expected: DataFrame, automatic: bool = True) -> DataFrame:
+    """Every valid row with the forecast of a model fitted on its window's history.
+
+    With ``automatic``, an order is chosen for each window and its ``p``, ``d`` and
+    ``q`` follow; otherwise all windows take (1,1,0).  Each fit sees the values of
+    its own history and no others.  Null where no history is kept.
+    """
+    columns = ["seq", "sensor_id", "ts_ms", "value", "ws_ms"]
+
+    def predict(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = []
+        with np.errstate(all="ignore"):
+            for window, history in _histories(rows):
+                if automatic:
+                    model = arima.fit_values(history)
+                    order = {"p": model.p, "d": model.d, "q": model.q}
+                    prediction = arima.forecast(model, history, len(window))
+                else:
+                    order, prediction = {}, ar1_forecast(history, len(window))
+                parts.append(window[columns].assign(**order, missing=not len(history), prediction=prediction))
+        return pd.concat(parts)
+
+    order = "p INT, d INT, q INT, " if automatic else ""
+    out = _with_histories(ranked, expected).applyInPandas(
+        predict, f"seq BIGINT, sensor_id STRING, ts_ms BIGINT, value DOUBLE, ws_ms BIGINT, {order}missing BOOLEAN, prediction DOUBLE")
+    return out.withColumn("prediction", F.when(~F.col("missing"), F.col("prediction"))).drop("missing")
+
+
+def window_models(ranked: DataFrame, expected: DataFrame) -> DataFrame:
+    """``sensor_id, ws_ms`` and the automatic model before every window that has a history."""
+    def models(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [(w["sensor_id"].iat[0], w["ws_ms"].iat[0], *arima.fit_values(h)) for w, h in _histories(rows) if len(h)]
+        return pd.DataFrame(found, columns=["sensor_id", "ws_ms", *arima.Model._fields])
+
+    return _with_histories(ranked, expected).applyInPandas(models, f"sensor_id STRING, ws_ms BIGINT, {arima.SCHEMA}")
+
+
+def _looking_back(ranked: DataFrame, sensors: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows in chunks that reach back as far as a fit does, with ``columns`` of a table of sensors."""
+    back = ranked.select("sensor_id").distinct().withColumn("E", F.lit(arima.BACK).cast("long"))
+    windows = trailing_context(ranked, back).join(sensors.select("sensor_id", *columns), "sensor_id")
+    rows = ranked.select("seq", "sensor_id", "ts_ms", "value", "rk", "ws_ms")
+    return with_history(rows, windows, columns)
+
+
+def training_models(ranked: DataFrame, sensors: DataFrame) -> DataFrame:
+    """``sensor_id``, the automatic model of its first ``n_train`` rows, and ``known``, the last of their values.
+
+    ``sensors`` has one row per sensor with ``n_train`` and ``offset``, any ordinary
+    value of the sensor.  Tasks sum up products over parts of a series, and the
+    sums are added up before the fit.
     """
-    t = tape(ranked, windows)
-    nb = with_neighbours(t, ["sensor_id"], ["pos"], ["value"], before=2)
-    y1 = F.try_element_at("_prev", F.lit(-1))["value"]
-    y2 = F.when(F.size("_prev") >= 2, F.col("_prev")[0]["value"])
-    d = F.col("value") - y1
-    d_prev = y1 - y2
-    t = nb.select("sensor_id", "pos", "value", y1.alias("y_prev"),
-                  (d * d_prev).alias("_p"), (d_prev * d_prev).alias("_q"))
-    t = with_running_sum(t, ["sensor_id"], "pos", {"sp": "_p", "sq": "_q"})
-    at = t.select("sensor_id", "pos", "value", "y_prev", "sp", "sq")
-    end = at.select("sensor_id", F.col("pos").alias("he"), F.col("value").alias("y_m"),
-                    "y_prev", F.col("sp").alias("sp_e"), F.col("sq").alias("sq_e"))
-    start = at.select("sensor_id", (F.col("pos") - 1).alias("hs"),
-                      F.col("sp").alias("sp_s"), F.col("sq").alias("sq_s"))
-    w = windows.join(end, ["sensor_id", "he"], "left").join(start, ["sensor_id", "hs"], "left")
-    num = F.col("sp_e") - F.col("sp_s")
-    den = F.col("sq_e") - F.col("sq_s")
-    phi = F.when((F.col("m") >= 3) & (den != 0), num / den).otherwise(F.lit(0.0))
-    d_m = F.when(F.col("m") >= 2, F.col("y_m") - F.col("y_prev")).otherwise(F.lit(0.0))
-    return w.select("sensor_id", "ws_ms", "a", "n", "m", "warmup",
-                    F.when(F.col("m") >= 1, F.col("y_m")).alias("y_m"),
-                    d_m.alias("d_m"), phi.alias("phi"))
+    def sum_up(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("rk", ignore_index=True)
+        n, offset = int(rows["n_train"].iat[0]), rows["offset"].iat[0]
+        part = rows[rows["rk"] <= n]
+        if not part["own"].any():
+            return pd.DataFrame({"sensor_id": [], "n": [], "offset": [], "part": [], "products": [], "known": []})
+        table = arima.products(part["value"].to_numpy() - offset, n, int((~part["own"]).sum()))
+        known = part["value"].to_numpy()[-arima.BACK - 1:] if part["rk"].iat[-1] == n else np.zeros(0)
+        return pd.DataFrame({"sensor_id": [rows["sensor_id"].iat[0]], "n": [n], "offset": [offset],
+                             "part": [rows["used_by"].iat[0]], "products": [table.ravel()], "known": [known]})
+
+    def choose(parts: pd.DataFrame) -> pd.DataFrame:
+        table = np.sum(np.stack(parts.sort_values("part")["products"].to_list()), axis=0)
+        size, known = int(len(table) ** 0.5), max(parts["known"], key=len)
+        model = arima.fit(table.reshape(size, size), int(parts["n"].iat[0]), parts["offset"].iat[0])
+        return pd.DataFrame([(parts["sensor_id"].iat[0], *model, known)], columns=["sensor_id", *model._fields, "known"])
+
+    parts = _looking_back(ranked, sensors, ["n_train", "offset"]).groupBy("sensor_id", "used_by").applyInPandas(
+        sum_up, "sensor_id STRING, n BIGINT, offset DOUBLE, part BIGINT, products ARRAY<DOUBLE>, known ARRAY<DOUBLE>")
+    return parts.groupBy("sensor_id").applyInPandas(choose, f"sensor_id STRING, {arima.SCHEMA}, known ARRAY<DOUBLE>")
+
+
+def fixed_forecast(ranked: DataFrame, models: DataFrame, updating: bool) -> DataFrame:
+    """Rows after the training part with ``step``, order and ``prediction`` of the sensor's trained model.
+
+    Without ``updating`` all forecasts start from the end of the training part.  With
+    it, they start anew at each window, from the values before the window, and
+    all coefficients stay as trained.
+    """
+    def predict(key: tuple, rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("rk", ignore_index=True)
+        trained = arima.Model(*model[list(arima.Model._fields)].iloc[0])
+        value, parts = rows["value"].to_numpy(), []
+        test = rows[rows["own"] & (rows["rk"] > trained.n)]
+        with np.errstate(all="ignore"):
+            for _, window in test.groupby("ws_ms" if updating else "own"):
+                first = window.index[0]
+                skip = 0 if updating else int(window["rk"].iat[0]) - trained.n - 1
+                known = value[max(0, first - arima.BACK - 1):first] if updating else model["known"].iat[0]
+                parts.append(window.assign(step=skip + np.arange(1, len(window) + 1), p=trained.p, d=trained.d, q=trained.q,
+                                           prediction=arima.forecast(trained, known, len(window), skip)))
+        names = ["seq", "sensor_id", "ts_ms", "value", "ws_ms", "step", "p", "d", "q", "prediction"]
+        return pd.concat(parts)[names] if parts else pd.DataFrame({n: [] for n in names})
+
+    rows = _looking_back(ranked, models, [])
+    chunks = rows.select("sensor_id", "used_by").distinct().join(models, "sensor_id").select(
+        F.col("sensor_id").alias("sensor"), F.col("used_by").alias("chunk"), *arima.Model._fields, "known")
+    return rows.groupBy("sensor_id", "used_by").cogroup(chunks.groupBy("sensor", "chunk")).applyInPandas(
+        predict, "seq BIGINT, sensor_id STRING, ts_ms BIGINT, value DOUBLE, ws_ms BIGINT, step BIGINT, "
+                 "p INT, d INT, q INT, prediction DOUBLE")
 
 
 def last_values(valid: DataFrame, expected: DataFrame) -> DataFrame:
@@ -109,24 +209,6 @@ def naive_forecast(valid: DataFrame, expected: DataFrame) -> DataFrame:
     return out.select("seq", "sensor_id", "ts_ms", "value", "ws_ms", F.col("y_m").alias("prediction"))
 
 
-def geometric_sum(phi, steps):
-    """``phi + phi^2 + ... + phi^steps``."""
-    phi = F.col(phi) if isinstance(phi, str) else phi
-    steps = F.col(steps) if isinstance(steps, str) else steps
-    return (F.when(phi == 1.0, steps.cast("double"))
-            .otherwise(phi * (F.lit(1.0) - F.pow(phi, steps)) / (F.lit(1.0) - phi)))
-
-
-def rolling_forecast(ranked: DataFrame, fits: DataFrame) -> DataFrame:
-    """Every valid row with its window's AR(1) forecast: the last history
-    value plus ``d_m * (phi + ... + phi^i)`` at step ``i``."""
-    f = fits.select("sensor_id", "ws_ms", "a", "y_m", "d_m", "phi")
-    out = join_small(ranked, f, ["sensor_id", "ws_ms"])
-    step = F.col("rk") - F.col("a") + 1
-    pred = F.col("y_m") + F.col("d_m") * geometric_sum("phi", step)
-    return out.select("seq", "sensor_id", "ts_ms", "value", "ws_ms", pred.alias("prediction"))
-
-
 def label_residuals(forecasts: DataFrame, thresholds: DataFrame, column: str) -> DataFrame:
     """``is_outlier = |value - prediction| > threshold`` with the sensor's
     threshold from ``thresholds[column]`` (0.5 where missing)."""

@@ -205,7 +205,7 @@ def outliers_by_neighbours(readings: DataFrame, most: int = 5) -> DataFrame:
     return counts.select("sensor_id", "n", each).select("sensor_id", "s.k", "s.n_out", (F.col("n") - F.col("s.n_out")).alias("n_in"))
 
 
-def _windows(ranked: DataFrame, expected: DataFrame) -> DataFrame:
+def hourly_windows(ranked: DataFrame, expected: DataFrame) -> DataFrame:
     """Non-empty hourly windows per sensor: ``n``, first and last rank
     ``a``/``b``, position ``idx`` and the sensor's ``E``."""
     w = ranked.groupBy("sensor_id", "ws_ms").agg(
@@ -215,7 +215,7 @@ def _windows(ranked: DataFrame, expected: DataFrame) -> DataFrame:
         Window.partitionBy("sensor_id").orderBy("ws_ms")).cast("long"))
 
 
-def _locate(windows: DataFrame, start_pos: str, queries: DataFrame, pos: str) -> DataFrame:
+def locate(windows: DataFrame, start_pos: str, queries: DataFrame, pos: str) -> DataFrame:
     """For each query row, the window with the largest ``start_pos`` not
     after its ``pos`` (``j_idx``).  A merge of both, ordered by position,
     per sensor; only window-level rows are involved."""
@@ -245,7 +245,7 @@ def warmup_context(ranked: DataFrame, expected: DataFrame) -> DataFrame:
     the fit list covers ranks ``lo..b``; rows of warm-up windows with rank
     at least ``dlo`` appear in it twice.
     """
-    w = _windows(ranked, expected)
+    w = hourly_windows(ranked, expected)
     walk = w.groupBy("sensor_id", "E").agg(
         F.array_sort(F.collect_list(F.struct("ws_ms", "n"))).alias("_ws"))
     # h stays below E and every warm-up window adds at least one row to it,
@@ -277,7 +277,7 @@ def warmup_context(ranked: DataFrame, expected: DataFrame) -> DataFrame:
     # P - (h before the window's own warm-up step).
     pre_h = F.when(F.col("warmup"), F.col("h") - F.col("n")).otherwise(F.col("h"))
     w = w.withColumn("S", F.col("P") - pre_h)
-    loc = _locate(w, "P", w, "S")
+    loc = locate(w, "P", w, "S")
     j = w.select("sensor_id", F.col("idx").alias("j_idx"), F.col("P").alias("jP"),
                  F.col("a").alias("ja"), F.col("b").alias("jb"), F.col("n").alias("jn"),
                  F.col("warmup").alias("jwarm"))
@@ -296,9 +296,9 @@ def trailing_context(ranked: DataFrame, expected: DataFrame) -> DataFrame:
     """Per sensor and non-empty window, a fit list of the up to ``E`` valid
     rows just before the window followed by the window: ranks ``lo..b``,
     no repeated entries."""
-    w = _windows(ranked, expected)
+    w = hourly_windows(ranked, expected)
     w = w.withColumn("lo", F.greatest(F.col("a") - F.col("E"), F.lit(1)).cast("long"))
-    loc = _locate(w, "a", w, "lo")
+    loc = locate(w, "a", w, "lo")
     return (w.join(loc, ["sensor_id", "idx"])
             .withColumn("warmup", F.lit(False)).withColumn("dlo", F.col("b") + 1)
             .select("sensor_id", "ws_ms", "idx", "n", "a", "b", "E", "warmup", "lo", "dlo",

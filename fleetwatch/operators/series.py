@@ -143,26 +143,3 @@ def with_running_max_before(df: DataFrame, keys: Sequence[str], order_col: str,
     both = F.greatest(local, F.col("_pmax"))  # greatest skips nulls
     return (b.join(bmax, [*keys, "_blk"], "left").withColumn(name, both)
             .drop("_blk", "_pmax"))
-
-
-def with_running_sum(df: DataFrame, keys: Sequence[str], order_col: str,
-                     sums: dict[str, str], block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add, for each ``name: column`` of ``sums``, the sum of ``column`` over
-    the key's rows up to and including this one in ``order_col`` order
-    (``order_col`` unique within the key; nulls count as 0).
-
-    Exact across blocks: each block adds the totals of the blocks before it.
-    """
-    keys = list(keys)
-    b = assign_blocks(df, keys, order_col, block_rows)
-    vals = {n: F.coalesce(F.col(c), F.lit(0.0)) for n, c in sums.items()}
-    tot = b.groupBy(*keys, "_blk").agg(*[F.sum(v).alias(f"_t_{n}") for n, v in vals.items()])
-    bw = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    tot = tot.select(*keys, "_blk", *[F.coalesce(F.sum(f"_t_{n}").over(bw), F.lit(0.0))
-                                      .alias(f"_o_{n}") for n in vals])
-    w = (Window.partitionBy(*keys, "_blk").orderBy(order_col)
-         .rowsBetween(Window.unboundedPreceding, 0))
-    out = b.join(tot, [*keys, "_blk"])
-    for n, v in vals.items():
-        out = out.withColumn(n, F.sum(v).over(w) + F.col(f"_o_{n}"))
-    return out.drop("_blk", *[f"_o_{n}" for n in vals])

@@ -1,8 +1,7 @@
 """Automatic ARIMA jobs: model tables, hold-out, updating and rolling
 forecasts, and the batch ARIMA outlier job.
 
-Orders are chosen per fitted stretch among (0,0,0)+c, (1,0,0)+c, (0,1,0)
-and (1,1,0) by AIC of a conditional-least-squares fit (see
+Orders are chosen per fitted stretch, with p and q up to 5 and d up to 2 (see
 ``operators/arima.py``).  The rolling forecast refits before every hourly
 window on the same warm-up history as the fixed-order rolling forecasts.
 """
@@ -12,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.columns import to_ts
-from fleetwatch.operators import arima as A
+from fleetwatch.functions.columns import is_finite, to_ts
 from fleetwatch.operators import forecast as FC
 from fleetwatch.operators import lof as L
 from fleetwatch.operators import tukey as tk
-from fleetwatch.operators.joins import join_small
 from fleetwatch.operators.windows import with_expected
 from fleetwatch.sources import store
 from fleetwatch.sources import tables as T
@@ -32,83 +29,43 @@ def _ranked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return ranked, expected
 
 
-def rolling_fits(ranked: DataFrame, expected: DataFrame) -> DataFrame:
-    """One automatic fit per sensor and non-empty window, on the window's
-    history (stretch ``hs..he`` of the tape)."""
-    windows = FC.history_windows(ranked, expected)
-    sums = A.running_sums(FC.tape(ranked, windows))
-    segs = windows.filter(F.col("m") >= 1).select("sensor_id", "ws_ms", F.col("hs").alias("s"),
-                                                  F.col("he").alias("e"))
-    fits = A.fit_segments(sums, segs, ["sensor_id", "ws_ms"])
-    return fits.join(windows.select("sensor_id", "ws_ms", "a"), ["sensor_id", "ws_ms"])
-
-
-def rolling_predictions(ranked: DataFrame, fits: DataFrame) -> DataFrame:
-    f = fits.select("sensor_id", "ws_ms", "a", "p", "d", "q", "c", "phi", "y_m", "d_m")
-    out = ranked.join(f, ["sensor_id", "ws_ms"], "left").withColumn(
-        "step", F.col("rk") - F.col("a") + 1)
-    return out.select("seq", "sensor_id", "ts_ms", "value", "ws_ms", "p", "d", "q",
-                      A.forecast("step").alias("prediction"))
-
-
 def fit_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model table: order, coefficients, noise variance and AIC of the
-    automatic fit before every sensor hour."""
-    ranked, expected = _ranked(spark, data_dir)
-    fits = rolling_fits(ranked, expected)
-    return fits.select("sensor_id", to_ts("ws_ms").alias("window_start"),
-                       F.col("m").alias("n_fit"), "p", "d", "q", "c", "phi", "sigma2", "aic")
+    """The model table: order, coefficients, noise variance and criterion of
+    the automatic fit before every sensor hour."""
+    models = FC.window_models(*_ranked(spark, data_dir))
+    return models.select("sensor_id", to_ts("ws_ms").alias("window_start"), F.col("n").alias("n_fit"), "p", "d", "q", "c",
+                         "ar", "ma", "sigma2", "bic")
 
 
 def rolling_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid reading with the forecast of the model chosen and fitted
     on its window's history."""
-    ranked, expected = _ranked(spark, data_dir)
-    return rolling_predictions(ranked, rolling_fits(ranked, expected)).drop("ws_ms")
+    return FC.rolling_forecast(*_ranked(spark, data_dir)).drop("ws_ms")
 
 
-def _train_fits(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    n = ranked.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"))
-    n = n.withColumn("n_train", F.expr(f"(n * {TRAIN_SHARE_TENTHS}) div 10"))
-    series = ranked.select("sensor_id", (F.col("rk") - 1).alias("pos"), "value")
-    segs = n.filter(F.col("n_train") >= 1).select("sensor_id", F.lit(0).cast("long").alias("s"),
-                                                  (F.col("n_train") - 1).alias("e"))
-    fits = A.fit_segments(A.running_sums(series), segs, ["sensor_id"])
-    return fits, n
+def _trained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Valid readings in order, and one model per sensor from the first 70 percent of them."""
+    ranked, _ = _ranked(spark, data_dir)
+    finite = F.when(is_finite("value"), F.col("value"))
+    sensors = ranked.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.min_by(finite, F.when(
+        finite.isNotNull(), F.col("rk"))), F.lit(0.0)).alias("offset"))
+    sensors = sensors.withColumn("n_train", F.expr(f"(n * {TRAIN_SHARE_TENTHS}) div 10")).filter("n_train > 0")
+    return ranked, FC.training_models(ranked, sensors).checkpoint(eager=True)
 
 
 def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One automatic fit per sensor on its first 70 percent of valid
     readings, forecasting every remaining reading (step 1, 2, ...)."""
-    ranked, _ = _ranked(spark, data_dir)
-    fits, n = _train_fits(ranked)
-    test = join_small(ranked, n, ["sensor_id"]).filter(F.col("rk") > F.col("n_train"))
-    out = join_small(test, fits, ["sensor_id"], "left").withColumn("step", F.col("rk") - F.col("n_train"))
-    return out.select("seq", "sensor_id", "ts_ms", "value", F.col("step").cast("long"), "p", "d",
-                      "q", A.forecast("step").alias("prediction"))
+    return FC.fixed_forecast(*_trained(spark, data_dir), updating=False).drop("ws_ms")
 
 
 def updating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parameters fitted once on the training part; each hourly window of
-    the test part is forecast from the last observation before it, so the
-    observations of earlier windows are taken in without refitting."""
-    ranked, _ = _ranked(spark, data_dir)
-    fits, n = _train_fits(ranked)
-    test = join_small(ranked, n, ["sensor_id"]).filter(F.col("rk") > F.col("n_train"))
-    first = test.groupBy("sensor_id", "ws_ms").agg(F.min("rk").alias("a"))
-    vals = ranked.select("sensor_id", "rk", "value")
-    origin = first.join(vals.select("sensor_id", (F.col("rk") + 1).alias("a"),
-                                    F.col("value").alias("_y1")), ["sensor_id", "a"], "left")
-    origin = origin.join(vals.select("sensor_id", (F.col("rk") + 2).alias("a"),
-                                     F.col("value").alias("_y2")), ["sensor_id", "a"], "left")
-    origin = origin.select("sensor_id", "ws_ms", "a", F.col("_y1").alias("y_m"),
-                           F.coalesce(F.col("_y1") - F.col("_y2"), F.lit(0.0)).alias("d_m"))
-    model = fits.select("sensor_id", "p", "d", "q", "c", "phi")
-    out = (test.join(origin, ["sensor_id", "ws_ms"]).join(model, "sensor_id", "left")
-           .withColumn("step", F.col("rk") - F.col("a") + 1))
-    return out.select("seq", "sensor_id", "ts_ms", "value", to_ts("ws_ms").alias("window_start"),
-                      F.col("step").cast("long"), "p", "d", "q",
-                      A.forecast("step").alias("prediction"))
+    """Coefficients fitted once on the training part; each hourly window of
+    the test part is forecast from the observations before it, which are
+    taken in without refitting."""
+    out = FC.fixed_forecast(*_trained(spark, data_dir), updating=True)
+    return out.select("seq", "sensor_id", "ts_ms", "value", to_ts("ws_ms").alias("window_start"), "step", "p", "d", "q",
+                      "prediction")
 
 
 def arima_rolling_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +81,10 @@ def arima_rolling_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, T.sensors(spark, data_dir))
 
     def compute():
-        ranked, expected = _ranked(spark, data_dir)
-        return rolling_predictions(ranked, rolling_fits(ranked, expected))
+        return FC.rolling_forecast(*_ranked(spark, data_dir))
 
     preds = store.load_or_compute(spark, "arima_forecasts",
-                                  store.result_key("arima_forecasts", ident, {"v": 2}), compute)
+                                  store.result_key("arima_forecasts", ident, {"v": 3}), compute)
     th = thresholds(readings, T.sensor_types(spark, data_dir))
     lab = FC.label_residuals(preds, th, "batch_threshold").checkpoint(eager=True)
     expected = with_expected(readings.select("sensor_id").distinct(), T.sensors(spark, data_dir))

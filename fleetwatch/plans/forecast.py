@@ -141,8 +141,7 @@ def rolling(spark: SparkSession, data_dir: str, order: str) -> DataFrame:
         valid = tk.with_window(tk.valid_readings(readings)).select("seq", "sensor_id", "ts_ms", "value", "ws_ms")
         return FC.naive_forecast(valid, expected)
     ranked = L.ranked_valid(readings).checkpoint(eager=True)
-    windows = FC.history_windows(ranked, expected)
-    return FC.rolling_forecast(ranked, FC.ar1_fits(ranked, windows))
+    return FC.rolling_forecast(ranked, expected, automatic=False)
 
 
 def rolling_forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,104 +1,170 @@
-"""Automatic ARIMA fits against a direct least-squares fit in numpy, and
-the closed-form forecasts against step-by-step recursion."""
+"""Automatic ARIMA: known orders are recovered, forecasts follow a plain recursion, and every
+job agrees with the same fit on whole series at hand."""
 
 from __future__ import annotations
 
 import math
 
-import duckdb
 import numpy as np
-from pyspark.sql import functions as F
+import pytest
 
 from fleetwatch.operators import arima as A
+from fleetwatch.operators import forecast as FC
 from fleetwatch.plans import arima as P
+from fleetwatch.plans import forecast
+from tests.compare import duck
 
+HOUR = 3_600_000
+SCHEMA = "seq long, sensor_id string, ts_ms long, value double"
 
-def _fit(y):
-    m = len(y)
-    if m < 4:
-        return [(0.0, (0, 0), y.mean(), 0.0)]
-    now, lag, z = y[2:], y[1:-1], np.diff(y)
-    n = m - 2
-    aic = lambda left, k: n * math.log(max((left ** 2).sum() / n, 1e-300)) + 2 * (k + 1)
-    out = [(aic(now - now.mean(), 1), (0, 0), now.mean(), 0.0), (aic(z[1:], 0), (0, 1), 0.0, 0.0)]
-    if n >= 3:
-        (c, phi), *_ = np.linalg.lstsq(np.column_stack([np.ones(n), lag]), now, rcond=None)
-        out.append((aic(now - c - phi * lag, 2), (1, 0), c, phi))
-    den = (z[:-1] ** 2).sum()
-    phi = (z[1:] * z[:-1]).sum() / den if den > 0 else 0.0
-    out.append((aic(z[1:] - phi * z[:-1], 1), (1, 1), 0.0, phi))
-    return out
-
-
-def _forecast(order, c, phi, y, steps):
-    hist, res = list(y), []
+
+def series(ar, d, ma, n, seed=0, mean=0.0):
+    """A series made up for the test from a known model."""
+    noise, w = np.random.default_rng(seed).normal(size=n + 200), np.zeros(n + 200)
+    for t in range(5, n + 200):
+        w[t] = noise[t] + sum(a * w[t - 1 - i] for i, a in enumerate(ar)) + sum(m * noise[t - 1 - i] for i, m in enumerate(ma))
+    w = w[200:]
+    for _ in range(d):
+        w = np.cumsum(w)
+    return w + mean
+
+
+KNOWN = [([], 0, []), ([.7], 0, []), ([], 0, [.6]), ([], 1, []), ([.6], 1, []), ([], 1, [-.5]), ([1.1, -.4], 1, [.5, .3]),
+         ([.6], 2, []), ([1.2, -.6], 0, [.6])]
+
+
+@pytest.mark.parametrize("ar, d, ma", KNOWN, ids=[f"{len(a)}{d}{len(m)}" for a, d, m in KNOWN])
+def test_known_models_are_recovered(ar, d, ma):
+    for unit in (0.001, 1.0, 1000.0):
+        model = A.fit_values(series(ar, d, ma, 4000, seed=1, mean=20) * unit)
+        assert (model.p, model.d, model.q) == (len(ar), d, len(ma))
+        np.testing.assert_allclose(model.ar + model.ma, ar + ma, atol=0.12)
+
+
+def recursion(model, y, steps):
+    """Forecasts by the model's equation, one step after the other."""
+    y, d, b = list(y), model.d, model.behind
+    w = list(np.diff(y, d))
+    noise = [0.0] * (len(b) - 1) + [w[t] - b[0] - sum(b[i] * w[t - i] for i in range(1, len(b))) for t in range(len(b) - 1, len(w))]
     for _ in range(steps):
-        if order == (0, 0):
-            nxt = c
-        elif order == (1, 0):
-            nxt = c + phi * hist[-1]
-        elif order == (0, 1):
-            nxt = hist[-1]
-        else:
-            nxt = hist[-1] + phi * (hist[-1] - hist[-2])
-        hist.append(nxt)
-        res.append(nxt)
-    return res
-
-
-def test_holdout_matches_direct_fit(spark, odd_dir):
-    rows = duckdb.connect().execute(f"""
-        SELECT sensor_id, value FROM read_parquet('{odd_dir}/readings.parquet')
-        WHERE value IS NOT NULL AND NOT isnan(value) ORDER BY sensor_id, ts_ms, seq""").fetchall()
-    series = {}
-    for sid, v in rows:
-        series.setdefault(sid, []).append(v)
+        w.append(model.c + sum(a * w[-1 - i] for i, a in enumerate(model.ar)) + sum(m * noise[-1 - i] for i, m in enumerate(model.ma)))
+        noise.append(0.0)
+        y.append(w[-1] + (y[-1] if d else 0) + (y[-1] - y[-2] if d == 2 else 0))
+    return y[-steps:]
+
+
+@pytest.mark.parametrize("ar, d, ma", KNOWN, ids=[f"{len(a)}{d}{len(m)}" for a, d, m in KNOWN])
+def test_forecasts_follow_the_equation(ar, d, ma):
+    y = series(ar, d, ma, 500, seed=2, mean=7)
+    model = A.fit_values(y)
+    want = recursion(model, y, 300)
+    np.testing.assert_allclose(A.forecast(model, y, 300), want, rtol=1e-7, atol=1e-7)
+    np.testing.assert_allclose(A.forecast(model, y, 40, skip=200), want[200:240], rtol=1e-7, atol=1e-7)
+
+
+def histories(rows, e):
+    """Windows of one sensor's ordered (ts, value) rows with the history that each is forecast from."""
+    windows, history = {}, []
+    for ts, value in rows:
+        windows.setdefault(ts // HOUR, []).append(value)
+    for hour in sorted(windows):
+        w = windows[hour]
+        warm = len(history) < e
+        if warm:
+            history = history + w
+        yield hour, w, np.array(history)
+        history = (history + w)[-len(history):] if history else []
+
+
+def readings(data_dir):
+    by = {}
+    for sensor, ts, value, e in duck(data_dir).execute("""
+            SELECT r.sensor_id, ts_ms, value, coalesce(floor(3600000 / s.period_ms), 360)::BIGINT FROM readings r
+            LEFT JOIN sensors s USING (sensor_id) WHERE NOT isnan(value) ORDER BY r.sensor_id, ts_ms, seq""").fetchall():
+        by.setdefault(sensor, (e, []))[1].append((ts, value))
+    return by
+
+
+def same(got, want):
+    """Equal forecasts but for rare near-ties between orders, where rounding decides."""
+    assert len(got) == len(want)
+    off = sum(not (g is None and math.isnan(w) or g is not None and math.isclose(g, w, rel_tol=1e-5, abs_tol=1e-5)) for g, w in zip(got, want))
+    assert off <= 0.01 * len(want), off
+
+
+def test_rolling_jobs_match_single_fits(spark, odd_dir):
+    want, models = {}, {}
+    for sensor, (e, rows) in readings(odd_dir).items():
+        for hour, w, history in histories(rows, e):
+            models[sensor, hour] = A.fit_values(history)
+            want.setdefault(sensor, []).extend(A.forecast(models[sensor, hour], history, len(w)))
     got = {}
-    for r in P.holdout_forecast(spark, odd_dir).filter("step <= 5").collect():
-        got.setdefault(r.sensor_id, {})[r.step] = r
-    checked = 0
-    for sid, vals in series.items():
-        y = np.array(vals, dtype=float)
-        n_train = (len(y) * 7) // 10
-        if n_train < 1 or sid not in got:
-            continue
-        cands = _fit(y[:n_train])
-        best = min(cands, key=lambda c: c[0])
-        g = got[sid][1]
-        if (g.p, g.d) != best[1]:
-            # Only a near-tie in AIC may pick another order.
-            other = [c for c in cands if c[1] == (g.p, g.d)][0]
-            assert math.isclose(other[0], best[0], rel_tol=1e-6, abs_tol=1e-6), (sid, g, best)
+    for r in P.rolling_forecast(spark, odd_dir).orderBy("ts_ms", "seq").collect():
+        got.setdefault(r.sensor_id, []).append(r.prediction)
+    assert got.keys() == want.keys()
+    for sensor in want:
+        same(got[sensor], want[sensor])
+    table = P.fit_arima(spark, odd_dir).selectExpr("*", "unix_millis(window_start) div 3600000 AS hour").collect()
+    assert len(table) == len(models)
+    assert sum((r.p, r.d, r.q) != models[r.sensor_id, r.hour][1:4] for r in table) <= 0.01 * len(table)
+
+
+def test_trained_models_match_single_fits(spark, odd_dir):
+    once, updated = ({}, {})
+    for sensor, (_, rows) in readings(odd_dir).items():
+        y, n = np.array([v for _, v in rows]), len(rows) * 7 // 10
+        if not n:
             continue
-        want = _forecast(best[1], best[2], best[3], y[:n_train], 5)
-        for step, w in enumerate(want, start=1):
-            if step in got[sid]:
-                assert math.isclose(got[sid][step].prediction, w, rel_tol=1e-6, abs_tol=1e-6), \
-                    (sid, step, got[sid][step].prediction, w)
-        checked += 1
-    assert checked >= len(series) // 2
-
-
-def test_rolling_forecast_covers_every_valid_row(spark, odd_dir):
-    got = P.rolling_forecast(spark, odd_dir)
-    n = duckdb.connect().execute(f"""
-        SELECT count(*) FROM read_parquet('{odd_dir}/readings.parquet')
-        WHERE value IS NOT NULL AND NOT isnan(value)""").fetchone()[0]
-    assert got.count() == n
-    assert got.filter("prediction IS NULL").count() == 0
-
-
-def test_known_orders_are_found_in_any_unit(spark):
-    """Series made up for the test, each from one of the four models."""
-    r = np.random.default_rng(3)
-    noise = r.normal(size=(4, 600))
-    ar = lambda e: [x := 0.0] and [x := 0.7 * x + v for v in e]
-    made = {"00": noise[0] + 5, "10": np.array(ar(noise[1])) + 5, "01": noise[2].cumsum(),
-            "11": np.cumsum(ar(noise[3]))}
-    rows = [(f"{name}/{unit}", i, float(v * unit)) for name, y in made.items() for unit in (1, 1000)
-            for i, v in enumerate(y)]
-    series = spark.createDataFrame(rows, "sensor_id string, pos long, value double")
-    ends = series.groupBy("sensor_id").agg(F.min("pos").alias("s"), F.max("pos").alias("e"))
-    got = A.fit_segments(A.running_sums(series), ends, ["sensor_id"]).collect()
-    assert len(got) == 8
-    assert all(g.sensor_id.startswith(f"{g.p}{g.d}/") for g in got), got
+        model = A.fit_values(y[:n])
+        once[sensor] = list(A.forecast(model, y[:n], len(y) - n))
+        hours = np.array([ts // HOUR for ts, _ in rows])
+        starts = [i for i in range(n, len(y)) if i == n or hours[i] != hours[i - 1]]
+        updated[sensor] = [v for a, b in zip(starts, [*starts[1:], len(y)]) for v in A.forecast(model, y[:a], b - a)]
+    for job, want in ((P.holdout_forecast, once), (P.updating_forecast, updated)):
+        got = {}
+        for r in job(spark, odd_dir).orderBy("ts_ms", "seq").collect():
+            got.setdefault(r.sensor_id, []).append(r.prediction)
+        bad = 0
+        for sensor, rows in want.items():
+            try:
+                same(got.get(sensor, []), rows)
+            except AssertionError:
+                bad += 1
+        assert bad <= 1  # a near-tie between orders may fall either way for a whole sensor
+
+
+def test_parts_of_a_series_add_up():
+    y = series([.6], 1, [.3], 3000)
+    cut = [0, 700, 701, 2000, 3000]
+    parts = [A.products(y[max(0, a - A.BACK):b], 3000, min(a, A.BACK)) for a, b in zip(cut, cut[1:])]
+    np.testing.assert_allclose(sum(parts), A.products(y, 3000), rtol=1e-9)
+
+
+def test_wild_values_harm_only_histories_that_hold_them(spark):
+    y = series([.5], 1, [], 1600) + 20
+    rows = [(i, "a/temp", i * 60_000, float(v)) for i, v in enumerate(y)]
+    expected = spark.createDataFrame([("a/temp", 60)], "sensor_id string, E long")
+
+    def run(rows, automatic):
+        from fleetwatch.operators.lof import ranked_valid
+        out = FC.rolling_forecast(ranked_valid(spark.createDataFrame(rows, SCHEMA)), expected, automatic)
+        return [r.prediction for r in out.orderBy("seq").collect()]
+
+    for automatic in (True, False):
+        calm = run(rows, automatic)
+        for wild in (1e7, math.inf):
+            changed = run([*rows[:200], (200, "a/temp", 200 * 60_000, wild), *rows[201:]], automatic)
+            assert changed[360:] == calm[360:] and (not automatic or all(map(math.isfinite, changed)))
+
+
+def test_batch_job_counts_every_reading(spark, odd_dir):
+    summary = P.arima_rolling_job(spark, odd_dir)
+    labels = forecast.thresholds(*(spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("readings", "sensor_types")))
+    limits = {r.sensor_id: 0.5 if r.batch_threshold is None else r.batch_threshold for r in labels.collect()}
+    out = {}
+    for r in P.rolling_forecast(spark, odd_dir).collect():
+        key = r.sensor_id, r.ts_ms // HOUR
+        wrong = abs(r.value - r.prediction) > limits[r.sensor_id]
+        out[key] = (out.get(key, (0, 0))[0] + wrong, out.get(key, (0, 0))[1] + (not wrong))
+    got = {(r.sensor_id, r.h): (r.n_out, r.n_in) for r in summary.selectExpr("*", "unix_millis(window_start) div 3600000 h").collect()}
+    assert got == out
