@@ -14,32 +14,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.operators.joins import join_small
+from fleetwatch.operators.joins import hot_keys, join_small
 
 # Rows per block: one task sorts at most about this many rows of a sensor.
 DEFAULT_BLOCK_ROWS = 2_000_000
+# Blocks of one key at most.
+_CUTS = 1000
 
 
 def assign_blocks(df: DataFrame, keys: Sequence[str], order_col: str,
                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``_blk``, a block number monotone in ``order_col`` within each key.
 
-    The block width is the key's span times ``block_rows / rows``, so blocks
-    of a key hold about ``block_rows`` rows when its rows spread evenly.
+    Only keys with more than ``block_rows`` rows have several blocks.  They end at
+    quantiles of ``order_col``, so blocks hold similar numbers of rows however
+    the values lie; rows with one value share a block.
     """
     keys = list(keys)
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_bn"), F.min(order_col).alias("_blo"),
-                  F.max(order_col).alias("_bhi")))
-    width = F.greatest(
-        F.lit(1.0),
-        F.ceil((F.col("_bhi") - F.col("_blo") + 1).cast("double")
-               * F.lit(float(block_rows)) / F.col("_bn")).cast("double"))
-    stats = stats.select(*keys, "_blo", width.alias("_bw"))
-    out = join_small(df, stats, keys)
-    return (out.withColumn("_blk", F.floor((F.col(order_col) - F.col("_blo")) / F.col("_bw"))
-                           .cast("long"))
-            .drop("_blo", "_bw"))
+    hot = hot_keys(df, keys, block_rows)
+    if hot.isEmpty():
+        return df.withColumn("_blk", F.lit(0).cast("long"))
+    shares = [i / _CUTS for i in range(1, _CUTS)]
+    cuts = (df.select(*keys, order_col).join(F.broadcast(hot), keys).groupBy(*keys, "_parts")
+            .agg(F.percentile_approx(order_col, shares, 10 * _CUTS).alias("_q")))
+    # Every so many quantiles, one that ends a block.
+    parts = F.least("_parts", F.lit(_CUTS))
+    ends = F.transform(F.sequence(F.lit(1), parts - 1), lambda i: F.element_at(
+        "_q", F.greatest(F.lit(1), F.floor(i * _CUTS / parts).cast("int"))))
+    out = join_small(df, cuts.select(*keys, F.array_distinct(ends).alias("_ends")), keys, "left")
+    below = F.size(F.filter("_ends", lambda end: end < F.col(order_col)))
+    return out.withColumn("_blk", F.when(F.col("_ends").isNull(), 0).otherwise(below).cast("long")).drop("_ends")
 
 
 def _order(order_cols: Sequence) -> list[Column]:

@@ -3,8 +3,8 @@
 Inliers and outliers are headerless ``sensor_id,ts_ms,value`` lines with
 epoch-millisecond times; window summaries carry the header
 ``id,start,stop,#out,#in,#miss`` with UTC date-times.  Each sensor gets its
-own folder (``sensor=<id>``) below each kind, written by whichever tasks
-hold its rows, so no sensor is funnelled through one writer.
+own folder (``sensor=<id>``) below each kind; a large one is written by several
+tasks.
 """
 
 from __future__ import annotations
@@ -23,14 +23,9 @@ def utc_text(ts) -> "F.Column":
     return F.date_format(F.to_utc_timestamp(ts, tz), DATETIME_FORMAT)
 
 
-#: Files that a sensor's results fill at most, whatever the number of tasks.
-FILES_PER_SENSOR = 8
-
-
 def _per_sensor(df: DataFrame, path: str, header: bool) -> None:
-    # A few tasks per sensor: the hot one is spread, and files grow with sensors only.
-    share = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_SENSOR))
-    (df.repartition("sensor", share).write.mode("overwrite").partitionBy("sensor")
+    # A sensor's rows meet in one task, or in as many as their size calls for.
+    (df.hint("rebalance", "sensor").write.mode("overwrite").partitionBy("sensor")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("header", str(header).lower()).csv(path))
 
