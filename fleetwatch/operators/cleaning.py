@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.columns import is_finite
+from fleetwatch.functions.columns import DEFAULT_PERIOD_MS, is_finite
+from fleetwatch.operators.joins import join_small
+from fleetwatch.operators.series import with_previous, with_running_max_before
 
 # Value that sensors send in place of a failed measurement.
 SENTINEL = -999.0
@@ -50,3 +52,31 @@ def set_aside(readings: DataFrame) -> DataFrame:
                .otherwise(F.concat(F.array_repeat(other, F.when(is_kept, 0).otherwise(1)),
                                    F.array_repeat(F.lit("re-delivered"), F.col("n") - 1))))
     return rows.select("seq", *_TIME, "value", F.explode(reasons).alias("reason"))
+
+
+def regular_series(cleaned: DataFrame, sensors: DataFrame, bridged: int = 3) -> DataFrame:
+    """``sensor_id, ts_ms, value, segment_ts_ms``: readings put on whole multiples of the sensor's period.
+
+    Times between two readings at most ``bridged`` periods apart lie on the straight
+    line between them.  Longer gaps stay open and start a new segment, which its
+    first time names.  ``sensors`` gives ``period_ms``; without a positive one it is 10 s.
+    """
+    period = F.when(F.col("period_ms") > 0, F.col("period_ms")).otherwise(DEFAULT_PERIOD_MS).cast("long")
+    rows = with_previous(cleaned.select("sensor_id", "ts_ms", "value"), ["sensor_id"], ["ts_ms"], ["ts_ms", "value"])
+    rows = join_small(rows, sensors.select("sensor_id", "period_ms"), ["sensor_id"], "left").withColumn("step", period)
+    last = F.col("ts_ms") - F.pmod("ts_ms", "step")
+    after = F.col("prev_ts_ms") - F.pmod("prev_ts_ms", "step") + F.col("step")
+    near = F.col("ts_ms") - F.col("prev_ts_ms") <= bridged * F.col("step")
+    first = F.when(near, after).otherwise(F.col("ts_ms"))
+    grid = rows.withColumn("t", F.explode(F.when(F.coalesce(first, F.col("ts_ms")) <= last, F.sequence(
+        F.coalesce(first, F.col("ts_ms")), last, F.col("step")))))
+    share = (F.col("t") - F.col("prev_ts_ms")) / (F.col("ts_ms") - F.col("prev_ts_ms"))
+    line = F.col("prev_value") + share * (F.col("value") - F.col("prev_value"))
+    grid = grid.select("sensor_id", F.col("t").alias("ts_ms"), "step",
+                       F.when(F.col("t") == F.col("ts_ms"), F.col("value")).otherwise(line).alias("value"))
+    # A segment starts where no time lies one period before.
+    grid = with_previous(grid, ["sensor_id"], ["ts_ms"], ["ts_ms"])
+    goes_on = F.coalesce(F.col("prev_ts_ms") == F.col("ts_ms") - F.col("step"), F.lit(False))
+    grid = grid.withColumn("start", F.when(~goes_on, F.col("ts_ms")))
+    grid = with_running_max_before(grid, ["sensor_id"], "ts_ms", "start", "earlier")
+    return grid.select("sensor_id", "ts_ms", "value", F.coalesce("start", "earlier").alias("segment_ts_ms"))

@@ -91,7 +91,7 @@ def rolling_forecast(ranked: DataFrame, expected: DataFrame, automatic: bool = T
     ``q`` follow; otherwise all windows take (1,1,0).  Each fit sees the values of
     its own history and no others.  Null where no history is kept.
     """
-    columns = ["seq", "sensor_id", "ts_ms", "value", "ws_ms"]
+    columns = ["seq", "sensor_id", "ts_ms", "value", "ws_ms", "rk"]
 
     def predict(rows: pd.DataFrame) -> pd.DataFrame:
         parts = []
@@ -108,7 +108,7 @@ def rolling_forecast(ranked: DataFrame, expected: DataFrame, automatic: bool = T
 
     order = "p INT, d INT, q INT, " if automatic else ""
     out = _with_histories(ranked, expected).applyInPandas(
-        predict, f"seq BIGINT, sensor_id STRING, ts_ms BIGINT, value DOUBLE, ws_ms BIGINT, {order}missing BOOLEAN, prediction DOUBLE")
+        predict, f"seq BIGINT, sensor_id STRING, ts_ms BIGINT, value DOUBLE, ws_ms BIGINT, rk BIGINT, {order}missing BOOLEAN, prediction DOUBLE")
     return out.withColumn("prediction", F.when(~F.col("missing"), F.col("prediction"))).drop("missing")
 
 
@@ -177,14 +177,14 @@ def fixed_forecast(ranked: DataFrame, models: DataFrame, updating: bool) -> Data
                 known = value[max(0, first - arima.BACK - 1):first] if updating else model["known"].iat[0]
                 parts.append(window.assign(step=skip + np.arange(1, len(window) + 1), p=trained.p, d=trained.d, q=trained.q,
                                            prediction=arima.forecast(trained, known, len(window), skip)))
-        names = ["seq", "sensor_id", "ts_ms", "value", "ws_ms", "step", "p", "d", "q", "prediction"]
+        names = ["seq", "sensor_id", "ts_ms", "value", "ws_ms", "rk", "step", "p", "d", "q", "prediction"]
         return pd.concat(parts)[names] if parts else pd.DataFrame({n: [] for n in names})
 
     rows = _looking_back(ranked, models, [])
     chunks = rows.select("sensor_id", "used_by").distinct().join(models, "sensor_id").select(
         F.col("sensor_id").alias("sensor"), F.col("used_by").alias("chunk"), *arima.Model._fields, "known")
     return rows.groupBy("sensor_id", "used_by").cogroup(chunks.groupBy("sensor", "chunk")).applyInPandas(
-        predict, "seq BIGINT, sensor_id STRING, ts_ms BIGINT, value DOUBLE, ws_ms BIGINT, step BIGINT, "
+        predict, "seq BIGINT, sensor_id STRING, ts_ms BIGINT, value DOUBLE, ws_ms BIGINT, rk BIGINT, step BIGINT, "
                  "p INT, d INT, q INT, prediction DOUBLE")
 
 

@@ -141,7 +141,7 @@ def rolling(spark: SparkSession, data_dir: str, order: str) -> DataFrame:
         valid = tk.with_window(tk.valid_readings(readings)).select("seq", "sensor_id", "ts_ms", "value", "ws_ms")
         return FC.naive_forecast(valid, expected)
     ranked = L.ranked_valid(readings).checkpoint(eager=True)
-    return FC.rolling_forecast(ranked, expected, automatic=False)
+    return FC.rolling_forecast(ranked, expected, automatic=False).drop("rk")
 
 
 def rolling_forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:

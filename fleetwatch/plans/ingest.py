@@ -147,3 +147,25 @@ SELECT min(seq) FILTER (usable) AS seq, sensor_id, ts_ms, first(value ORDER BY s
        count(*) AS n_rows, count(DISTINCT value) FILTER (usable) AS n_values
 FROM r GROUP BY sensor_id, ts_ms HAVING bool_or(usable)
 """
+
+
+def regular_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings on an even time grid, as forecasting models assume it."""
+    cleaned = cleaning.clean(T.readings(spark, data_dir))
+    out_dir = store.run_dir(spark, "regular_series_job")
+    cleaning.regular_series(cleaned, T.sensors(spark, data_dir)).write.parquet(f"{out_dir}/series")
+    return spark.read.parquet(f"{out_dir}/series")
+
+
+REGULAR_SERIES_JOB_SQL = f"""
+WITH c AS ({CLEAN_READINGS_JOB_SQL}),
+r AS (SELECT sensor_id, ts_ms AS b, value AS y, lag(ts_ms) OVER w AS a, lag(value) OVER w AS x,
+             CASE WHEN period_ms > 0 THEN period_ms ELSE 10000 END AS p
+      FROM c LEFT JOIN sensors USING (sensor_id) WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_ms)),
+g AS (SELECT sensor_id, b AS t, y AS value, p FROM r WHERE b % p = 0
+      UNION ALL
+      SELECT sensor_id, t, x + (t - a) / (b - a) * (y - x), p
+      FROM (SELECT *, unnest(range((a // p + 1) * p, b, p)) AS t FROM r WHERE b - a <= 3 * p)),
+i AS (SELECT *, t // p - row_number() OVER (PARTITION BY sensor_id ORDER BY t) AS island FROM g)
+SELECT sensor_id, t AS ts_ms, value, min(t) OVER (PARTITION BY sensor_id, island) AS segment_ts_ms FROM i
+"""

@@ -281,3 +281,29 @@ SELECT node, count(*) AS n_hours, avg(signal) AS mean_signal, avg(received) AS m
             THEN corr(signal, received) END AS correlation
 FROM h WHERE signal IS NOT NULL GROUP BY node
 """
+
+
+def noisy_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's noise beside that of its type.  Noise is the median, over
+    hours, of the distance between an hour's quartiles, so neither trends nor
+    single spikes count."""
+    readings = T.readings(spark, data_dir).filter(F.col("sensor_id").contains("/") & is_finite("value"))
+    quartiles = F.percentile("value", F.array(F.lit(0.25), F.lit(0.75)))
+    hours = readings.groupBy("sensor_id", hour_start_ms().alias("ws_ms")).agg(F.count(F.lit(1)).alias("n"), quartiles.alias("q"))
+    spread = F.col("q")[1] - F.col("q")[0]
+    sensors = hours.filter("n >= 2").groupBy("sensor_id", sensor_type().alias("sensor_type")).agg(
+        F.count(F.lit(1)).alias("n_hours"), F.percentile(F.when(spread < 1e-9, 0.0).otherwise(spread), F.lit(0.5)).alias("noise"))
+    return sensors.withColumn("type_noise", F.expr("percentile(noise, 0.5) OVER (PARTITION BY sensor_type)")).withColumn(
+        "n_noisier", F.expr("count(*) OVER (PARTITION BY sensor_type ORDER BY noise "
+                            "RANGE BETWEEN 1e-9D FOLLOWING AND UNBOUNDED FOLLOWING)"))
+
+
+NOISY_SENSORS_SQL = """
+WITH h AS (SELECT sensor_id, quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS s
+           FROM readings WHERE strpos(sensor_id, '/') > 0 AND isfinite(value)
+           GROUP BY sensor_id, ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000 HAVING count(*) >= 2),
+n AS (SELECT sensor_id, regexp_extract(sensor_id, '[^/]*$', 0) AS sensor_type, count(*) AS n_hours,
+             median(CASE WHEN s < 1e-9 THEN 0 ELSE s END) AS noise FROM h GROUP BY 1)
+SELECT *, median(noise) OVER (PARTITION BY sensor_type) AS type_noise,
+       (SELECT count(*) FROM n o WHERE o.sensor_type = n.sensor_type AND o.noise > n.noise + 1e-9) AS n_noisier FROM n
+"""

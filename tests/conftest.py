@@ -48,3 +48,15 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="fleetwatch-out-")
+
+
+@pytest.fixture(scope="session")
+def week_dir(spark, odd_dir) -> str:
+    """The odd tables with the readings of their first five days, for comparisons that fit every hour twice."""
+    folder = tempfile.mkdtemp(prefix="fleetwatch-week-")
+    readings = spark.read.parquet(f"{odd_dir}/readings.parquet")
+    end = readings.selectExpr("min(ts_ms) + 5 * 86400000").first()[0]
+    readings.filter(readings.ts_ms < end).write.parquet(f"{folder}/readings.parquet")
+    for name in ("reading_lines", "sensors", "sensor_types"):
+        os.symlink(f"{odd_dir}/{name}.parquet", f"{folder}/{name}.parquet")
+    return folder

@@ -92,26 +92,26 @@ def same(got, want):
     assert off <= 0.01 * len(want), off
 
 
-def test_rolling_jobs_match_single_fits(spark, odd_dir):
+def test_rolling_jobs_match_single_fits(spark, week_dir):
     want, models = {}, {}
-    for sensor, (e, rows) in readings(odd_dir).items():
+    for sensor, (e, rows) in readings(week_dir).items():
         for hour, w, history in histories(rows, e):
             models[sensor, hour] = A.fit_values(history)
             want.setdefault(sensor, []).extend(A.forecast(models[sensor, hour], history, len(w)))
     got = {}
-    for r in P.rolling_forecast(spark, odd_dir).orderBy("ts_ms", "seq").collect():
+    for r in P.rolling_forecast(spark, week_dir).orderBy("ts_ms", "seq").collect():
         got.setdefault(r.sensor_id, []).append(r.prediction)
     assert got.keys() == want.keys()
     for sensor in want:
         same(got[sensor], want[sensor])
-    table = P.fit_arima(spark, odd_dir).selectExpr("*", "unix_millis(window_start) div 3600000 AS hour").collect()
+    table = P.fit_arima(spark, week_dir).selectExpr("*", "unix_millis(window_start) div 3600000 AS hour").collect()
     assert len(table) == len(models)
     assert sum((r.p, r.d, r.q) != models[r.sensor_id, r.hour][1:4] for r in table) <= 0.01 * len(table)
 
 
-def test_trained_models_match_single_fits(spark, odd_dir):
+def test_trained_models_match_single_fits(spark, week_dir):
     once, updated = ({}, {})
-    for sensor, (_, rows) in readings(odd_dir).items():
+    for sensor, (_, rows) in readings(week_dir).items():
         y, n = np.array([v for _, v in rows]), len(rows) * 7 // 10
         if not n:
             continue
@@ -122,7 +122,7 @@ def test_trained_models_match_single_fits(spark, odd_dir):
         updated[sensor] = [v for a, b in zip(starts, [*starts[1:], len(y)]) for v in A.forecast(model, y[:a], b - a)]
     for job, want in ((P.holdout_forecast, once), (P.updating_forecast, updated)):
         got = {}
-        for r in job(spark, odd_dir).orderBy("ts_ms", "seq").collect():
+        for r in job(spark, week_dir).orderBy("ts_ms", "seq").collect():
             got.setdefault(r.sensor_id, []).append(r.prediction)
         bad = 0
         for sensor, rows in want.items():
@@ -157,12 +157,12 @@ def test_wild_values_harm_only_histories_that_hold_them(spark):
             assert changed[360:] == calm[360:] and (not automatic or all(map(math.isfinite, changed)))
 
 
-def test_batch_job_counts_every_reading(spark, odd_dir):
-    summary = P.arima_rolling_job(spark, odd_dir)
-    labels = forecast.thresholds(*(spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("readings", "sensor_types")))
+def test_batch_job_counts_every_reading(spark, week_dir):
+    summary = P.arima_rolling_job(spark, week_dir)
+    labels = forecast.thresholds(*(spark.read.parquet(f"{week_dir}/{t}.parquet") for t in ("readings", "sensor_types")))
     limits = {r.sensor_id: 0.5 if r.batch_threshold is None else r.batch_threshold for r in labels.collect()}
     out = {}
-    for r in P.rolling_forecast(spark, odd_dir).collect():
+    for r in P.rolling_forecast(spark, week_dir).collect():
         key = r.sensor_id, r.ts_ms // HOUR
         wrong = abs(r.value - r.prediction) > limits[r.sensor_id]
         out[key] = (out.get(key, (0, 0))[0] + wrong, out.get(key, (0, 0))[1] + (not wrong))

@@ -9,7 +9,7 @@ import pytest
 
 from fleetwatch.operators import cleaning
 from fleetwatch.operators.tukey import outlier_episodes
-from fleetwatch.plans import ingest, nightly, tukey
+from fleetwatch.plans import ingest, nightly, profiling, tukey
 from tests.compare import assert_same, duck
 
 SCHEMA = "seq long, sensor_id string, ts_ms long, value double"
@@ -20,7 +20,9 @@ HOUR, DAY = 3_600_000, 86_400_000
     (ingest.clean_readings_job, ingest.CLEAN_READINGS_JOB_SQL),
     (tukey.outlier_episodes, tukey.OUTLIER_EPISODES_SQL),
     (nightly.nightly_window_update, nightly.NIGHTLY_WINDOW_UPDATE_SQL),
-], ids=["clean", "episodes", "nightly"])
+    (ingest.regular_series_job, ingest.REGULAR_SERIES_JOB_SQL),
+    (profiling.noisy_sensors, profiling.NOISY_SENSORS_SQL),
+], ids=["clean", "episodes", "nightly", "regular", "noisy"])
 def test_job_matches_sql(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
 
