@@ -81,7 +81,7 @@ def products(values: np.ndarray, n: int, first: int = 0) -> np.ndarray:
 def _regress(table: np.ndarray, terms: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
     """Coefficients, squared errors and inverse of a regression whose columns are combinations of the table's."""
     a, b = terms @ table @ terms.T, terms @ table @ target
-    scale = np.sqrt(np.maximum(np.diag(a), 1e-300))
+    scale = np.sqrt(np.where(np.diag(a) > 0, np.diag(a), 1.0))
     inverse = np.linalg.inv(a / np.outer(scale, scale) + 1e-11 * np.eye(len(a))) / np.outer(scale, scale)
     found = inverse @ b
     return found, max(float(target @ table @ target - found @ b), 0.0), inverse
@@ -90,6 +90,8 @@ def _regress(table: np.ndarray, terms: np.ndarray, target: np.ndarray) -> tuple[
 def _bounded(coefficients: np.ndarray) -> bool:
     """Whether a recursion with these coefficients dies out."""
     k = len(coefficients)
+    if not np.isfinite(coefficients).all():
+        return False
     if k < 2:
         return k == 0 or abs(coefficients[0]) < 1
     step = np.eye(k, k=-1)
@@ -101,8 +103,9 @@ def fit(table: np.ndarray, n: int, offset: float = 0.0) -> Model:
     """Choose an order and fit it, from the :func:`products` of ``n`` values that ``offset`` was taken from."""
     lags, most = _terms(n)
     rows = table[0, 0]
-    if not lags or rows < 2 * lags + 4:
-        return Model(n, 0, 1, 0, 0.0, [], [], [0.0], None, None)
+    last_value = Model(n, 0, 1, 0, 0.0, [], [], [0.0], None, None)
+    if not lags or rows < 2 * lags + 4 or not np.isfinite(table).all():
+        return last_value
     unit = np.eye(len(table))
     one, z = unit[:1], unit[2:]
     # Values, differences and second differences, each by age.
@@ -146,10 +149,12 @@ def fit(table: np.ndarray, n: int, offset: float = 0.0) -> Model:
         p, q = best
         near = [(p + 1, q), (p - 1, q), (p, q + 1), (p, q - 1), (p + 1, q + 1), (p - 1, q - 1)]
         closer = min(near, key=score)
-        if score(closer) >= score(best):
+        if not score(closer) < score(best):
             break
         best = closer
     (p, q), (bic, found, sigma2) = best, tried[best]
+    if not np.isfinite(bic):
+        return last_value
     ar, ma = found[start:start + p], found[start + p:]
     c = found[0] + offset * (1 - ar.sum()) if start else 0.0
     if start:

@@ -141,7 +141,7 @@ def training_models(ranked: DataFrame, sensors: DataFrame) -> DataFrame:
         n, offset = int(rows["n_train"].iat[0]), rows["offset"].iat[0]
         part = rows[rows["rk"] <= n]
         if not part["own"].any():
-            return pd.DataFrame({"sensor_id": [], "n": [], "offset": [], "part": [], "products": [], "known": []})
+            return pd.DataFrame(columns=["sensor_id", "n", "offset", "part", "products", "known"])
         table = arima.products(part["value"].to_numpy() - offset, n, int((~part["own"]).sum()))
         known = part["value"].to_numpy()[-arima.BACK - 1:] if part["rk"].iat[-1] == n else np.zeros(0)
         return pd.DataFrame({"sensor_id": [rows["sensor_id"].iat[0]], "n": [n], "offset": [offset],
@@ -178,7 +178,7 @@ def fixed_forecast(ranked: DataFrame, models: DataFrame, updating: bool) -> Data
                 parts.append(window.assign(step=skip + np.arange(1, len(window) + 1), p=trained.p, d=trained.d, q=trained.q,
                                            prediction=arima.forecast(trained, known, len(window), skip)))
         names = ["seq", "sensor_id", "ts_ms", "value", "ws_ms", "rk", "step", "p", "d", "q", "prediction"]
-        return pd.concat(parts)[names] if parts else pd.DataFrame({n: [] for n in names})
+        return pd.concat(parts)[names] if parts else pd.DataFrame(columns=names)
 
     rows = _looking_back(ranked, models, [])
     chunks = rows.select("sensor_id", "used_by").distinct().join(models, "sensor_id").select(

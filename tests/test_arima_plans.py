@@ -10,6 +10,7 @@ import pytest
 
 from fleetwatch.operators import arima as A
 from fleetwatch.operators import forecast as FC
+from fleetwatch.operators import lof, smoothing
 from fleetwatch.plans import arima as P
 from fleetwatch.plans import forecast
 from tests.compare import duck
@@ -133,6 +134,34 @@ def test_trained_models_match_single_fits(spark, week_dir):
         assert bad <= 1  # a near-tie between orders may fall either way for a whole sensor
 
 
+def test_chunks_change_nothing(spark, week_dir, monkeypatch):
+    """Sensors that fill many chunks get the same forecasts and labels as in one."""
+    jobs = (P.holdout_forecast, P.updating_forecast, P.rolling_forecast)
+    ranked = lof.ranked_valid(spark.read.parquet(f"{week_dir}/readings.parquet"))
+    expected = ranked.select("sensor_id").distinct().selectExpr("sensor_id", "200L AS E")
+
+    def results():
+        frames = [job(spark, week_dir) for job in jobs]
+        frames.append(lof.windowed_lof(ranked, lof.warmup_context(ranked, expected), neighbours=2).withColumnRenamed("lof", "prediction"))
+        frames.append(smoothing.history_forecast(ranked, 100))
+        return [{(r.sensor_id, r.ts_ms, r.seq, r.value): r.prediction for r in f.collect()} for f in frames]
+
+    whole = results()
+    monkeypatch.setattr(lof, "_CHUNK_ROWS", 300)
+    for one, many in zip(whole, results()):
+        assert one.keys() == many.keys()
+        off = sum(not (a == b or a is not None and b is not None and (math.isclose(a, b, rel_tol=1e-5, abs_tol=1e-5) or a != a and b != b))
+                  for a, b in ((one[k], many[k]) for k in one))
+        assert off <= 0.001 * len(one)
+
+
+def test_still_and_stepped_series_have_models():
+    for y in (np.zeros(300), np.full(300, 1e9), np.repeat([1.0, 2.0], 150), np.r_[np.zeros(299), 1.0], np.arange(300.0), np.arange(300.0) ** 2,
+              np.tile([0.0, 1.0], 150), np.r_[np.zeros(150), np.full(150, 1e-160)], np.r_[1e200, np.zeros(299)]):
+        with np.errstate(all="ignore"):
+            assert np.isfinite(A.forecast(A.fit_values(y), y, 100)).all()
+
+
 def test_parts_of_a_series_add_up():
     y = series([.6], 1, [.3], 3000)
     cut = [0, 700, 701, 2000, 3000]
