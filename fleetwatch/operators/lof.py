@@ -43,8 +43,8 @@ LOF_CUTOFF = 1.5
 _EPS = 1e-10
 # Candidates of one point that are gathered in one place.
 _GATHERED = 1024
-# Rows of consecutive windows that one task labels, and distances it holds at once.
-_CHUNK_ROWS, _DISTANCES = 50_000, 4_000_000
+# Rows of consecutive windows that one task takes, rows whose work a window adds, and distances held at once.
+_CHUNK_ROWS, _WINDOW_ROWS, _DISTANCES = 50_000, 500, 4_000_000
 
 
 def _dist(ts_a: Column, v_a: Column, ts_b: Column, v_b: Column, time_scale: float) -> Column:
@@ -310,16 +310,20 @@ def with_history(ranked: DataFrame, context: DataFrame, columns: Sequence[str] =
 
     ``context`` lists a sensor's windows: position ``idx``, rows ``n``, the first
     window ``j_idx`` of its history, and ``columns`` to add to the rows.  A chunk
-    ``used_by`` holds about ``_CHUNK_ROWS`` rows of its ``own``, so a row is copied
-    only near the edges of chunks.
+    ``used_by`` holds up to about ``_CHUNK_ROWS`` rows of its ``own``, fewer where
+    windows are short, so a row is copied only near the edges of chunks.
     """
     before = Window.partitionBy("sensor_id").orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)
-    windows = context.withColumn("chunk", F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / _CHUNK_ROWS))
+    windows = context.withColumn("chunk", F.floor(
+        F.coalesce(F.sum(F.col("n") + _WINDOW_ROWS).over(before), F.lit(0)) / _CHUNK_ROWS))
     reach = windows.groupBy("sensor_id", "chunk").agg(F.min("j_idx").alias("a"), F.max("idx").alias("b"))
     reach = reach.select("sensor_id", F.col("chunk").alias("used_by"), F.explode(F.sequence("a", "b")).alias("idx"))
     windows = windows.join(reach, ["sensor_id", "idx"]).select(
         "sensor_id", "ws_ms", *columns, "used_by", (F.col("used_by") == F.col("chunk")).alias("own"))
-    return join_small(ranked, windows, ["sensor_id", "ws_ms"])
+    dealt = join_small(ranked, windows, ["sensor_id", "ws_ms"])
+    # The work grows with windows more than with bytes, so small partitions stay apart.
+    tasks = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, "sensor_id", "used_by")
 
 
 def list_lof(ts: np.ndarray, value: np.ndarray, neighbours: int = 1, time_scale: float = 1.0) -> np.ndarray:
