@@ -2,9 +2,10 @@
 
 A transcript is plain text in which speakers are marked in many ways, or not at
 all.  Its lines are the steps of a hidden Markov model: the states say who
-speaks and whether the line opens a turn, and what can be seen of a line is
+speaks and how far into the turn the line is, and what can be seen of a line is
 its marker and a few features of its form.  The model is counted from labelled
-lines; the likeliest states (Viterbi) give the turns.
+lines, which also tell the names of speakers from other words before a colon.
+The likeliest states (Viterbi) give the turns.
 """
 
 from __future__ import annotations
@@ -17,40 +18,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROLES = ("system", "user", "assistant")
-#: A marker: a short name before a colon or angle bracket, or in brackets of some kind.
+#: Lines of a turn that have states of their own, so that the model knows how long turns are; later lines share the last.
+_DEPTH = 12
+_STATES = len(ROLES) * _DEPTH
+#: What may be a marker: a short name before a colon or angle bracket, or in brackets of some kind.
 _MARKER = re.compile(r"\s*(?:#+\s*)?(?:[\[(<*|]{1,3}\s*([^\W\d_][\w .-]{0,23}?)\s*[\])>*|]{1,3}\s*:?|([^\W\d_][\w .-]{0,23}?)\s*[:>])(?=\s|$)\s*")
-_MARKER_BUCKETS = 61
-#: What can be seen of a line: its marker's bucket (0: none), and its form.
-_FORMS = 12
-_SEEN = (_MARKER_BUCKETS + 1) * _FORMS
-
-
-def _bucket(name: str) -> int:
-    value = 7
-    for c in name.lower().encode():
-        value = (value * 131 + c) % 1_000_003
-    return 1 + value % _MARKER_BUCKETS
-
-
-def see_line(line: str, after_blank: bool) -> tuple[int, str]:
-    """The number of a line's features, and its text without the marker."""
-    marker = _MARKER.match(line)
-    text = line[marker.end():] if marker else line
-    form = (0 if not text.strip() else 1 if len(text) < 80 else 2) * 4 + 2 * text.rstrip().endswith("?") + after_blank
-    return (_bucket(marker[1] or marker[2]) if marker else 0) * _FORMS + form, text
+#: Names of speakers that a model knows at most, the most frequent ones.
+MOST_NAMES = 1000
+_LENGTHS = (1, 40, 80, 160)
+_FORMS = (len(_LENGTHS) + 1) * 2 * 3
+
+
+def _marker(line: str) -> tuple[str | None, str]:
+    """The name in what may be a line's marker, and the text after it."""
+    found = _MARKER.match(line)
+    return ((found[1] or found[2]).lower(), line[found.end():]) if found else (None, line)
+
+
+def see_lines(text: str | None, names: dict[str, int]) -> tuple[np.ndarray, list[str], list[str]]:
+    """Of each line the number of its features, its text, and its text without the marker of a known speaker."""
+    lines, rests, seen, before = (text or "").split("\n"), [], [], 0
+    for line in lines:
+        name, rest = _marker(line)
+        number = names.get(name, 0)
+        rest = rest if number else line
+        size = len(rest.strip())
+        form = (sum(size >= x for x in _LENGTHS) * 2 + rest.rstrip().endswith("?")) * 3 + before
+        # The next line may follow text, a blank line, or a marker alone.
+        before = 0 if size else 2 if number else 1
+        seen.append(number * _FORMS + form)
+        rests.append(rest)
+    return np.array(seen, np.int64), lines, rests
 
 
 class TurnModel:
-    """Log probabilities of first states, state pairs and features; state 2r opens a turn of role r, 2r + 1 goes on."""
+    """Log probabilities of first states, state pairs, last states and features.
 
-    def __init__(self, first: np.ndarray, turns: np.ndarray, seen: np.ndarray):
+    State ``r * _DEPTH`` opens a turn of role r, the next ones go on with it.
+    ``names`` numbers the known speakers' names from 1.  A line's marker and its
+    form count as independent, so that rare pairs of them need no examples.
+    A marker that was never seen with a role outweighs any order of turns.
+    """
+
+    def __init__(self, first: np.ndarray, turns: np.ndarray, last: np.ndarray, seen: np.ndarray, names: dict[str, int]):
         """Make a model of counts, with a little added to each so that nothing is impossible but the senseless."""
-        n = 2 * len(ROLES)
         share = lambda x, more: np.log((x + more) / (x + more).sum(axis=-1, keepdims=True))
-        self.first, self.turns, self.seen = share(first, .5), share(turns, .1), share(seen, .02)
-        for state in range(1, n, 2):  # only a turn that is open goes on
-            self.first[state] = -np.inf
-            self.turns[[s for s in range(n) if s not in (state - 1, state)], state] = -np.inf
+        self.first, self.names = share(first, .5), names
+        follows = share(np.column_stack([turns, last]), .1)
+        self.turns, self.last = follows[:, :-1].copy(), follows[:, -1]
+        seen = seen.reshape(len(ROLES), _DEPTH, -1, _FORMS).copy()
+        seen[:, 1:] = seen[:, 1:].sum(axis=1, keepdims=True)  # lines after the first look alike, however far down
+        seen = seen.reshape(_STATES, -1, _FORMS)
+        self.seen = (share(seen.sum(axis=2), 1e-6)[:, :, None] + share(seen.sum(axis=1), .1)[:, None]).reshape(_STATES, -1)
+        for state in range(_STATES):
+            if state % _DEPTH:  # only a turn that is open goes on, line by line
+                self.first[state] = -np.inf
+                last = state % _DEPTH == _DEPTH - 1
+                self.turns[[s for s in range(_STATES) if s != state - 1 and not (last and s == state)], state] = -np.inf
 
     def decode(self, sequences: list[np.ndarray]) -> list[np.ndarray]:
         """Likeliest states of each sequence of line features, all sequences step by step."""
@@ -69,7 +93,7 @@ class TurnModel:
             every = best[:live[t], :, None] + self.turns
             back.append(every.argmax(axis=1).astype(np.int8))
             best[:live[t]] = every.max(axis=1) + self.seen.T[flat[starts[:live[t]] + t]]
-        state = best.argmax(axis=1)
+        state = (best + self.last).argmax(axis=1)
         states = np.zeros(len(flat), np.int8)
         for t in range(lengths[0] - 1, -1, -1):
             m = live[t]
@@ -81,50 +105,70 @@ class TurnModel:
         return out
 
 
-def _see(text: str | None) -> tuple[np.ndarray, list[str]]:
-    lines, seen, blank = [], [], False
-    for line in (text or "").split("\n"):
-        number, rest = see_line(line, blank)
-        blank = not line.strip()
-        seen.append(number)
-        lines.append(rest)
-    return np.array(seen, np.int64), lines
+def _speakers(labelled: DataFrame) -> dict[str, int]:
+    """Numbers, from 1, of the names that stand for speakers more often than for part of what is said."""
+
+    def emit(batches):
+        for batch in batches:
+            names, real = [], []
+            for text, said in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                lines = (text or "").split("\n")
+                for line, rest in zip(lines, said if said is not None and len(said) == len(lines) else ()):
+                    name, after = _marker(line)
+                    if name is not None and rest is not None:
+                        names.append(name)
+                        real.append(1 if rest.strip() == after.strip() else -1)
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(real, pa.int64())], names=["name", "n"])
+
+    found = (labelled.select("text", "said").mapInArrow(emit, "name string, n long").groupBy("name").agg(F.sum("n").alias("n"))
+             .where("n > 0").orderBy(F.desc("n"), "name").limit(MOST_NAMES).collect())
+    return {row["name"]: i for i, row in enumerate(found, 1)}
 
 
 def fit(labelled: DataFrame) -> TurnModel:
-    """Count a model from transcripts (``text``) whose lines have known ``states`` (numbers, one per line).
+    """Count a model from transcripts (``text``) whose lines are labelled.
 
+    ``states`` has a number per line, 2r where a turn of role r opens and
+    2r + 1 where it goes on; ``said`` has the lines without speakers' markers.
     Executors count; the driver gets tables of fixed size.  Rows with a null,
     or with another number of states than lines, are left out.
     """
-    n = 2 * len(ROLES)
+    names = _speakers(labelled)
+    features = (len(names) + 1) * _FORMS
 
     def count(batches):
-        first, turns, seen = np.zeros(n, np.int64), np.zeros((n, n), np.int64), np.zeros((n, _SEEN), np.int64)
+        first, last, turns = np.zeros(_STATES, np.int64), np.zeros(_STATES, np.int64), np.zeros((_STATES, _STATES), np.int64)
+        seen = np.zeros((_STATES, features), np.int64)
         for batch in batches:
             for text, states in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if text is None or states is None or len(states) != text.count("\n") + 1:
+                if text is None or states is None or None in states or len(states) != text.count("\n") + 1:
                     continue
-                states = np.array(states)
+                states, place = np.array(states), np.arange(len(states))
+                opened = np.maximum.accumulate(np.where(states % 2 == 0, place, 0))
+                states = states // 2 * _DEPTH + np.minimum(place - opened, _DEPTH - 1)
                 first[states[0]] += 1
+                last[states[-1]] += 1
                 np.add.at(turns, (states[:-1], states[1:]), 1)
-                np.add.at(seen, (states, _see(text)[0]), 1)
-        flat = np.concatenate([first, turns.ravel(), seen.ravel()])
+                np.add.at(seen, (states, see_lines(text, names)[0]), 1)
+        flat = np.concatenate([first, last, turns.ravel(), seen.ravel()])
         at = np.flatnonzero(flat)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(flat[at])], names=["at", "n"])
 
-    flat = np.zeros(n + n * n + n * _SEEN)
+    sizes = [_STATES, _STATES, _STATES ** 2, _STATES * features]
+    flat = np.zeros(sum(sizes))
     for row in labelled.select("text", "states").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
         flat[row["at"]] = row.n
-    return TurnModel(flat[:n], flat[n:n + n * n].reshape(n, n), flat[n + n * n:].reshape(n, _SEEN))
+    first, last, turns, seen = np.split(flat, np.cumsum(sizes)[:-1])
+    return TurnModel(first, turns.reshape(_STATES, _STATES), last, seen, names)
 
 
 def parse_transcripts(transcripts: DataFrame, model: TurnModel) -> DataFrame:
     """``transcripts`` (with ``text``) with their ``turns`` (``role, text``) and ``chat``.
 
     ``chat`` renders the turns one after the other as <|role|>, the text, and
-    <|end|>, each on lines of their own.  Lines lose their markers, turns their
-    outer blank lines.  Null and blank texts have no turns and an empty chat.
+    <|end|>, each on lines of their own.  A line that opens a turn loses the
+    marker of a known speaker, turns lose their outer blank lines, and all other
+    text stays.  Null and blank texts have no turns and an empty chat.
     Columns ``turns`` and ``chat`` are replaced, all others kept.
     """
     shared = transcripts.sparkSession.sparkContext.broadcast(model)
@@ -136,14 +180,15 @@ def parse_transcripts(transcripts: DataFrame, model: TurnModel) -> DataFrame:
         for batch in batches:
             for a in range(0, batch.num_rows, 500):
                 part = batch.slice(a, 500)
-                seen = [_see(t) for t in part.column(1).to_pylist()]
+                seen = [see_lines(t, shared.value.names) for t in part.column(1).to_pylist()]
                 turns = []
-                for states, (_, lines) in zip(shared.value.decode([s for s, _ in seen]), seen):
+                for states, (_, lines, rests) in zip(shared.value.decode([s for s, *_ in seen]), seen):
                     found: list[tuple[str, list[str]]] = []
-                    for state, line in zip(states.tolist(), lines):
-                        if state % 2 == 0 or not found:
-                            found.append((ROLES[state // 2], []))
-                        found[-1][1].append(line)
+                    for state, line, after in zip(states.tolist(), lines, rests):
+                        opens = state % _DEPTH == 0
+                        if opens:
+                            found.append((ROLES[state // _DEPTH], []))
+                        found[-1][1].append(after if opens else line)
                     texts = [{"role": r, "text": "\n".join(x).strip()} for r, x in found]
                     turns.append([t for t in texts if t["text"]])
                 chat = ["".join(f"<|{t['role']}|>\n{t['text']}\n<|end|>\n" for t in x) for x in turns]
