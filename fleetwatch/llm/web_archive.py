@@ -1,30 +1,39 @@
 """Web archives: WARC files with repeated payloads stored once, and their merged index.
 
-Archives are gzip files of WARC 1.1 records that any executor or storage
-system can write.  Reading them gives one sorted run of captures per file.
-Key ranges of the runs meet in tasks, where a loser tree merges them into
-capture histories ordered by URL key and time over the whole archive.
+Archives hold WARC 1.1 records, each compressed on its own, so that a record can
+be read from its place in a file alone.  Tasks write and read them with Arrow,
+in any storage that it can open (shared folders, S3, GCS, HDFS).  Reading
+gives sorted runs of captures.  Key ranges of the runs meet in tasks, where a
+loser tree merges them into capture histories ordered by URL key and time over
+the whole archive.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import parse_qsl, urlencode, urlsplit
 
+import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.scratch import Scratch, sent_if_few
+from fleetwatch.llm.scratch import Scratch, sent_if_few, text_batches
 from fleetwatch.sources.tables import table
 
-_START = "WARC/1.1\r\nWARC-Type: "
+#: Bytes after which a file, and within it a block that one task reads at once, is closed.
+_FILE_BYTES, _BLOCK_BYTES = 1 << 30, 1 << 24
+#: Compressed bytes that a task reads, and captures that one merges, about.
+_READ_BYTES, _MERGED = 1 << 27, 250_000
 #: Payloads from this size on are stored once.
 LEAST_BYTES = 100
 _CAPTURE = ("url_key string, captured_at string, page_id long, record_type string, refers_to long, "
-            "payload_bytes long, payload_digest string")
+            "payload_bytes long, payload_digest string, file string, offset long, length long")
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES) -> None:
@@ -33,8 +42,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES
     Of pages with equal payloads of ``least_bytes`` or more, the one with the
     smallest id holds the payload and the others are revisits of it.  Null
     html is an empty payload, a null url is left out, and pages with a null id
-    always hold their payload.
+    always hold their payload.  Below ``folder``, ``blocks`` lists the parts of
+    files that belong to the archive; what a failed task left isn't among them.
     """
+    text_batches(pages.sparkSession)
     scratch = Scratch(pages.sparkSession, "payloads")
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", "captured_at", html.alias("html"), F.sha2(html, 256).alias("digest"),
@@ -57,9 +68,35 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES
             line("X-Payload-Length", F.col("size")))).otherwise(""),
         F.lit("Content-Type: text/html; charset=utf-8\r\n"),
         line("Content-Length", F.when(revisit, 0).otherwise(F.col("size"))), F.lit("\r\n"))
-    # The writer ends each record with the second of the two line ends that close it.
-    record = F.concat(F.lit(_START), header, F.when(revisit, "").otherwise(F.col("html")), F.lit("\r\n"))
-    pages.select(record.alias("value")).write.option("lineSep", "\r\n").option("compression", "gzip").text(folder)
+    head = F.concat(F.lit("WARC/1.1\r\nWARC-Type: "), header)
+
+    def write(batches):
+        system, path = FileSystem.from_uri(folder)
+        system.create_dir(f"{path}/records")
+        out, blocks, name, start, at = None, [], "", 0, 0
+        for batch in batches:
+            for top, payload in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if out is None:
+                    name, start, at = f"records/{uuid.uuid4().hex}.warc.gz", 0, 0
+                    out = system.open_output_stream(f"{path}/{name}", compression=None)
+                zipped = zlib.compressobj(wbits=31)
+                record = zipped.compress((top + payload + "\r\n\r\n").encode()) + zipped.flush()
+                out.write(record)
+                at += len(record)
+                if at - start >= _BLOCK_BYTES:
+                    blocks.append((name, start, at - start))
+                    start = at
+                if at >= _FILE_BYTES:
+                    out.close()
+                    out = None
+        if out is not None:
+            out.close()
+            if at > start:
+                blocks.append((name, start, at - start))
+        yield _batch(blocks, _BLOCKS)
+
+    pages.select(head.alias("head"), F.when(revisit, "").otherwise(F.col("html")).alias("payload")).mapInArrow(
+        write, "file string, offset long, length long").write.parquet(f"{folder}/blocks")
 
 
 def url_key(url: str | None) -> str:
@@ -73,48 +110,66 @@ def url_key(url: str | None) -> str:
     return f"{host}){parts.path.lower().rstrip('/') or '/'}" + (f"?{query}" if query else "")
 
 
-def _records(chunks: Iterator[str]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and payload of each record, from text cut at every place that looks like a record's start."""
-    for chunk in chunks:
-        if not chunk:  # before the first record of a file
-            continue
-        head, _, rest = chunk.partition("\r\n\r\n")
-        kind, *lines = head.split("\r\n")
-        headers = {"WARC-Type": kind} | dict(x.split(": ", 1) for x in lines)
-        size, parts = int(headers["Content-Length"]), [rest.encode()]
-        held = len(parts[0])
-        while held < size:  # the payload itself has a record's start in it
-            parts.append((_START + next(chunks)).encode())
-            held += len(parts[-1])
-        yield headers, b"".join(parts)[:size]
+def _records(file: pa.NativeFile, offset: int, length: int) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
+    """Place, compressed length, headers and payload of each record in a part of a file."""
+    file.seek(offset)
+    end, rest = offset + length, b""
+    while offset < end:
+        unzip, parts, used = zlib.decompressobj(wbits=31), [], 0
+        while not unzip.eof:
+            rest = rest or file.read(1 << 16)
+            if not rest:
+                raise ValueError(f"record at {offset} is cut short")
+            parts.append(unzip.decompress(rest))
+            used += len(rest)
+            rest = unzip.unused_data
+        used -= len(rest)
+        head, _, payload = b"".join(parts).partition(b"\r\n\r\n")
+        headers = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
+        yield offset, used, headers, payload[:int(headers["Content-Length"])]
+        offset += used
+
+
+def read_record(folder: str, file: str, offset: int, length: int) -> tuple[dict[str, str], bytes]:
+    """Headers and payload of one record, from its row in the index."""
+    system, path = FileSystem.from_uri(folder)
+    with system.open_input_file(f"{path}/{file}") as opened:
+        return next(_records(opened, offset, length))[2:]
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record, with ``run``: the number of the task that read it, whose rows are sorted."""
+    """One row per record, with its place, and ``run``: the number of the task that read it, whose rows are sorted."""
 
     def parse(batches):
-        chunks = (x for batch in batches for x in batch.column(0).to_pylist())
+        system, path = FileSystem.from_uri(folder)
         number = lambda x: int(x.strip("<>").rpartition(":")[2]) if x else None
         rows = []
-        for headers, payload in _records(chunks):
-            digest, size = headers["WARC-Payload-Digest"].removeprefix("sha256:"), len(payload)
-            if headers["WARC-Type"] == "revisit":
-                size = int(headers["X-Payload-Length"])
-            elif hashlib.sha256(payload).hexdigest() != digest:
-                raise ValueError(f"damaged record of page {headers.get('WARC-Record-ID')}")
-            rows.append((url_key(headers.get("WARC-Target-URI")), headers.get("WARC-Date"), number(headers.get("WARC-Record-ID")),
-                         headers["WARC-Type"], number(headers.get("WARC-Refers-To")), size, digest))
+        for name, start, part in (x for batch in batches for x in zip(*(c.to_pylist() for c in batch.columns))):
+            with system.open_input_file(f"{path}/{name}") as opened:
+                for offset, length, headers, payload in _records(opened, start, part):
+                    digest, size = headers["WARC-Payload-Digest"].removeprefix("sha256:"), len(payload)
+                    if headers["WARC-Type"] == "revisit":
+                        size = int(headers["X-Payload-Length"])
+                    elif hashlib.sha256(payload).hexdigest() != digest:
+                        raise ValueError(f"damaged record at {offset} of {name}")
+                    rows.append((url_key(headers.get("WARC-Target-URI")), headers.get("WARC-Date"),
+                                 number(headers.get("WARC-Record-ID")), headers["WARC-Type"],
+                                 number(headers.get("WARC-Refers-To")), size, digest, name, offset, length))
         rows.sort(key=_order)
         run = TaskContext.get().partitionId()
         for a in range(0, len(rows), 5000):
             yield _batch([(*r, run) for r in rows[a:a + 5000]], _RUNS)
 
-    return spark.read.text(folder, lineSep=_START).mapInArrow(parse, f"{_CAPTURE}, run int")
+    blocks = spark.read.schema("file string, offset long, length long").parquet(f"{folder}/blocks")
+    n, size = blocks.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    tasks = max(1, min(n, max(2 * spark.sparkContext.defaultParallelism, size // _READ_BYTES)))
+    return blocks.repartition(tasks, "file", "offset").mapInArrow(parse, f"{_CAPTURE}, run int")
 
 
+_BLOCKS = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 _CAPTURES = pa.schema([("url_key", pa.string()), ("captured_at", pa.string()), ("page_id", pa.int64()),
                        ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()),
-                       ("payload_digest", pa.string())])
+                       ("payload_digest", pa.string()), *_BLOCKS])
 _RUNS = _CAPTURES.append(pa.field("run", pa.int32()))
 
 
@@ -154,21 +209,34 @@ def merge_runs(runs: list[Iterator[tuple]]) -> Iterator[tuple]:
             node //= 2
 
 
-def merged_index(captures: DataFrame) -> DataFrame:
+def _rows(parts: list[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a run, of which few at a time are Python objects."""
+    for part in parts:
+        for a in range(0, part.num_rows, 500):
+            yield from zip(*(c.to_pylist() for c in part.slice(a, 500).columns))
+
+
+def merged_index(captures: DataFrame, scratch: Scratch) -> DataFrame:
     """All captures ordered by URL key, time and page id, with ``part`` and ``place`` in that order.
 
     Ranges of the whole order, not of URL keys alone, go to the tasks, so a
-    page captured very often is spread too.
+    page captured very often is spread too.  The runs are written first, and
+    their size tells the number of ranges, so each task merges about as many
+    captures however large the archive is.  Rows that repeat a page id are all
+    listed.
     """
 
     def merge(batches):
-        runs: dict[int, list[tuple]] = {}
+        runs: dict[int, list[pa.RecordBatch]] = {}
         for batch in batches:
-            for *row, run in zip(*(c.to_pylist() for c in batch.columns)):
-                runs.setdefault(run, []).append(tuple(row))
+            run = batch.column(batch.num_columns - 1).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(run)]
+            for a, b in zip(cuts, cuts[1:]):
+                if b > a:
+                    runs.setdefault(int(run[a]), []).append(batch.slice(a, b - a).select(_CAPTURES.names))
         part, place, out = TaskContext.get().partitionId(), 0, []
         schema = _CAPTURES.append(pa.field("part", pa.int32())).append(pa.field("place", pa.int64()))
-        for row in merge_runs([iter(rows) for rows in runs.values()]):
+        for row in merge_runs([_rows(parts) for parts in runs.values()]):
             out.append((*row, part, place))
             place += 1
             if len(out) == 5000:
@@ -176,8 +244,10 @@ def merged_index(captures: DataFrame) -> DataFrame:
                 out = []
         yield _batch(out, schema)
 
+    captures = scratch.keep(captures, "runs")
     keys = "url_key", F.coalesce("captured_at", F.lit("")), "page_id"
-    return (captures.repartitionByRange(*keys).sortWithinPartitions("run", *keys)
+    ranges = max(2 * captures.sparkSession.sparkContext.defaultParallelism, captures.count() // _MERGED)
+    return (captures.repartitionByRange(ranges, *keys).sortWithinPartitions("run", *keys)
             .mapInArrow(merge, f"{_CAPTURE}, part int, place long"))
 
 
@@ -187,8 +257,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     The table has no capture times; pages count as captured one second apart
     in the order of their ids.
     """
-    folder = Scratch(spark, "archive").new_folder("warc")
+    scratch = Scratch(spark, "archive")
+    folder = scratch.new_folder("warc")
     time = F.date_format(F.timestamp_seconds(F.lit(1_767_225_600) + F.col("page_id")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     write_archives(table(spark, data_dir, "pages").withColumn("captured_at", time), folder)
-    return merged_index(read_archives(spark, folder)).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "part", "place")
+    return merged_index(read_archives(spark, folder), scratch).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at",
+        "file", "offset", "length", "part", "place")
