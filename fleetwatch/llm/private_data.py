@@ -2,14 +2,18 @@
 
 The patterns give spans with checks (address parts, check digits, digit
 counts).  A linear-chain conditional random field over word shapes learns from
-a small labelled table what the words of such data and their neighbours look
-like; its best labelling (Viterbi) adds spans that the patterns miss.
+a small table of labelled sentences what the words of such data and their
+neighbours look like; its best labelling (Viterbi) adds spans in forms that the
+patterns miss, such as spelled-out addresses and phone numbers without a
+country code.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.llm import words
+from fleetwatch.llm.private_examples import LABELLED
 from fleetwatch.llm.scratch import text_batches
 from fleetwatch.sources.tables import table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the labelled table is made from, about, and its rows at most.
-LABELLED_DOCUMENTS, LABELLED_ROWS = 8_000, 3_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -70,12 +73,14 @@ _FIRST_DIGIT = re.compile("[0-9]")
 
 # Word shapes: which classes of characters a word has, and about how many digits.
 _CLASSES = np.full(256, 1 << 8, np.uint16)
-for _bit, _members in enumerate(("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "@", ".", "-", "+", "()")):
+for _bit, _members in enumerate(("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "@", ".", "-", "+", "()[]")):
     _CLASSES[[ord(c) for c in _members]] = 1 << _bit
 _CLASSES[0x80:] = 1
 _DIGIT_STEPS = np.array([1, 4, 5, 9, 12, 16, 20])
 _SHAPES = 512 * 8
 _EDGE = 0  # no word has shape 0
+#: Taken off the score of a label for word shapes that were never seen with it.
+_NEVER = 50.0
 
 
 def word_shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -188,35 +193,25 @@ class ShapeModel:
         return found, labels[found]
 
 
-def _labelled_rows(docs: DataFrame, reach: int = 12, most: int = LABELLED_ROWS) -> list[tuple[list[int], list[int]]]:
-    """The small labelled table: shapes and labels of words around data that the patterns
-    find in ``docs``, and of as many other passages with digits or signs."""
+_MARKED = re.compile(r"\{(\w+)\|([^}]*)\}")
 
-    def emit(batches):
-        for batch in batches:
-            shapes, labels = [], []
-            for _, _, data, borders in words.slices(batch.column(0)):
-                for a, b in zip(borders.tolist(), borders[1:].tolist()):
-                    part = data[a:b]
-                    starts, ends, _ = words.find_words(part, np.array([0, b - a]))
-                    text = part.tobytes().decode()
-                    shape, label = word_shapes(part, starts, ends), np.zeros(len(starts), np.int64)
-                    for start, kind, end in pattern_spans(text):
-                        x = len(text[:start].encode())
-                        y = x + len(text[start:end].encode())
-                        label[np.searchsorted(ends, x, "right"):np.searchsorted(starts, y)] = kind + 1
-                    marked = np.flatnonzero(label)
-                    other = np.flatnonzero((shape % 8 > 0) & (label == 0))
-                    plain = np.arange(7, len(shape), 499)
-                    for centre in {int(c) // reach for c in np.concatenate([marked, other, plain])}:
-                        low, high = max(0, (centre - 1) * reach), (centre + 2) * reach
-                        shapes.append(shape[low:high].tolist())
-                        labels.append(label[low:high].tolist())
-            yield pa.RecordBatch.from_arrays([pa.array(shapes, pa.list_(pa.int64())), pa.array(labels, pa.list_(pa.int64()))],
-                                             names=["shapes", "labels"])
-
-    rows = docs.select("text").mapInArrow(emit, "shapes array<long>, labels array<long>")
-    return [(r.shapes, r.labels) for r in rows.orderBy(F.xxhash64("shapes", "labels")).limit(most).collect()]
+
+def labelled_words(sentence: str) -> tuple[str, list[int], list[int]]:
+    """A sentence without its {kind|text} marks, and the shapes and labels of its words."""
+    plain, spans, at = "", [], 0
+    for m in _MARKED.finditer(sentence):
+        plain += sentence[at:m.start()]
+        start = len(plain.encode())
+        plain += m[2]
+        spans.append((start, KINDS.index(m[1]) + 1, len(plain.encode())))
+        at = m.end()
+    plain += sentence[at:]
+    data = np.frombuffer(plain.encode(), np.uint8)
+    starts, ends, _ = words.find_words(data, np.array([0, len(data)]))
+    labels = np.zeros(len(starts), np.int64)
+    for start, label, end in spans:
+        labels[(starts < end) & (ends > start)] = label
+    return plain, word_shapes(data, starts, ends).tolist(), labels.tolist()
 
 
 def fit(rows: list[tuple[list[int], list[int]]]) -> ShapeModel:
@@ -226,7 +221,29 @@ def fit(rows: list[tuple[list[int], list[int]]]) -> ShapeModel:
     labels, known = np.zeros((len(rows), length), np.int64), np.zeros((len(rows), length), bool)
     for i, (s, l) in enumerate(rows):
         shapes[i, 1:len(s) + 1], labels[i, :len(s)], known[i, :len(s)] = s, l, True
-    return ShapeModel().fit(np.stack([shapes[:, :-2], shapes[:, 1:-1], shapes[:, 2:]], axis=2), labels, known)
+    near = np.stack([shapes[:, :-2], shapes[:, 1:-1], shapes[:, 2:]], axis=2)
+    model = ShapeModel().fit(near, labels, known, l2=0.005)
+    # Data of a kind is made of words of known shapes only.
+    never = np.ones((_SHAPES, model.labels), bool)
+    never[near[..., 1][known], labels[known]] = False
+    never[:, 0] = False
+    model.shapes[1][never] -= _NEVER
+    return model
+
+
+_AT = re.compile(r"(?i)@|\bat\b")
+_DOT = re.compile(r"(?i)\.[a-z]|\bdot\b")
+
+
+def _can_be(kind: int, text: str) -> bool:
+    """Whether a span that the model found has what data of its kind needs."""
+    digits = _DIGITS.sub("", text)
+    if KINDS[kind] == "email":
+        at = _AT.search(text)
+        return len(text) <= 320 and at is not None and at.start() > 0 and _DOT.search(text, at.end() + 1) is not None
+    if KINDS[kind] == "card":
+        return 12 <= len(digits) <= 19 and _luhn(digits)
+    return KINDS[kind] == "phone" and 9 <= len(digits) <= 15
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:
@@ -239,7 +256,8 @@ def find_private_data(docs: DataFrame, model: ShapeModel) -> DataFrame:
     Returns the number of pattern spans of each kind, ``base`` (those spans)
     and ``spans`` (the model's too), written as kind:start:end in characters.
     The model's spans run over neighbouring words of a kind, without outer
-    punctuation, and never overlap a pattern's.  Repeated rows and null ids
+    punctuation, and never overlap a pattern's.  They too need an at sign and a
+    dot (maybe in words), a valid check digit, or 9 to 15 digits.  Repeated rows and null ids
     are kept, other columns ignored.
     """
     text_batches(docs.sparkSession)
@@ -257,18 +275,18 @@ def find_private_data(docs: DataFrame, model: ShapeModel) -> DataFrame:
                 for a, b in zip(new.tolist(), [*new[1:].tolist(), len(at)]):
                     more.setdefault(int(text_of[a]), []).append((int(starts[at[a]]), int(label[a]) - 1, int(ends[at[b - 1]])))
                 raw, rows = data.tobytes(), []
+                letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 for i, (a, b) in enumerate(zip(borders.tolist(), borders[1:].tolist())):
                     text = raw[a:b].decode()
                     base = pattern_spans(text)
-                    added = []
+                    added, begins, until = [], [s for s, *_ in base], [0, *accumulate((e for *_, e in base), max)]
                     for x, kind, y in more.get(i, ()):
-                        x = len(raw[a:x].decode())
-                        y = x + len(raw[a:y].decode()) - x
+                        x, y = int(letters[x] - letters[a]), int(letters[y] - letters[a])
                         while x < y and not (text[x].isalnum() or text[x] in "+("):
                             x += 1
                         while x < y and not text[y - 1].isalnum():
                             y -= 1
-                        if x < y and all(y <= s or e <= x for s, _, e in base):
+                        if x < y and until[bisect_left(begins, y)] <= x and _can_be(kind, text[x:y]):
                             added.append((x, kind, y))
                     counts = [sum(k == kind for _, k, _ in base) for kind in range(len(KINDS))]
                     rows.append((*counts, _written(base), _written(sorted(base + added))))
@@ -282,14 +300,13 @@ def find_private_data(docs: DataFrame, model: ShapeModel) -> DataFrame:
         find, "doc_id long, " + ", ".join(f"n_{k} long" for k in KINDS) + ", base string, spans string")
 
 
-def learn_from_patterns(docs: DataFrame) -> ShapeModel:
-    """A model from about ``LABELLED_DOCUMENTS`` of ``docs``, chosen by their ids' hashes."""
-    every = max(1, docs.count() // LABELLED_DOCUMENTS)
-    return fit(_labelled_rows(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)))
+def learned_model(sentences: str = LABELLED) -> ShapeModel:
+    """A model from labelled sentences, one on each line."""
+    return fit([labelled_words(x)[1:] for x in sentences.strip().split("\n") if x])
 
 
 def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts, a digest of pattern spans, and all spans."""
     docs = table(spark, data_dir, "documents")
-    found = find_private_data(docs, learn_from_patterns(docs))
+    found = find_private_data(docs, learned_model())
     return found.select("doc_id", *(f"n_{k}" for k in KINDS), F.sha2("base", 256).alias("base_sha256"), "spans")

@@ -68,29 +68,50 @@ def made_up_documents(n=500):
     return [(i, " ".join(r.choice(items)() if r.random() < .1 else word() for _ in range(r.choice([1, 40, 200])))) for i in range(n)]
 
 
-def test_model_learns_the_patterns_and_adds_without_overlap(spark):
+#: Sentences made up for the test, none of which the model has seen.
+HELD_OUT = """
+Ask {email|maria (at) example (dot) org} about it.
+Applications to {email|jobs.berlin (at) example (dot) com} please.
+I am {email|karl-heinz(at)example(dot)net} there.
+Phone us: {phone|(555) 010-0137} today.
+Please call {phone|555-010-0162} again.
+She left {phone|555 010 0119} as her number.
+Fax: {phone|0221/5550188} only.
+Try {phone|1-800-555-0177} at night.
+The desk has {phone|(555) 010 0103} now.
+Parcel 7312345678901234 is late.
+In 2019 about 31 000 of 52 000 voted (60 percent).
+The file has 2500000 rows, 120 columns and 3.5 GB.
+Version 4.12.1 came on 2022-11-30 at 09:15.
+We stay at the dot (in the middle) of the map.
+"""
+
+
+def test_added_spans_are_right_on_held_out_sentences(spark):
+    rows = [(i, x, P.labelled_words(x)[0]) for i, x in enumerate(HELD_OUT.strip().split("\n"))]
+    got = P.find_private_data(spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, text string"), P.learned_model())
+    spans = {r.doc_id: r.spans for r in got.collect()}
+    assert all(r.base == "" for r in got.collect())
+    found, want = set(), set()
+    for i, marked, text in rows:
+        want |= {(i, m[1], m[2]) for m in P._MARKED.finditer(marked)}
+        for kind, a, b in (x.split(":") for x in spans[i].split(",") if x):
+            found.add((i, kind, text[int(a):int(b)].strip("()") if kind == "email" else text[int(a):int(b)]))
+    assert len(found & want) >= .9 * len(found) and len(found & want) >= .7 * len(want), (found - want, want - found)
+
+
+def test_pattern_spans_stay_and_odd_rows(spark):
     rows = made_up_documents()
-    odd = [(None, "a@b.cd"), (9000, None), (9001, ""), (9002, "x " * 50_000 + "+1 (555) 555-0100"), (9002, "(555) 555-0100")]
+    many = "4111111111111111, (555) 010-0137; " * 100_000
+    odd = [(None, "a@b.cd"), (9000, None), (9001, ""), (9002, many), (9002, "(555) 555-0100")]
     docs = spark.createDataFrame([(*x, "z") for x in rows + odd], "doc_id long, text string, base string")
-    model = P.learn_from_patterns(docs)
-    right = total = 0
-    for _, text in made_up_documents(60):
-        data = np.frombuffer(text.encode(), np.uint8)
-        starts, ends, of = P.words.find_words(data, np.array([0, len(data)]))
-        at, label = model.decode(P.word_shapes(data, starts, ends), of)
-        got = {(i, k) for i, k in zip(at.tolist(), label.tolist())}
-        want = set()
-        for s, kind, e in P.pattern_spans(text):
-            x, y = len(text[:s].encode()), len(text[:e].encode())
-            want |= {(i, kind + 1) for i in range(len(starts)) if starts[i] < y and ends[i] > x}
-        right += len(got & want)
-        total += len(got | want)
-    assert right > .95 * total
-    found = P.find_private_data(docs, model).collect()
+    found = P.find_private_data(docs, P.learned_model()).collect()
     assert len(found) == len(rows) + len(odd)
     by_text = {x[0]: x[1] for x in rows}
     for r in found:
         if r.doc_id in by_text:
             assert r.base == P._written(plain_spans(by_text[r.doc_id]))
             assert set(filter(None, r.base.split(","))) <= set(r.spans.split(","))
-    assert P.find_private_data(docs.limit(0), P.learn_from_patterns(docs.limit(0))).count() == 0
+    assert max(r.n_card for r in found) == 100_000
+    assert P.find_private_data(docs.limit(0), P.learned_model()).count() == 0
+    assert not P.learned_model("").decode(np.arange(1, 40), np.array([0, 39]))[0].size
