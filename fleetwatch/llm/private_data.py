@@ -173,7 +173,7 @@ class ShapeModel:
         labels = np.zeros(n, np.int64)
         if not len(first):
             return first, first
-        live = [int(np.searchsorted(-length, -t, "left")) for t in range(length[0])]
+        live = np.searchsorted(-length, -np.arange(length[0]), "left").tolist()
         best = self.scores(near[first]) + np.where(at_edge[first][:, None], 0.0, turns[0])
         back, final = [], np.zeros((len(first), self.labels))
         final[:] = best
