@@ -9,14 +9,13 @@ Euclidean distance.  With k neighbours (at most all other points),
 * ``lof(a) = (mean over b in near(a) of lrd(b)) / lrd(a)``; a group with one
   point has no lof.
 
-Whole series: neighbours are found in time order rather than by all pairs.  Each
-point first looks at the ``width`` points before and after it (window functions
-over blocks of the series, so a huge one is spread over many tasks).  Any closer
-point would have to lie within ``kdist`` in time, so a side is settled once its
-farthest candidate is farther than that in time or the series ends.  The few
-unsettled points (dense clusters) repeat the search through a rank join over a
-four times wider span, until all are settled: the result is exact, not
-approximate.  One search with the largest k serves all smaller ones.
+Whole series: a task takes a whole sensor, or a stretch of a very long one with the
+stretches before and after it, and finds neighbours in time order and in value
+order rather than by all pairs.  A point closer than those found would lie
+within their distance both in time and in value, so a search ends as soon as either
+order rules it out.  The few points whose neighbours may lie beyond the
+stretches are searched for by rank over their whole series: the result is exact,
+not approximate.  One search with the largest k serves all smaller ones.
 
 Windows with a history: each task takes consecutive windows of a sensor with the
 rows that their histories reach back to, so hardly any row is copied.
@@ -28,12 +27,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import hour_start_ms, is_valid
-from fleetwatch.operators.joins import join_small
-from fleetwatch.operators.series import with_neighbours, with_row_number
+from fleetwatch.operators.joins import hot_keys, join_small
+from fleetwatch.operators.series import assign_blocks, with_neighbours, with_row_number
 from fleetwatch.sources import store
 
 # Points compared on each side in the first pass.
@@ -41,6 +41,8 @@ DEFAULT_WIDTH = 8
 # lof above this is an outlier.
 LOF_CUTOFF = 1.5
 _EPS = 1e-10
+# Rows of a sensor that one task takes, besides as many on either side.
+_STRETCH_ROWS = 200_000
 # Candidates of one point that are gathered in one place.
 _GATHERED = 1024
 # Rows of consecutive windows that one task takes, rows whose work a window adds, and distances held at once.
@@ -137,14 +139,15 @@ def _widen(points: DataFrame, open_: DataFrame, keys: list[str], k: int, time_sc
     return out
 
 
-def lof_factors(points: DataFrame, keys: Sequence[str], ks: Sequence[int] = (1,), time_scale: float = 1.0,
-                width: int = DEFAULT_WIDTH) -> DataFrame:
-    """``points`` with ``lofs``: an array with the lof for each number of neighbours in ``ks``.
+def _factors_by_rank(points: DataFrame, keys: list[str], ks: list[int], time_scale: float,
+                     width: int = DEFAULT_WIDTH) -> DataFrame:
+    """:func:`lof_factors` of series with points whose neighbours may be anywhere in them.
 
     Two joins on ``(keys, rank)`` bring each point its neighbours' k-distances
     and then their local reachability densities.
     """
-    keys, ks = list(keys), list(ks)
+    columns = points.columns
+    points = points if "rk" in columns else with_row_number(points, keys, ["ts_ms", "seq"], "rk")
     # The points feed the neighbour search, its widening and the final
     # join; materialise them once in the shared checkpoint folder.
     store.shared_dir(points.sparkSession)
@@ -170,15 +173,138 @@ def lof_factors(points: DataFrame, keys: Sequence[str], ks: Sequence[int] = (1,)
     factors = lrd.join(around, [*keys, "rk"]).select(*keys, "rk", F.zip_with(
         "_around", "_lrd", lambda a, own: F.when(own == 0, F.lit(float("inf")))  # infinitely far from all others
         .otherwise(a / own)).alias("lofs"))
-    return points.join(factors, [*keys, "rk"], "left")
+    return points.join(factors, [*keys, "rk"], "left").select(*columns, "lofs")
+
+
+def _nearest(t: np.ndarray, value: np.ndarray, k: int, more_before: bool = False,
+             more_after: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and distances of every entry's k nearest others in a list in time order, and whether they are certain.
+
+    They are uncertain where a closer entry may lie before or after the list
+    (``more_before``, ``more_after``).  Looks at more and more entries around each one,
+    by time and then also by value, until no closer one can follow.
+    """
+    n, plain = len(t), k == 1 and bool((np.abs(value) < 1e150).all())
+    near, dist, certain = np.zeros((n, k), np.int64), np.zeros((n, k)), np.zeros(n, bool)
+    by_value, left, width = None, np.arange(n), k + 1
+    while len(left):
+        if width > 8 * k and by_value is None:
+            by_value = np.argsort(value, kind="stable")
+            place = np.empty(n, np.int64)
+            place[by_value] = np.arange(n)
+        steps = np.concatenate([np.arange(-width, 0), np.arange(1, width + 1)])
+        open_ = []
+        for some in np.array_split(left, len(left) * len(steps) // _DISTANCES + 1):
+            for order in [None] if by_value is None else [None, by_value]:
+                i, along = (some, t) if order is None else (place[some], value[order])
+                at = i[:, None] + steps
+                inside = (at >= 0) & (at < n)
+                at = np.clip(at, 0, n - 1)
+                if order is not None:
+                    # Ties go to the earlier entry.
+                    at = np.sort(np.where(inside, order[at], n), axis=1)
+                    inside, at = at < n, np.minimum(at, n - 1)
+                dt, dv = t[at] - t[some, None], value[at] - value[some, None]
+                d = np.where(inside, np.sqrt(dt * dt + dv * dv), np.inf if plain else np.nan)
+                best = d.argmin(1)[:, None] if plain else np.argsort(d, axis=1, kind="stable")[:, :k]
+                near[some], dist[some] = np.take_along_axis(at, best, 1), np.take_along_axis(d, best, 1)
+                last = dist[some, -1]
+                before = (i < width) | (along[i] - along[np.maximum(i - width, 0)] > last)
+                after = (i + width >= n) | (along[np.minimum(i + width, n - 1)] - along[i] > last)
+                done = before & after
+                certain[some] = done & ((t[some] - t[0] > last) | (not more_before)) & (
+                    (t[-1] - t[some] > last) | (not more_after))
+                some = some[~done]
+            open_.append(some)
+        left, width = np.concatenate(open_), 4 * width
+    return near, dist, certain
+
+
+def _factors(near: np.ndarray, dist: np.ndarray) -> np.ndarray:
+    """LOF from every entry's nearest others and their distances."""
+    density = 1.0 / (np.maximum(dist[near, -1], dist).mean(1) + _EPS)
+    return np.where(density == 0, np.inf, density[near].mean(1) / np.where(density == 0, 1, density))
+
+
+def _score_stretch(rows: pa.Table, ks: list[int], time_scale: float) -> pa.Table:
+    """A stretch's own rows with ``lofs``, null where they are uncertain, and ``certain``."""
+    ts, seq, value, own = (rows[c].to_numpy() for c in ("ts_ms", "seq", "value", "_own"))
+    order = np.lexsort((seq, ts))
+    ts, value, n = ts[order], value[order], len(ts)
+    lofs, certain = np.full((n, len(ks)), np.nan), np.ones(n, bool)
+    most = min(max(ks), n - 1)
+    # An infinite value is infinitely far from all others and nobody's neighbour, unless there are too few finite ones.
+    used = np.flatnonzero(np.isfinite(value))
+    if len(used) <= most:
+        used = np.arange(n)
+    lofs[:] = np.inf
+    if most > 0:
+        with np.errstate(all="ignore"):
+            t = (ts[used] - ts[0]) * float(time_scale)
+            near, dist, sure = _nearest(t, value[used], most, rows["_before"][0].as_py(), rows["_after"][0].as_py())
+            for i, k in enumerate(ks):
+                lofs[used, i] = _factors(near[:, :k], dist[:, :k])
+        # A factor depends on the neighbours' neighbours and on theirs.
+        for _ in range(2):
+            sure = sure & sure[near].all(1)
+        certain[used] = sure
+    back = np.empty(n, np.int64)
+    back[order] = np.arange(n)
+    kept = back[own]
+    known = certain[kept] & (most > 0)
+    ends = np.concatenate([[0], np.cumsum(np.where(known, len(ks), 0))]).astype(np.int32)
+    starts = pa.array(ends, mask=np.append(~known, False))
+    out = rows.filter(rows["_own"]).drop_columns(["_own", "_before", "_after", "_blk"])
+    return out.append_column("lofs", pa.ListArray.from_arrays(starts, lofs[kept[known]].ravel())).append_column(
+        "certain", pa.array(certain[kept]))
+
+
+def lof_factors(points: DataFrame, keys: Sequence[str], ks: Sequence[int] = (1,), time_scale: float = 1.0,
+                stretch_rows: int = _STRETCH_ROWS) -> DataFrame:
+    """``points`` with ``lofs``: an array with the lof for each number of neighbours in ``ks``.
+
+    ``points`` has ``keys``, ``ts_ms``, ``seq`` and ``value``.  A series of more than
+    ``stretch_rows`` rows is cut into stretches, which tasks take with their neighbours.
+    """
+    keys, ks = list(keys), list(ks)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in points.schema)
+
+    def score(stretches: DataFrame) -> DataFrame:
+        return stretches.groupBy(*keys, "_blk").applyInArrow(
+            lambda rows: _score_stretch(rows, ks, time_scale), f"{fields}, lofs array<double>, certain boolean")
+
+    long_ = hot_keys(points, keys, stretch_rows).select(*keys)
+    whole = points.select("*", F.lit(0).cast("long").alias("_blk"), F.lit(True).alias("_own"),
+                          F.lit(False).alias("_before"), F.lit(False).alias("_after"))
+    if long_.isEmpty():
+        return score(whole).drop("certain")
+    short = score(whole.join(F.broadcast(long_), keys, "left_anti")).drop("certain")
+    cut = assign_blocks(points.join(F.broadcast(long_), keys), keys, "ts_ms", stretch_rows)
+    ends = cut.groupBy(*keys).agg(F.max("_blk").alias("_last")).checkpoint(eager=True)
+    blk = F.col("_blk")
+    beside = cut.join(F.broadcast(ends), keys).withColumn("_to", F.explode(F.sequence(
+        F.greatest(blk - 1, F.lit(0)), F.least(blk + 1, F.col("_last")))))
+    beside = beside.select(*points.columns, F.col("_to").alias("_blk"), (F.col("_to") == blk).alias("_own"),
+                           (F.col("_to") > 1).alias("_before"), (F.col("_to") < F.col("_last") - 1).alias("_after"))
+    scored = score(beside).checkpoint(eager=True)
+    open_ = scored.filter(~F.col("certain")).select(*keys).distinct().checkpoint(eager=True)
+    if open_.isEmpty():
+        return short.unionByName(scored.drop("certain"))
+    settled = scored.join(F.broadcast(open_), keys, "left_anti").drop("certain")
+    searched = _factors_by_rank(points.join(F.broadcast(open_), keys), keys, ks, time_scale)
+    return short.unionByName(settled).unionByName(searched)
+
+
+def valid_points(readings: DataFrame) -> DataFrame:
+    """Valid rows (value neither null nor NaN) as points of a series."""
+    return readings.filter(is_valid("value")).select("seq", "sensor_id", "ts_ms", "value")
 
 
 def ranked_valid(readings: DataFrame) -> DataFrame:
     """Valid rows (value neither null nor NaN) with ``rk``, their 1-based
     position in the sensor's ``(ts_ms, seq)`` order, and ``ws_ms``, the
     start of their UTC hour."""
-    v = readings.filter(is_valid("value")).select("seq", "sensor_id", "ts_ms", "value")
-    return with_row_number(v, ["sensor_id"], ["ts_ms", "seq"], "rk").withColumn(
+    return with_row_number(valid_points(readings), ["sensor_id"], ["ts_ms", "seq"], "rk").withColumn(
         "ws_ms", hour_start_ms("ts_ms"))
 
 
@@ -190,7 +316,7 @@ def is_outlier(lof: Column) -> Column:
 def series_lof(readings: DataFrame, time_scale: float = 1.0, neighbours: int = 1) -> DataFrame:
     """Whole-series LOF of every valid reading: ``seq, sensor_id, ts_ms,
     value, lof, is_outlier``."""
-    out = lof_factors(ranked_valid(readings), ["sensor_id"], [neighbours], time_scale)
+    out = lof_factors(valid_points(readings), ["sensor_id"], [neighbours], time_scale)
     out = out.withColumn("lof", F.col("lofs")[0])
     return out.select("seq", "sensor_id", "ts_ms", "value", "lof", is_outlier(F.col("lof")).alias("is_outlier"))
 
@@ -198,7 +324,7 @@ def series_lof(readings: DataFrame, time_scale: float = 1.0, neighbours: int = 1
 def outliers_by_neighbours(readings: DataFrame, most: int = 5) -> DataFrame:
     """``sensor_id, k, n_out, n_in`` for 1 to ``most`` neighbours, from one search for the largest."""
     ks = range(1, most + 1)
-    scored = lof_factors(ranked_valid(readings), ["sensor_id"], ks)
+    scored = lof_factors(valid_points(readings), ["sensor_id"], ks)
     flag = [is_outlier(F.col("lofs")[k - 1]) for k in ks]
     counts = scored.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"), *(F.count_if(f).alias(f"o{k}") for k, f in zip(ks, flag)))
     each = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col(f"o{k}").alias("n_out")) for k in ks))).alias("s")
@@ -327,35 +453,12 @@ def with_history(ranked: DataFrame, context: DataFrame, columns: Sequence[str] =
 
 
 def list_lof(ts: np.ndarray, value: np.ndarray, neighbours: int = 1, time_scale: float = 1.0) -> np.ndarray:
-    """LOF of every entry of one list in time order; not a number for a lone entry.
-
-    Looks at more and more entries before and after each one until no closer one can follow.
-    """
-    n, k = len(ts), min(neighbours, len(ts) - 1)
+    """LOF of every entry of one list in time order; not a number for a lone entry."""
+    k = min(neighbours, len(ts) - 1)
     if k < 1:
-        return np.full(n, np.nan)
-    t = (ts - ts[0]) * float(time_scale)
-    near, dist = np.zeros((n, k), np.int64), np.zeros((n, k))
-    left, width = np.arange(n), k + 1
-    while len(left):
-        steps = np.concatenate([np.arange(-width, 0), np.arange(1, width + 1)])
-        open_ = []
-        for a in range(0, len(left), max(1, _DISTANCES // len(steps))):
-            i = left[a:a + max(1, _DISTANCES // len(steps))]
-            at = i[:, None] + steps
-            inside = (at >= 0) & (at < n)
-            at = np.clip(at, 0, n - 1)
-            dt, dv = t[at] - t[i, None], value[at] - value[i, None]
-            d = np.where(inside, np.sqrt(dt * dt + dv * dv), np.nan)
-            best = np.argsort(d, axis=1, kind="stable")[:, :k]
-            near[i], dist[i] = np.take_along_axis(at, best, 1), np.take_along_axis(d, best, 1)
-            last = dist[i, -1]
-            before = (i < width) | (t[i] - t[np.maximum(i - width, 0)] > last)
-            after = (i + width >= n) | (t[np.minimum(i + width, n - 1)] - t[i] > last)
-            open_.append(i[~(before & after)])
-        left, width = np.concatenate(open_), 4 * width
-    density = 1.0 / (np.maximum(dist[near, -1], dist).mean(1) + _EPS)
-    return np.where(density == 0, np.inf, density[near].mean(1) / np.where(density == 0, 1, density))
+        return np.full(len(ts), np.nan)
+    near, dist, _ = _nearest((ts - ts[0]) * float(time_scale), value, k)
+    return _factors(near, dist)
 
 
 def windowed_lof(ranked: DataFrame, context: DataFrame, time_scale: float = 1.0, neighbours: int = 1) -> DataFrame:

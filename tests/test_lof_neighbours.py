@@ -62,6 +62,32 @@ def test_series_factors_from_one_search(spark):
                 np.testing.assert_allclose(mine, want, rtol=1e-9)
 
 
+@pytest.mark.parametrize("time_scale", [1.0, 0.001])
+def test_long_series_in_stretches(spark, time_scale):
+    """Neighbours on the other side of a cut, and some that lie far beyond the next stretches."""
+    rnd = np.random.default_rng(4)
+    ts, value = np.sort(rnd.integers(0, 3_000_000, 1500)), rnd.random(1500).round(2) * 9
+    value[[5, 1490]], value[700] = 90_000.0, -4000.0
+    rows = [(i, s, int(t), float(v)) for s, n in (("n/0x1/temp", 1500), ("n/0x2/temp", 60))
+            for i, (t, v) in enumerate(zip(ts[:n], value[:n]))]
+    points = L.valid_points(spark.createDataFrame(rows, SCHEMA))
+    got = {(r.sensor_id, r.seq): r.lofs for r in L.lof_factors(points, ["sensor_id"], [1, 3], time_scale, stretch_rows=100).collect()}
+    assert len(got) == len(rows)
+    for s, n in (("n/0x1/temp", 1500), ("n/0x2/temp", 60)):
+        for i, k in enumerate([1, 3]):
+            np.testing.assert_allclose([got[s, j][i] for j in range(n)], all_pairs_lof(ts[:n] * time_scale, value[:n], k), rtol=1e-6)
+
+
+def test_search_does_not_look_at_all_pairs(monkeypatch):
+    """Readings far closer in time than in value, as fast sensors send them."""
+    looked_at = []
+    root = np.sqrt
+    monkeypatch.setattr(L.np, "sqrt", lambda d: looked_at.append(np.size(d)) or root(d))
+    value = np.random.default_rng(1).random(20_000) * 1e6
+    assert np.isfinite(L.list_lof(np.arange(20_000), value, time_scale=0.001)).all()
+    assert sum(looked_at) < 200 * 20_000
+
+
 def test_sweep(spark, odd_dir):
     sweep = {(r.sensor_id, r.k): (r.n_out, r.n_in) for r in P.lof_neighbour_sweep(spark, odd_dir).collect()}
     by = {}
