@@ -18,17 +18,16 @@ into one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
 from fleetwatch.operators import arima
 from fleetwatch.operators.joins import join_small
-from fleetwatch.operators.lof import hourly_windows, locate, trailing_context, with_history
+from fleetwatch.operators.lof import hourly_windows, locate, per_chunk, trailing_context
 
 
 def history_windows(ranked: DataFrame, expected: DataFrame) -> DataFrame:
@@ -54,7 +53,6 @@ def history_windows(ranked: DataFrame, expected: DataFrame) -> DataFrame:
 
 def _histories(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
     """Every window of its own that a chunk of rows holds, with the values of its fitted history."""
-    rows = rows.sort_values("rk", ignore_index=True)
     warm, value = rows["warmup"].to_numpy(bool), rows["value"].to_numpy()
     place = (rows["P"] + rows["rk"] - rows["a"]).to_numpy()
     # Warm-up windows stand on the tape twice.
@@ -66,11 +64,10 @@ def _histories(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
         yield window, tape[first:last]
 
 
-def _with_histories(ranked: DataFrame, expected: DataFrame) -> GroupedData:
-    windows = history_windows(ranked, expected)
+def _with_histories(rows: DataFrame, expected: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    windows = history_windows(rows, expected)
     windows = windows.join(locate(windows, "P", windows, "hs"), ["sensor_id", "idx"])
-    rows = ranked.select("seq", "sensor_id", "ts_ms", "value", "rk", "ws_ms")
-    return with_history(rows, windows, ["P", "a", "n", "warmup", "hs", "he"]).groupBy("sensor_id", "used_by")
+    return per_chunk(rows, windows, function, schema, ["P", "a", "n", "warmup", "hs", "he"])
 
 
 def ar1_forecast(history: np.ndarray, steps: int) -> np.ndarray:
@@ -107,8 +104,8 @@ def rolling_forecast(ranked: DataFrame, expected: DataFrame, automatic: bool = T
         return pd.concat(parts)
 
     order = "p INT, d INT, q INT, " if automatic else ""
-    out = _with_histories(ranked, expected).applyInPandas(
-        predict, f"seq BIGINT, sensor_id STRING, ts_ms BIGINT, value DOUBLE, ws_ms BIGINT, rk BIGINT, {order}missing BOOLEAN, prediction DOUBLE")
+    out = _with_histories(
+        ranked, expected, predict, f"seq BIGINT, sensor_id STRING, ts_ms BIGINT, value DOUBLE, ws_ms BIGINT, rk BIGINT, {order}missing BOOLEAN, prediction DOUBLE")
     return out.withColumn("prediction", F.when(~F.col("missing"), F.col("prediction"))).drop("missing")
 
 
@@ -118,15 +115,15 @@ def window_models(ranked: DataFrame, expected: DataFrame) -> DataFrame:
         found = [(w["sensor_id"].iat[0], w["ws_ms"].iat[0], *arima.fit_values(h)) for w, h in _histories(rows) if len(h)]
         return pd.DataFrame(found, columns=["sensor_id", "ws_ms", *arima.Model._fields])
 
-    return _with_histories(ranked, expected).applyInPandas(models, f"sensor_id STRING, ws_ms BIGINT, {arima.SCHEMA}")
+    return _with_histories(ranked, expected, models, f"sensor_id STRING, ws_ms BIGINT, {arima.SCHEMA}")
 
 
-def _looking_back(ranked: DataFrame, sensors: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows in chunks that reach back as far as a fit does, with ``columns`` of a table of sensors."""
-    back = ranked.select("sensor_id").distinct().withColumn("E", F.lit(arima.BACK).cast("long"))
-    windows = trailing_context(ranked, back).join(sensors.select("sensor_id", *columns), "sensor_id")
-    rows = ranked.select("seq", "sensor_id", "ts_ms", "value", "rk", "ws_ms")
-    return with_history(rows, windows, columns)
+def _looking_back(rows: DataFrame, sensors: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+                  columns: list[str], once: list[str] = []) -> DataFrame:
+    """``function`` of chunks that reach back as far as a fit does, with ``columns`` of a table of sensors."""
+    back = sensors.select("sensor_id", F.lit(arima.BACK).cast("long").alias("E"))
+    windows = trailing_context(rows, back).join(sensors.select("sensor_id", *columns, *once), "sensor_id")
+    return per_chunk(rows, windows, function, schema, columns, once)
 
 
 def training_models(ranked: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -137,7 +134,6 @@ def training_models(ranked: DataFrame, sensors: DataFrame) -> DataFrame:
     sums are added up before the fit.
     """
     def sum_up(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("rk", ignore_index=True)
         n, offset = int(rows["n_train"].iat[0]), rows["offset"].iat[0]
         part = rows[rows["rk"] <= n]
         if not part["own"].any():
@@ -153,8 +149,9 @@ def training_models(ranked: DataFrame, sensors: DataFrame) -> DataFrame:
         model = arima.fit(table.reshape(size, size), int(parts["n"].iat[0]), parts["offset"].iat[0])
         return pd.DataFrame([(parts["sensor_id"].iat[0], *model, known)], columns=["sensor_id", *model._fields, "known"])
 
-    parts = _looking_back(ranked, sensors, ["n_train", "offset"]).groupBy("sensor_id", "used_by").applyInPandas(
-        sum_up, "sensor_id STRING, n BIGINT, offset DOUBLE, part BIGINT, products ARRAY<DOUBLE>, known ARRAY<DOUBLE>")
+    parts = _looking_back(
+        ranked, sensors, sum_up, "sensor_id STRING, n BIGINT, offset DOUBLE, part BIGINT, products ARRAY<DOUBLE>, known ARRAY<DOUBLE>",
+        ["n_train", "offset"])
     return parts.groupBy("sensor_id").applyInPandas(choose, f"sensor_id STRING, {arima.SCHEMA}, known ARRAY<DOUBLE>")
 
 
@@ -165,27 +162,26 @@ def fixed_forecast(ranked: DataFrame, models: DataFrame, updating: bool) -> Data
     it, they start anew at each window, from the values before the window, and
     all coefficients stay as trained.
     """
-    def predict(key: tuple, rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("rk", ignore_index=True)
-        trained = arima.Model(*model[list(arima.Model._fields)].iloc[0])
+    def predict(rows: pd.DataFrame) -> pd.DataFrame:
+        model = rows[rows["own"]].iloc[0]
+        trained = arima.Model(*(model[f"model_{f}"] for f in arima.Model._fields))
         value, parts = rows["value"].to_numpy(), []
         test = rows[rows["own"] & (rows["rk"] > trained.n)]
         with np.errstate(all="ignore"):
             for _, window in test.groupby("ws_ms" if updating else "own"):
                 first = window.index[0]
                 skip = 0 if updating else int(window["rk"].iat[0]) - trained.n - 1
-                known = value[max(0, first - arima.BACK - 1):first] if updating else model["known"].iat[0]
+                known = value[max(0, first - arima.BACK - 1):first] if updating else model["model_known"]
                 parts.append(window.assign(step=skip + np.arange(1, len(window) + 1), p=trained.p, d=trained.d, q=trained.q,
                                            prediction=arima.forecast(trained, known, len(window), skip)))
         names = ["seq", "sensor_id", "ts_ms", "value", "ws_ms", "rk", "step", "p", "d", "q", "prediction"]
         return pd.concat(parts)[names] if parts else pd.DataFrame(columns=names)
 
-    rows = _looking_back(ranked, models, [])
-    chunks = rows.select("sensor_id", "used_by").distinct().join(models, "sensor_id").select(
-        F.col("sensor_id").alias("sensor"), F.col("used_by").alias("chunk"), *arima.Model._fields, "known")
-    return rows.groupBy("sensor_id", "used_by").cogroup(chunks.groupBy("sensor", "chunk")).applyInPandas(
-        predict, "seq BIGINT, sensor_id STRING, ts_ms BIGINT, value DOUBLE, ws_ms BIGINT, rk BIGINT, step BIGINT, "
-                 "p INT, d INT, q INT, prediction DOUBLE")
+    models = models.select("sensor_id", *(F.col(f).alias(f"model_{f}") for f in (*arima.Model._fields, "known")))
+    lists = [name for name, kind in models.dtypes if kind.startswith("array")]
+    return _looking_back(
+        ranked, models, predict, "seq BIGINT, sensor_id STRING, ts_ms BIGINT, value DOUBLE, ws_ms BIGINT, rk BIGINT, step BIGINT, "
+                                 "p INT, d INT, q INT, prediction DOUBLE", [c for c in models.columns[1:] if c not in lists], lists)
 
 
 def last_values(valid: DataFrame, expected: DataFrame) -> DataFrame:

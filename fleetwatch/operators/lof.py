@@ -23,7 +23,7 @@ rows that their histories reach back to, so hardly any row is copied.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -47,6 +47,8 @@ _STRETCH_ROWS = 200_000
 _GATHERED = 1024
 # Rows of consecutive windows that one task takes, rows whose work a window adds, and distances held at once.
 _CHUNK_ROWS, _WINDOW_ROWS, _DISTANCES = 50_000, 500, 4_000_000
+# Chunks of one sensor that are looked up together.
+_PAGE = 32
 
 
 def _dist(ts_a: Column, v_a: Column, ts_b: Column, v_b: Column, time_scale: float) -> Column:
@@ -176,7 +178,7 @@ def _factors_by_rank(points: DataFrame, keys: list[str], ks: list[int], time_sca
     return points.join(factors, [*keys, "rk"], "left").select(*columns, "lofs")
 
 
-def _nearest(t: np.ndarray, value: np.ndarray, k: int, more_before: bool = False,
+def _nearest(ts: np.ndarray, value: np.ndarray, k: int, time_scale: float = 1.0, more_before: bool = False,
              more_after: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions and distances of every entry's k nearest others in a list in time order, and whether they are certain.
 
@@ -184,7 +186,7 @@ def _nearest(t: np.ndarray, value: np.ndarray, k: int, more_before: bool = False
     (``more_before``, ``more_after``).  Looks at more and more entries around each one,
     by time and then also by value, until no closer one can follow.
     """
-    n, plain = len(t), k == 1 and bool((np.abs(value) < 1e150).all())
+    n, plain = len(ts), k == 1 and bool((np.abs(value) < 1e150).all())
     near, dist, certain = np.zeros((n, k), np.int64), np.zeros((n, k)), np.zeros(n, bool)
     by_value, left, width = None, np.arange(n), k + 1
     while len(left):
@@ -196,7 +198,7 @@ def _nearest(t: np.ndarray, value: np.ndarray, k: int, more_before: bool = False
         open_ = []
         for some in np.array_split(left, len(left) * len(steps) // _DISTANCES + 1):
             for order in [None] if by_value is None else [None, by_value]:
-                i, along = (some, t) if order is None else (place[some], value[order])
+                i, along, scale = (some, ts, time_scale) if order is None else (place[some], value[order], 1.0)
                 at = i[:, None] + steps
                 inside = (at >= 0) & (at < n)
                 at = np.clip(at, 0, n - 1)
@@ -204,16 +206,16 @@ def _nearest(t: np.ndarray, value: np.ndarray, k: int, more_before: bool = False
                     # Ties go to the earlier entry.
                     at = np.sort(np.where(inside, order[at], n), axis=1)
                     inside, at = at < n, np.minimum(at, n - 1)
-                dt, dv = t[at] - t[some, None], value[at] - value[some, None]
+                dt, dv = (ts[at] - ts[some, None]) * float(time_scale), value[at] - value[some, None]
                 d = np.where(inside, np.sqrt(dt * dt + dv * dv), np.inf if plain else np.nan)
                 best = d.argmin(1)[:, None] if plain else np.argsort(d, axis=1, kind="stable")[:, :k]
                 near[some], dist[some] = np.take_along_axis(at, best, 1), np.take_along_axis(d, best, 1)
                 last = dist[some, -1]
-                before = (i < width) | (along[i] - along[np.maximum(i - width, 0)] > last)
-                after = (i + width >= n) | (along[np.minimum(i + width, n - 1)] - along[i] > last)
+                before = (i < width) | ((along[i] - along[np.maximum(i - width, 0)]) * scale > last)
+                after = (i + width >= n) | ((along[np.minimum(i + width, n - 1)] - along[i]) * scale > last)
                 done = before & after
-                certain[some] = done & ((t[some] - t[0] > last) | (not more_before)) & (
-                    (t[-1] - t[some] > last) | (not more_after))
+                certain[some] = done & (((ts[some] - ts[0]) * time_scale > last) | (not more_before)) & (
+                    ((ts[-1] - ts[some]) * time_scale > last) | (not more_after))
                 some = some[~done]
             open_.append(some)
         left, width = np.concatenate(open_), 4 * width
@@ -240,8 +242,7 @@ def _score_stretch(rows: pa.Table, ks: list[int], time_scale: float) -> pa.Table
     lofs[:] = np.inf
     if most > 0:
         with np.errstate(all="ignore"):
-            t = (ts[used] - ts[0]) * float(time_scale)
-            near, dist, sure = _nearest(t, value[used], most, rows["_before"][0].as_py(), rows["_after"][0].as_py())
+            near, dist, sure = _nearest(ts[used], value[used], most, time_scale, rows["_before"][0].as_py(), rows["_after"][0].as_py())
             for i, k in enumerate(ks):
                 lofs[used, i] = _factors(near[:, :k], dist[:, :k])
         # A factor depends on the neighbours' neighbours and on theirs.
@@ -300,6 +301,11 @@ def valid_points(readings: DataFrame) -> DataFrame:
     return readings.filter(is_valid("value")).select("seq", "sensor_id", "ts_ms", "value")
 
 
+def hourly_points(readings: DataFrame) -> DataFrame:
+    """Valid rows with ``ws_ms``, the start of their UTC hour."""
+    return valid_points(readings).withColumn("ws_ms", hour_start_ms("ts_ms"))
+
+
 def ranked_valid(readings: DataFrame) -> DataFrame:
     """Valid rows (value neither null nor NaN) with ``rk``, their 1-based
     position in the sensor's ``(ts_ms, seq)`` order, and ``ws_ms``, the
@@ -331,14 +337,20 @@ def outliers_by_neighbours(readings: DataFrame, most: int = 5) -> DataFrame:
     return counts.select("sensor_id", "n", each).select("sensor_id", "s.k", "s.n_out", (F.col("n") - F.col("s.n_out")).alias("n_in"))
 
 
-def hourly_windows(ranked: DataFrame, expected: DataFrame) -> DataFrame:
+def hourly_windows(rows: DataFrame, expected: DataFrame) -> DataFrame:
     """Non-empty hourly windows per sensor: ``n``, first and last rank
-    ``a``/``b``, position ``idx`` and the sensor's ``E``."""
-    w = ranked.groupBy("sensor_id", "ws_ms").agg(
-        F.count(F.lit(1)).alias("n"), F.min("rk").alias("a"), F.max("rk").alias("b"))
+    ``a``/``b``, position ``idx`` and the sensor's ``E``.
+
+    Ranks follow from the numbers of rows.  The table is stored once, since
+    the walks over it look at it several times.
+    """
+    w = rows.groupBy("sensor_id", "ws_ms").agg(F.count(F.lit(1)).alias("n"))
     w = w.join(expected.select("sensor_id", "E"), "sensor_id", "left")
-    return w.withColumn("idx", F.row_number().over(
-        Window.partitionBy("sensor_id").orderBy("ws_ms")).cast("long"))
+    order = Window.partitionBy("sensor_id").orderBy("ws_ms")
+    w = w.withColumn("b", F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    store.shared_dir(rows.sparkSession)
+    return w.select("sensor_id", "ws_ms", "n", (F.col("b") - F.col("n") + 1).alias("a"), "b", "E",
+                    F.row_number().over(order).cast("long").alias("idx")).checkpoint(eager=True)
 
 
 def locate(windows: DataFrame, start_pos: str, queries: DataFrame, pos: str) -> DataFrame:
@@ -355,7 +367,7 @@ def locate(windows: DataFrame, start_pos: str, queries: DataFrame, pos: str) ->
     return both.filter("_kind = 1").select("sensor_id", F.col("_q").alias("idx"), "j_idx")
 
 
-def warmup_context(ranked: DataFrame, expected: DataFrame) -> DataFrame:
+def warmup_context(rows: DataFrame, expected: DataFrame) -> DataFrame:
     """Per sensor and non-empty window, the history the windowed detector
     fits on.
 
@@ -371,7 +383,7 @@ def warmup_context(ranked: DataFrame, expected: DataFrame) -> DataFrame:
     the fit list covers ranks ``lo..b``; rows of warm-up windows with rank
     at least ``dlo`` appear in it twice.
     """
-    w = hourly_windows(ranked, expected)
+    w = hourly_windows(rows, expected)
     walk = w.groupBy("sensor_id", "E").agg(
         F.array_sort(F.collect_list(F.struct("ws_ms", "n"))).alias("_ws"))
     # h stays below E and every warm-up window adds at least one row to it,
@@ -418,11 +430,11 @@ def warmup_context(ranked: DataFrame, expected: DataFrame) -> DataFrame:
                     lo.cast("long").alias("lo"), dlo.cast("long").alias("dlo"), "j_idx")
 
 
-def trailing_context(ranked: DataFrame, expected: DataFrame) -> DataFrame:
+def trailing_context(rows: DataFrame, expected: DataFrame) -> DataFrame:
     """Per sensor and non-empty window, a fit list of the up to ``E`` valid
     rows just before the window followed by the window: ranks ``lo..b``,
     no repeated entries."""
-    w = hourly_windows(ranked, expected)
+    w = hourly_windows(rows, expected)
     w = w.withColumn("lo", F.greatest(F.col("a") - F.col("E"), F.lit(1)).cast("long"))
     loc = locate(w, "a", w, "lo")
     return (w.join(loc, ["sensor_id", "idx"])
@@ -431,25 +443,57 @@ def trailing_context(ranked: DataFrame, expected: DataFrame) -> DataFrame:
                     "j_idx"))
 
 
-def with_history(ranked: DataFrame, context: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Rows dealt to chunks of consecutive windows, each with the earlier windows that its histories reach back to.
+def per_chunk(rows: DataFrame, context: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+              columns: Sequence[str] = (), once: Sequence[str] = ()) -> DataFrame:
+    """``function`` of every chunk of consecutive windows with the earlier windows that its histories reach back to.
 
-    ``context`` lists a sensor's windows: position ``idx``, rows ``n``, the first
-    window ``j_idx`` of its history, and ``columns`` to add to the rows.  A chunk
-    ``used_by`` holds up to about ``_CHUNK_ROWS`` rows of its ``own``, fewer where
-    windows are short, so a row is copied only near the edges of chunks.
+    ``rows`` has ``seq, sensor_id, ts_ms, value, ws_ms``.  ``context`` lists a sensor's
+    windows: position ``idx``, rows ``n``, rank ``a`` of the first one, the first window
+    ``j_idx`` of its history, and ``columns`` to add to its rows; those in ``once`` are
+    the same in all windows and given in the first one of a chunk's own.  The function gets rows in order with
+    rank ``rk``, chunk ``used_by`` and whether they are its ``own``.  A chunk holds up to about
+    ``_CHUNK_ROWS`` rows of its own, fewer where windows are short, so a row is copied
+    only near the edges of chunks, and moves once.
     """
     before = Window.partitionBy("sensor_id").orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)
-    windows = context.withColumn("chunk", F.floor(
-        F.coalesce(F.sum(F.col("n") + _WINDOW_ROWS).over(before), F.lit(0)) / _CHUNK_ROWS))
-    reach = windows.groupBy("sensor_id", "chunk").agg(F.min("j_idx").alias("a"), F.max("idx").alias("b"))
-    reach = reach.select("sensor_id", F.col("chunk").alias("used_by"), F.explode(F.sequence("a", "b")).alias("idx"))
-    windows = windows.join(reach, ["sensor_id", "idx"]).select(
-        "sensor_id", "ws_ms", *columns, "used_by", (F.col("used_by") == F.col("chunk")).alias("own"))
-    dealt = join_small(ranked, windows, ["sensor_id", "ws_ms"])
+    context = context.withColumn("chunk", F.floor(
+        F.coalesce(F.sum(F.col("n") + _WINDOW_ROWS).over(before), F.lit(0)) / _CHUNK_ROWS)).checkpoint(eager=True)
+    reach = context.groupBy("sensor_id", "chunk").agg(
+        F.min("j_idx").alias("_a"), F.max("idx").alias("_b"), F.min("idx").alias("_own"))
+    reach = reach.select("sensor_id", "_own", F.col("chunk").alias("used_by"), F.explode(F.sequence("_a", "_b")).alias("idx"))
+    first = F.col("idx") == F.col("_own")
+    windows = context.join(reach, ["sensor_id", "idx"]).select(
+        "sensor_id", "used_by", "ws_ms", F.col("a").alias("_rank"), (F.col("used_by") == F.col("chunk")).alias("own"),
+        *columns, *(F.when(first, F.col(c)).alias(c) for c in once)).checkpoint(eager=True)
+    # A sensor's chunks, in pages so that a row of a sensor with very many looks at few of them.
+    chunks = windows.groupBy("sensor_id", "used_by").agg(F.min("ws_ms").alias("lo"), F.max("ws_ms").alias("hi"))
+    pages = chunks.groupBy("sensor_id", F.floor(F.col("used_by") / _PAGE)).agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.collect_list(F.struct("used_by", "lo", "hi")).alias("chunks"))
+    pages = pages.groupBy("sensor_id").agg(F.collect_list(F.struct("lo", "hi", "chunks")).alias("_pages"))
+
+    def around(ranges: Column) -> Column:
+        return F.filter(ranges, lambda r: F.col("ws_ms").between(r["lo"], r["hi"]))
+
+    users = around(F.flatten(F.transform(around(F.col("_pages")), lambda page: page["chunks"])))
+    dealt = join_small(rows.select("seq", "sensor_id", "ts_ms", "value", "ws_ms"), pages, ["sensor_id"]).select(
+        "seq", "sensor_id", "ts_ms", "value", "ws_ms", F.explode(F.transform(users, lambda c: c["used_by"])).alias("used_by"))
+
+    def apply(rows: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
+        windows = windows.sort_values("hour", ignore_index=True)
+        rows = rows.sort_values(["ts_ms", "seq"], ignore_index=True)
+        at = np.searchsorted(windows["hour"].to_numpy(), rows["ws_ms"].to_numpy())
+        rows["rk"] = int(windows["_rank"].iat[0]) + np.arange(len(rows))
+        for name in ("own", *columns, *once):
+            rows[name] = windows[name].to_numpy()[at]
+        return function(rows)
+
     # The work grows with windows more than with bytes, so small partitions stay apart.
-    tasks = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(tasks, "sensor_id", "used_by")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    facts = windows.select(F.col("sensor_id").alias("sensor"), F.col("used_by").alias("chunk"), F.col("ws_ms").alias("hour"),
+                           *(F.col(c).alias(c) for c in ("_rank", "own", *columns, *once)))
+    dealt = dealt.repartition(tasks, "sensor_id", "used_by").groupBy("sensor_id", "used_by")
+    facts = facts.repartition(tasks, "sensor", "chunk").groupBy("sensor", "chunk")
+    return dealt.cogroup(facts).applyInPandas(apply, schema)
 
 
 def list_lof(ts: np.ndarray, value: np.ndarray, neighbours: int = 1, time_scale: float = 1.0) -> np.ndarray:
@@ -457,20 +501,16 @@ def list_lof(ts: np.ndarray, value: np.ndarray, neighbours: int = 1, time_scale:
     k = min(neighbours, len(ts) - 1)
     if k < 1:
         return np.full(len(ts), np.nan)
-    near, dist, _ = _nearest((ts - ts[0]) * float(time_scale), value, k)
+    near, dist, _ = _nearest(ts, value, k, time_scale)
     return _factors(near, dist)
 
 
-def windowed_lof(ranked: DataFrame, context: DataFrame, time_scale: float = 1.0, neighbours: int = 1) -> DataFrame:
+def windowed_lof(rows: DataFrame, context: DataFrame, time_scale: float = 1.0, neighbours: int = 1) -> DataFrame:
     """LOF of every valid row against its own window's fit list.
 
     ``context`` says which rows a window's list holds, and which of them twice.
     """
-    rows = with_history(ranked.select("seq", "sensor_id", "ws_ms", "rk", "ts_ms", "value"), context,
-                        ["lo", "dlo", "warmup"])
-
     def label(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("rk", ignore_index=True)
         rank, ts, value = (rows[c].to_numpy() for c in ("rk", "ts_ms", "value"))
         warm, lof = rows["warmup"].to_numpy(bool), np.full(len(rows), np.nan)
         own = rows[rows["own"]].groupby("ws_ms")
@@ -483,7 +523,7 @@ def windowed_lof(ranked: DataFrame, context: DataFrame, time_scale: float = 1.0,
         rows["lof"] = lof
         return rows.loc[rows["own"], ["seq", "sensor_id", "ts_ms", "value", "ws_ms", "lof"]]
 
-    scored = rows.groupBy("sensor_id", "used_by").applyInPandas(
-        label, "seq long, sensor_id string, ts_ms long, value double, ws_ms long, lof double")
+    scored = per_chunk(rows, context, label, "seq long, sensor_id string, ts_ms long, value double, ws_ms long, lof double",
+                       ["lo", "dlo", "warmup"])
     lof = F.when(~F.isnan("lof"), F.col("lof"))
     return scored.withColumn("lof", lof).withColumn("is_outlier", is_outlier(F.col("lof")))

@@ -30,14 +30,17 @@ WEIGHTS = [i / 20 for i in range(1, 40)]
 GATE_ROWS = 500
 
 
-def ranked_finite(readings: DataFrame) -> DataFrame:
-    """Rows whose value is neither null, NaN nor infinite, with ``rk`` in
-    the sensor's ``(ts_ms, seq)`` order and ``ws_ms``, their UTC hour."""
+def hourly_finite(readings: DataFrame) -> DataFrame:
+    """Rows whose value is neither null, NaN nor infinite, with ``ws_ms``, their UTC hour."""
     from fleetwatch.functions.columns import hour_start_ms, is_finite
-    from fleetwatch.operators.series import with_row_number
     v = readings.filter(is_finite("value")).select("seq", "sensor_id", "ts_ms", "value")
-    return with_row_number(v, ["sensor_id"], ["ts_ms", "seq"], "rk").withColumn(
-        "ws_ms", hour_start_ms("ts_ms"))
+    return v.withColumn("ws_ms", hour_start_ms("ts_ms"))
+
+
+def ranked_finite(readings: DataFrame) -> DataFrame:
+    """:func:`hourly_finite` with ``rk`` in the sensor's ``(ts_ms, seq)`` order."""
+    from fleetwatch.operators.series import with_row_number
+    return with_row_number(hourly_finite(readings), ["sensor_id"], ["ts_ms", "seq"], "rk")
 
 
 def fitted_levels(rows: DataFrame, keys: list[str], index: str = "j") -> DataFrame:
@@ -186,28 +189,55 @@ def forecast_windows(rows: DataFrame, doubling: bool = True, init: DataFrame | N
     return w.select("sensor_id", "ws_ms", "prediction"), model
 
 
-def smoothing_forecast(ranked: DataFrame, doubling: bool = True) -> DataFrame:
-    """Every row with ``prediction``: the level fitted on the latest
-    refitted window before its own, else 0 (no level yet)."""
-    a = ranked.groupBy("sensor_id", "ws_ms").agg(F.min("rk").alias("_a"))
-    rows = ranked.join(a, ["sensor_id", "ws_ms"]).withColumn("j", F.col("rk") - F.col("_a"))
-    preds, _ = forecast_windows(rows.select("sensor_id", "ws_ms", "j", "value"), doubling)
-    return ranked.join(preds, ["sensor_id", "ws_ms"])
+def _window_levels(rows: pd.DataFrame) -> pd.DataFrame:
+    """The fit of every window of a chunk that is to be ``fit``, all weights and windows at a time."""
+    first = np.flatnonzero(~rows.duplicated("ws_ms").to_numpy())
+    size = np.diff(np.append(first, len(rows)))
+    wanted = rows["fit"].to_numpy(bool)[first]
+    first, size = first[wanted], size[wanted]
+    order = np.argsort(-size, kind="stable")
+    first, size = first[order], size[order]
+    value, weights = rows["value"].to_numpy(), np.array(WEIGHTS)
+    level = np.repeat(value[first, None], len(weights), axis=1)
+    error = np.zeros_like(level)
+    with np.errstate(all="ignore"):
+        for step in range(1, max(size, default=0)):
+            n = np.searchsorted(-size, -step)  # windows with more rows than that
+            y = value[first[:n] + step, None]
+            error[:n] += (y - level[:n]) ** 2
+            level[:n] = (1.0 - weights) * level[:n] + weights * y
+    best = np.where(np.isnan(error), np.inf, error).argmin(axis=1)
+    out = rows.iloc[first][["sensor_id", "ws_ms"]]
+    return out.assign(level=level[np.arange(len(first)), best])
+
+
+def smoothing_forecast(rows: DataFrame, doubling: bool = True) -> DataFrame:
+    """Every row of :func:`hourly_finite` with ``prediction``: the level fitted on
+    the latest refitted window before its own, else 0 (no level yet)."""
+    from fleetwatch.operators.joins import join_small
+    from fleetwatch.operators.lof import hourly_windows, per_chunk
+    no_limit = rows.select("sensor_id").distinct().withColumn("E", F.lit(0))
+    windows = hourly_windows(rows, no_limit)
+    fits, _ = gate_walk(windows.select("sensor_id", "ws_ms", "n"), doubling)
+    windows = windows.join(fits.select("sensor_id", "ws_ms", "fit"), ["sensor_id", "ws_ms"]).withColumn("j_idx", F.col("idx"))
+    levels = per_chunk(rows, windows, _window_levels, "sensor_id string, ws_ms long, level double", ["fit"])
+    before = Window.partitionBy("sensor_id").orderBy("ws_ms").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.coalesce(F.last("level", ignorenulls=True).over(before), F.lit(0.0))
+    levels = windows.select("sensor_id", "ws_ms").join(levels, ["sensor_id", "ws_ms"], "left")
+    return join_small(rows, levels.select("sensor_id", "ws_ms", known.alias("prediction")), ["sensor_id", "ws_ms"])
 
 
 def history_forecast(ranked: DataFrame, rows: int = GATE_ROWS) -> DataFrame:
-    """Every row of :func:`ranked_finite` with ``prediction``: the level fitted on
+    """Every row of :func:`hourly_finite` with ``prediction``: the level fitted on
     the last ``rows`` values before its window, null unless more rows than that
     precede the window.
 
     Tasks take consecutive windows with the rows before them, and fit many windows at a time.
     """
-    from fleetwatch.operators.lof import trailing_context, with_history
+    from fleetwatch.operators.lof import per_chunk, trailing_context
     wanted = ranked.select("sensor_id").distinct().withColumn("E", F.lit(rows).cast("long"))
-    dealt = with_history(ranked, trailing_context(ranked, wanted))
 
     def fit(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("rk", ignore_index=True)
         own, value = part["own"].to_numpy(), part["value"].to_numpy()
         first = np.flatnonzero(own & ~part.duplicated("ws_ms").to_numpy())
         level = np.full(len(first), np.nan)
@@ -217,6 +247,6 @@ def history_forecast(ranked: DataFrame, rows: int = GATE_ROWS) -> DataFrame:
         part = part.iloc[first[0]:].assign(prediction=np.repeat(level, np.diff(np.append(first, len(part)))))
         return part[["seq", "sensor_id", "ts_ms", "value", "ws_ms", "prediction"]]
 
-    out = dealt.groupBy("sensor_id", "used_by").applyInPandas(
-        fit, "seq long, sensor_id string, ts_ms long, value double, ws_ms long, prediction double")
+    out = per_chunk(
+        ranked, trailing_context(ranked, wanted), fit, "seq long, sensor_id string, ts_ms long, value double, ws_ms long, prediction double")
     return out.withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction")))

@@ -24,17 +24,16 @@ from fleetwatch.sources import tables as T
 TRAIN_SHARE_TENTHS = 7
 
 
-def _ranked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     readings = T.readings(spark, data_dir)
-    ranked = L.ranked_valid(readings).checkpoint(eager=True)
     expected = with_expected(readings.select("sensor_id").distinct(), T.sensors(spark, data_dir))
-    return ranked, expected
+    return L.hourly_points(readings), expected
 
 
 def fit_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table: order, coefficients, noise variance and criterion of
     the automatic fit before every sensor hour."""
-    models = FC.window_models(*_ranked(spark, data_dir))
+    models = FC.window_models(*_points(spark, data_dir))
     return models.select("sensor_id", to_ts("ws_ms").alias("window_start"), F.col("n").alias("n_fit"), "p", "d", "q", "c",
                          "ar", "ma", "sigma2", "bic")
 
@@ -42,17 +41,17 @@ def fit_arima(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid reading with the forecast of the model chosen and fitted
     on its window's history."""
-    return FC.rolling_forecast(*_ranked(spark, data_dir)).drop("ws_ms", "rk")
+    return FC.rolling_forecast(*_points(spark, data_dir)).drop("ws_ms", "rk")
 
 
 def _trained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Valid readings in order, and one model per sensor from the first 70 percent of them."""
-    ranked, _ = _ranked(spark, data_dir)
+    """Valid readings, and one model per sensor from the first 70 percent of them."""
+    points, _ = _points(spark, data_dir)
     finite = F.when(is_finite("value"), F.col("value"))
-    sensors = ranked.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.min_by(finite, F.when(
-        finite.isNotNull(), F.col("rk"))), F.lit(0.0)).alias("offset"))
+    sensors = points.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.min_by(finite, F.when(
+        finite.isNotNull(), F.struct("ts_ms", "seq"))), F.lit(0.0)).alias("offset"))
     sensors = sensors.withColumn("n_train", F.expr(f"(n * {TRAIN_SHARE_TENTHS}) div 10")).filter("n_train > 0")
-    return ranked, FC.training_models(ranked, sensors).checkpoint(eager=True)
+    return points, FC.training_models(points, sensors).checkpoint(eager=True)
 
 
 def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ def rolling_results(spark: SparkSession, data_dir: str) -> DataFrame:
     ident = (store.input_identity(spark, T.readings(spark, data_dir))
              + store.input_identity(spark, T.sensors(spark, data_dir)))
     return store.load_or_compute(spark, "arima_forecasts", store.result_key("arima_forecasts", ident, {"v": 4}),
-                                 lambda: FC.rolling_forecast(*_ranked(spark, data_dir)))
+                                 lambda: FC.rolling_forecast(*_points(spark, data_dir)))
 
 
 def _residual() -> Column:
@@ -90,10 +89,10 @@ def forecast_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     readings: from one fit, from one fit that takes in new readings, and from
     hourly refits.  ``best`` is the first way whose error is the smallest, or
     equal to it but for rounding."""
-    ranked, models = _trained(spark, data_dir)
+    points, models = _trained(spark, data_dir)
     refitted = join_small(rolling_results(spark, data_dir), models.select("sensor_id", F.col("n").alias("_n")), ["sensor_id"])
-    ways = {"once": FC.fixed_forecast(ranked, models, updating=False),
-            "updated": FC.fixed_forecast(ranked, models, updating=True), "refitted": refitted.filter("rk > _n")}
+    ways = {"once": FC.fixed_forecast(points, models, updating=False),
+            "updated": FC.fixed_forecast(points, models, updating=True), "refitted": refitted.filter("rk > _n")}
     out = None
     for name, rows in ways.items():
         errors = rows.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_test"), F.avg(_residual()).alias(f"mae_{name}"))

@@ -7,7 +7,7 @@ stated, and the cut-off ``lof > 1.5``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import is_finite, sensor_type, to_ts
@@ -88,17 +88,16 @@ def lof_neighbour_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.outliers_by_neighbours(T.readings(spark, data_dir).filter(is_finite("value")), most=5)
 
 
-def _ranked_and_expected(spark: SparkSession, data_dir: str):
+def _points_and_expected(spark: SparkSession, data_dir: str):
     readings = T.readings(spark, data_dir)
-    ranked = L.ranked_valid(readings)
     expected = with_expected(readings.select("sensor_id").distinct(), T.sensors(spark, data_dir))
-    return ranked, expected
+    return L.hourly_points(readings), expected
 
 
 def lof_trailing_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """History size, warm-up flag and fit size of every non-empty window."""
-    ranked, expected = _ranked_and_expected(spark, data_dir)
-    ctx = L.warmup_context(ranked, expected)
+    points, expected = _points_and_expected(spark, data_dir)
+    ctx = L.warmup_context(points, expected)
     return ctx.select("sensor_id", to_ts("ws_ms").alias("window_start"),
                       F.col("n").cast("long").alias("n_window"), F.col("h").alias("n_history"),
                       "warmup", (F.col("h") + F.col("n")).cast("long").alias("n_fit"))
@@ -134,10 +133,10 @@ def _stored(spark: SparkSession, data_dir: str, name: str, params: dict, compute
 def windowed_labels(spark: SparkSession, data_dir: str, trailing: bool = False, neighbours: int = 1) -> DataFrame:
     """Windowed LOF labels (``ws_ms`` included), computed once per input."""
     def compute():
-        ranked, expected = _ranked_and_expected(spark, data_dir)
-        ctx = (L.trailing_context(ranked, expected) if trailing
-               else L.warmup_context(ranked, expected))
-        return L.windowed_lof(ranked, ctx, neighbours=neighbours)
+        points, expected = _points_and_expected(spark, data_dir)
+        ctx = (L.trailing_context(points, expected) if trailing
+               else L.warmup_context(points, expected))
+        return L.windowed_lof(points, ctx, neighbours=neighbours)
     return _stored(spark, data_dir, "lof_windowed_labels",
                    {"trailing": trailing, "k": neighbours, "cutoff": L.LOF_CUTOFF}, compute)
 
@@ -192,60 +191,43 @@ def lof_window_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_lof_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, rows flagged by windowed LOF, whole-series LOF, both or
     neither."""
-    win = windowed_labels(spark, data_dir).select("seq", "sensor_id", "ts_ms", "value",
-                                                  F.col("is_outlier").alias("w"))
-    ser = series_labels(spark, data_dir).select("seq", "sensor_id", "ts_ms", "value",
-                                        F.col("is_outlier").alias("s"))
-    return _agreement(_pair_labels(win, ser, "w", "s"), "w", "s",
+    return _agreement(windowed_labels(spark, data_dir), series_labels(spark, data_dir),
                       ["n_both", "n_window_only", "n_series_only", "n_neither"])
 
 
-def _pair_labels(a: DataFrame, b: DataFrame, fa: str, fb: str) -> DataFrame:
-    """Pair two labellings of the same rows.  Rows that are complete copies
-    carry the same labels, so each distinct row is paired by its number of
-    copies and its labels counted per side."""
-    keys = ["seq", "sensor_id", "ts_ms", "value"]
-    ca = a.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.count_if(fa).alias("_a"))
-    cb = b.groupBy(*keys).agg(F.count_if(fb).alias("_b"))
-    return ca.join(cb, keys)
+def _agreement(a: DataFrame, b: DataFrame, names: list[str] | None = None, by: Column | None = None) -> DataFrame:
+    """Counts of rows that two labellings of the same rows flag both, the first
+    only, the second only and neither; without ``names``, ``n_valid`` and the numbers
+    that the first, the second and both flag.
 
-
-def _agreement(pairs: DataFrame, fa: str, fb: str, names, by: str = "sensor_id") -> DataFrame:
-    """Counts of rows flagged by both, by the first only, by the second
-    only and by neither.  Copies of one row share their labels; where they
-    do not (ties at the cut-off), flagged copies are paired first."""
-    both = F.least("_a", "_b")
-    out = pairs.groupBy(by).agg(
-        F.sum(both).alias("b"), F.sum(F.col("_a") - both).alias("a"),
-        F.sum(F.col("_b") - both).alias("c"),
-        F.sum(F.col("_n") - F.greatest("_a", "_b")).alias("d"))
-    return out.select(by, *[F.col(c).cast("long").alias(n) for c, n in zip("bacd", names)])
-
-
-def _tukey_and_lof(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = T.readings(spark, data_dir)
-    tl = tk.label(readings).select("seq", "sensor_id", "ts_ms", "value",
-                                   F.col("is_outlier").alias("t"))
-    ll = series_labels(spark, data_dir).select("seq", "sensor_id", "ts_ms", "value",
-                                       F.col("is_outlier").alias("l"))
-    return _pair_labels(tl, ll, "t", "l")
+    Only flagged rows have to meet.  Copies of one row share their labels; where they
+    do not (ties at the cut-off), flagged copies are paired first.
+    """
+    keys, by = ["seq", "sensor_id", "ts_ms", "value"], F.col("sensor_id") if by is None else by
+    n = a.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"))
+    flagged = [df.filter("is_outlier").select(*keys, F.lit(i).alias("_side")) for i, df in enumerate((a, b))]
+    flagged = flagged[0].unionByName(flagged[1]).groupBy(*keys).agg(
+        F.count_if(F.col("_side") == 0).alias("a"), F.count_if(F.col("_side") == 1).alias("b"))
+    flagged = flagged.groupBy("sensor_id").agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum(F.least("a", "b")).alias("both"))
+    out = n.join(flagged, "sensor_id", "left").groupBy(by).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("n", "a", "b", "both")))
+    n, a, b, both = (F.col(c) for c in ("n", "a", "b", "both"))
+    counts = dict(zip(names, (both, a - both, b - both, n - a - b + both))) if names else {
+        "n_valid": n, "n_tukey": a, "n_lof": b, "n_both": both}
+    return out.select(out.columns[0], *(c.alias(name) for name, c in counts.items()))
 
 
 def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, rows flagged by Tukey fences, whole-series LOF, both or
     neither."""
-    return _agreement(_tukey_and_lof(spark, data_dir), "t", "l",
+    return _agreement(tk.label(T.readings(spark, data_dir)), series_labels(spark, data_dir),
                       ["n_both", "n_tukey_only", "n_lof_only", "n_neither"])
 
 
 def detector_agreement_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor type, rows flagged by Tukey fences, by LOF and by both."""
-    p = _tukey_and_lof(spark, data_dir).withColumn("sensor_type", sensor_type())
-    out = p.groupBy("sensor_type").agg(
-        F.sum("_n").alias("n_valid"), F.sum("_a").alias("n_tukey"), F.sum("_b").alias("n_lof"),
-        F.sum(F.least("_a", "_b")).alias("n_both"))
-    return out.select("sensor_type", *[F.col(c).cast("long") for c in
-                                       ["n_valid", "n_tukey", "n_lof", "n_both"]])
+    return _agreement(tk.label(T.readings(spark, data_dir)), series_labels(spark, data_dir),
+                      by=sensor_type().alias("sensor_type"))
 
 
 def _pair_sql(a_sql: str, b_sql: str) -> str:
@@ -298,12 +280,12 @@ def detector_vote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from fleetwatch.operators import smoothing as SM
     from fleetwatch.plans.forecast import DEFAULT_STREAM_THRESHOLD
-    ranked = SM.ranked_finite(T.readings(spark, data_dir))
-    levels = SM.history_forecast(ranked).select("sensor_id", "ws_ms", "prediction").distinct()
-    hours = tk.fences(ranked).join(levels, ["sensor_id", "ws_ms"]).withColumn("sensor_type", sensor_type())
+    points = SM.hourly_finite(T.readings(spark, data_dir))
+    levels = SM.history_forecast(points).select("sensor_id", "ws_ms", "prediction").distinct()
+    hours = tk.fences(points).join(levels, ["sensor_id", "ws_ms"]).withColumn("sensor_type", sensor_type())
     types = T.sensor_types(spark, data_dir).select("sensor_type", "stream_threshold")
     hours = hours.join(types, "sensor_type", "left").drop("sensor_type", "n")
-    rows = join_small(L.lof_factors(ranked, ["sensor_id"]), hours, ["sensor_id", "ws_ms"])
+    rows = join_small(L.lof_factors(points, ["sensor_id"]), hours, ["sensor_id", "ws_ms"])
     residual = F.abs(F.col("value") - F.col("prediction"))
     limit = F.coalesce("stream_threshold", F.lit(DEFAULT_STREAM_THRESHOLD))
     votes = {"by_tukey": ~F.col("value").between(F.col("lower"), F.col("upper")), "by_lof": L.is_outlier(F.col("lofs")[0]),
