@@ -140,8 +140,7 @@ def rolling(spark: SparkSession, data_dir: str, order: str) -> DataFrame:
     if order == "naive":
         valid = tk.with_window(tk.valid_readings(readings)).select("seq", "sensor_id", "ts_ms", "value", "ws_ms")
         return FC.naive_forecast(valid, expected)
-    ranked = L.ranked_valid(readings).checkpoint(eager=True)
-    return FC.rolling_forecast(ranked, expected, automatic=False).drop("rk")
+    return FC.rolling_forecast(L.hourly_points(readings), expected, automatic=False).drop("rk")
 
 
 def rolling_forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,8 +214,7 @@ def align_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothing(spark: SparkSession, data_dir: str, doubling: bool = True) -> DataFrame:
     from fleetwatch.operators import smoothing as SM
-    ranked = SM.ranked_finite(T.readings(spark, data_dir))
-    return SM.smoothing_forecast(ranked, doubling)
+    return SM.smoothing_forecast(SM.hourly_finite(T.readings(spark, data_dir)), doubling)
 
 
 def smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +247,7 @@ def history_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     ``is_outlier`` of the detector trained on the last 500 readings."""
     from fleetwatch.operators import smoothing as SM
     types = T.sensor_types(spark, data_dir).select("sensor_type", F.col("stream_threshold").alias("_t"))
-    rows = SM.history_forecast(SM.ranked_finite(T.readings(spark, data_dir)))
+    rows = SM.history_forecast(SM.hourly_finite(T.readings(spark, data_dir)))
     rows = join_small(rows.withColumn("sensor_type", sensor_type()), types, ["sensor_type"], "left")
     rows = rows.withColumn("threshold", F.coalesce("_t", F.lit(0.5)))
     return rows.select("seq", "sensor_id", "ts_ms", "value", "ws_ms", "prediction", "threshold",
