@@ -1,15 +1,14 @@
 """Tukey fences per sensor and window, labels and window summaries.
 
-Quartiles are exact: Spark's ``percentile`` interpolates linearly at
-``(n - 1) * p`` like NumPy's default.  It aggregates map-side into
-value -> count maps, so a window's state is bounded by its distinct values,
-never by its rows.  Fences are joined back to readings by
+Quartiles are exact and interpolate linearly at ``(n - 1) * p`` like NumPy's
+default.  Equal values of a window are counted first, so that only its distinct
+values are put in order, never its rows.  Fences are joined back to readings by
 ``(sensor_id, window)`` without gathering a hot window's rows in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import HOUR_MS, bucket_start_ms, is_valid, to_ts
@@ -32,14 +31,28 @@ def quartiles(readings: DataFrame, width_ms: int = HOUR_MS, exact: bool = True,
               accuracy: int = 10_000) -> DataFrame:
     """``sensor_id, ws_ms, n, q1, q3`` per non-empty window of valid readings.
     ``exact=False`` uses mergeable quantile sketches (``percentile_approx``)."""
-    v = with_window(valid_readings(readings), width_ms)
-    if exact:
-        q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.75)))
-    else:
+    v, window = with_window(valid_readings(readings), width_ms), ["sensor_id", "ws_ms"]
+    if not exact:
         q = F.percentile_approx("value", [0.25, 0.75], accuracy)
-    out = v.groupBy("sensor_id", "ws_ms").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return out.select("sensor_id", "ws_ms", "n", F.col("_q")[0].alias("q1"),
-                      F.col("_q")[1].alias("q3"))
+        out = v.groupBy(*window).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+        return out.select(*window, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    counts = v.groupBy(*window, "value").agg(F.count(F.lit(1)).alias("_c"))
+    whole = Window.partitionBy(*window)
+    counts = counts.select(*window, "value", "_c", F.sum("_c").over(whole.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
+                           F.sum("_c").over(whole).alias("n"))
+
+    def at(position: Column) -> Column:
+        """The value at a 0-based position in order of size."""
+        return F.max(F.when((F.col("_upto") > position) & (F.col("_upto") - F.col("_c") <= position), F.col("value")))
+
+    places = {name: (F.col("n") - 1) * share for name, share in (("q1", 0.25), ("q3", 0.75))}
+    around = [at(edge(place)).alias(name + end) for name, place in places.items() for end, edge in (("_lo", F.floor), ("_hi", F.ceil))]
+
+    def between(name: str) -> Column:
+        lo, hi, place = F.col(name + "_lo"), F.col(name + "_hi"), places[name]
+        return F.when(lo == hi, lo).otherwise((F.ceil(place) - place) * lo + (place - F.floor(place)) * hi).alias(name)
+
+    return counts.groupBy(*window, "n").agg(*around).select(*window, "n", between("q1"), between("q3"))
 
 
 def fences_from(quart: DataFrame, k: float = DEFAULT_K) -> DataFrame:
