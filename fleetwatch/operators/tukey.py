@@ -154,7 +154,9 @@ def outlier_episodes(labelled: DataFrame) -> DataFrame:
     stays the same through a run, wherever hours or blocks of rows end.
     """
     numbered = with_row_number(labelled, ["sensor_id"], ["ts_ms", "seq"], "_row")
-    alone = with_row_number(numbered.filter("is_outlier"), ["sensor_id"], ["_row"], "_nth")
+    # Only the outliers are numbered again; they are few, and looked at several times.
+    outliers = numbered.filter("is_outlier").select("seq", "sensor_id", "ts_ms", "value", "_row").checkpoint(eager=True)
+    alone = with_row_number(outliers, ["sensor_id"], ["_row"], "_nth")
     return alone.groupBy("sensor_id", (F.col("_row") - F.col("_nth")).alias("_run")).agg(
         F.min_by("seq", "_row").alias("first_seq"), F.min("ts_ms").alias("start_ts_ms"),
         F.max("ts_ms").alias("end_ts_ms"), F.count(F.lit(1)).alias("n_rows"),

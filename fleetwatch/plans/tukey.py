@@ -215,7 +215,9 @@ FROM t GROUP BY 1, 2
 def outlier_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per disturbance: consecutive outliers of a sensor with their
     start, end and extremes.  Only finite values take part."""
-    return tk.outlier_episodes(tk.label(T.readings(spark, data_dir).filter(is_finite("value"))))
+    labels = f"{store.run_dir(spark, 'outlier_episodes')}/labelled"
+    tk.label(T.readings(spark, data_dir).filter(is_finite("value"))).drop("ws_ms").write.parquet(labels)
+    return tk.outlier_episodes(spark.read.parquet(labels))
 
 
 OUTLIER_EPISODES_SQL = f"""
