@@ -151,9 +151,9 @@ FROM r GROUP BY sensor_id, ts_ms HAVING bool_or(usable)
 
 def regular_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings on an even time grid, as forecasting models assume it."""
-    cleaned = cleaning.clean(T.readings(spark, data_dir))
     out_dir = store.run_dir(spark, "regular_series_job")
-    cleaning.regular_series(cleaned, T.sensors(spark, data_dir)).write.parquet(f"{out_dir}/series")
+    cleaning.clean(T.readings(spark, data_dir)).select("sensor_id", "ts_ms", "value").write.parquet(f"{out_dir}/clean")
+    cleaning.regular_series(spark.read.parquet(f"{out_dir}/clean"), T.sensors(spark, data_dir)).write.parquet(f"{out_dir}/series")
     return spark.read.parquet(f"{out_dir}/series")
 
 
