@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.columns import hour_start_ms, is_valid
+from fleetwatch.functions.columns import DAY_MS, hour_start_ms, is_valid
 from fleetwatch.operators.joins import hot_keys, join_small
 from fleetwatch.operators.series import assign_blocks, with_neighbours, with_row_number
 from fleetwatch.sources import store
@@ -47,8 +47,6 @@ _STRETCH_ROWS = 200_000
 _GATHERED = 1024
 # Rows of consecutive windows that one task takes, rows whose work a window adds, and distances held at once.
 _CHUNK_ROWS, _WINDOW_ROWS, _DISTANCES = 50_000, 500, 4_000_000
-# Chunks of one sensor that are looked up together.
-_PAGE = 32
 
 
 def _dist(ts_a: Column, v_a: Column, ts_b: Column, v_b: Column, time_scale: float) -> Column:
@@ -465,18 +463,11 @@ def per_chunk(rows: DataFrame, context: DataFrame, function: Callable[[pd.DataFr
     windows = context.join(reach, ["sensor_id", "idx"]).select(
         "sensor_id", "used_by", "ws_ms", F.col("a").alias("_rank"), (F.col("used_by") == F.col("chunk")).alias("own"),
         *columns, *(F.when(first, F.col(c)).alias(c) for c in once)).checkpoint(eager=True)
-    # A sensor's chunks, in pages so that a row of a sensor with very many looks at few of them.
-    chunks = windows.groupBy("sensor_id", "used_by").agg(F.min("ws_ms").alias("lo"), F.max("ws_ms").alias("hi"))
-    pages = chunks.groupBy("sensor_id", F.floor(F.col("used_by") / _PAGE)).agg(
-        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.collect_list(F.struct("used_by", "lo", "hi")).alias("chunks"))
-    pages = pages.groupBy("sensor_id").agg(F.collect_list(F.struct("lo", "hi", "chunks")).alias("_pages"))
-
-    def around(ranges: Column) -> Column:
-        return F.filter(ranges, lambda r: F.col("ws_ms").between(r["lo"], r["hi"]))
-
-    users = around(F.flatten(F.transform(around(F.col("_pages")), lambda page: page["chunks"])))
-    dealt = join_small(rows.select("seq", "sensor_id", "ts_ms", "value", "ws_ms"), pages, ["sensor_id"]).select(
-        "seq", "sensor_id", "ts_ms", "value", "ws_ms", F.explode(F.transform(users, lambda c: c["used_by"])).alias("used_by"))
+    # The hours that a chunk takes of a day; a row looks only at the chunks of its own day.
+    day = F.floor(F.col("ws_ms") / DAY_MS).alias("_day")
+    chunks = windows.groupBy("sensor_id", day, "used_by").agg(F.min("ws_ms").alias("_lo"), F.max("ws_ms").alias("_hi"))
+    dealt = join_small(rows.select("seq", "sensor_id", "ts_ms", "value", "ws_ms", day), chunks, ["sensor_id", "_day"]).filter(
+        F.col("ws_ms").between(F.col("_lo"), F.col("_hi"))).drop("_day", "_lo", "_hi")
 
     def apply(rows: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
         windows = windows.sort_values("hour", ignore_index=True)
