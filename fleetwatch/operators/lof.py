@@ -278,7 +278,9 @@ def lof_factors(points: DataFrame, keys: Sequence[str], ks: Sequence[int] = (1,)
     if long_.isEmpty():
         return score(whole).drop("certain")
     short = score(whole.join(F.broadcast(long_), keys, "left_anti")).drop("certain")
-    cut = assign_blocks(points.join(F.broadcast(long_), keys), keys, "ts_ms", stretch_rows)
+    # Cutting looks at the long series several times, so they are picked out of the points once.
+    points = points.join(F.broadcast(long_), keys).select(*points.columns).checkpoint(eager=True)
+    cut = assign_blocks(points, keys, "ts_ms", stretch_rows)
     ends = cut.groupBy(*keys).agg(F.max("_blk").alias("_last")).checkpoint(eager=True)
     blk = F.col("_blk")
     beside = cut.join(F.broadcast(ends), keys).withColumn("_to", F.explode(F.sequence(
