@@ -285,14 +285,16 @@ def detector_vote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = tk.fences(points).join(levels, ["sensor_id", "ws_ms"]).withColumn("sensor_type", sensor_type())
     types = T.sensor_types(spark, data_dir).select("sensor_type", "stream_threshold")
     hours = hours.join(types, "sensor_type", "left").drop("sensor_type", "n")
-    rows = join_small(L.lof_factors(points, ["sensor_id"]), hours, ["sensor_id", "ws_ms"])
+    # Joining looks at the readings more than once, so their factors are stored first.
+    out_dir = store.run_dir(spark, "detector_vote_job")
+    L.lof_factors(points, ["sensor_id"]).write.parquet(f"{out_dir}/factors")
+    rows = join_small(spark.read.parquet(f"{out_dir}/factors"), hours, ["sensor_id", "ws_ms"])
     residual = F.abs(F.col("value") - F.col("prediction"))
     limit = F.coalesce("stream_threshold", F.lit(DEFAULT_STREAM_THRESHOLD))
     votes = {"by_tukey": ~F.col("value").between(F.col("lower"), F.col("upper")), "by_lof": L.is_outlier(F.col("lofs")[0]),
              "by_forecast": F.coalesce(residual > limit, F.lit(False))}
     labelled = rows.select("seq", "sensor_id", "ts_ms", "value", *(v.alias(n) for n, v in votes.items())) \
         .withColumn("n_votes", sum(F.col(n).cast("int") for n in votes))
-    out_dir = store.run_dir(spark, "detector_vote_job")
     labelled.write.parquet(f"{out_dir}/labelled")
     labelled = spark.read.parquet(f"{out_dir}/labelled")
     labelled.groupBy("sensor_id").agg(*(F.count_if(F.col("n_votes") == n).alias(f"n_{n}") for n in range(4))) \
