@@ -46,7 +46,9 @@ _STRETCH_ROWS = 200_000
 # Candidates of one point that are gathered in one place.
 _GATHERED = 1024
 # Rows of consecutive windows that one task takes, rows whose work a window adds, and distances held at once.
-_CHUNK_ROWS, _WINDOW_ROWS, _DISTANCES = 50_000, 500, 4_000_000
+_CHUNK_ROWS, _WINDOW_ROWS, _DISTANCES = 50_000, 100, 4_000_000
+# Entries of windows' lists that are scored at once.
+_LISTED_ROWS = 500_000
 
 
 def _dist(ts_a: Column, v_a: Column, ts_b: Column, v_b: Column, time_scale: float) -> Column:
@@ -177,18 +179,21 @@ def _factors_by_rank(points: DataFrame, keys: list[str], ks: list[int], time_sca
 
 
 def _nearest(ts: np.ndarray, value: np.ndarray, k: int, time_scale: float = 1.0, more_before: bool = False,
-             more_after: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+             more_after: bool = False, by_time: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions and distances of every entry's k nearest others in a list in time order, and whether they are certain.
 
     They are uncertain where a closer entry may lie before or after the list
     (``more_before``, ``more_after``).  Looks at more and more entries around each one,
-    by time and then also by value, until no closer one can follow.
+    by time and then also by value, until no closer one can follow.  ``by_time`` leaves
+    out the search by value, and entries that would need it uncertain.
     """
     n, plain = len(ts), k == 1 and bool((np.abs(value) < 1e150).all())
     near, dist, certain = np.zeros((n, k), np.int64), np.zeros((n, k)), np.zeros(n, bool)
     by_value, left, width = None, np.arange(n), k + 1
     while len(left):
-        if width > 8 * k and by_value is None:
+        if by_time and width > 128 * k:
+            break
+        if width > 8 * k and by_value is None and not by_time:
             by_value = np.argsort(value, kind="stable")
             place = np.empty(n, np.int64)
             place[by_value] = np.arange(n)
@@ -498,21 +503,48 @@ def list_lof(ts: np.ndarray, value: np.ndarray, neighbours: int = 1, time_scale:
     return _factors(near, dist)
 
 
+def lists_lof(ts: np.ndarray, value: np.ndarray, sizes: np.ndarray, neighbours: int = 1, time_scale: float = 1.0) -> np.ndarray:
+    """:func:`list_lof` of many lists of the given ``sizes`` that stand one after another."""
+    ends = np.cumsum(sizes)
+    lof, alone = np.full(len(ts), np.nan), sizes <= neighbours
+    since = ts - np.repeat(ts[ends - sizes], sizes)
+    with np.errstate(all="ignore"):
+        # Lists are moved so far apart in time that all others in a list are nearer than the next list.
+        apart = 2.0 * (since.max() + (value.max() - value.min()) / time_scale) + 2
+    if apart * len(sizes) < 2 ** 53:
+        moved = since + np.repeat(np.arange(len(sizes)) * int(apart), sizes)
+        near, dist, certain = _nearest(moved, value, neighbours, time_scale, by_time=True)
+        lof = _factors(near, dist)
+        alone |= ~np.logical_and.reduceat(certain, ends - sizes)
+    else:
+        alone[:] = True
+    for i in np.flatnonzero(alone):
+        some = slice(ends[i] - sizes[i], ends[i])
+        lof[some] = list_lof(ts[some], value[some], neighbours, time_scale)
+    return lof
+
+
 def windowed_lof(rows: DataFrame, context: DataFrame, time_scale: float = 1.0, neighbours: int = 1) -> DataFrame:
     """LOF of every valid row against its own window's fit list.
 
     ``context`` says which rows a window's list holds, and which of them twice.
     """
     def label(rows: pd.DataFrame) -> pd.DataFrame:
-        rank, ts, value = (rows[c].to_numpy() for c in ("rk", "ts_ms", "value"))
+        rank, ts, value, own = (rows[c].to_numpy() for c in ("rk", "ts_ms", "value", "own"))
         warm, lof = rows["warmup"].to_numpy(bool), np.full(len(rows), np.nan)
-        own = rows[rows["own"]].groupby("ws_ms")
-        for (first, last), (lo, dlo) in zip(own["rk"].agg(["min", "max"]).to_numpy(), own[["lo", "dlo"]].first().to_numpy()):
-            a, b = np.searchsorted(rank, [lo, last + 1])
-            copies = 1 + (warm[a:b] & (rank[a:b] >= dlo))
-            fitted = np.repeat(np.arange(a, b), copies)
-            own_rows = rank[fitted] >= first
-            lof[fitted[own_rows]] = list_lof(ts[fitted], value[fitted], neighbours, time_scale)[own_rows]
+        first = np.flatnonzero(~rows.duplicated("ws_ms").to_numpy())
+        end = np.append(first[1:], len(rows))[own[first]]
+        first = first[own[first]]
+        start, twice = np.searchsorted(rank, rows["lo"].to_numpy()[first]), rows["dlo"].to_numpy()[first]
+        total = np.cumsum(end - start)
+        for some in np.split(np.arange(len(first)), np.flatnonzero(np.diff(total // _LISTED_ROWS)) + 1):
+            window = np.repeat(some, (end - start)[some])
+            fitted = np.concatenate([np.arange(start[i], end[i]) for i in some])
+            copies = 1 + (warm[fitted] & (rank[fitted] >= twice[window]))
+            window, fitted = np.repeat(window, copies), np.repeat(fitted, copies)
+            own_rows = fitted >= first[window]
+            lof[fitted[own_rows]] = lists_lof(
+                ts[fitted], value[fitted], np.bincount(window - some[0]), neighbours, time_scale)[own_rows]
         rows["lof"] = lof
         return rows.loc[rows["own"], ["seq", "sensor_id", "ts_ms", "value", "ws_ms", "lof"]]
 

@@ -103,3 +103,20 @@ def test_sweep(spark, odd_dir):
             lof = all_pairs_lof(ts, value, k)
             near_limit = int((np.abs(lof / 1.5 - 1) < 1e-6).sum())
             assert sum(sweep[s, k]) == len(rows) and abs(sweep[s, k][0] - int((lof > 1.5).sum())) <= near_limit
+
+
+def test_many_lists_at_once_score_like_each_alone():
+    rng = np.random.default_rng(3)
+    for neighbours, span in [(1, 50), (1, 3_600_000), (3, 100_000)]:
+        sizes = rng.integers(1, 400, 30)
+        # Made-up readings, some far off or infinite.
+        ts = np.concatenate([np.sort(rng.integers(0, span, n)) for n in sizes])
+        value = np.round(rng.normal(50, 5, len(ts)), 1)
+        value[::97] = -999
+        for odd in (50.0, np.inf):
+            value[5] = odd
+            parts = np.split(np.arange(len(ts)), np.cumsum(sizes)[:-1])
+            with np.errstate(all="ignore"):
+                alone = np.concatenate([L.list_lof(ts[i], value[i], neighbours) for i in parts])
+                together = L.lists_lof(ts, value, sizes, neighbours)
+            np.testing.assert_array_equal(together, alone)
