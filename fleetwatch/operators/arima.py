@@ -21,6 +21,7 @@ spaced.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -78,95 +79,146 @@ def products(values: np.ndarray, n: int, first: int = 0) -> np.ndarray:
     return table.T @ table
 
 
-def _regress(table: np.ndarray, terms: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
-    """Coefficients, squared errors and inverse of a regression whose columns are combinations of the table's."""
-    a, b = terms @ table @ terms.T, terms @ table @ target
-    scale = np.sqrt(np.where(np.diag(a) > 0, np.diag(a), 1.0))
-    inverse = np.linalg.inv(a / np.outer(scale, scale) + 1e-11 * np.eye(len(a))) / np.outer(scale, scale)
-    found = inverse @ b
-    return found, max(float(target @ table @ target - found @ b), 0.0), inverse
+def _solve(a: np.ndarray, b: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Coefficients, squared errors and inverses of many regressions, from products of terms and targets."""
+    size = np.einsum("ijj->ij", a)
+    scale = np.sqrt(np.where(size > 0, size, 1.0))
+    scale = scale[:, :, None] * scale[:, None]
+    inverse = np.linalg.inv(a / scale + 1e-11 * np.eye(a.shape[1])) / scale
+    found = (inverse @ b[:, :, None])[:, :, 0]
+    return found, np.maximum(whole - (found * b).sum(1), 0.0), inverse
 
 
-def _bounded(coefficients: np.ndarray) -> bool:
-    """Whether a recursion with these coefficients dies out."""
-    k = len(coefficients)
-    if not np.isfinite(coefficients).all():
-        return False
+def _regress(tables: np.ndarray, terms: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`_solve` for terms and a target that are combinations of the tables' columns."""
+    left = terms @ tables
+    return _solve(left @ terms.T, left @ target, tables @ target @ target)
+
+
+def _bounded(coefficients: np.ndarray) -> np.ndarray:
+    """Whether recursions with these coefficients, one in each row, die out."""
+    k, finite = coefficients.shape[1], np.isfinite(coefficients).all(1)
     if k < 2:
-        return k == 0 or abs(coefficients[0]) < 1
-    step = np.eye(k, k=-1)
-    step[0] = coefficients
-    return np.abs(np.linalg.eigvals(step)).max() < 1
+        return finite & (np.abs(coefficients) < 1).all(1)
+    step = np.tile(np.eye(k, k=-1), (len(coefficients), 1, 1))
+    step[finite, 0] = coefficients[finite]
+    return finite & (np.abs(np.linalg.eigvals(step)).max(1) < 1)
 
 
-def fit(table: np.ndarray, n: int, offset: float = 0.0) -> Model:
-    """Choose an order and fit it, from the :func:`products` of ``n`` values that ``offset`` was taken from."""
-    lags, most = _terms(n)
-    rows = table[0, 0]
-    last_value = Model(n, 0, 1, 0, 0.0, [], [], [0.0], None, None)
-    if not lags or rows < 2 * lags + 4 or not np.isfinite(table).all():
-        return last_value
-    unit = np.eye(len(table))
+def _choose(small: np.ndarray, rows: np.ndarray, start: int, most: int) -> Iterator[tuple[int, int, float, np.ndarray, float]]:
+    """``p, q``, criterion, coefficients and noise variance for each series.
+
+    ``small`` has the products of the constant (if ``start``), ``most`` earlier values, as much
+    earlier noise, and the value.  All series step at once; each order is fitted to those that reach it.
+    """
+    m, every = len(small), np.arange(len(small))
+    criterion, variance = np.full((2, m, most + 1, most + 1), np.nan)
+    found = np.zeros((m, most + 1, most + 1, start + 2 * most))
+    floor = 1e-14 * small[:, -1, -1] + 1e-300
+
+    def score(at: np.ndarray, p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        inside = (p >= 0) & (p <= most) & (q >= 0) & (q <= most)
+        p, q = np.where(inside, p, 0), np.where(inside, q, 0)
+        new = np.isnan(criterion[at, p, q])
+        for order in np.unique((p * (most + 1) + q)[new]).tolist():
+            i, j = divmod(order, most + 1)
+            some = np.unique(at[new & (p == i) & (q == j)])
+            used = np.array([*range(start + i), *range(start + most, start + most + j)], int)
+            error, part = small[some, -1, -1], np.zeros((len(some), 0))
+            if len(used):
+                part, error, _ = _solve(small[some[:, None, None], used[:, None], used], small[some[:, None], used, -1], error)
+            error, n = np.maximum(error, floor[some]), rows[some]
+            value = n * np.log(error / n) + (len(used) + 1) * np.log(n)
+            good = _bounded(part[:, start:start + i]) & _bounded(-part[:, start + i:]) & ~np.isnan(value)
+            criterion[some, i, j], variance[some, i, j] = np.where(good, value, np.inf), error / n
+            found[some, i, j, :len(used)] = part
+        return np.where(inside, criterion[at, p, q], np.inf)
+
+    def best_of(at: np.ndarray, orders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values = score(np.repeat(at, orders.shape[1]), *orders.reshape(-1, 2).T).reshape(orders.shape[:2])
+        first = values.argmin(1)
+        return orders[np.arange(len(at)), first], values[np.arange(len(at)), first]
+
+    best, least = best_of(every, np.tile([(0, 0), (1, 0), (0, 1), (2, 2)], (m, 1, 1)))
+    open_ = every
+    while len(open_):
+        closer, value = best_of(open_, best[open_, None] + np.array([(1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (-1, -1)]))
+        better = value < least[open_]
+        open_ = open_[better]
+        best[open_], least[open_] = closer[better], value[better]
+    for i, (p, q) in enumerate(best.tolist()):
+        yield p, q, least[i], found[i, p, q, :start + p + q], variance[i, p, q]
+
+
+def fit_all(tables: np.ndarray, n: np.ndarray, offset: np.ndarray) -> list[Model]:
+    """Choose an order for each of many series and fit it, from their :func:`products`.
+
+    ``n`` has the series' lengths, which call for the same number of terms, and
+    ``offset`` what was taken from their values.
+    """
+    (lags, most), rows = _terms(int(n[0])), tables[:, 0, 0]
+    out = [Model(int(i), 0, 1, 0, 0.0, [], [], [0.0], None, None) for i in n]
+    open_ = fitted = np.flatnonzero((rows >= 2 * lags + 4) & np.isfinite(tables).all((1, 2)) & (lags > 0))
+    unit = np.eye(tables.shape[1])
     one, z = unit[:1], unit[2:]
     # Values, differences and second differences, each by age.
     series = [np.vstack([unit[1] + z[i:].sum(axis=0) for i in range(len(z) + 1)]), z, z[:-1] - z[1:]]
 
-    def spread(x):
-        return x @ table @ x - (x @ table[0]) ** 2 / rows
+    def spread(at, x):
+        y = tables[at] @ x
+        return y @ x - y[:, 0] ** 2 / rows[at]
 
-    d = 0
-    while d < MOST_D and spread(series[d + 1][0]) > 1e-13 * max(spread(series[d][0]), 1e-300):
-        terms = np.vstack([one, series[d][1:2], series[d + 1][1:lags]])
-        found, error, inverse = _regress(table, terms, series[d + 1][0])
-        if found[1] / np.sqrt(max(error, 1e-300) / max(rows - len(terms), 1) * inverse[1, 1]) < _WANDERS:
+    d = np.zeros(len(tables), int)
+    for i in range(MOST_D):
+        open_ = open_[spread(open_, series[i + 1][0]) > 1e-13 * np.maximum(spread(open_, series[i][0]), 1e-300)]
+        if not len(open_):
             break
-        d += 1
-    w, constant = series[d], one[:int(d == 0)]
-    behind, _, _ = _regress(table, np.vstack([constant, w[1:lags + 1]]), w[0])
-    behind = behind if d == 0 else np.concatenate([[0.0], behind])
-    noise = np.vstack([w[i] - behind[0] * one[0] - behind[1:] @ w[i + 1:i + lags + 1] for i in range(most + 1)])
-    terms = np.vstack([constant, w[1:most + 1], noise[1:], w[:1]])
-    small, start = terms @ table @ terms.T, len(constant)
-    target, tried = np.eye(len(small))[-1], {}
-    floor = 1e-14 * small[-1, -1] + 1e-300
-
-    def score(order):
-        if order not in tried:
-            p, q = order
-            tried[order] = (np.inf, None, None)
-            if 0 <= p <= most and 0 <= q <= most:
-                used = [*range(start + p), *range(start + most, start + most + q)]
-                found, error = np.zeros(0), small[-1, -1]
-                if used:
-                    found, error, _ = _regress(small, np.eye(len(small))[used], target)
-                if _bounded(found[start:start + p]) and _bounded(-found[start + p:]):
-                    error = max(error, floor)
-                    tried[order] = (rows * np.log(error / rows) + (len(used) + 1) * np.log(rows), found, error / rows)
-        return tried[order][0]
-
-    best = min([(0, 0), (1, 0), (0, 1), (2, 2)], key=score)
-    while True:
-        p, q = best
-        near = [(p + 1, q), (p - 1, q), (p, q + 1), (p, q - 1), (p + 1, q + 1), (p - 1, q - 1)]
-        closer = min(near, key=score)
-        if not score(closer) < score(best):
-            break
-        best = closer
-    (p, q), (bic, found, sigma2) = best, tried[best]
-    if not np.isfinite(bic):
-        return last_value
-    ar, ma = found[start:start + p], found[start + p:]
-    c = found[0] + offset * (1 - ar.sum()) if start else 0.0
-    if start:
-        behind[0] += offset * (1 - behind[1:].sum())
-    return Model(n, p, d, q, float(c), ar.tolist(), ma.tolist(), behind.tolist(), float(sigma2), float(bic))
+        terms = np.vstack([one, series[i][1:2], series[i + 1][1:lags]])
+        found, error, inverse = _regress(tables[open_], terms, series[i + 1][0])
+        wide = np.sqrt(np.maximum(error, 1e-300) / np.maximum(rows[open_] - len(terms), 1) * inverse[:, 1, 1])
+        open_ = open_[~(found[:, 1] / wide < _WANDERS)]
+        d[open_] += 1
+    for i in np.unique(d[fitted]).tolist():
+        at = fitted[d[fitted] == i]
+        w, constant = series[i], one[:int(i == 0)]
+        start = len(constant)
+        behind, _, _ = _regress(tables[at], np.vstack([constant, w[1:lags + 1]]), w[0])
+        behind = behind if start else np.pad(behind, ((0, 0), (1, 0)))
+        noise = [w[j] - behind[:, :1] * one - behind[:, 1:] @ w[j + 1:j + lags + 1] for j in range(1, most + 1)]
+        same = [np.tile(x, (len(at), 1)) for x in (*constant, *w[1:most + 1], w[0])]
+        terms = np.stack([*same[:-1], *noise, same[-1]], axis=1)
+        small = terms @ tables[at] @ terms.swapaxes(1, 2)
+        for k, back, (p, q, bic, found, sigma2) in zip(at.tolist(), behind, _choose(small, rows[at], start, most)):
+            if np.isfinite(bic):
+                ar, ma, c = found[start:start + p], found[start + p:], 0.0
+                if start:
+                    c = found[0] + offset[k] * (1 - ar.sum())
+                    back[0] += offset[k] * (1 - back[1:].sum())
+                out[k] = Model(int(n[k]), p, i, q, float(c), ar.tolist(), ma.tolist(), back.tolist(), float(sigma2), float(bic))
+    return out
+
+
+def fit(table: np.ndarray, n: int, offset: float = 0.0) -> Model:
+    """Choose an order and fit it, from the :func:`products` of ``n`` values that ``offset`` was taken from."""
+    return fit_all(table[None], np.array([n]), np.array([offset]))[0]
+
+
+def fit_lists(lists: list[np.ndarray]) -> list[Model]:
+    """Fit many short series that are at hand, those with as many terms at once."""
+    alike, out = {}, [None] * len(lists)
+    for i, values in enumerate(lists):
+        alike.setdefault(_terms(len(values)), []).append(i)
+    for places in alike.values():
+        offset = np.array([next(iter(lists[i][np.isfinite(lists[i])]), 0.0) for i in places])
+        tables = np.stack([products(lists[i] - o, len(lists[i])) for i, o in zip(places, offset)])
+        for i, model in zip(places, fit_all(tables, np.array([len(lists[i]) for i in places]), offset)):
+            out[i] = model
+    return out
 
 
 def fit_values(values: np.ndarray) -> Model:
     """Fit a short series that is at hand."""
-    finite = values[np.isfinite(values)]
-    offset = float(finite[0]) if len(finite) else 0.0
-    return fit(products(values - offset, len(values)), len(values), offset)
+    return fit_lists([values])[0]
 
 
 def forecast(model: Model, known: np.ndarray, steps: int, skip: int = 0) -> np.ndarray:

@@ -18,7 +18,7 @@ into one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -51,17 +51,20 @@ def history_windows(ranked: DataFrame, expected: DataFrame) -> DataFrame:
             .drop("_c"))
 
 
-def _histories(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-    """Every window of its own that a chunk of rows holds, with the values of its fitted history."""
-    warm, value = rows["warmup"].to_numpy(bool), rows["value"].to_numpy()
+def _histories(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Borders (first row, row after the last) of every window of its own that a chunk of rows holds,
+    and the values of their fitted histories."""
+    warm, value, own = rows["warmup"].to_numpy(bool), rows["value"].to_numpy(), rows["own"].to_numpy(bool)
     place = (rows["P"] + rows["rk"] - rows["a"]).to_numpy()
     # Warm-up windows stand on the tape twice.
     place = np.concatenate([place, (place + rows["n"].to_numpy())[warm]])
     order = np.argsort(place)
     place, tape = place[order], np.concatenate([value, value[warm]])[order]
-    for _, window in rows[rows["own"]].groupby("ws_ms"):
-        first, last = np.searchsorted(place, [window["hs"].iat[0], window["he"].iat[0] + 1])
-        yield window, tape[first:last]
+    first = np.flatnonzero(~rows.duplicated("ws_ms").to_numpy())
+    end = np.append(first[1:], len(rows))[own[first]]
+    first = first[own[first]]
+    reach = np.searchsorted(place, [rows["hs"].to_numpy()[first], rows["he"].to_numpy()[first] + 1])
+    return first, end, [tape[i:j] for i, j in reach.T]
 
 
 def _with_histories(rows: DataFrame, expected: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
@@ -91,17 +94,17 @@ def rolling_forecast(ranked: DataFrame, expected: DataFrame, automatic: bool = T
     columns = ["seq", "sensor_id", "ts_ms", "value", "ws_ms", "rk"]
 
     def predict(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = []
+        first, end, histories = _histories(rows)
+        size = end - first
         with np.errstate(all="ignore"):
-            for window, history in _histories(rows):
-                if automatic:
-                    model = arima.fit_values(history)
-                    order = {"p": model.p, "d": model.d, "q": model.q}
-                    prediction = arima.forecast(model, history, len(window))
-                else:
-                    order, prediction = {}, ar1_forecast(history, len(window))
-                parts.append(window[columns].assign(**order, missing=not len(history), prediction=prediction))
-        return pd.concat(parts)
+            if automatic:
+                models = arima.fit_lists(histories)
+                order = {f: np.repeat([getattr(m, f) for m in models], size) for f in "pdq"}
+                predictions = [arima.forecast(m, h, n) for m, h, n in zip(models, histories, size)]
+            else:
+                order, predictions = {}, [ar1_forecast(h, n) for h, n in zip(histories, size)]
+        missing = np.repeat([not len(h) for h in histories], size)
+        return rows.loc[rows["own"], columns].assign(**order, missing=missing, prediction=np.concatenate(predictions))
 
     order = "p INT, d INT, q INT, " if automatic else ""
     out = _with_histories(
@@ -112,8 +115,11 @@ def rolling_forecast(ranked: DataFrame, expected: DataFrame, automatic: bool = T
 def window_models(ranked: DataFrame, expected: DataFrame) -> DataFrame:
     """``sensor_id, ws_ms`` and the automatic model before every window that has a history."""
     def models(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [(w["sensor_id"].iat[0], w["ws_ms"].iat[0], *arima.fit_values(h)) for w, h in _histories(rows) if len(h)]
-        return pd.DataFrame(found, columns=["sensor_id", "ws_ms", *arima.Model._fields])
+        first, _, histories = _histories(rows)
+        with np.errstate(all="ignore"):
+            found = zip(rows["ws_ms"].to_numpy()[first], histories, arima.fit_lists(histories))
+        return pd.DataFrame([(rows["sensor_id"].iat[0], ws, *model) for ws, history, model in found if len(history)],
+                            columns=["sensor_id", "ws_ms", *arima.Model._fields])
 
     return _with_histories(ranked, expected, models, f"sensor_id STRING, ws_ms BIGINT, {arima.SCHEMA}")
 

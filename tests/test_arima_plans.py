@@ -197,3 +197,14 @@ def test_batch_job_counts_every_reading(spark, week_dir):
         out[key] = (out.get(key, (0, 0))[0] + wrong, out.get(key, (0, 0))[1] + (not wrong))
     got = {(r.sensor_id, r.h): (r.n_out, r.n_in) for r in summary.selectExpr("*", "unix_millis(window_start) div 3600000 h").collect()}
     assert got == out
+
+
+def test_series_fitted_together_have_their_own_models():
+    rnd = np.random.default_rng(4)
+    # Made-up series: short ones, wandering ones, still ones and one with an infinite value.
+    lists = [50 + drift * np.cumsum(rnd.normal(size=n)) + rnd.normal(size=n) for n in (0, 1, 5, 30, 150, 400) for drift in (0, 0.2, 1)]
+    lists += [np.full(200, 5.0), np.arange(200) * 1.5, np.where(np.arange(200) == 9, np.inf, lists[-1][:200])]
+    for values, model in zip(lists, A.fit_lists(lists), strict=True):
+        alone = A.fit_values(values)
+        assert model[:4] == alone[:4]
+        np.testing.assert_allclose([model.c, *model.ar, *model.ma, *model.behind], [alone.c, *alone.ar, *alone.ma, *alone.behind], 1e-6, 1e-7)
