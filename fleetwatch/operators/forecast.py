@@ -171,17 +171,18 @@ def fixed_forecast(ranked: DataFrame, models: DataFrame, updating: bool) -> Data
     def predict(rows: pd.DataFrame) -> pd.DataFrame:
         model = rows[rows["own"]].iloc[0]
         trained = arima.Model(*(model[f"model_{f}"] for f in arima.Model._fields))
-        value, parts = rows["value"].to_numpy(), []
+        value, names = rows["value"].to_numpy(), ["seq", "sensor_id", "ts_ms", "value", "ws_ms", "rk"]
         test = rows[rows["own"] & (rows["rk"] > trained.n)]
+        if not len(test):
+            return pd.DataFrame(columns=[*names, "step", "p", "d", "q", "prediction"])
+        first = test.index[~test.duplicated("ws_ms")] if updating else test.index[:1]
+        size = np.diff([*first, test.index[-1] + 1])
+        skip = 0 if updating else int(test["rk"].iat[0]) - trained.n - 1
         with np.errstate(all="ignore"):
-            for _, window in test.groupby("ws_ms" if updating else "own"):
-                first = window.index[0]
-                skip = 0 if updating else int(window["rk"].iat[0]) - trained.n - 1
-                known = value[max(0, first - arima.BACK - 1):first] if updating else model["model_known"]
-                parts.append(window.assign(step=skip + np.arange(1, len(window) + 1), p=trained.p, d=trained.d, q=trained.q,
-                                           prediction=arima.forecast(trained, known, len(window), skip)))
-        names = ["seq", "sensor_id", "ts_ms", "value", "ws_ms", "rk", "step", "p", "d", "q", "prediction"]
-        return pd.concat(parts)[names] if parts else pd.DataFrame(columns=names)
+            predictions = [arima.forecast(trained, value[max(0, i - arima.BACK - 1):i] if updating else model["model_known"], n, skip)
+                           for i, n in zip(first, size)]
+        return test[names].assign(step=skip + 1 + test.index - np.repeat(first, size), p=trained.p, d=trained.d, q=trained.q,
+                                  prediction=np.concatenate(predictions))
 
     models = models.select("sensor_id", *(F.col(f).alias(f"model_{f}") for f in (*arima.Model._fields, "known")))
     lists = [name for name, kind in models.dtypes if kind.startswith("array")]
