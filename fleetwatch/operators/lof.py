@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import DAY_MS, hour_start_ms, is_valid
 from fleetwatch.operators.joins import hot_keys, join_small
-from fleetwatch.operators.series import assign_blocks, with_neighbours, with_row_number
+from fleetwatch.operators.series import block_ends, block_of, with_neighbours, with_row_number
 from fleetwatch.sources import store
 
 # Points compared on each side in the first pass.
@@ -41,8 +41,8 @@ DEFAULT_WIDTH = 8
 # lof above this is an outlier.
 LOF_CUTOFF = 1.5
 _EPS = 1e-10
-# Rows of a sensor that one task takes, besides as many on either side.
-_STRETCH_ROWS = 200_000
+# Rows of a sensor that one task takes, in so many blocks, besides a block on either side.
+_STRETCH_ROWS, _STRETCH_BLOCKS = 200_000, 4
 # Candidates of one point that are gathered in one place.
 _GATHERED = 1024
 # Rows of consecutive windows that one task takes, rows whose work a window adds, and distances held at once.
@@ -232,8 +232,10 @@ def _factors(near: np.ndarray, dist: np.ndarray) -> np.ndarray:
 
 
 def _score_stretch(rows: pa.Table, ks: list[int], time_scale: float) -> pa.Table:
-    """A stretch's own rows with ``lofs``, null where they are uncertain, and ``certain``."""
-    ts, seq, value, own = (rows[c].to_numpy() for c in ("ts_ms", "seq", "value", "_own"))
+    """A whole series with ``lofs``, or a stretch's own rows with ``lofs``, null where they are uncertain, and ``certain``."""
+    ts, seq, value = (rows[c].to_numpy() for c in ("ts_ms", "seq", "value"))
+    cut = "_own" in rows.column_names
+    more = [rows[c][0].as_py() for c in ("_before", "_after")] if cut else [False, False]
     order = np.lexsort((seq, ts))
     ts, value, n = ts[order], value[order], len(ts)
     lofs, certain = np.full((n, len(ks)), np.nan), np.ones(n, bool)
@@ -245,7 +247,7 @@ def _score_stretch(rows: pa.Table, ks: list[int], time_scale: float) -> pa.Table
     lofs[:] = np.inf
     if most > 0:
         with np.errstate(all="ignore"):
-            near, dist, sure = _nearest(ts[used], value[used], most, time_scale, rows["_before"][0].as_py(), rows["_after"][0].as_py())
+            near, dist, sure = _nearest(ts[used], value[used], most, time_scale, *more)
             for i, k in enumerate(ks):
                 lofs[used, i] = _factors(near[:, :k], dist[:, :k])
         # A factor depends on the neighbours' neighbours and on theirs.
@@ -254,13 +256,15 @@ def _score_stretch(rows: pa.Table, ks: list[int], time_scale: float) -> pa.Table
         certain[used] = sure
     back = np.empty(n, np.int64)
     back[order] = np.arange(n)
-    kept = back[own]
+    kept = back[rows["_own"].to_numpy()] if cut else back
     known = certain[kept] & (most > 0)
     ends = np.concatenate([[0], np.cumsum(np.where(known, len(ks), 0))]).astype(np.int32)
     starts = pa.array(ends, mask=np.append(~known, False))
-    out = rows.filter(rows["_own"]).drop_columns(["_own", "_before", "_after", "_blk"])
-    return out.append_column("lofs", pa.ListArray.from_arrays(starts, lofs[kept[known]].ravel())).append_column(
-        "certain", pa.array(certain[kept]))
+    factors = pa.ListArray.from_arrays(starts, lofs[kept[known]].ravel())
+    if not cut:
+        return rows.append_column("lofs", factors)
+    out = rows.filter(rows["_own"]).drop_columns(["_own", "_before", "_after", "_stretch"])
+    return out.append_column("lofs", factors).append_column("certain", pa.array(certain[kept]))
 
 
 def lof_factors(points: DataFrame, keys: Sequence[str], ks: Sequence[int] = (1,), time_scale: float = 1.0,
@@ -273,26 +277,30 @@ def lof_factors(points: DataFrame, keys: Sequence[str], ks: Sequence[int] = (1,)
     keys, ks = list(keys), list(ks)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in points.schema)
 
-    def score(stretches: DataFrame) -> DataFrame:
-        return stretches.groupBy(*keys, "_blk").applyInArrow(
-            lambda rows: _score_stretch(rows, ks, time_scale), f"{fields}, lofs array<double>, certain boolean")
+    def whole(series: DataFrame) -> DataFrame:
+        return series.groupBy(*keys).applyInArrow(lambda rows: _score_stretch(rows, ks, time_scale), f"{fields}, lofs array<double>")
 
-    long_ = hot_keys(points, keys, stretch_rows).select(*keys)
-    whole = points.select("*", F.lit(0).cast("long").alias("_blk"), F.lit(True).alias("_own"),
-                          F.lit(False).alias("_before"), F.lit(False).alias("_after"))
-    if long_.isEmpty():
-        return score(whole).drop("certain")
-    short = score(whole.join(F.broadcast(long_), keys, "left_anti")).drop("certain")
+    hot = hot_keys(points, keys, stretch_rows)
+    if hot.isEmpty():
+        return whole(points)
+    long_ = hot.select(*keys)
+    short = whole(points.join(F.broadcast(long_), keys, "left_anti"))
     # Cutting looks at the long series several times, so they are picked out of the points once.
     points = points.join(F.broadcast(long_), keys).select(*points.columns).checkpoint(eager=True)
-    cut = assign_blocks(points, keys, "ts_ms", stretch_rows)
-    ends = cut.groupBy(*keys).agg(F.max("_blk").alias("_last")).checkpoint(eager=True)
-    blk = F.col("_blk")
-    beside = cut.join(F.broadcast(ends), keys).withColumn("_to", F.explode(F.sequence(
-        F.greatest(blk - 1, F.lit(0)), F.least(blk + 1, F.col("_last")))))
-    beside = beside.select(*points.columns, F.col("_to").alias("_blk"), (F.col("_to") == blk).alias("_own"),
-                           (F.col("_to") > 1).alias("_before"), (F.col("_to") < F.col("_last") - 1).alias("_after"))
-    scored = score(beside).checkpoint(eager=True)
+    ends = block_ends(points, keys, "ts_ms", hot.withColumn("_parts", F.col("_parts") * _STRETCH_BLOCKS)).checkpoint(eager=True)
+    # Blocks at a stretch's edges also go to the stretch beside it.
+    blk, place, last = F.col("_blk"), F.col("_blk") % _STRETCH_BLOCKS, F.size("_ends")
+    home = F.floor(blk / _STRETCH_BLOCKS)
+    takers = F.array(home, F.when((place == 0) & (blk > 0), home - 1), F.when((place == _STRETCH_BLOCKS - 1) & (blk < last), home + 1))
+    first = F.col("_stretch") * _STRETCH_BLOCKS
+    cut = points.join(F.broadcast(ends), keys).withColumn("_blk", block_of("ts_ms")).withColumn(
+        "_stretch", F.explode(F.array_compact(takers)))
+    cut = cut.select(*points.columns, "_stretch", (F.col("_stretch") == home).alias("_own"), (first > 1).alias("_before"),
+                     (first + _STRETCH_BLOCKS < last).alias("_after"))
+    # A stretch is much work for its bytes, so small partitions stay apart.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = cut.repartition(tasks, *keys, "_stretch").groupBy(*keys, "_stretch").applyInArrow(
+        lambda rows: _score_stretch(rows, ks, time_scale), f"{fields}, lofs array<double>, certain boolean").checkpoint(eager=True)
     open_ = scored.filter(~F.col("certain")).select(*keys).distinct().checkpoint(eager=True)
     if open_.isEmpty():
         return short.unionByName(scored.drop("certain"))

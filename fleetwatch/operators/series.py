@@ -34,6 +34,15 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], order_col: str,
     hot = hot_keys(df, keys, block_rows)
     if hot.isEmpty():
         return df.withColumn("_blk", F.lit(0).cast("long"))
+    out = join_small(df, block_ends(df, keys, order_col, hot), keys, "left")
+    return out.withColumn("_blk", block_of(order_col)).drop("_ends")
+
+
+def block_ends(df: DataFrame, keys: Sequence[str], order_col: str, hot: DataFrame) -> DataFrame:
+    """``keys, _ends``: the last ``order_col`` of each block but the last, ascending, of the keys in ``hot``.
+
+    ``hot`` says how many blocks (``_parts``) each of its keys gets.
+    """
     shares = [i / _CUTS for i in range(1, _CUTS)]
     cuts = (df.select(*keys, order_col).join(F.broadcast(hot), keys).groupBy(*keys, "_parts")
             .agg(F.percentile_approx(order_col, shares, 10 * _CUTS).alias("_q")))
@@ -41,9 +50,14 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], order_col: str,
     parts = F.least("_parts", F.lit(_CUTS))
     ends = F.transform(F.sequence(F.lit(1), parts - 1), lambda i: F.element_at(
         "_q", F.greatest(F.lit(1), F.floor(i * _CUTS / parts).cast("int"))))
-    out = join_small(df, cuts.select(*keys, F.array_distinct(ends).alias("_ends")), keys, "left")
-    below = F.size(F.filter("_ends", lambda end: end < F.col(order_col)))
-    return out.withColumn("_blk", F.when(F.col("_ends").isNull(), 0).otherwise(below).cast("long")).drop("_ends")
+    return cuts.select(*keys, F.array_distinct(ends).alias("_ends"))
+
+
+def block_of(order_col: str) -> Column:
+    """Number of ``_ends`` before the row, by binary search: a long series has as many blocks as it has rows to look them up."""
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(_CUTS.bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.try_element_at("_ends", at + step) < F.col(order_col), at + step).otherwise(at)).cast("long")
 
 
 def _order(order_cols: Sequence) -> list[Column]:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetwatch.operators.joins import join_small
-from fleetwatch.operators.series import assign_blocks, with_neighbours, with_row_number
+from fleetwatch.operators.series import assign_blocks, block_of, with_neighbours, with_row_number
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -56,3 +58,13 @@ def test_positions_and_neighbours_across_blocks(spark):
         for r in near.filter(F.col("k") == k).collect():
             i = t.index(r.t)
             assert [x.t for x in r._prev] == t[max(0, i - 3):i] and [x.t for x in r._next] == t[i + 1:i + 3]
+
+
+def test_blocks_of_a_long_series_are_found_by_bisection(spark):
+    ends = [3 * i for i in range(999)]
+    rows = spark.range(-5, 3100).select(F.col("id").alias("t"), F.lit(ends).alias("_ends"))
+    found = rows.withColumn("_blk", block_of("t"))
+    assert all(r["_blk"] == bisect_left(ends, r.t) for r in found.select("t", "_blk").collect())
+    # A row looks at a few ends, not at all of them.
+    assert "filter(_ends" not in found._jdf.queryExecution().toString()
+    assert {r["_blk"] for r in rows.withColumn("_ends", F.lit(None).cast("array<long>")).select(block_of("t").alias("_blk")).collect()} == {0}
