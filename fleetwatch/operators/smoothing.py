@@ -189,15 +189,10 @@ def forecast_windows(rows: DataFrame, doubling: bool = True, init: DataFrame | N
     return w.select("sensor_id", "ws_ms", "prediction"), model
 
 
-def _window_levels(rows: pd.DataFrame) -> pd.DataFrame:
-    """The fit of every window of a chunk that is to be ``fit``, all weights and windows at a time."""
-    first = np.flatnonzero(~rows.duplicated("ws_ms").to_numpy())
-    size = np.diff(np.append(first, len(rows)))
-    wanted = rows["fit"].to_numpy(bool)[first]
-    first, size = first[wanted], size[wanted]
+def _window_levels(value: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The fit of many windows, each of ``size`` values from ``first`` on, all weights and windows at a time."""
     order = np.argsort(-size, kind="stable")
-    first, size = first[order], size[order]
-    value, weights = rows["value"].to_numpy(), np.array(WEIGHTS)
+    first, size, weights = first[order], size[order], np.array(WEIGHTS)
     level = np.repeat(value[first, None], len(weights), axis=1)
     error = np.zeros_like(level)
     with np.errstate(all="ignore"):
@@ -207,24 +202,38 @@ def _window_levels(rows: pd.DataFrame) -> pd.DataFrame:
             error[:n] += (y - level[:n]) ** 2
             level[:n] = (1.0 - weights) * level[:n] + weights * y
     best = np.where(np.isnan(error), np.inf, error).argmin(axis=1)
-    out = rows.iloc[first][["sensor_id", "ws_ms"]]
-    return out.assign(level=level[np.arange(len(first)), best])
+    out = np.empty(len(first))
+    out[order] = level[np.arange(len(first)), best]
+    return out
 
 
 def smoothing_forecast(rows: DataFrame, doubling: bool = True) -> DataFrame:
     """Every row of :func:`hourly_finite` with ``prediction``: the level fitted on
-    the latest refitted window before its own, else 0 (no level yet)."""
-    from fleetwatch.operators.joins import join_small
+    the latest refitted window before its own, else 0 (no level yet).
+
+    Tasks take consecutive windows with the one fitted before them, so that rows move once.
+    """
     from fleetwatch.operators.lof import hourly_windows, per_chunk
     no_limit = rows.select("sensor_id").distinct().withColumn("E", F.lit(0))
     windows = hourly_windows(rows, no_limit)
     fits, _ = gate_walk(windows.select("sensor_id", "ws_ms", "n"), doubling)
-    windows = windows.join(fits.select("sensor_id", "ws_ms", "fit"), ["sensor_id", "ws_ms"]).withColumn("j_idx", F.col("idx"))
-    levels = per_chunk(rows, windows, _window_levels, "sensor_id string, ws_ms long, level double", ["fit"])
-    before = Window.partitionBy("sensor_id").orderBy("ws_ms").rowsBetween(Window.unboundedPreceding, -1)
-    known = F.coalesce(F.last("level", ignorenulls=True).over(before), F.lit(0.0))
-    levels = windows.select("sensor_id", "ws_ms").join(levels, ["sensor_id", "ws_ms"], "left")
-    return join_small(rows, levels.select("sensor_id", "ws_ms", known.alias("prediction")), ["sensor_id", "ws_ms"])
+    before = Window.partitionBy("sensor_id").orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)
+    windows = windows.join(fits.select("sensor_id", "ws_ms", "fit"), ["sensor_id", "ws_ms"]).withColumn(
+        "j_idx", F.coalesce(F.last(F.when(F.col("fit"), F.col("idx")), ignorenulls=True).over(before), F.col("idx")))
+
+    def forecast(part: pd.DataFrame) -> pd.DataFrame:
+        first = np.flatnonzero(~part.duplicated("ws_ms").to_numpy())
+        size = np.diff(np.append(first, len(part)))
+        own = part["own"].to_numpy(bool)
+        # A window's own fit serves later ones, so the chunk's last is left to the next chunk.
+        fit = np.flatnonzero(part["fit"].to_numpy(bool)[first][:-1])
+        levels = np.append(_window_levels(part["value"].to_numpy(), first[fit], size[fit]), 0.0)
+        latest = np.searchsorted(fit, np.arange(len(first))) - 1
+        part = part.assign(prediction=np.repeat(levels[latest], size))
+        return part.loc[own, ["seq", "sensor_id", "ts_ms", "value", "ws_ms", "prediction"]]
+
+    return per_chunk(rows, windows, forecast,
+                     "seq long, sensor_id string, ts_ms long, value double, ws_ms long, prediction double", ["fit"])
 
 
 def history_forecast(ranked: DataFrame, rows: int = GATE_ROWS) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import duckdb
 import pytest
 
+from fleetwatch.operators import lof as LOF
 from fleetwatch.operators import smoothing as SM
 from fleetwatch.plans import forecast as P
 
@@ -75,3 +76,20 @@ def test_chunked_fit_matches_recurrence(spark):
     got = {r.g: r.level for r in SM.fitted_levels(df, ["g"]).collect()}
     for k, ys in series.items():
         assert math.isclose(got[k], _smooth(ys), rel_tol=1e-9, abs_tol=1e-9), k
+
+
+def test_forecasts_leave_the_task_that_fits_them(spark, monkeypatch):
+    """Windows are fitted and forecast in one pass over the rows, also where a chunk starts with one."""
+    monkeypatch.setattr(LOF, "_CHUNK_ROWS", 1500)
+    rng, hours = random.Random(3), 12
+    rows = [(h * 1000 + i, "n/0x1/temp", h * 3_600_000 + i * 3000, float(rng.randrange(40))) for h in range(hours) if h != 5 for i in range(600 + h)]
+    out = SM.smoothing_forecast(SM.hourly_finite(spark.createDataFrame(rows, "seq long, sensor_id string, ts_ms long, value double")))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("FlatMapCoGroupsInPandas") < plan.index("Join")
+    levels, latest = {}, 0.0
+    for h in range(hours):
+        levels[h], values = latest, [r[3] for r in rows if r[2] // 3_600_000 == h]
+        latest = _smooth(values) if values else latest
+    got = {r.seq: r.prediction for r in out.collect()}
+    assert len(got) == len(rows)
+    assert all(math.isclose(got[r[0]], levels[r[2] // 3_600_000], rel_tol=1e-9) for r in rows)
